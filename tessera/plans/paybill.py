@@ -32,6 +32,7 @@ from tessera.operators.layout import (
 )
 from tessera.operators.ranking import exact_rank
 from tessera.sinks.keyed_table import committed_loads, read_cells, sorted_for_write, write_load
+from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
 
@@ -570,3 +571,32 @@ def approx_split_keys(
     targets = spark.createDataFrame(wanted, "split_no int, _rank long")
     return ranked.join(F.broadcast(targets), "_rank").select("split_no", F.col("natural_key").alias("split_key"))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ALL = {"records": "paybill_details"}
+_UP_TO_2025_12 = {"records": "(SELECT * FROM paybill_details WHERE (year, month) <= (2025, 12))"}
+_BEFORE_2026_06 = {"records": "(SELECT * FROM paybill_details WHERE (year, month) < (2026, 6))"}
+
+WIDE_CELLS_SQL = compose("paybill_winners", "paybill_wide_cells", **_ALL)
+WIDE_CELLS_AS_OF_2025_12_SQL = compose("paybill_winners", "paybill_wide_cells", **_UP_TO_2025_12)
+TOUCHED_CELLS_SQL = compose("paybill_winners", "paybill_touched_cells", **_BEFORE_2026_06)
+FLAT_ROWS_SQL = compose("paybill_winners", "paybill_flat_rows", **_ALL)
+ROW_MAPS_SQL = compose("paybill_winners", "paybill_row_maps", **_ALL)
+REGION_CELLS_SQL = compose("paybill_winners", "paybill_region_cells", **_ALL)
+SALTED_CELLS_SQL = compose("paybill_winners", "paybill_salted_cells", **_ALL)
+DAILY_RECORD_CELLS_SQL = compose("paybill_daily_cells")
+MONTH_COUNTS_SQL = compose("paybill_month_counts")
+OVERWRITTEN_SQL = compose("paybill_overwritten")
+HASHED_KEYS_SQL = compose("paybill_hashed_keys")
+HASH_PREFIX_KEYS_SQL = compose("paybill_accepted_keys", "paybill_hash_prefix_keys")
+HASH_ORDINAL_KEYS_SQL = compose("paybill_accepted_keys", "paybill_hash_ordinal_keys")
+SALTED_KEYS_SQL = compose("paybill_accepted_keys", "paybill_salted_keys")
+DIGEST_KEYS_SQL = compose("paybill_accepted_keys", "paybill_digest_keys")
+SALT_BUCKETS_SQL = compose("paybill_accepted_keys", "paybill_salt_buckets")
+SPLIT_KEYS_SQL = compose("paybill_accepted_keys", "paybill_split_keys")
+HEX_RANGES_SQL = compose("paybill_accepted_keys", "paybill_hex_ranges")
+KEY_REGIONS_SQL = compose("paybill_accepted_keys", "paybill_key_regions")
+REGION_COUNTS_SQL = compose("paybill_accepted_keys", "paybill_region_counts")
+SALT_PARTITIONS_SQL = compose("paybill_accepted_keys", "paybill_salt_partitions")

@@ -16,4 +16,7 @@ def load(name: str) -> str:
 
 def compose(*names: str, **tables: str) -> str:
     """Concatenate SQL files and fill ``{placeholders}`` with table expressions."""
-    return "\n".join(load(n) for n in names).format(**tables)
+    text = "\n".join(load(n) for n in names)
+    for name, expr in tables.items():
+        text = text.replace("{" + name + "}", expr)
+    return text
