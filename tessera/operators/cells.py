@@ -59,8 +59,8 @@ def latest(
     Ties on the version go to the greater value, which makes replays of identical cells
     harmless. Output: the key columns, ``value`` and the winning version columns.
     """
-    winner = F.max(F.struct(*[F.col(v) for v in version], F.col("value"))).alias("_w")
-    return cells.groupBy(*key).agg(winner).select(
+    order = F.struct(*[F.col(v) for v in version], F.col("value"))
+    return cells.groupBy(*key).agg(F.max(order).alias("_w")).select(
         *key, F.col("_w.value").alias("value"), *[F.col(f"_w.{v}").alias(v) for v in version]
     )
 
@@ -71,15 +71,22 @@ def latest_records(
     order: Sequence[str],
     payload: Sequence[str],
 ) -> DataFrame:
-    """Per key, the whole record with the greatest ``order`` (ties to the greater payload).
-
-    Choosing the winning record before unpivoting resolves a table whose records always write
-    the same columns with one aggregate on the record key instead of one per cell.
+    """Per key, the whole record with the greatest ``order``.
+
+    Records with equal ``order`` must be identical (repeats of one record). Choosing the winning
+    record before unpivoting resolves a table whose records always write the same columns with
+    one aggregate on the record key instead of one per cell. ``max_by`` compares only the
+    ordering columns and carries the rest of the record along, so wide records with long text
+    cost one small comparison per row; each map task keeps one record per key before the
+    shuffle (partial aggregation), which is what keeps a hot key cheap.
     """
-    order_cols = [c for c in order]
+    order_cols = list(order)
     rest = [c for c in payload if c not in order_cols and c != key]
-    winner = F.max(F.struct(*[F.col(c) for c in order_cols + rest])).alias("_w")
-    return df.groupBy(key).agg(winner).select(key, *[F.col(f"_w.{c}").alias(c) for c in order_cols + rest])
+    ordering = F.struct(*[F.col(c) for c in order_cols])
+    carried = F.struct(*[F.col(c) for c in rest])
+    return df.groupBy(key).agg(F.max_by(carried, ordering).alias("_p"), F.max(ordering).alias("_o")).select(
+        key, *[F.col(f"_o.{c}").alias(c) for c in order_cols], *[F.col(f"_p.{c}").alias(c) for c in rest]
+    )
 
 
 def select_cells(cells: DataFrame, family: str, qualifiers: Sequence[str]) -> DataFrame:

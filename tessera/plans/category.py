@@ -14,11 +14,11 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.cells import latest, latest_records, to_cells
+from tessera.operators.cells import latest_records, to_cells
 from tessera.operators.layout import TooFewKeysError, collect_splits, split_keys
 from tessera.operators.records import name_fields, with_bounded_fields
 from tessera.plans.lines import quarantine
-from tessera.sinks.keyed_table import read_cells, write_load
+from tessera.sinks.keyed_table import read_latest, write_load
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
@@ -69,14 +69,14 @@ def import_categories(lines: DataFrame, table: str, load_id: str, regions: int =
         splits = collect_splits(split_keys(keys, "row_key", regions))
     except TooFewKeysError:
         splits = []
-    write_load(cells, table, load_id, splits=splits)
+    write_load(cells, table, load_id, splits=splits, resolved=True)
     counts = obs.get
     log.info("category import %s: %s", load_id, counts)
     return counts
 
 
 def read_category_table(spark: SparkSession, table: str) -> DataFrame:
-    return latest(read_cells(spark, table), version=("version",)).select(*CELL_COLUMNS)
+    return read_latest(spark, table).select(*CELL_COLUMNS)
 
 
 def import_category_tsv(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tessera.operators.cells import (
     select_cells,
 )
 from tessera.operators.index import INDEX_COLUMNS, index_cells, index_entries, stale_entries
-from tessera.sinks.keyed_table import read_cells, write_load, write_partitioned
+from tessera.sinks.keyed_table import read_latest, write_load, write_partitioned
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
@@ -52,14 +52,14 @@ def merged(stored: DataFrame, puts: DataFrame) -> DataFrame:
     return resolved(stored.select(*VERSIONED_COLUMNS).unionByName(puts.select(*VERSIONED_COLUMNS)))
 
 
-def write_people(cells: DataFrame, table: str, load_id: str) -> None:
+def write_people(cells: DataFrame, table: str, load_id: str, resolved: bool = False) -> None:
     """Append cells to the people table as one load (replaying the same load id replaces it)."""
-    write_load(cells.select(*VERSIONED_COLUMNS), table, load_id)
+    write_load(cells.select(*VERSIONED_COLUMNS), table, load_id, resolved=resolved)
 
 
 def read_people(spark: SparkSession, table: str) -> DataFrame:
     """Resolved cells of a stored people table."""
-    return resolved(read_cells(spark, table))
+    return read_latest(spark, table, CONTACT_VERSION).select(*VERSIONED_COLUMNS)
 
 
 # ---------------------------------------------------------------- writes
@@ -68,8 +68,8 @@ def read_people(spark: SparkSession, table: str) -> DataFrame:
 def latest_contact_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Compaction: the stored table rewritten with only the newest version of each cell."""
     table = run_folder(spark, "people_compacted")
-    write_people(resolved(read_stored(spark, folder)), table, "compacted")
-    return read_cells(spark, table).select(*VERSIONED_COLUMNS)
+    write_people(resolved(read_stored(spark, folder)), table, "compacted", resolved=True)
+    return read_people(spark, table)
 
 
 def upsert_contact_puts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def upsert_contact_puts(spark: SparkSession, folder: str, table: str | None = No
 def reindex_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the puts, write the merged table, then rebuild the unique email and phone indexes."""
     table = run_folder(spark, "people_merged")
-    write_people(merged(read_stored(spark, folder), read_puts(spark, folder)), table, "merged")
+    write_people(merged(read_stored(spark, folder), read_puts(spark, folder)), table, "merged", resolved=True)
     index = index_cells(read_people(spark, table), TABLE, FAMILY, INDEXED_FIELDS, unique=True)
     return _write_indexes(spark, index)
 

@@ -15,12 +15,12 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.cells import latest, latest_records, to_cells
+from tessera.operators.cells import latest_records, to_cells
 from tessera.operators.keys import day_key
 from tessera.operators.records import first_broken_rule, name_fields, with_fields
 from tessera.plans.lines import quarantine
 from tessera.plans.paybill import BASIC_FIELDS
-from tessera.sinks.keyed_table import read_cells, write_load
+from tessera.sinks.keyed_table import read_latest, write_load
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
@@ -85,14 +85,15 @@ def load_daily(lines: DataFrame, table: str, load_id: str) -> dict:
         "row_key", day_key("source_id", "detail_create_date", "member_id")
     )
     winners = latest_records(named, "row_key", VERSION, BASIC_FIELDS).withColumn("version", F.struct(*VERSION))
-    write_load(to_cells(winners, {"b": {c: c for c in BASIC_FIELDS}}, keep=("version",)), table, load_id)
+    cells = to_cells(winners, {"b": {c: c for c in BASIC_FIELDS}}, keep=("version",))
+    write_load(cells, table, load_id, resolved=True)
     counts = obs.get
     log.info("daily load %s: %s", load_id, counts)
     return counts
 
 
 def read_daily_table(spark: SparkSession, table: str) -> DataFrame:
-    return latest(read_cells(spark, table), version=("version",)).select(*CELL_COLUMNS)
+    return read_latest(spark, table).select(*CELL_COLUMNS)
 
 
 def load_daily_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import be32, epoch_millis, hashed_id_key, md5_hex, salt_number, salt_prefix
 from tessera.functions.text import non_empty, render_text
-from tessera.operators.cells import latest, latest_records, scan_rows, to_cells
+from tessera.operators.cells import latest_records, scan_rows, to_cells
 from tessera.operators.keys import accepted, day_key, natural_key
 from tessera.operators.layout import (
     TooFewKeysError,
@@ -31,7 +31,7 @@ from tessera.operators.layout import (
     split_keys,
 )
 from tessera.operators.ranking import exact_rank
-from tessera.sinks.keyed_table import committed_loads, read_cells, sorted_for_write, write_load
+from tessera.sinks.keyed_table import committed_loads, read_latest, sorted_for_write, write_load
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
@@ -122,7 +122,7 @@ def load_wide(records: DataFrame, table: str, load_id: str, splits=()) -> dict:
     obs, metrics = load_observation(f"paybill_load_{load_id}")
     observed = records.observe(obs, *metrics)
     cells = versioned_cells(winning_records(observed))
-    write_load(cells, table, load_id, splits=splits)
+    write_load(cells, table, load_id, splits=splits, resolved=True)
     counts = obs.get
     log.info("payment load %s: %s", load_id, counts)
     return counts
@@ -130,7 +130,7 @@ def load_wide(records: DataFrame, table: str, load_id: str, splits=()) -> dict:
 
 def read_resolved(spark: SparkSession, table: str) -> DataFrame:
     """Resolved cells of a keyed payment table: the newest version of every cell."""
-    return latest(read_cells(spark, table), version=("version",)).select(*CELL_COLUMNS)
+    return read_latest(spark, table).select(*CELL_COLUMNS)
 
 
 def year_month_at_most(year: int, month: int) -> Column:
@@ -200,7 +200,7 @@ def load_daily_records(spark: SparkSession, folder: str) -> DataFrame:
         keep=("version",),
     )
     table = run_folder(spark, "paybill_daily")
-    write_load(cells, table, "full")
+    write_load(cells, table, "full", resolved=True)
     log.info("daily record load: %s", obs.get)
     return read_resolved(spark, table)
 

@@ -3,7 +3,7 @@
 Layout of a table at ``path``::
 
     path/load=<load id>/region=<n>/part-*.parquet   cells of one load, one folder per key range
-    path/_loads/load=<load id>/part-*.json          commit record of that load (with its counts)
+    path/_loads/load=<load id>/part-*.txt           commit record of that load (JSON, with its counts)
 
 * Every load writes its own folder with ``mode('overwrite')``, so replaying a load replaces it
   and never doubles it; other loads are untouched. Folders starting with ``_`` are invisible to
@@ -11,8 +11,10 @@ Layout of a table at ``path``::
 * Inside a load, rows are range-partitioned on (region, row_key) and sorted by
   (region, row_key, family, qualifier) before writing: every file is key-sorted and the key
   ranges of different region folders never overlap.
-* Readers apply last-write-wins (``tessera.operators.cells.latest``) over all loads, using the
-  version columns the cells carry.
+* Readers see committed loads only (a load stopped half way has no commit record) and apply
+  last-write-wins (``tessera.operators.cells.latest``) over them, using the version columns the
+  cells carry. A table that is a single load written already resolved is read without that
+  aggregate.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.cells import latest
 from tessera.operators.layout import assign_regions
 
 CELL_ORDER = ("row_key", "family", "qualifier")
@@ -43,22 +46,26 @@ def write_load(
     region: str = "region",
     counts: Mapping[str, int] | None = None,
     partitions: int | None = None,
+    resolved: bool = False,
 ) -> str:
     """Write one load of cells under ``path/load=<load_id>`` and record it as committed.
 
     Cells without a ``region`` column are tagged from ``splits`` (none: everything in region 0).
-    Returns the load folder.
+    ``resolved`` declares that the load holds at most one version of each cell, which lets a
+    table made of that single load be read without resolving. Returns the load folder.
     """
     df = cells if region in cells.columns else assign_regions(cells, splits, name=region)
     folder = f"{path}/load={load_id}"
     sorted_for_write(df, region, partitions=partitions).write.mode("overwrite").partitionBy(region).parquet(folder)
-    commit_load(df.sparkSession, path, load_id, counts)
+    commit_load(df.sparkSession, path, load_id, counts, resolved=resolved)
     return folder
 
 
-def commit_load(spark: SparkSession, path: str, load_id: str, counts: Mapping[str, int] | None = None) -> None:
+def commit_load(
+    spark: SparkSession, path: str, load_id: str, counts: Mapping[str, int] | None = None, resolved: bool = False
+) -> None:
     """Record that ``load_id`` is fully written (rewriting the record is harmless)."""
-    record = {"load_id": str(load_id), **{k: int(v) for k, v in (counts or {}).items()}}
+    record = {"load_id": str(load_id), "resolved": bool(resolved), **{k: int(v) for k, v in (counts or {}).items()}}
     spark.createDataFrame([(json.dumps(record),)], "record string").coalesce(1).write.mode("overwrite").text(
         f"{path}/_loads/load={load_id}"
     )
@@ -75,8 +82,28 @@ def committed_loads(spark: SparkSession, path: str) -> dict[str, dict]:
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """All stored cells of a keyed table, every load and version, with ``load`` and ``region``."""
-    return spark.read.option("basePath", path).parquet(path)
+    """All stored cells of the committed loads of a keyed table, every version, with ``region``.
+
+    A load folder without a commit record (a write that stopped half way) is not read.
+    """
+    loads = committed_loads(spark, path)
+    if not loads:
+        raise ValueError(f"no committed load in {path}")
+    folders = [f"{path}/load={load_id}" for load_id in sorted(loads)]
+    return spark.read.option("basePath", path).parquet(*folders)
+
+
+def read_latest(spark: SparkSession, path: str, version: Sequence[str] = ("version",)) -> DataFrame:
+    """Resolved cells of a keyed table: the newest version of every cell.
+
+    A table that is one load written already resolved (a bulk load or a compaction) is read as
+    it is; otherwise the versions of all loads are resolved with one aggregate on the cell key.
+    """
+    loads = committed_loads(spark, path)
+    cells = read_cells(spark, path)
+    if len(loads) == 1 and next(iter(loads.values())).get("resolved"):
+        return cells.select(*CELL_ORDER, "value", *version)
+    return latest(cells, version=version)
 
 
 def write_partitioned(

@@ -32,7 +32,7 @@ from tessera.operators.index import index_entries
 from tessera.operators.ranking import rank_by_offset
 from tessera.plans import category, daily, ledger, paybill
 from tessera.plans.lines import load_mapping, mapped_columns
-from tessera.sinks.keyed_table import commit_load, committed_loads, read_cells, write_load
+from tessera.sinks.keyed_table import commit_load, committed_loads, read_cells, read_latest, write_load
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ def apply_cells(table: str, make_cells: Callable[[DataFrame], DataFrame], counts
 
 def resolved_table(spark: SparkSession, table: str, version: tuple[str, ...] = ("version",)) -> DataFrame:
     """Resolved cells of a streamed table."""
-    return latest(read_cells(spark, table), version=version)
+    return read_latest(spark, table, version)
 
 
 # ---------------------------------------------------------------- payment records
