@@ -140,8 +140,13 @@ def hashed_bulk_load(spark: SparkSession, folder: str, regions: int = SPLIT_REGI
     each range is one folder and each file is sorted by (key, family, qualifier).
     """
     mapping = load_mapping(read_mapping(spark, folder), TARGET_TABLE, LEDGER_FIELDS)
-    keyed = keyed_lines(read_ledger(spark, folder))
-    splits = [bytes(s) for s in collect_splits(split_keys(keyed, "row_key", regions))]
+    lines = read_ledger(spark, folder)
+    keyed = keyed_lines(lines)
+    # The keys are exactly hashed(id, load time) for id = 1 .. N, one per accepted line, so the
+    # split keys are computed over that id range instead of ranking the lines a second time.
+    n = split_ledger(lines).filter(F.col("n_fields") == LEDGER_FIELDS).count()
+    ids = spark.range(1, n + 1).select(hashed_id_key("id", F.lit(LOAD_TIME_MS)).alias("row_key"))
+    splits = [bytes(s) for s in collect_splits(split_keys(ids, "row_key", regions))]
     cells = to_cells(keyed, mapped_columns(mapping)).withColumn("region", region_of("row_key", splits))
     path = run_folder(spark, "ledger_bulk")
     sorted_for_write(cells, "region").write.mode("overwrite").partitionBy("region").parquet(path)

@@ -502,12 +502,23 @@ def salted_bulk_load(spark: SparkSession, folder: str, modulus: int = SALT_MODUL
 
 
 def partition_by_salt(spark: SparkSession, folder: str, modulus: int = SALT_MODULUS) -> DataFrame:
-    """Every accepted record routed to the partition numbered by its key's salt; written as
-    ``modulus`` partitions, partition i holding only salt i, and read back."""
+    """Every accepted record routed to the partition numbered by its key's salt, written as one
+    folder per salt (``partition_id=i`` holds only salt i) and read back.
+
+    Records, not keys, are routed here, so the salt of a hot key can hold a large share of the
+    table. The write range-partitions on (salt, key, id): a hot salt is cut into several
+    tasks and files, all inside its own folder, instead of landing in one task as a
+    one-partition-per-salt shuffle (``tessera.operators.layout.partition_by_salt``) would.
+    """
     recs = record_keys(read_paybill(spark, folder)).withColumn("partition_id", salt_number("natural_key", modulus))
     path = run_folder(spark, "paybill_salt_partitions")
-    recs.repartitionById(modulus, F.col("partition_id")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("account_detail_id", "natural_key", "partition_id")
+    routed = recs.repartitionByRange("partition_id", "natural_key", "account_detail_id").sortWithinPartitions(
+        "partition_id", "natural_key", "account_detail_id"
+    )
+    routed.write.mode("overwrite").partitionBy("partition_id").parquet(path)
+    return spark.read.parquet(path).select(
+        "account_detail_id", "natural_key", F.col("partition_id").cast("int").alias("partition_id")
+    )
 
 
 # ---------------------------------------------------------------- estimates

@@ -33,9 +33,15 @@ CELL_ORDER = ("row_key", "family", "qualifier")
 
 
 def sorted_for_write(df: DataFrame, region: str, order: Sequence[str] = CELL_ORDER, partitions: int | None = None) -> DataFrame:
-    """Range-partition on (region, key) and sort each partition by (region, *order)."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, region, order[0]).sortWithinPartitions(region, *order)
+    """Range-partition on (region, key) and sort each partition by (region, *order).
+
+    Without ``partitions`` the shuffle uses the session's partition count and adaptive execution
+    may merge small ranges; a hot region is spread over several ranges because the key is part
+    of the range bound.
+    """
+    by = [F.col(region), F.col(order[0])]
+    parted = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
+    return parted.sortWithinPartitions(region, *order)
 
 
 def write_load(

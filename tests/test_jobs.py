@@ -91,3 +91,32 @@ def test_resume_after_stop(spark, small_dir):
     again = paybill.resume_paybill_load(spark, small_dir, table=table)
     assert_same_rows(final, duck(small_dir), paybill.WIDE_CELLS_SQL)
     assert sorted(final.collect()) == sorted(again.collect())
+
+
+def _files(df):
+    return [r[0] for r in df.select("_metadata.file_path").distinct().collect()]
+
+
+def test_bulk_layout_files_sorted_and_ranges_disjoint(spark, small_dir):
+    out = paybill.bulk_load_paybill(spark, small_dir)
+    spans = {}
+    for path in _files(out):
+        rows = [(r["row_key"], r["family"], r["qualifier"]) for r in spark.read.parquet(path).collect()]
+        assert rows == sorted(rows, key=lambda t: tuple(x.encode("utf-8") for x in t))
+        region = int(path.split("region_id=")[1].split("/")[0])
+        lo, hi = rows[0][0], rows[-1][0]
+        old = spans.get(region, (lo, hi))
+        spans[region] = (min(old[0], lo, key=str.encode), max(old[1], hi, key=str.encode))
+    ordered = sorted(spans.items())
+    for (_, (_, hi)), (_, (lo, _)) in zip(ordered, ordered[1:]):
+        assert hi.encode("utf-8") < lo.encode("utf-8")
+
+
+def test_salt_folders_hold_one_salt(spark, small_dir):
+    from tessera.functions import salt_number
+
+    out = paybill.partition_by_salt(spark, small_dir)
+    for path in _files(out):
+        folder_salt = int(path.split("partition_id=")[1].split("/")[0])
+        stored = spark.read.parquet(path).select(salt_number("natural_key", 45).alias("salt"))
+        assert {r["salt"] for r in stored.distinct().collect()} == {folder_salt}
