@@ -12,11 +12,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tessera.functions.hashing import salt_number
 from tessera.operators.ranking import exact_rank
+from tessera.storage import shared_root
 
 # Largest split list compiled into one expression; past it the CASE tree gets too large.
 MAX_SPLITS = 16384
@@ -71,6 +73,67 @@ def load_regions(regions: DataFrame) -> list[tuple[str, int]]:
     return sorted((r["start_key"], r["region_id"]) for r in regions.select("start_key", "region_id").collect())
 
 
+def assign_region_ids(
+    df: DataFrame, regions: DataFrame, key: str, name: str = "region_id", max_inline: int = MAX_SPLITS
+) -> DataFrame:
+    """Tag each row with the ``region_id`` of the range holding its key (greatest start <= key).
+
+    ``regions`` has ``region_id`` and ``start_key``. A region table of at most ``max_inline``
+    rows is compiled into the plan (``region_id_of``). A larger one is never brought to the
+    driver: the distinct keys and the range starts are sorted together across the cluster
+    (``region_ids_by_sort``) and the result is joined back on the key.
+    """
+    n = regions.count()
+    if n <= max_inline:
+        return df.withColumn(name, region_id_of(key, load_regions(regions)))
+    keys = df.select(F.col(key).alias("_key")).distinct()
+    tagged = region_ids_by_sort(keys, regions, "_key", name)
+    return df.join(tagged.withColumnRenamed("_key", key), key, "left")
+
+
+def region_ids_by_sort(keys: DataFrame, regions: DataFrame, key: str, name: str = "region_id") -> DataFrame:
+    """Range lookup of distinct keys against any number of ranges, without a broadcast.
+
+    Keys and range starts are range-partitioned and sorted together (a start sorts before an
+    equal key), pinned with a checkpoint, and each key takes the last start before it: first
+    inside its own partition (a window per partition, bounded by the partition size), else the
+    last start of the partitions before it (one row per partition reaches the driver).
+    """
+    spark = keys.sparkSession
+    shared_root(spark)
+    starts = regions.select(
+        F.col("start_key").alias(key), F.lit(0).alias("_is_key"), F.col("region_id").cast("int").alias("_rid")
+    )
+    probe = keys.select(F.col(key), F.lit(1).alias("_is_key"), F.lit(None).cast("int").alias("_rid"))
+    pinned = (
+        starts.unionByName(probe)
+        .repartitionByRange(key, "_is_key")
+        .sortWithinPartitions(key, "_is_key")
+        .checkpoint(eager=True)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    last_starts = {
+        r["_part"]: r["_rid"]
+        for r in pinned.filter(F.col("_is_key") == 0).groupBy("_part").agg(F.max_by("_rid", F.col(key)).alias("_rid")).collect()
+    }
+    parts = sorted({r["_part"] for r in pinned.select("_part").distinct().collect()})
+    carry, rows = None, []
+    for p in parts:
+        rows.append((p, carry))
+        if p in last_starts:
+            carry = last_starts[p]
+    schema = StructType([StructField("_part", IntegerType(), False), StructField("_carry", IntegerType(), True)])
+    carries = spark.createDataFrame(rows, schema)
+    upto = Window.partitionBy("_part").orderBy(key, "_is_key").rowsBetween(Window.unboundedPreceding, 0)
+    filled = pinned.withColumn("_last", F.last("_rid", ignorenulls=True).over(upto))
+    # One row per partition: bounded by the partition count, so broadcasting it is safe.
+    return (
+        filled.filter(F.col("_is_key") == 1)
+        .join(F.broadcast(carries), "_part")
+        .select(F.col(key), F.coalesce("_last", "_carry").alias(name))
+    )
+
+
 def assign_regions(df: DataFrame, splits: Sequence[str], key: str = "row_key", name: str = "region") -> DataFrame:
     """Tag each row with the number of its key range under ``splits``."""
     return df.withColumn(name, region_of(key, splits))

@@ -24,9 +24,9 @@ from tessera.operators.cells import latest_records, scan_rows, to_cells
 from tessera.operators.keys import accepted, day_key, natural_key
 from tessera.operators.layout import (
     TooFewKeysError,
+    assign_region_ids,
     hex_splits,
     load_regions,
-    region_id_of,
     region_of,
     split_keys,
 )
@@ -392,22 +392,22 @@ def read_regions(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     return load_regions(read_table(spark, folder, "paybill_regions"))
 
 
+def region_table(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "paybill_regions")
+
+
 def assign_paybill_regions(spark: SparkSession, folder: str) -> DataFrame:
     """The existing key range of every natural key."""
-    starts = read_regions(spark, folder)
     keys = natural_keys(read_paybill(spark, folder))
-    return keys.select("natural_key", region_id_of("natural_key", starts).alias("region_id"))
+    return assign_region_ids(keys, region_table(spark, folder), "natural_key").select("natural_key", "region_id")
 
 
 def region_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records, keys and share of all records per existing key range, empty ranges included."""
-    starts = read_regions(spark, folder)
-    per_key = records_per_key(read_paybill(spark, folder)).withColumn(
-        "region_id", region_id_of("natural_key", starts)
-    )
+    per_key = assign_region_ids(records_per_key(read_paybill(spark, folder)), region_table(spark, folder), "natural_key")
     counts = per_key.groupBy("region_id").agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("keys"))
     total = F.sum("records").over(_whole())
-    regions = read_table(spark, folder, "paybill_regions").select("region_id")
+    regions = region_table(spark, folder).select("region_id")
     joined = regions.join(counts, "region_id", "left").select(
         "region_id",
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
@@ -475,10 +475,8 @@ def _range_stats(ranked: DataFrame, bounds: list[str]) -> dict[int, dict]:
 
 def bulk_load_paybill(spark: SparkSession, folder: str) -> DataFrame:
     """Resolved wide cells written as key-sorted files, one folder per existing key range."""
-    starts = read_regions(spark, folder)
-    cells = wide_cells(winning_records(read_paybill(spark, folder))).withColumn(
-        "region_id", region_id_of("row_key", starts)
-    )
+    winners = assign_region_ids(winning_records(read_paybill(spark, folder)), region_table(spark, folder), "row_key")
+    cells = wide_cells(winners, keep=("region_id",))
     path = run_folder(spark, "paybill_bulk")
     sorted_for_write(cells, "region_id").write.mode("overwrite").partitionBy("region_id").parquet(path)
     return spark.read.parquet(path).select("region_id", *CELL_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.layout import (
     TooFewKeysError,
+    assign_region_ids,
     collect_splits,
     hex_splits,
     partition_by_salt,
@@ -87,3 +88,23 @@ def test_partition_by_salt_one_salt_per_partition(spark):
         F.countDistinct("partition_id").alias("n"), F.min("partition_id").alias("salt")
     ).collect()
     assert all(r["n"] == 1 and r["salt"] == r["_p"] for r in per_part)
+
+
+def test_region_ids_by_sort_matches_inline(spark):
+    rng = random.Random(11)
+    keys = sorted({f"{rng.choice('abcdefgh')}{rng.randrange(1000):03d}" for _ in range(2000)})
+    starts = sorted({k[:2] for k in keys} | {"", "c", "c5"})
+    regions = spark.createDataFrame([(i + 100, s) for i, s in enumerate(starts)], "region_id int, start_key string")
+    df = spark.createDataFrame([(k,) for k in keys] + [(keys[0],)], "k string")
+    inline = {r["k"]: r["region_id"] for r in assign_region_ids(df, regions, "k").collect()}
+    by_sort_rows = assign_region_ids(df, regions, "k", max_inline=2).collect()
+    assert len(by_sort_rows) == len(keys) + 1
+    assert {r["k"]: r["region_id"] for r in by_sort_rows} == inline
+    assert inline[keys[0]] == 100 + max(i for i, st in enumerate(starts) if st <= keys[0])
+
+
+def test_region_ids_by_sort_key_below_first_start(spark):
+    regions = spark.createDataFrame([(1, "m"), (2, "t")], "region_id int, start_key string")
+    df = spark.createDataFrame([("a",), ("m",), ("s",), ("z",)], "k string")
+    got = {r["k"]: r["region_id"] for r in assign_region_ids(df, regions, "k", max_inline=0).collect()}
+    assert got == {"a": None, "m": 1, "s": 1, "z": 2}
