@@ -21,7 +21,7 @@ from tessera.operators.cells import (
     select_cells,
 )
 from tessera.operators.index import INDEX_COLUMNS, index_cells, index_entries, stale_entries
-from tessera.sinks.keyed_table import read_latest, write_load, write_partitioned
+from tessera.sinks.keyed_table import compact, read_latest, write_load, write_partitioned
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
@@ -65,10 +65,15 @@ def read_people(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- writes
 
 
-def latest_contact_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Compaction: the stored table rewritten with only the newest version of each cell."""
-    table = run_folder(spark, "people_compacted")
-    write_people(resolved(read_stored(spark, folder)), table, "compacted", resolved=True)
+def latest_contact_cells(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Compaction: the stored table rewritten in place with only the newest version of each cell.
+
+    The stored cells are the table's first load; the compaction writes one resolved load that
+    replaces it, and the table is read back from that load alone.
+    """
+    table = table or run_folder(spark, "people_compacted")
+    write_people(read_stored(spark, folder), table, "stored")
+    compact(spark, table, "compacted", version=CONTACT_VERSION)
     return read_people(spark, table)
 
 

@@ -103,6 +103,18 @@ def load_daily_text(spark: SparkSession, folder: str) -> DataFrame:
     return read_daily_table(spark, table)
 
 
+def daily_load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily file: lines read, accepted and dropped, and lines dropped for each rule."""
+    c = classified(read_daily(spark, folder))
+    per_rule = [F.count_if(F.col("reason") == F.lit(rule)).alias(rule) for rule in rejection_rules()]
+    return c.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(F.col("reason").isNull()).alias("lines_accepted"),
+        F.count_if(F.col("reason").isNotNull()).alias("lines_dropped"),
+        *per_rule,
+    )
+
+
 def daily_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the daily load drops, unchanged, with the first rule each breaks."""
     rejected = classified(read_daily(spark, folder)).filter(F.col("reason").isNotNull()).select(
@@ -115,3 +127,4 @@ def daily_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 DAILY_CELLS_SQL = compose("daily_classified", "daily_cells")
 DAILY_REJECTED_SQL = compose("daily_classified", "daily_rejected")
+DAILY_FILE_COUNTS_SQL = compose("daily_classified", "daily_file_counts")

@@ -31,7 +31,7 @@ from tessera.operators.layout import (
     split_keys,
 )
 from tessera.operators.ranking import exact_rank
-from tessera.sinks.keyed_table import committed_loads, read_latest, sorted_for_write, write_load
+from tessera.sinks.keyed_table import compact, committed_loads, read_latest, sorted_for_write, write_load
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
@@ -231,6 +231,22 @@ def resume_paybill_load(
     return read_resolved(spark, table)
 
 
+def compact_paybill_loads(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Load the records as two yearly loads, then compact the table in place into one load.
+
+    Before compaction a read resolves the versions of both loads; afterwards the table is one
+    resolved load that replaces them, read without any aggregate. Either way the content equals
+    one full load.
+    """
+    table = table or run_folder(spark, "paybill_compacted")
+    records = read_paybill(spark, folder)
+    years = sorted(r["year"] for r in records.select("year").distinct().collect())
+    for y in years:
+        load_wide(records.filter(F.col("year") == y), table, f"{y:04d}")
+    compact(spark, table, "compacted")
+    return read_resolved(spark, table)
+
+
 # ---------------------------------------------------------------- read-back views
 
 

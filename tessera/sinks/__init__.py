@@ -3,8 +3,11 @@ quarantine folders."""
 
 from tessera.sinks.keyed_table import (
     commit_load,
+    compact,
     committed_loads,
+    live_loads,
     read_cells,
+    read_latest,
     read_folder,
     sorted_for_write,
     write_load,
@@ -14,6 +17,9 @@ from tessera.sinks.keyed_table import (
 
 __all__ = [
     "commit_load",
+    "compact",
+    "live_loads",
+    "read_latest",
     "committed_loads",
     "read_cells",
     "read_folder",

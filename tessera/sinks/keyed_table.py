@@ -14,7 +14,8 @@ Layout of a table at ``path``::
 * Readers see committed loads only (a load stopped half way has no commit record) and apply
   last-write-wins (``tessera.operators.cells.latest``) over them, using the version columns the
   cells carry. A table that is a single load written already resolved is read without that
-  aggregate.
+  aggregate. A compaction writes such a load and marks the loads it replaces; their files stay
+  but readers skip them.
 """
 
 from __future__ import annotations
@@ -53,6 +54,7 @@ def write_load(
     counts: Mapping[str, int] | None = None,
     partitions: int | None = None,
     resolved: bool = False,
+    replaces: Sequence[str] = (),
 ) -> str:
     """Write one load of cells under ``path/load=<load_id>`` and record it as committed.
 
@@ -63,15 +65,29 @@ def write_load(
     df = cells if region in cells.columns else assign_regions(cells, splits, name=region)
     folder = f"{path}/load={load_id}"
     sorted_for_write(df, region, partitions=partitions).write.mode("overwrite").partitionBy(region).parquet(folder)
-    commit_load(df.sparkSession, path, load_id, counts, resolved=resolved)
+    commit_load(df.sparkSession, path, load_id, counts, resolved=resolved, replaces=replaces)
     return folder
 
 
 def commit_load(
-    spark: SparkSession, path: str, load_id: str, counts: Mapping[str, int] | None = None, resolved: bool = False
+    spark: SparkSession,
+    path: str,
+    load_id: str,
+    counts: Mapping[str, int] | None = None,
+    resolved: bool = False,
+    replaces: Sequence[str] = (),
 ) -> None:
-    """Record that ``load_id`` is fully written (rewriting the record is harmless)."""
-    record = {"load_id": str(load_id), "resolved": bool(resolved), **{k: int(v) for k, v in (counts or {}).items()}}
+    """Record that ``load_id`` is fully written (rewriting the record is harmless).
+
+    ``replaces`` names loads whose cells this load fully contains (a compaction); readers skip
+    them from then on. Their files stay where they are.
+    """
+    record = {
+        "load_id": str(load_id),
+        "resolved": bool(resolved),
+        "replaces": [str(r) for r in replaces],
+        **{k: int(v) for k, v in (counts or {}).items()},
+    }
     spark.createDataFrame([(json.dumps(record),)], "record string").coalesce(1).write.mode("overwrite").text(
         f"{path}/_loads/load={load_id}"
     )
@@ -87,12 +103,19 @@ def committed_loads(spark: SparkSession, path: str) -> dict[str, dict]:
     return {r["load_id"]: r for r in records}
 
 
+def live_loads(loads: Mapping[str, dict]) -> dict[str, dict]:
+    """Committed loads not replaced by a later compaction."""
+    replaced = {r for record in loads.values() for r in record.get("replaces", [])}
+    return {load_id: record for load_id, record in loads.items() if load_id not in replaced}
+
+
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """All stored cells of the committed loads of a keyed table, every version, with ``region``.
+    """All stored cells of the live loads of a keyed table, every version, with ``region``.
 
-    A load folder without a commit record (a write that stopped half way) is not read.
+    A load folder without a commit record (a write that stopped half way) is not read, nor is a
+    load a compaction has replaced.
     """
-    loads = committed_loads(spark, path)
+    loads = live_loads(committed_loads(spark, path))
     if not loads:
         raise ValueError(f"no committed load in {path}")
     folders = [f"{path}/load={load_id}" for load_id in sorted(loads)]
@@ -102,16 +125,31 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
 def read_latest(spark: SparkSession, path: str, version: Sequence[str] = ("version",)) -> DataFrame:
     """Resolved cells of a keyed table: the newest version of every cell.
 
-    A table that is one load written already resolved (a bulk load or a compaction) is read as
-    it is; otherwise the versions of all loads are resolved with one aggregate on the cell key.
+    A table that is one live load written already resolved (a bulk load or a compaction) is
+    read as it is; otherwise the versions of all loads are resolved with one aggregate on the
+    cell key.
     """
-    loads = committed_loads(spark, path)
+    loads = live_loads(committed_loads(spark, path))
     cells = read_cells(spark, path)
     if len(loads) == 1 and next(iter(loads.values())).get("resolved"):
         return cells.select(*CELL_ORDER, "value", *version)
     return latest(cells, version=version)
 
 
+def compact(spark: SparkSession, path: str, load_id: str, version: Sequence[str] = ("version",), splits: Sequence[str] = ()) -> str:
+    """Rewrite a keyed table in place as one resolved load that replaces all live loads.
+
+    The newest version of every cell is written as load ``load_id``; its commit record names
+    the loads it replaces, so readers see only the compacted load (and read it without
+    resolving). Loads committed after the compaction started are not replaced.
+    """
+    replaced = sorted(live_loads(committed_loads(spark, path)))
+    if load_id in replaced:
+        raise ValueError(f"compaction load {load_id} already exists in {path}")
+    cells = latest(read_cells(spark, path), version=version).select(*CELL_ORDER, "value", *version)
+    return write_load(cells, path, load_id, splits=splits, resolved=True, replaces=replaced)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,

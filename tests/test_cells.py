@@ -119,3 +119,19 @@ def test_partitioned_rewrite_replaces_only_its_partitions(spark):
     write_partitioned(b, root, "index_table", order=("row_key",))
     got = sorted((r["index_table"], r["row_key"]) for r in spark.read.parquet(root).collect())
     assert got == [("t-a", "v3"), ("t-b", "v2")]
+
+
+def test_compaction_replaces_loads_in_place(spark):
+    from tessera.sinks.keyed_table import compact, live_loads, read_latest
+
+    table = run_folder(spark, "test_compact")
+    first = people(spark)
+    second = spark.createDataFrame([("1", "attribute", "phone", "555-0199", 2, 1)], CELLS)
+    write_load(first, table, "a")
+    write_load(second, table, "b")
+    before = sorted(read_latest(spark, table, ("batch", "seq")).collect())
+    compact(spark, table, "c", version=("batch", "seq"))
+    loads = committed_loads(spark, table)
+    assert set(live_loads(loads)) == {"c"} and loads["c"]["resolved"]
+    assert sorted(read_latest(spark, table, ("batch", "seq")).collect()) == before
+    assert read_cells(spark, table).count() == len(before)

@@ -42,6 +42,8 @@ JOBS = [
     (ledger.hashed_bulk_load, ledger.LEDGER_RANGE_CELLS_SQL),
     (daily.load_daily_text, daily.DAILY_CELLS_SQL),
     (daily.daily_rejected_lines, daily.DAILY_REJECTED_SQL),
+    (daily.daily_load_counts, daily.DAILY_FILE_COUNTS_SQL),
+    (paybill.compact_paybill_loads, paybill.WIDE_CELLS_SQL),
     (category.import_category_tsv, category.CATEGORY_CELLS_SQL),
     (category.category_load_counts, category.CATEGORY_FILE_COUNTS_SQL),
     (category.category_rejected_lines, category.CATEGORY_REJECTED_SQL),
