@@ -18,7 +18,7 @@ from tessera.operators.cells import latest_records, to_cells
 from tessera.operators.layout import TooFewKeysError, collect_splits, split_keys
 from tessera.operators.records import name_fields, with_bounded_fields
 from tessera.plans.lines import quarantine
-from tessera.sinks.keyed_table import read_latest, write_load
+from tessera.sinks.keyed_table import range_partitioned, read_latest, write_load
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
@@ -63,13 +63,14 @@ def import_categories(lines: DataFrame, table: str, load_id: str, regions: int =
     split = split_categories(lines).observe(
         obs, F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("n_fields") == N_FIELDS).alias("lines_kept")
     )
-    cells = category_cells(split)
-    keys = cells.select("row_key")
+    winners = latest_records(category_records(split), "row_key", VERSION, CATEGORY_FIELDS)
     try:
-        splits = collect_splits(split_keys(keys, "row_key", regions))
+        splits = collect_splits(split_keys(winners, "row_key", regions))
     except TooFewKeysError:
         splits = []
-    write_load(cells, table, load_id, splits=splits, resolved=True)
+    parted = range_partitioned(winners, splits).withColumn("version", F.struct(*VERSION))
+    cells = to_cells(parted, {FAMILY: {c: c for c in CATEGORY_FIELDS}}, keep=("version", "region"))
+    write_load(cells, table, load_id, resolved=True, prepartitioned=True)
     counts = obs.get
     log.info("category import %s: %s", load_id, counts)
     return counts

@@ -20,7 +20,7 @@ from tessera.operators.keys import day_key
 from tessera.operators.records import first_broken_rule, name_fields, with_fields
 from tessera.plans.lines import quarantine
 from tessera.plans.paybill import BASIC_FIELDS
-from tessera.sinks.keyed_table import read_latest, write_load
+from tessera.sinks.keyed_table import range_partitioned, read_latest, write_load
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
@@ -84,9 +84,11 @@ def load_daily(lines: DataFrame, table: str, load_id: str) -> dict:
     named = name_fields(split.filter(F.col("reason").isNull()), BASIC_FIELDS, keep=VERSION).withColumn(
         "row_key", day_key("source_id", "detail_create_date", "member_id")
     )
-    winners = latest_records(named, "row_key", VERSION, BASIC_FIELDS).withColumn("version", F.struct(*VERSION))
-    cells = to_cells(winners, {"b": {c: c for c in BASIC_FIELDS}}, keep=("version",))
-    write_load(cells, table, load_id, resolved=True)
+    winners = range_partitioned(latest_records(named, "row_key", VERSION, BASIC_FIELDS)).withColumn(
+        "version", F.struct(*VERSION)
+    )
+    cells = to_cells(winners, {"b": {c: c for c in BASIC_FIELDS}}, keep=("version", "region"))
+    write_load(cells, table, load_id, resolved=True, prepartitioned=True)
     counts = obs.get
     log.info("daily load %s: %s", load_id, counts)
     return counts

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import hashed_id_key
 from tessera.functions.text import field
 from tessera.operators.cells import to_cells
-from tessera.operators.layout import collect_splits, region_of, split_keys
+from tessera.operators.layout import collect_splits, split_keys
 from tessera.operators.ranking import rank_by_offset
 from tessera.operators.records import with_fields
 from tessera.plans.lines import load_mapping, mapped_columns, per_file_counts, quarantine
-from tessera.sinks.keyed_table import read_cells, sorted_for_write, write_load, write_partitioned
+from tessera.sinks.keyed_table import range_partitioned, read_cells, write_load, write_partitioned
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
@@ -74,7 +74,9 @@ def load_ledger(spark: SparkSession, lines: DataFrame, mapping_df: DataFrame, ta
     observed = split_ledger(lines).observe(
         obs, F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("n_fields") == LEDGER_FIELDS).alias("lines_accepted")
     )
-    write_load(ledger_cells(keyed_lines(observed), mapping), table, load_id)
+    parted = range_partitioned(keyed_lines(observed))
+    cells = to_cells(parted.withColumn("version", F.struct("id")), mapped_columns(mapping), keep=("version", "region"))
+    write_load(cells, table, load_id, resolved=True, prepartitioned=True)
     counts = obs.get
     log.info("ledger load %s: %s", load_id, counts)
     return counts
@@ -147,9 +149,12 @@ def hashed_bulk_load(spark: SparkSession, folder: str, regions: int = SPLIT_REGI
     n = split_ledger(lines).filter(F.col("n_fields") == LEDGER_FIELDS).count()
     ids = spark.range(1, n + 1).select(hashed_id_key("id", F.lit(LOAD_TIME_MS)).alias("row_key"))
     splits = [bytes(s) for s in collect_splits(split_keys(ids, "row_key", regions))]
-    cells = to_cells(keyed, mapped_columns(mapping)).withColumn("region", region_of("row_key", splits))
+    parted = range_partitioned(keyed, splits)
+    cells = to_cells(parted, mapped_columns(mapping), keep=("region",)).sortWithinPartitions(
+        "region", "row_key", "family", "qualifier"
+    )
     path = run_folder(spark, "ledger_bulk")
-    sorted_for_write(cells, "region").write.mode("overwrite").partitionBy("region").parquet(path)
+    cells.write.mode("overwrite").partitionBy("region").parquet(path)
     return spark.read.parquet(path).select("region", F.hex("row_key").alias("row_key_hex"), "family", "qualifier", "value")
 
 

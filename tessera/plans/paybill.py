@@ -31,7 +31,7 @@ from tessera.operators.layout import (
     split_keys,
 )
 from tessera.operators.ranking import exact_rank
-from tessera.sinks.keyed_table import compact, committed_loads, read_latest, sorted_for_write, write_load
+from tessera.sinks.keyed_table import compact, committed_loads, range_partitioned, read_latest, write_load
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
@@ -98,10 +98,10 @@ def wide_cells(winners: DataFrame, keep=()) -> DataFrame:
     return to_cells(rendered(winners, keep=("row_key", *keep)), wide_families(), keep=keep)
 
 
-def versioned_cells(winners: DataFrame) -> DataFrame:
+def versioned_cells(winners: DataFrame, keep=()) -> DataFrame:
     """Wide cells carrying the record's version, ready to store in a keyed table."""
     with_version = winners.withColumn("version", F.struct(*[F.col(c) for c in VERSION]))
-    return wide_cells(with_version, keep=("version",))
+    return wide_cells(with_version, keep=("version", *keep))
 
 
 def load_observation(name: str) -> tuple[Observation, list[Column]]:
@@ -121,8 +121,8 @@ def load_wide(records: DataFrame, table: str, load_id: str, splits=()) -> dict:
     """
     obs, metrics = load_observation(f"paybill_load_{load_id}")
     observed = records.observe(obs, *metrics)
-    cells = versioned_cells(winning_records(observed))
-    write_load(cells, table, load_id, splits=splits, resolved=True)
+    winners = range_partitioned(winning_records(observed), splits)
+    write_load(versioned_cells(winners, keep=("region",)), table, load_id, resolved=True, prepartitioned=True)
     counts = obs.get
     log.info("payment load %s: %s", load_id, counts)
     return counts
@@ -193,14 +193,14 @@ def load_daily_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     observed = text.observe(obs, F.count(F.lit(1)).alias("records_read"), F.count_if(~ok).alias("records_dropped"))
     keyed = observed.filter(ok).withColumn("row_key", day_key("source_id", "detail_create_date", "member_id"))
-    winners = latest_records(keyed, "row_key", ("year", "month", "_id"), BASIC_FIELDS)
+    winners = range_partitioned(latest_records(keyed, "row_key", ("year", "month", "_id"), BASIC_FIELDS))
     cells = to_cells(
         winners.withColumn("version", F.struct("year", "month", "_id")),
         {"b": {c: c for c in BASIC_FIELDS}},
-        keep=("version",),
+        keep=("version", "region"),
     )
     table = run_folder(spark, "paybill_daily")
-    write_load(cells, table, "full", resolved=True)
+    write_load(cells, table, "full", resolved=True, prepartitioned=True)
     log.info("daily record load: %s", obs.get)
     return read_resolved(spark, table)
 
@@ -492,9 +492,10 @@ def _range_stats(ranked: DataFrame, bounds: list[str]) -> dict[int, dict]:
 def bulk_load_paybill(spark: SparkSession, folder: str) -> DataFrame:
     """Resolved wide cells written as key-sorted files, one folder per existing key range."""
     winners = assign_region_ids(winning_records(read_paybill(spark, folder)), region_table(spark, folder), "row_key")
-    cells = wide_cells(winners, keep=("region_id",))
+    parted = range_partitioned(winners, region="region_id")
+    cells = wide_cells(parted, keep=("region_id",)).sortWithinPartitions("region_id", "row_key", "family", "qualifier")
     path = run_folder(spark, "paybill_bulk")
-    sorted_for_write(cells, "region_id").write.mode("overwrite").partitionBy("region_id").parquet(path)
+    cells.write.mode("overwrite").partitionBy("region_id").parquet(path)
     return spark.read.parquet(path).select("region_id", *CELL_COLUMNS)
 
 
@@ -506,8 +507,9 @@ def salted_bulk_load(spark: SparkSession, folder: str, modulus: int = SALT_MODUL
     winners = winners.withColumn("salt", F.lpad(F.col("_bucket").cast("string"), width, "0")).withColumn(
         "row_key", F.concat(F.col("salt"), F.lit(":"), F.col("row_key"))
     )
-    cells = wide_cells(winners, keep=("salt", "_bucket"))
-    routed = cells.repartitionById(modulus, F.col("_bucket")).sortWithinPartitions("row_key", "family", "qualifier")
+    routed = wide_cells(winners.repartitionById(modulus, F.col("_bucket")), keep=("salt", "_bucket")).sortWithinPartitions(
+        "row_key", "family", "qualifier"
+    )
     path = run_folder(spark, "paybill_salted")
     routed.drop("_bucket").write.mode("overwrite").partitionBy("salt").parquet(path)
     return spark.read.parquet(path).select(F.col("salt").cast("string").alias("salt"), *CELL_COLUMNS).withColumn(

@@ -6,6 +6,7 @@ from tessera.sinks.keyed_table import (
     compact,
     committed_loads,
     live_loads,
+    range_partitioned,
     read_cells,
     read_latest,
     read_folder,
@@ -19,6 +20,7 @@ __all__ = [
     "commit_load",
     "compact",
     "live_loads",
+    "range_partitioned",
     "read_latest",
     "committed_loads",
     "read_cells",

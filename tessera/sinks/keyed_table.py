@@ -45,6 +45,17 @@ def sorted_for_write(df: DataFrame, region: str, order: Sequence[str] = CELL_ORD
     return parted.sortWithinPartitions(region, *order)
 
 
+def range_partitioned(records: DataFrame, splits: Sequence[str] = (), region: str = "region", key: str = "row_key") -> DataFrame:
+    """Tag records with their region and range-partition them on (region, key).
+
+    Partitioning whole records before they are unpivoted into cells moves one row per record
+    through the shuffle (and through the range sampling) instead of one per cell. Pass the
+    result to ``write_load(..., prepartitioned=True)`` after unpivoting.
+    """
+    df = records if region in records.columns else assign_regions(records, splits, key=key, name=region)
+    return df.repartitionByRange(F.col(region), F.col(key))
+
+
 def write_load(
     cells: DataFrame,
     path: str,
@@ -55,16 +66,23 @@ def write_load(
     partitions: int | None = None,
     resolved: bool = False,
     replaces: Sequence[str] = (),
+    prepartitioned: bool = False,
 ) -> str:
     """Write one load of cells under ``path/load=<load_id>`` and record it as committed.
 
     Cells without a ``region`` column are tagged from ``splits`` (none: everything in region 0).
-    ``resolved`` declares that the load holds at most one version of each cell, which lets a
-    table made of that single load be read without resolving. Returns the load folder.
+    ``prepartitioned`` cells come from records already range-partitioned by
+    ``range_partitioned``; they are only sorted within their partitions. ``resolved`` declares
+    that the load holds at most one version of each cell, which lets a table made of that
+    single load be read without resolving. Returns the load folder.
     """
     df = cells if region in cells.columns else assign_regions(cells, splits, name=region)
+    if prepartitioned:
+        out = df.sortWithinPartitions(region, *CELL_ORDER)
+    else:
+        out = sorted_for_write(df, region, partitions=partitions)
     folder = f"{path}/load={load_id}"
-    sorted_for_write(df, region, partitions=partitions).write.mode("overwrite").partitionBy(region).parquet(folder)
+    out.write.mode("overwrite").partitionBy(region).parquet(folder)
     commit_load(df.sparkSession, path, load_id, counts, resolved=resolved, replaces=replaces)
     return folder
 
