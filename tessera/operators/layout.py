@@ -65,12 +65,13 @@ def region_id_of(key: Column | str, starts: Sequence[tuple[str, int]]) -> Column
     return _search(_col(key), bounds, labels, 0, len(bounds)).cast("int")
 
 
-def load_regions(regions: DataFrame) -> list[tuple[str, int]]:
-    """(start_key, region_id) pairs of a region table, after checking it is small enough."""
-    n = regions.count()
-    if n > MAX_SPLITS:
-        raise ValueError(f"region table has {n} rows, more than the limit of {MAX_SPLITS}")
-    return sorted((r["start_key"], r["region_id"]) for r in regions.select("start_key", "region_id").collect())
+def load_regions(regions: DataFrame, limit: int = MAX_SPLITS) -> list[tuple[str, int]] | None:
+    """(start_key, region_id) pairs of a region table, or None when it has more than ``limit``
+    rows. At most ``limit + 1`` rows are ever fetched, so the size check is also the bound."""
+    rows = regions.select("start_key", "region_id").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return sorted((r["start_key"], r["region_id"]) for r in rows)
 
 
 def assign_region_ids(
@@ -83,9 +84,9 @@ def assign_region_ids(
     driver: the distinct keys and the range starts are sorted together across the cluster
     (``region_ids_by_sort``) and the result is joined back on the key.
     """
-    n = regions.count()
-    if n <= max_inline:
-        return df.withColumn(name, region_id_of(key, load_regions(regions)))
+    starts = load_regions(regions, max_inline)
+    if starts is not None:
+        return df.withColumn(name, region_id_of(key, starts))
     keys = df.select(F.col(key).alias("_key")).distinct()
     tagged = region_ids_by_sort(keys, regions, "_key", name)
     return df.join(tagged.withColumnRenamed("_key", key), key, "left")

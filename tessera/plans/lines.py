@@ -44,12 +44,17 @@ def load_mapping(mapping: DataFrame, target_table: str, max_fields: int | None =
     the plan as literals. A position past ``max_fields`` is an error: that column could never
     be filled.
     """
-    rows = mapping.filter(F.col("target_table") == F.lit(target_table)).select("family", "qualifier", "position")
-    n = rows.count()
-    if n > MAX_MAPPING_ROWS:
-        raise ValueError(f"column mapping for {target_table} has {n} rows, more than {MAX_MAPPING_ROWS}")
+    rows = (
+        mapping.filter(F.col("target_table") == F.lit(target_table))
+        .select("family", "qualifier", "position")
+        .distinct()
+        .limit(MAX_MAPPING_ROWS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_MAPPING_ROWS:
+        raise ValueError(f"column mapping for {target_table} has more than {MAX_MAPPING_ROWS} rows")
     out: dict[str, dict[str, int]] = {}
-    for r in sorted(rows.distinct().collect(), key=lambda r: (r["family"], r["position"], r["qualifier"])):
+    for r in sorted(rows, key=lambda r: (r["family"], r["position"], r["qualifier"])):
         if max_fields is not None and r["position"] >= max_fields:
             raise ValueError(f"mapping {r['family']}:{r['qualifier']} reads field {r['position']} of {max_fields}")
         out.setdefault(r["family"], {})[r["qualifier"]] = int(r["position"])

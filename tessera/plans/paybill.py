@@ -405,7 +405,10 @@ def hex_region_ranges(spark: SparkSession, folder: str, regions: int = 4) -> Dat
 
 
 def read_regions(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    return load_regions(read_table(spark, folder, "paybill_regions"))
+    starts = load_regions(read_table(spark, folder, "paybill_regions"))
+    if starts is None:
+        raise ValueError("the range table is too large to split ranges on the driver")
+    return starts
 
 
 def region_table(spark: SparkSession, folder: str) -> DataFrame:
