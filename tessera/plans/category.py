@@ -107,7 +107,7 @@ def category_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine(spark, rejected, "category_rejected")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 CATEGORY_CELLS_SQL = compose("category_split", "category_cells")
 CATEGORY_FILE_COUNTS_SQL = compose("category_split", "category_file_counts")

@@ -210,7 +210,7 @@ def stale_index_entries(spark: SparkSession, folder: str) -> DataFrame:
     return stale_entries(old_index, current, FAMILY)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _STORED = {"cells": "contact_cells"}
 _MERGED = {"cells": "(SELECT * FROM contact_cells UNION ALL SELECT * FROM contact_puts)"}

@@ -125,7 +125,7 @@ def daily_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine(spark, rejected, "daily_rejected")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 DAILY_CELLS_SQL = compose("daily_classified", "daily_cells")
 DAILY_REJECTED_SQL = compose("daily_classified", "daily_rejected")

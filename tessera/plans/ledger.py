@@ -158,7 +158,7 @@ def hashed_bulk_load(spark: SparkSession, folder: str, regions: int = SPLIT_REGI
     return spark.read.parquet(path).select("region", F.hex("row_key").alias("row_key_hex"), "family", "qualifier", "value")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _ALL_LINES = {"lines": "ledger_lines"}
 _MONTH_LINES = {"lines": "(SELECT * FROM ledger_lines WHERE contains(source_file, '/year=2025/month=01/'))"}

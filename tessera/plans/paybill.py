@@ -603,7 +603,7 @@ def approx_split_keys(
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _ALL = {"records": "paybill_details"}
 _UP_TO_2025_12 = {"records": "(SELECT * FROM paybill_details WHERE (year, month) <= (2025, 12))"}

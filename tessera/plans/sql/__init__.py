@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Each file is named for what it computes and runs over the input tables registered as views
 under their table names.

@@ -1,4 +1,4 @@
-"""Whole jobs over the test tables, compared with their reference SQL run by DuckDB.
+"""Whole jobs over the test tables, compared with their expected-result SQL run by DuckDB.
 
 Runs at the smallest scale and on the dirty copy of the tables (nulls, repeated rows and keys).
 """
@@ -77,7 +77,7 @@ def folders():
 
 @pytest.mark.parametrize("folder", folders(), ids=lambda p: os.path.basename(p))
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_expected_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, folder), duck(folder), sql)
 
 
