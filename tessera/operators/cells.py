@@ -65,6 +65,26 @@ def latest(
     )
 
 
+def upsert(
+    cells: DataFrame,
+    new_cells: DataFrame,
+    version: Sequence[str] = CONTACT_VERSION,
+    key: Sequence[str] = CELL_KEY,
+) -> DataFrame:
+    """Apply ``new_cells`` to ``cells``: named cells are replaced when newer, the rest are kept.
+
+    Both sides carry version columns, so a late replay with an older version loses to the
+    stored cell, and applying the same cells twice changes nothing.
+    """
+    cols = [*key, "value", *version]
+    return latest(cells.select(*cols).unionByName(new_cells.select(*cols)), version, key)
+
+
+def sort_cells(cells: DataFrame) -> DataFrame:
+    """Total order by (row_key, family, qualifier): a range-partitioned global sort."""
+    return cells.orderBy(*CELL_KEY)
+
+
 def latest_records(
     df: DataFrame,
     key: str,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.functions.text import field, non_empty, render_text, split_bounded, split_trimmed
+from tessera.operators.cells import to_cells
 
 
 def parse_exact(lines: DataFrame, n_fields: int, sep: str = ",", line: str = "line") -> DataFrame:
@@ -74,3 +75,30 @@ def first_broken_rule(rules: Mapping[str, Column]) -> Column:
     for name, cond in reversed(list(rules.items())):
         expr = F.when(cond, F.lit(name)) if expr is None else F.when(cond, F.lit(name)).otherwise(expr)
     return expr if expr is not None else F.lit(None).cast("string")
+
+
+def map_positions(
+    df: DataFrame,
+    mapping: Mapping[str, Sequence[str]] | Mapping[str, Mapping[str, int]],
+    key: str = "row_key",
+    fields: str = "fields",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Configured unpivot by position: one cell per mapped field of each record.
+
+    ``mapping`` is ``{family: [qualifier, ...]}`` (the i-th name takes field i, and each family
+    numbers its fields from 0 again) or ``{family: {qualifier: position}}``. Unmapped fields are
+    dropped; a position past the end of a record gives a null value.
+    """
+    columns: dict[str, dict[str, Column]] = {}
+    for fam, spec in mapping.items():
+        positions = spec.items() if isinstance(spec, Mapping) else ((q, i) for i, q in enumerate(spec))
+        columns[fam] = {q: field(fields, int(pos), default=None) for q, pos in positions}
+    return to_cells(df, columns, key=key, keep=keep)
+
+
+def load_counts(df: DataFrame, accepted: Column, by: Sequence[str] = (), names: Sequence[str] = ("read", "accepted", "rejected")) -> DataFrame:
+    """Records read, accepted and rejected, overall or per ``by`` group, in one aggregate."""
+    read, ok, bad = names
+    metrics = [F.count(F.lit(1)).alias(read), F.count_if(accepted).alias(ok), F.count_if(~accepted).alias(bad)]
+    return df.groupBy(*by).agg(*metrics) if by else df.agg(*metrics)

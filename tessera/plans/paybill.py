@@ -31,6 +31,7 @@ from tessera.operators.layout import (
     split_keys,
 )
 from tessera.operators.ranking import exact_rank
+from tessera.operators.views import preview
 from tessera.sinks.keyed_table import compact, committed_loads, range_partitioned, read_latest, write_load
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
@@ -272,8 +273,7 @@ def paybill_row_view_from_cells(cells: DataFrame) -> DataFrame:
 
 def preview_paybill(spark: SparkSession, folder: str, rows: int = 10, view: str = "paybill_details") -> DataFrame:
     """SQL preview: register the records as a temporary view and select ``rows`` rows, any order."""
-    read_paybill(spark, folder).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT * FROM {view} LIMIT {int(rows)}")
+    return preview(read_paybill(spark, folder), view, rows)
 
 
 # ---------------------------------------------------------------- load audits

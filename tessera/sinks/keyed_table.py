@@ -67,6 +67,7 @@ def write_load(
     resolved: bool = False,
     replaces: Sequence[str] = (),
     prepartitioned: bool = False,
+    mode: str = "append",
 ) -> str:
     """Write one load of cells under ``path/load=<load_id>`` and record it as committed.
 
@@ -74,8 +75,13 @@ def write_load(
     ``prepartitioned`` cells come from records already range-partitioned by
     ``range_partitioned``; they are only sorted within their partitions. ``resolved`` declares
     that the load holds at most one version of each cell, which lets a table made of that
-    single load be read without resolving. Returns the load folder.
+    single load be read without resolving. ``mode='overwrite'`` makes this load replace every
+    live load of the table (the table is recreated with this content). Returns the load folder.
     """
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"unknown write mode {mode}")
+    if mode == "overwrite":
+        replaces = sorted(set(replaces) | (set(live_loads(committed_loads(cells.sparkSession, path))) - {str(load_id)}))
     df = cells if region in cells.columns else assign_regions(cells, splits, name=region)
     if prepartitioned:
         out = df.sortWithinPartitions(region, *CELL_ORDER)

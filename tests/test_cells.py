@@ -135,3 +135,34 @@ def test_compaction_replaces_loads_in_place(spark):
     assert set(live_loads(loads)) == {"c"} and loads["c"]["resolved"]
     assert sorted(read_latest(spark, table, ("batch", "seq")).collect()) == before
     assert read_cells(spark, table).count() == len(before)
+
+
+def test_upsert_sort_and_overwrite(spark):
+    from tessera.operators.cells import sort_cells, upsert
+    from tessera.sinks.keyed_table import live_loads, read_latest
+
+    stored = people(spark)
+    puts = spark.createDataFrame(
+        [("1", "attribute", "phone", "555-0199", 2, 1), ("2", "attribute", "email", "late", 0, 9)], CELLS
+    )
+    got = {(r["row_key"], r["qualifier"]): r["value"] for r in upsert(stored, puts).collect()}
+    assert got[("1", "phone")] == "555-0199" and got[("2", "email")] == "b@example.com"
+    order = [(r["row_key"], r["qualifier"]) for r in sort_cells(latest(stored)).collect()]
+    assert order == sorted(order)
+    table = run_folder(spark, "test_overwrite")
+    write_load(stored, table, "a")
+    write_load(puts, table, "b", mode="overwrite")
+    assert set(live_loads(committed_loads(spark, table))) == {"b"}
+    assert read_latest(spark, table, ("batch", "seq")).count() == 2
+
+
+def test_build_indexes_over_a_keyed_table(spark):
+    from tessera.plans.indexes import build_indexes
+
+    table, target = run_folder(spark, "test_people_table"), run_folder(spark, "test_people_index")
+    write_load(people(spark), table, "a")
+    built = build_indexes(spark, table, "people", "attribute", ["email"], target, version=("batch", "seq"))
+    assert sorted((r["row_key"], r["value"]) for r in built.collect()) == [("a@example.com", "1"), ("b@example.com", "2")]
+    again = build_indexes(spark, table, "people", "attribute", ["phone"], target, unique=False, version=("batch", "seq"))
+    tables = {r["index_table"] for r in again.collect()}
+    assert tables == {"people-email", "people-phone"}

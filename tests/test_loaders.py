@@ -113,3 +113,47 @@ def test_quarantine_round_trip(spark):
 
     back = quarantine(spark, rejected, "test_quarantine").collect()
     assert [(r["byte_offset"], r["line"]) for r in back] == [(0, "a,b")]
+
+
+def test_map_positions_and_counts(spark):
+    from tessera.operators.records import load_counts, map_positions, parse_exact
+
+    df = spark.createDataFrame([("d/0", 0, "1,2,3"), ("d/0", 4, "x")], LINES)
+    parsed = parse_exact(df, 3).withColumn("row_key", F.lit("k"))
+    cells = {(r["family"], r["qualifier"]): r["value"] for r in map_positions(parsed, {"b": ["x", "y"], "d": ["z"]}).collect()}
+    assert cells == {("b", "x"): "1", ("b", "y"): "2", ("d", "z"): "1"}
+    counts = load_counts(ledger.split_ledger(df), F.col("n_fields") == 3).first()
+    assert (counts["read"], counts["accepted"], counts["rejected"]) == (2, 1, 1)
+
+
+def test_orc_records_by_partition_folder(spark):
+    from tessera.sources.readers import read_records
+
+    root = run_folder(spark, "test_orc")
+    df = spark.createDataFrame([(1, "m1", 2025, 1), (2, "m2", 2025, 2)], "id bigint, member_id string, year int, month int")
+    df.write.partitionBy("year", "month").orc(root)
+    got = read_records(spark, root, "orc", columns=["id", "member_id", "year", "month"])
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "m1", 2025, 1), (2, "m2", 2025, 2)]
+    one = read_records(spark, f"{root}/year=2025/month=2", "orc", base_path=root)
+    assert [r["id"] for r in one.collect()] == [2]
+
+
+def test_key_operators(spark):
+    from tessera.operators.keys import key_by, key_by_day, key_by_digest, key_by_hash_ordinal, key_by_salt
+
+    # Made-up records, including an empty and a space-only key part.
+    df = spark.createDataFrame(
+        [("S1", "M1", "2024-01-31 07:00:00"), ("", "M2", "2024-01-31"), (" ", "M3", "2024-02"), ("S2", "M4", "2024-02-01 x")],
+        "source_id string, member_id string, t string",
+    )
+    assert sorted(r["row_key"] for r in key_by(df, ["source_id", "member_id"]).collect()) == [" _M3", "S1_M1", "S2_M4"]
+    assert sorted(r["row_key"] for r in key_by_day(df, "source_id", "t", "member_id").collect()) == [
+        "S1_2024-01-31_M1", "S2_2024-02-01_M4"
+    ]
+    salted = key_by_salt(df.filter(F.col("source_id") == "S1"), "member_id", 45).first()
+    assert salted["row_key"] == f"{salted['salt']}:M1" and len(salted["salt"]) == 2
+    digest = key_by_digest(df.filter(F.col("source_id") == "S1"), "member_id").first()["row_key"]
+    assert digest.endswith("|M1") and len(digest) == 35
+    ordinal = df.filter(F.col("source_id") == "S1").withColumn("id", F.lit(1)).withColumn("o", F.lit(10))
+    key = key_by_hash_ordinal(ordinal, "member_id", "o", "id", F.lit(0)).first()["row_key"]
+    assert bytes(key).hex().endswith("4d31" + "0000000a") and len(bytes(key)) == 16 + 2 + 4
