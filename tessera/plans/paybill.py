@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import be32, epoch_millis, hashed_id_key, md5_hex, salt_number, salt_prefix
@@ -425,21 +425,15 @@ def region_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records, keys and share of all records per existing key range, empty ranges included."""
     per_key = assign_region_ids(records_per_key(read_paybill(spark, folder)), region_table(spark, folder), "natural_key")
     counts = per_key.groupBy("region_id").agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("keys"))
-    total = F.sum("records").over(_whole())
     regions = region_table(spark, folder).select("region_id")
     joined = regions.join(counts, "region_id", "left").select(
         "region_id",
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.coalesce("keys", F.lit(0)).cast("bigint").alias("keys"),
     )
-    return joined.withColumn(
-        "share", F.when(total > 0, F.col("records") / total).otherwise(F.lit(0.0)).cast("double")
-    )
-
-
-def _whole():
-    # Over the per-region counts only: one row per region, a small fixed table.
-    return Window.partitionBy(F.lit(1))
+    total = record_keys(read_paybill(spark, folder)).count()
+    share = F.col("records") / F.lit(total) if total else F.lit(0.0)
+    return joined.withColumn("share", share.cast("double"))
 
 
 def split_oversized_regions(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
