@@ -59,6 +59,22 @@ def render_text(c: Column | str, data_type: DataType) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def render_sql(name: str, data_type: DataType) -> str:
+    """``render_text`` of column ``name`` as a SQL expression string (for ``selectExpr``).
+
+    Building many renderings as one ``selectExpr`` keeps the driver-side plan construction of
+    wide records to a single call.
+    """
+    col = "`" + name.replace("`", "``") + "`"
+    if isinstance(data_type, (TimestampType, TimestampNTZType)):
+        text = f"date_format({col}, '{TIMESTAMP_TEXT_FORMAT}')"
+    elif isinstance(data_type, DecimalType):
+        text = f"CAST(CAST({col} AS DECIMAL({data_type.precision}, {data_type.scale})) AS STRING)"
+    else:
+        text = f"CAST({col} AS STRING)"
+    return f"coalesce({text}, '')"
+
+
 def non_empty(c: Column | str) -> Column:
     """True when the value is neither null nor the empty string (a space counts as a value)."""
     col = _col(c)

@@ -35,18 +35,30 @@ def to_cells(
 ) -> DataFrame:
     """Unpivot each keyed record into one cell per (family, qualifier).
 
-    ``families`` maps a family to its qualifiers and the column that feeds each. Columns in
-    ``keep`` (such as version columns) are carried onto every cell. One narrow generator: no
-    shuffle, and the cell count is the record count times the number of qualifiers.
+    ``families`` maps a family to its qualifiers and the column (name or expression) that feeds
+    each. Columns in ``keep`` (such as version columns) are carried onto every cell. One narrow
+    ``stack`` generator: no shuffle, and the cell count is the record count times the number of
+    qualifiers. Values are cast to text.
     """
-    entries = [
-        F.struct(F.lit(fam).alias("family"), F.lit(q).alias("qualifier"), _col(c).cast("string").alias("value"))
-        for fam, cols in families.items()
-        for q, c in cols.items()
-    ]
+    entries = [(fam, q, c) for fam, cols in families.items() for q, c in cols.items()]
     if not entries:
         raise ValueError("to_cells needs at least one qualifier")
-    return df.select(_col(key).alias("row_key"), *keep, F.inline(F.array(*entries)))
+    values = [
+        F.expr(f"CAST({_quote(c)} AS STRING)").alias(f"_cell{i}") if isinstance(c, str) else c.cast("string").alias(f"_cell{i}")
+        for i, (_, _, c) in enumerate(entries)
+    ]
+    projected = df.select(_col(key).alias("row_key"), *[F.col(_quote(k)) for k in keep], *values)
+    triples = ", ".join(f"{_literal(fam)}, {_literal(q)}, _cell{i}" for i, (fam, q, _) in enumerate(entries))
+    generator = f"stack({len(entries)}, {triples}) AS (family, qualifier, value)"
+    return projected.selectExpr("row_key", *[_quote(k) for k in keep], generator)
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def latest(
@@ -102,10 +114,14 @@ def latest_records(
     """
     order_cols = list(order)
     rest = [c for c in payload if c not in order_cols and c != key]
-    ordering = F.struct(*[F.col(c) for c in order_cols])
-    carried = F.struct(*[F.col(c) for c in rest])
-    return df.groupBy(key).agg(F.max_by(carried, ordering).alias("_p"), F.max(ordering).alias("_o")).select(
-        key, *[F.col(f"_o.{c}").alias(c) for c in order_cols], *[F.col(f"_p.{c}").alias(c) for c in rest]
+    ordering = "struct(" + ", ".join(_quote(c) for c in order_cols) + ")"
+    carried = "struct(" + ", ".join(_quote(c) for c in rest) + ")"
+    # Built as SQL text: one call to the planner however wide the record is.
+    winners = df.groupBy(key).agg(F.expr(f"max_by({carried}, {ordering})").alias("_p"), F.expr(f"max({ordering})").alias("_o"))
+    return winners.selectExpr(
+        _quote(key),
+        *[f"_o.{_quote(c)} AS {_quote(c)}" for c in order_cols],
+        *[f"_p.{_quote(c)} AS {_quote(c)}" for c in rest],
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import be32, epoch_millis, hashed_id_key, md5_hex, salt_number, salt_prefix
-from tessera.functions.text import non_empty, render_text
+from tessera.functions.text import non_empty, render_sql, render_text
 from tessera.operators.cells import latest_records, scan_rows, to_cells
 from tessera.operators.keys import accepted, day_key, natural_key
 from tessera.operators.layout import (
@@ -87,7 +87,7 @@ def winning_records(records: DataFrame) -> DataFrame:
 def rendered(records: DataFrame, fields=ALL_FIELDS, keep=("row_key",)) -> DataFrame:
     """Fields as cell text: null as "", two-decimal amounts, six-digit fraction timestamps."""
     types = {f.name: f.dataType for f in records.schema.fields}
-    return records.select(*keep, *[render_text(c, types[c]).alias(c) for c in fields])
+    return records.selectExpr(*[f"`{k}`" for k in keep], *[f"{render_sql(c, types[c])} AS `{c}`" for c in fields])
 
 
 def wide_families() -> dict[str, dict[str, str]]:
