@@ -157,3 +157,26 @@ def test_key_operators(spark):
     ordinal = df.filter(F.col("source_id") == "S1").withColumn("id", F.lit(1)).withColumn("o", F.lit(10))
     key = key_by_hash_ordinal(ordinal, "member_id", "o", "id", F.lit(0)).first()["row_key"]
     assert bytes(key).hex().endswith("4d31" + "0000000a") and len(bytes(key)) == 16 + 2 + 4
+
+
+def test_read_lines_across_splits(spark, tmp_path):
+    lines = [f"{i},{'x' * (i % 37)},转账" for i in range(3000)]
+    path = tmp_path / "big.csv"
+    path.write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 4
+        df = read_lines(spark, str(path))
+        got = sorted((r["byte_offset"], r["line"]) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [line for _, line in got] == lines
+    offsets = [o for o, _ in got]
+    assert offsets == sorted(set(offsets))
+    exact, pos = [], 0
+    for line in lines:
+        exact.append(pos)
+        pos += len(line.encode("utf-8")) + 1
+    first_split = [o for o in exact if o < 8192]
+    assert offsets[: len(first_split) - 1] == first_split[:-1]
