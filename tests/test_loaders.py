@@ -180,3 +180,26 @@ def test_read_lines_across_splits(spark, tmp_path):
         pos += len(line.encode("utf-8")) + 1
     first_split = [o for o in exact if o < 8192]
     assert offsets[: len(first_split) - 1] == first_split[:-1]
+
+
+def test_text_files_round_trip_through_the_ledger_load(spark, small_dir, tmp_path):
+    import os
+
+    from conftest import assert_same_rows, duck
+    from tessera.sources.readers import read_table
+
+    table = read_table(spark, small_dir, "ledger_lines")
+    by_file: dict[str, list] = {}
+    for r in table.collect():
+        by_file.setdefault(r["source_file"], []).append((r["byte_offset"], r["line"]))
+    for name, rows in by_file.items():
+        target = tmp_path / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(b"".join(line.encode("utf-8") + b"\n" for _, line in sorted(rows)))
+    root = str(tmp_path)
+    lines = read_lines(spark, os.path.join(root, "dmbout", "*", "*", "*"))
+    relative = lines.withColumn("source_file", F.regexp_replace("source_file", f"^file:{root}/", ""))
+    assert sorted(tuple(r) for r in relative.collect()) == sorted(tuple(r) for r in table.collect())
+    out = run_folder(spark, "test_ledger_files")
+    ledger.load_ledger(spark, relative, read_table(spark, small_dir, "column_mapping"), out, "files")
+    assert_same_rows(ledger.read_ledger_table(spark, out), duck(small_dir), ledger.LEDGER_CELLS_SQL)
