@@ -3,3 +3,38 @@
 Every public job takes ``(spark, folder)``, where ``folder`` holds the input tables as
 ``<name>.parquet``, and returns a DataFrame; jobs that write read their output back.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+
+def jobs() -> dict[str, Callable]:
+    """Every batch job of the plans modules, by name."""
+    from tessera.plans import category, contacts, daily, ledger, paybill
+
+    names = {
+        paybill: (
+            "load_paybill_wide", "paybill_as_of_month", "get_keys_touched_by_month", "load_daily_records",
+            "resume_paybill_load", "compact_paybill_loads", "paybill_flat_view", "paybill_row_view",
+            "preview_paybill", "paybill_load_counts", "overwritten_paybill_records", "key_paybill_hashed",
+            "key_paybill_hash_prefix", "key_paybill_hash_ordinal", "key_paybill_salted", "key_paybill_digest",
+            "salt_bucket_counts", "split_keys_paybill", "hex_region_ranges", "assign_paybill_regions",
+            "region_row_counts", "split_oversized_regions", "bulk_load_paybill", "salted_bulk_load",
+            "partition_by_salt", "approx_split_keys", "approx_distinct_members", "approx_hot_keys",
+            "approx_region_counts", "approx_daily_key_count",
+        ),
+        ledger: (
+            "load_ledger_csv", "load_ledger_month", "ledger_load_counts", "ledger_rejected_lines",
+            "index_ledger_members", "hashed_bulk_load",
+        ),
+        daily: ("load_daily_text", "daily_rejected_lines", "daily_load_counts"),
+        category: ("import_category_tsv", "category_load_counts", "category_rejected_lines"),
+        contacts: (
+            "latest_contact_cells", "upsert_contact_puts", "reindex_after_upsert", "scan_contact_rows",
+            "contact_rows_flat", "get_touched_contacts", "first_cell_value", "select_contact_cells",
+            "contacts_as_of_batch", "shared_phone_numbers", "build_contact_indexes", "build_contact_indexes_all",
+            "stale_index_entries", "find_contacts_by_email", "contact_put_effects",
+        ),
+    }
+    return {name: getattr(module, name) for module, group in names.items() for name in group}

@@ -203,3 +203,17 @@ def test_text_files_round_trip_through_the_ledger_load(spark, small_dir, tmp_pat
     out = run_folder(spark, "test_ledger_files")
     ledger.load_ledger(spark, relative, read_table(spark, small_dir, "column_mapping"), out, "files")
     assert_same_rows(ledger.read_ledger_table(spark, out), duck(small_dir), ledger.LEDGER_CELLS_SQL)
+
+
+def test_orc_month_folders_through_the_wide_load(spark, small_dir):
+    from conftest import assert_same_rows, duck
+    from tessera.plans import paybill
+    from tessera.sources.readers import read_records, read_table
+
+    root = run_folder(spark, "test_paybill_orc")
+    read_table(spark, small_dir, "paybill_details").write.partitionBy("year", "month").orc(root)
+    records = read_records(spark, root, "orc")
+    table = run_folder(spark, "test_paybill_orc_table")
+    counts = paybill.load_wide(records, table, "orc")
+    assert counts["records_read"] == counts["records_accepted"] + counts["records_rejected"]
+    assert_same_rows(paybill.read_resolved(spark, table), duck(small_dir), paybill.WIDE_CELLS_SQL)

@@ -41,3 +41,14 @@ def test_no_python_evaluation_in_jobs(spark, small_dir):
     ):
         plan = plan_of(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_command_line_runs_a_job(spark, small_dir, capsys):
+    from tessera.__main__ import main
+    from tessera.storage import run_folder
+
+    assert main(["--list"]) == 0
+    assert "load_paybill_wide" in capsys.readouterr().out.split()
+    out = run_folder(spark, "test_cli")
+    assert main(["key_paybill_digest", small_dir, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == paybill.key_paybill_digest(spark, small_dir).count()
