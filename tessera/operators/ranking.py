@@ -7,6 +7,8 @@ rank rows across the whole cluster instead:
   (so every later pass sees the same partition bounds), counts each partition, and adds the
   running count of the partitions before it to each row's position in its sorted partition.
   Only one count per partition reaches the driver.
+* ``rank_within`` ranks rows inside each group by a numeric column the same way, with the
+  chunk counts summed per group, so a hot group is cut into bounded chunks.
 * ``rank_by_offset`` ranks lines of text files in (file, byte offset) order. Offsets give a
   natural, deterministic chunking (one chunk per ``chunk_bytes`` of a file), so each chunk is
   counted and ranked on its own and no checkpoint is needed. A chunk holds at most
@@ -80,3 +82,28 @@ def rank_by_offset(
         .withColumn(name, (F.col("_start") + F.row_number().over(in_chunk)).cast("bigint"))
         .drop("_chunk", "_start")
     )
+
+
+DEFAULT_CHUNK_IDS = 1 << 20
+
+
+def rank_within(
+    df: DataFrame, group: str, order: str, name: str = "rank", chunk: int = DEFAULT_CHUNK_IDS
+) -> DataFrame:
+    """Add ``name``: the 1-based rank of each row inside its ``group`` by the numeric ``order``.
+
+    (group, order) must be unique. A window partitioned by the group alone would put a hot
+    group in one task; here each group is cut into chunks of ``chunk`` consecutive ``order``
+    values, chunk counts are summed per group (one row per chunk), and rows are numbered inside
+    their chunk, so no task holds more than one chunk of one group.
+    """
+    chunked = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)).cast("bigint"))
+    counts = chunked.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(group, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    in_chunk = Window.partitionBy(group, "_chunk").orderBy(order)
+    return (
+        chunked.join(starts, [group, "_chunk"])
+        .withColumn(name, (F.col("_start") + F.row_number().over(in_chunk)).cast("bigint"))
+        .drop("_chunk", "_start")
+    )

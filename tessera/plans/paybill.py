@@ -30,7 +30,7 @@ from tessera.operators.layout import (
     region_of,
     split_keys,
 )
-from tessera.operators.ranking import exact_rank
+from tessera.operators.ranking import exact_rank, rank_within
 from tessera.operators.views import preview
 from tessera.sinks.keyed_table import compact, committed_loads, range_partitioned, read_latest, write_load
 from tessera.plans.sql import compose
@@ -335,16 +335,13 @@ def key_paybill_hash_ordinal(spark: SparkSession, folder: str) -> DataFrame:
     """Spread key, natural key, then the record's ordinal among its key's ids (1-based).
 
     The ordinal is a rank inside each natural key. A window partitioned by key would put a hot
-    key's records in one task, so the records are ranked globally in (key, id) order with
-    ``exact_rank`` and each key's first rank is subtracted.
+    key's records in one task, so ``rank_within`` ranks them in bounded chunks of ids.
     """
     recs = accepted_records(read_paybill(spark, folder)).select(
         "row_key", "account_detail_id", epoch_millis("detail_modify_date").alias("_t")
     ).distinct()
-    ranked = exact_rank(recs, ["row_key", "account_detail_id"], name="_rank")
-    firsts = ranked.groupBy("row_key").agg(F.min("_rank").alias("_first"))
-    with_ordinal = ranked.join(firsts, "row_key").withColumn(
-        "ordinal", (F.col("_rank") - F.col("_first") + F.lit(1)).cast("int")
+    with_ordinal = rank_within(recs, "row_key", "account_detail_id", name="_rank").withColumn(
+        "ordinal", F.col("_rank").cast("int")
     )
     key = F.concat(hashed_id_key("account_detail_id", "_t"), F.encode(F.col("row_key"), "UTF-8"), be32("ordinal"))
     return with_ordinal.select("account_detail_id", "ordinal", F.hex(key).alias("row_key_hex"))

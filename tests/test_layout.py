@@ -17,7 +17,7 @@ from tessera.operators.layout import (
     region_of,
     split_keys,
 )
-from tessera.operators.ranking import exact_rank, rank_by_offset
+from tessera.operators.ranking import exact_rank, rank_by_offset, rank_within
 
 
 def test_exact_rank_matches_sorted_order(spark):
@@ -108,3 +108,16 @@ def test_region_ids_by_sort_key_below_first_start(spark):
     df = spark.createDataFrame([("a",), ("m",), ("s",), ("z",)], "k string")
     got = {r["k"]: r["region_id"] for r in assign_region_ids(df, regions, "k", max_inline=0).collect()}
     assert got == {"a": None, "m": 1, "s": 1, "z": 2}
+
+
+def test_rank_within_groups_with_small_chunks(spark):
+    rng = random.Random(9)
+    rows = [("hot", i * 3) for i in range(700)] + [(f"k{g}", rng.randrange(10**9)) for g in range(50) for _ in range(3)]
+    rows = list(set(rows))
+    df = spark.createDataFrame(rows, "g string, o bigint")
+    got = {(r["g"], r["o"]): r["rank"] for r in rank_within(df, "g", "o", chunk=100).collect()}
+    expected = {}
+    for g in {g for g, _ in rows}:
+        for i, o in enumerate(sorted(o for gg, o in rows if gg == g)):
+            expected[(g, o)] = i + 1
+    assert got == expected
