@@ -20,7 +20,7 @@ def jobs() -> dict[str, Callable]:
             "preview_paybill", "paybill_load_counts", "overwritten_paybill_records", "key_paybill_hashed",
             "key_paybill_hash_prefix", "key_paybill_hash_ordinal", "key_paybill_salted", "key_paybill_digest",
             "salt_bucket_counts", "split_keys_paybill", "hex_region_ranges", "assign_paybill_regions",
-            "region_row_counts", "split_oversized_regions", "bulk_load_paybill", "salted_bulk_load",
+            "region_row_counts", "split_oversized_regions", "bulk_load_paybill", "region_layout_audit", "salted_bulk_load",
             "partition_by_salt", "approx_split_keys", "approx_distinct_members", "approx_hot_keys",
             "approx_region_counts", "approx_daily_key_count",
         ),

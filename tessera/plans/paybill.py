@@ -483,16 +483,38 @@ def _range_stats(ranked: DataFrame, bounds: list[str]) -> dict[int, dict]:
 # ---------------------------------------------------------------- bulk layouts
 
 
-def bulk_load_paybill(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolved wide cells written as key-sorted files, one folder per existing key range."""
+def write_paybill_ranges(spark: SparkSession, folder: str, path: str) -> str:
+    """Write the resolved wide cells as key-sorted files, one folder per existing key range."""
     winners = assign_region_ids(winning_records(read_paybill(spark, folder)), region_table(spark, folder), "row_key")
     parted = range_partitioned(winners, region="region_id")
     cells = wide_cells(parted, keep=("region_id",)).sortWithinPartitions("region_id", "row_key", "family", "qualifier")
-    path = run_folder(spark, "paybill_bulk")
     cells.write.mode("overwrite").partitionBy("region_id").parquet(path)
+    return path
+
+
+def bulk_load_paybill(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved wide cells written as key-sorted files, one folder per existing key range."""
+    path = write_paybill_ranges(spark, folder, run_folder(spark, "paybill_bulk"))
     return spark.read.parquet(path).select("region_id", *CELL_COLUMNS)
 
 
+def region_layout_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk write the payment table in its key ranges, then audit the written layout.
+
+    One row per range folder: files written, cells, and the first and last row key found in
+    it. Ranges must not overlap (each last key sorts before the next first key) and their cell
+    counts show which ranges to split next.
+    """
+    path = write_paybill_ranges(spark, folder, run_folder(spark, "paybill_layout"))
+    written = spark.read.parquet(path)
+    return written.groupBy(F.col("region_id").cast("int").alias("region_id")).agg(
+        F.count_distinct(F.col("_metadata.file_path")).alias("files"),
+        F.count(F.lit(1)).alias("cells"),
+        F.min("row_key").alias("first_key"),
+        F.max("row_key").alias("last_key"),
+    )
+
+
 def salted_bulk_load(spark: SparkSession, folder: str, modulus: int = SALT_MODULUS) -> DataFrame:
     """Resolved wide cells under salted keys; each salt bucket is written by its own task to its
     own folder, files sorted by (row_key, family, qualifier)."""

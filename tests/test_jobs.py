@@ -122,3 +122,17 @@ def test_salt_folders_hold_one_salt(spark, small_dir):
         folder_salt = int(path.split("partition_id=")[1].split("/")[0])
         stored = spark.read.parquet(path).select(salt_number("natural_key", 45).alias("salt"))
         assert {r["salt"] for r in stored.distinct().collect()} == {folder_salt}
+
+
+def test_region_layout_audit_matches_the_cells(spark, small_dir):
+    audit = {r["region_id"]: r for r in paybill.region_layout_audit(spark, small_dir).collect()}
+    want = duck(small_dir).sql(
+        "SELECT region_id, count(*), min(row_key), max(row_key) FROM (" + paybill.REGION_CELLS_SQL + ") GROUP BY 1"
+    ).fetchall()
+    assert {rid for rid, *_ in want} == set(audit)
+    for rid, cells, first, last in want:
+        row = audit[rid]
+        assert (row["cells"], row["first_key"], row["last_key"]) == (cells, first, last) and row["files"] >= 1
+    ordered = [audit[r] for r in sorted(audit)]
+    for a, b in zip(ordered, ordered[1:]):
+        assert a["last_key"].encode("utf-8") < b["first_key"].encode("utf-8")
