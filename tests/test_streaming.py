@@ -60,3 +60,21 @@ def test_index_maintenance_removes_stale_entries(spark, small_dir):
         puts.schema, "people", "attribute", ("email", "phone"),
     )
     assert_same_rows(final, duck(small_dir), contacts.MERGED_ALL_INDEX_SQL)
+
+
+def test_ledger_stream_numbers_continue_across_restarts(spark, small_dir):
+    lines = read_table(spark, small_dir, "ledger_lines")
+    mapping = read_table(spark, small_dir, "column_mapping")
+    source, table = run_folder(spark, "test_ledger_arrivals"), run_folder(spark, "test_ledger_stream")
+    first = lines.filter(F.col("source_file") < "dmbout/year=2026")
+    _arrive(first, source, 2)
+    streaming.stream_ledger(spark, source, table, lines.schema, mapping)
+    _arrive(lines.filter(F.col("source_file") >= "dmbout/year=2026"), source, 2)
+    final = streaming.stream_ledger(spark, source, table, lines.schema, mapping)
+    accepted = duck(small_dir).sql(
+        "SELECT count(*) FROM ledger_lines WHERE len(string_split(regexp_replace(line, ',+$', ''), ',')) = 13"
+    ).fetchall()[0][0]
+    keys = final.select("row_key_hex").distinct()
+    assert keys.count() == accepted
+    ids = sorted(int(r["row_key_hex"][16:], 16) for r in keys.collect())
+    assert ids == list(range(1, accepted + 1))
