@@ -68,14 +68,21 @@ def rank_by_offset(
 ) -> DataFrame:
     """Add ``name``: the 1-based rank of each row in (file, offset) order, over all files.
 
-    (file, offset) must be unique. Work: one partial aggregate of counts per chunk, a running
-    sum over the chunk counts (one row per ``chunk_bytes`` of input), and one shuffle that
+    (file, offset) must be unique. Work: one partial aggregate of counts per chunk; running
+    sums of the chunk counts inside each file (a window per file over its chunks) and of the
+    file totals (one row per file, the only step that sees every file); and one shuffle that
     co-locates each chunk's rows for the join and the in-chunk row number.
     """
     chunked = df.withColumn("_chunk", F.floor(F.col(offset_col) / F.lit(chunk_bytes)).cast("bigint"))
     counts = chunked.groupBy(file_col, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(file_col, "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(file_col, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    in_file = Window.partitionBy(file_col).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_starts = counts.select(file_col, "_chunk", F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_cs"))
+    totals = counts.groupBy(file_col).agg(F.sum("_n").alias("_total"))
+    files_before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    file_starts = totals.select(file_col, F.coalesce(F.sum("_total").over(files_before), F.lit(0)).alias("_fs"))
+    starts = chunk_starts.join(file_starts, file_col).select(
+        file_col, "_chunk", (F.col("_fs") + F.col("_cs")).alias("_start")
+    )
     in_chunk = Window.partitionBy(file_col, "_chunk").orderBy(offset_col)
     return (
         chunked.join(starts, [file_col, "_chunk"])
