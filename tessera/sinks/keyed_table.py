@@ -46,14 +46,20 @@ def sorted_for_write(df: DataFrame, region: str, order: Sequence[str] = CELL_ORD
 
 
 def range_partitioned(records: DataFrame, splits: Sequence[str] = (), region: str = "region", key: str = "row_key") -> DataFrame:
-    """Tag records with their region and range-partition them on (region, key).
+    """Tag records with their region and, when there are several regions, range-partition them
+    on (region, key).
 
     Partitioning whole records before they are unpivoted into cells moves one row per record
-    through the shuffle (and through the range sampling) instead of one per cell. Pass the
-    result to ``write_load(..., prepartitioned=True)`` after unpivoting.
+    through the shuffle (and through the range sampling) instead of one per cell. A load with no
+    split keys is one region: its records keep the partitioning they already have (usually the
+    winner aggregate's hash partitioning on the key), which saves a shuffle; each file is still
+    sorted. Pass the result to ``write_load(..., prepartitioned=True)`` after unpivoting.
     """
-    df = records if region in records.columns else assign_regions(records, splits, key=key, name=region)
-    return df.repartitionByRange(F.col(region), F.col(key))
+    if region in records.columns:
+        return records.repartitionByRange(F.col(region), F.col(key))
+    if not splits:
+        return records.withColumn(region, F.lit(0))
+    return assign_regions(records, splits, key=key, name=region).repartitionByRange(F.col(region), F.col(key))
 
 
 def write_load(
