@@ -139,13 +139,13 @@ def live_loads(loads: Mapping[str, dict]) -> dict[str, dict]:
     return {load_id: record for load_id, record in loads.items() if load_id not in replaced}
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
+def read_cells(spark: SparkSession, path: str, loads: Mapping[str, dict] | None = None) -> DataFrame:
     """All stored cells of the live loads of a keyed table, every version, with ``region``.
 
     A load folder without a commit record (a write that stopped half way) is not read, nor is a
-    load a compaction has replaced.
+    load a compaction has replaced. ``loads`` are the table's live loads when already known.
     """
-    loads = live_loads(committed_loads(spark, path))
+    loads = live_loads(committed_loads(spark, path)) if loads is None else loads
     if not loads:
         raise ValueError(f"no committed load in {path}")
     folders = [f"{path}/load={load_id}" for load_id in sorted(loads)]
@@ -160,7 +160,7 @@ def read_latest(spark: SparkSession, path: str, version: Sequence[str] = ("versi
     cell key.
     """
     loads = live_loads(committed_loads(spark, path))
-    cells = read_cells(spark, path)
+    cells = read_cells(spark, path, loads)
     if len(loads) == 1 and next(iter(loads.values())).get("resolved"):
         return cells.select(*CELL_ORDER, "value", *version)
     return latest(cells, version=version)
