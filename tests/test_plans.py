@@ -52,3 +52,22 @@ def test_command_line_runs_a_job(spark, small_dir, capsys):
     out = run_folder(spark, "test_cli")
     assert main(["key_paybill_digest", small_dir, "--output", out]) == 0
     assert spark.read.parquet(out).count() == paybill.key_paybill_digest(spark, small_dir).count()
+
+
+def test_key_lookup_reaches_the_scan_through_resolution(spark, small_dir):
+    from tessera.operators.cells import get_rows
+
+    cells = contacts.resolved(contacts.read_stored(spark, small_dir))
+    plan = plan_of(get_rows(cells, ["u0000000001", "u0000000002"]))
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "PushedFilters: [" in scan and "row_key" in scan.split("PushedFilters: [")[1].split("]")[0]
+
+
+def test_sorts_and_ranks_use_no_single_partition(spark, small_dir):
+    from tessera.operators.cells import sort_cells
+    from tessera.operators.ranking import rank_within
+
+    cells = contacts.resolved(contacts.read_stored(spark, small_dir))
+    recs = paybill.accepted_records(paybill.read_paybill(spark, small_dir)).select("row_key", "account_detail_id").distinct()
+    for df in (sort_cells(cells), rank_within(recs, "row_key", "account_detail_id")):
+        assert "SinglePartition" not in plan_of(df)
