@@ -8,9 +8,10 @@ Layout of a table at ``path``::
 * Every load writes its own folder with ``mode('overwrite')``, so replaying a load replaces it
   and never doubles it; other loads are untouched. Folders starting with ``_`` are invisible to
   readers of ``path``.
-* Inside a load, rows are range-partitioned on (region, row_key) and sorted by
-  (region, row_key, family, qualifier) before writing: every file is key-sorted and the key
-  ranges of different region folders never overlap.
+* Inside a load, rows are sorted by (region, row_key, family, qualifier) before writing, so every
+  file is key-sorted and the key ranges of different region folders never overlap. With split
+  keys the rows are also range-partitioned on (region, row_key), so each region folder gets few
+  files; a load without split keys is one region and keeps the partitioning it has.
 * Readers see committed loads only (a load stopped half way has no commit record) and apply
   last-write-wins (``tessera.operators.cells.latest``) over them, using the version columns the
   cells carry. A table that is a single load written already resolved is read without that
@@ -88,8 +89,15 @@ def write_load(
         raise ValueError(f"unknown write mode {mode}")
     if mode == "overwrite":
         replaces = sorted(set(replaces) | (set(live_loads(committed_loads(cells.sparkSession, path))) - {str(load_id)}))
-    df = cells if region in cells.columns else assign_regions(cells, splits, name=region)
-    if prepartitioned:
+    if region in cells.columns:
+        df, single_region = cells, False
+    elif splits:
+        df, single_region = assign_regions(cells, splits, name=region), False
+    else:
+        df, single_region = cells.withColumn(region, F.lit(0)), True
+    if prepartitioned or (single_region and partitions is None):
+        # One region (or records already range-partitioned): keep the partitioning the cells
+        # have and sort each file; a range shuffle would only make files of one folder disjoint.
         out = df.sortWithinPartitions(region, *CELL_ORDER)
     else:
         out = sorted_for_write(df, region, partitions=partitions)
