@@ -58,18 +58,23 @@ def classified(lines: DataFrame) -> DataFrame:
     return with_fields(lines, sep=",").withColumn("reason", first_broken_rule(rejection_rules()))
 
 
-def daily_records(lines: DataFrame) -> DataFrame:
-    """Accepted lines as named basic fields with their day key and line position."""
-    ok = classified(lines).filter(F.col("reason").isNull())
+def daily_records(split: DataFrame) -> DataFrame:
+    """Accepted lines (of ``classified`` output) as named basic fields with their day key and
+    line position."""
+    ok = split.filter(F.col("reason").isNull())
     named = name_fields(ok, BASIC_FIELDS, keep=VERSION)
     return named.withColumn("row_key", day_key("source_id", "detail_create_date", "member_id"))
 
 
+def daily_winners(split: DataFrame) -> DataFrame:
+    """Per key, the accepted line latest in (source_file, byte_offset) order, with its version."""
+    winners = latest_records(daily_records(split), "row_key", VERSION, BASIC_FIELDS)
+    return winners.withColumn("version", F.struct(*VERSION))
+
+
 def daily_cells(lines: DataFrame) -> DataFrame:
     """Winning record per key as 12 family-b cells, versioned by the line position."""
-    winners = latest_records(daily_records(lines), "row_key", VERSION, BASIC_FIELDS)
-    with_version = winners.withColumn("version", F.struct(*VERSION))
-    return to_cells(with_version, {"b": {c: c for c in BASIC_FIELDS}}, keep=("version",))
+    return to_cells(daily_winners(classified(lines)), {"b": {c: c for c in BASIC_FIELDS}}, keep=("version",))
 
 
 def load_daily(lines: DataFrame, table: str, load_id: str) -> dict:
@@ -81,12 +86,7 @@ def load_daily(lines: DataFrame, table: str, load_id: str) -> dict:
         F.count_if(F.col("reason").isNull()).alias("lines_accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("lines_dropped"),
     )
-    named = name_fields(split.filter(F.col("reason").isNull()), BASIC_FIELDS, keep=VERSION).withColumn(
-        "row_key", day_key("source_id", "detail_create_date", "member_id")
-    )
-    winners = range_partitioned(latest_records(named, "row_key", VERSION, BASIC_FIELDS)).withColumn(
-        "version", F.struct(*VERSION)
-    )
+    winners = range_partitioned(daily_winners(split))
     cells = to_cells(winners, {"b": {c: c for c in BASIC_FIELDS}}, keep=("version", "region"))
     write_load(cells, table, load_id, resolved=True, prepartitioned=True)
     counts = obs.get

@@ -62,9 +62,9 @@ def keyed_lines(lines: DataFrame, load_time_ms: int = LOAD_TIME_MS) -> DataFrame
     return numbered.withColumn("row_key", hashed_id_key("id", F.lit(load_time_ms)))
 
 
-def ledger_cells(keyed: DataFrame, mapping: dict[str, dict[str, int]]) -> DataFrame:
+def ledger_cells(keyed: DataFrame, mapping: dict[str, dict[str, int]], keep=()) -> DataFrame:
     """One cell per accepted line and mapping entry, carrying the line number as its version."""
-    return to_cells(keyed.withColumn("version", F.struct("id")), mapped_columns(mapping), keep=("version",))
+    return to_cells(keyed.withColumn("version", F.struct("id")), mapped_columns(mapping), keep=("version", *keep))
 
 
 def load_ledger(spark: SparkSession, lines: DataFrame, mapping_df: DataFrame, table: str, load_id: str) -> dict:
@@ -74,8 +74,7 @@ def load_ledger(spark: SparkSession, lines: DataFrame, mapping_df: DataFrame, ta
     observed = split_ledger(lines).observe(
         obs, F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("n_fields") == LEDGER_FIELDS).alias("lines_accepted")
     )
-    parted = range_partitioned(keyed_lines(observed))
-    cells = to_cells(parted.withColumn("version", F.struct("id")), mapped_columns(mapping), keep=("version", "region"))
+    cells = ledger_cells(range_partitioned(keyed_lines(observed)), mapping, keep=("region",))
     write_load(cells, table, load_id, resolved=True, prepartitioned=True)
     counts = obs.get
     log.info("ledger load %s: %s", load_id, counts)

@@ -27,11 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tessera.functions.hashing import hashed_id_key
-from tessera.operators.cells import CONTACT_VERSION, latest, to_cells
+from tessera.operators.cells import CONTACT_VERSION, latest
 from tessera.operators.index import index_entries
 from tessera.operators.ranking import rank_by_offset
 from tessera.plans import category, daily, ledger, paybill
-from tessera.plans.lines import load_mapping, mapped_columns
+from tessera.plans.lines import load_mapping
 from tessera.sinks.keyed_table import commit_load, committed_loads, read_cells, read_latest, write_load
 
 log = logging.getLogger(__name__)
@@ -136,7 +136,7 @@ def stream_ledger(
     (source_file, byte_offset) order within a micro-batch; a replayed micro-batch that already
     committed is skipped, so numbers are never reused.
     """
-    columns = mapped_columns(load_mapping(mapping, ledger.TARGET_TABLE, ledger.LEDGER_FIELDS))
+    mapping_spec = load_mapping(mapping, ledger.TARGET_TABLE, ledger.LEDGER_FIELDS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         done = committed_loads(spark, table)
@@ -147,7 +147,7 @@ def stream_ledger(
         accepted = split.filter(F.col("n_fields") == ledger.LEDGER_FIELDS).select("source_file", "byte_offset", "fields")
         numbered = rank_by_offset(accepted, name="_local").withColumn("id", F.col("_local") + F.lit(before))
         keyed = numbered.withColumn("row_key", hashed_id_key("id", F.lit(ledger.LOAD_TIME_MS)))
-        cells = to_cells(keyed.withColumn("version", F.struct("id")), columns, keep=("version",))
+        cells = ledger.ledger_cells(keyed, mapping_spec)
         row = split.agg(
             F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("n_fields") == ledger.LEDGER_FIELDS).alias("lines_accepted")
         ).first()
