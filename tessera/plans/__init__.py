@@ -17,7 +17,7 @@ def jobs() -> dict[str, Callable]:
         paybill: (
             "load_paybill_wide", "paybill_as_of_month", "get_keys_touched_by_month", "load_daily_records",
             "resume_paybill_load", "compact_paybill_loads", "paybill_flat_view", "paybill_row_view",
-            "preview_paybill", "paybill_load_counts", "overwritten_paybill_records", "key_paybill_hashed",
+            "preview_paybill", "paybill_load_counts", "overwritten_paybill_records", "paybill_key_history", "key_paybill_hashed",
             "key_paybill_hash_prefix", "key_paybill_hash_ordinal", "key_paybill_salted", "key_paybill_digest",
             "salt_bucket_counts", "split_keys_paybill", "hex_region_ranges", "assign_paybill_regions",
             "region_row_counts", "split_oversized_regions", "bulk_load_paybill", "region_layout_audit", "salted_bulk_load",
