@@ -217,3 +217,25 @@ def test_orc_month_folders_through_the_wide_load(spark, small_dir):
     counts = paybill.load_wide(records, table, "orc")
     assert counts["records_read"] == counts["records_accepted"] + counts["records_rejected"]
     assert_same_rows(paybill.read_resolved(spark, table), duck(small_dir), paybill.WIDE_CELLS_SQL)
+
+
+def test_record_operators(spark):
+    from decimal import Decimal
+
+    from tessera.operators.records import name_fields, parse_bounded, parse_ragged, require_non_empty, stringify
+
+    df = spark.createDataFrame(
+        [("f", 0, "a,b,c"), ("f", 1, "a,b"), ("f", 2, "a,b,c,d,e"), ("f", 3, "a")], LINES
+    )
+    ragged = parse_ragged(df, 2).orderBy("byte_offset")
+    named = [tuple(r) for r in name_fields(ragged, ["x", "y", "z"]).collect()]
+    assert named == [("a", "b", "c"), ("a", "b", ""), ("a", "b", "c")]
+    tabs = spark.createDataFrame([("t", 0, "1\t2\t3\t4"), ("t", 1, "1\t2")], LINES)
+    assert [list(r["fields"]) for r in parse_bounded(tabs, 3).collect()] == [["1", "2", "3\t4"]]
+    typed = spark.createDataFrame(
+        [(1, Decimal("5.00"), None), (2, None, "x")], "id bigint, amount decimal(18,2), note string"
+    )
+    text = sorted(tuple(r) for r in stringify(typed, ["id", "amount", "note"]).collect())
+    assert text == [("1", "5.00", ""), ("2", "", "x")]
+    keys = spark.createDataFrame([(" ",), ("",), (None,), ("k",)], "k string")
+    assert sorted(r["k"] for r in require_non_empty(keys, ["k"]).collect()) == [" ", "k"]
