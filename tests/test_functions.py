@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import struct
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.functions import (
@@ -113,3 +115,20 @@ def test_no_python_udf_in_key_plans(spark):
     df = spark.createDataFrame([(1, 2, "k")], "id bigint, t bigint, k string")
     plan = df.select(hashed_id_key("id", "t"), salt_prefix("k", 45), F.col("k"))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(max_size=30), min_size=1, max_size=200))
+def test_string_hash_matches_the_jvm_rule_on_random_text(spark, keys):
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    for r in df.select("k", java_string_hash("k").alias("h"), salt_prefix("k", 45).alias("s")).collect():
+        assert r["h"] == py_java_hash(r["k"])
+        assert r["s"] == f"{abs(py_java_hash(r['k'])) % 45:02d}"
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(-(2**63), 2**63 - 1)), min_size=1, max_size=200))
+def test_hashed_key_matches_python_on_random_ids(spark, pairs):
+    df = spark.createDataFrame(pairs, "id bigint, t bigint")
+    for r in df.select("id", "t", hashed_id_key("id", "t").alias("k")).collect():
+        assert bytes(r["k"]) == py_hashed_key(r["id"], r["t"])
