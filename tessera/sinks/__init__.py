@@ -6,6 +6,7 @@ from tessera.sinks.keyed_table import (
     compact,
     committed_loads,
     live_loads,
+    lookup_rows,
     range_partitioned,
     read_cells,
     read_latest,
@@ -20,6 +21,7 @@ __all__ = [
     "commit_load",
     "compact",
     "live_loads",
+    "lookup_rows",
     "range_partitioned",
     "read_latest",
     "committed_loads",

@@ -174,6 +174,32 @@ def read_latest(spark: SparkSession, path: str, version: Sequence[str] = ("versi
     return latest(cells, version=version)
 
 
+def lookup_rows(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    splits: Sequence[str] = (),
+    version: Sequence[str] = ("version",),
+    region: str = "region",
+) -> DataFrame:
+    """Resolved cells of the given row keys, reading only the key ranges that can hold them.
+
+    ``splits`` are the split keys the table was written with. Each key's range is computed on
+    the driver (keys are a short list here), so the scan prunes every other range folder and
+    pushes the key filter to the Parquet reader before any versions are resolved.
+    """
+    keys = sorted(set(keys))
+    if not keys:
+        raise ValueError("lookup_rows needs at least one key")
+    bounds = sorted(splits)
+    regions = sorted({sum(1 for b in bounds if b <= k) for k in keys})
+    loads = live_loads(committed_loads(spark, path))
+    cells = read_cells(spark, path, loads).filter(F.col(region).isin(regions) & F.col("row_key").isin(keys))
+    if len(loads) == 1 and next(iter(loads.values())).get("resolved"):
+        return cells.select(*CELL_ORDER, "value", *version)
+    return latest(cells, version=version)
+
+
 def compact(spark: SparkSession, path: str, load_id: str, version: Sequence[str] = ("version",), splits: Sequence[str] = ()) -> str:
     """Rewrite a keyed table in place as one resolved load that replaces all live loads.
 

@@ -71,3 +71,21 @@ def test_sorts_and_ranks_use_no_single_partition(spark, small_dir):
     recs = paybill.accepted_records(paybill.read_paybill(spark, small_dir)).select("row_key", "account_detail_id").distinct()
     for df in (sort_cells(cells), rank_within(recs, "row_key", "account_detail_id")):
         assert "SinglePartition" not in plan_of(df)
+
+
+def test_lookup_prunes_ranges_and_pushes_keys(spark):
+    from tessera.sinks.keyed_table import lookup_rows, write_load
+    from tessera.storage import run_folder
+
+    # Made-up cells spread over three key ranges.
+    rows = [(f"{c}{i}", "f", "q", f"v{c}{i}", 1, i) for c in "aku" for i in range(5)]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, batch bigint, seq bigint")
+    table = run_folder(spark, "test_lookup")
+    write_load(cells, table, "one", splits=["h", "p"])
+    write_load(cells.filter("row_key = 'k1'").selectExpr("row_key", "family", "qualifier", "'new' AS value", "2 AS batch", "0 AS seq"), table, "two", splits=["h", "p"])
+    found = lookup_rows(spark, table, ["k1", "k3"], splits=["h", "p"], version=("batch", "seq"))
+    assert sorted((r["row_key"], r["value"]) for r in found.collect()) == [("k1", "new"), ("k3", "vk3")]
+    plan = plan_of(found)
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("PartitionFilters: [" in s and "region" in s.split("PartitionFilters: [")[1].split("]")[0] for s in scans)
+    assert all("row_key" in s.split("PushedFilters: [")[1].split("]")[0] for s in scans)
