@@ -47,12 +47,25 @@ def read_lines(spark: SparkSession, path: str | Sequence[str], line_end_bytes: i
     what loaders rely on. The running sum works per split, so no task holds more than one split.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = spark.read.text(paths).select(
+    return lines_with_offsets(text_with_splits(spark.read.text(paths)), line_end_bytes)
+
+
+def text_with_splits(text: DataFrame) -> DataFrame:
+    """The rows of a text source with the file and split each line came from."""
+    return text.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
+
+
+def lines_with_offsets(lines: DataFrame, line_end_bytes: int = 1) -> DataFrame:
+    """Give rows of ``text_with_splits`` their byte offsets (see ``read_lines``).
+
+    Works on a batch DataFrame, including a micro-batch of a text file stream: the rows of one
+    split arrive together and in file order, which is what the running sum relies on.
+    """
+    raw = lines.withColumn("_pos", F.monotonically_increasing_id())
     size = F.octet_length(F.col("line")) + F.lit(line_end_bytes)
     before = Window.partitionBy("source_file", "_split").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     return raw.select(

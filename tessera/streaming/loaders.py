@@ -33,18 +33,33 @@ from tessera.operators.ranking import rank_by_offset
 from tessera.plans import category, daily, ledger, paybill
 from tessera.plans.lines import load_mapping
 from tessera.sinks.keyed_table import commit_load, committed_loads, read_cells, read_latest, write_load
+from tessera.sources.readers import lines_with_offsets, text_with_splits
 
 log = logging.getLogger(__name__)
 
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def file_stream(spark: SparkSession, source: str, schema: StructType, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of files arriving in ``source``."""
-    reader = spark.readStream.schema(schema).format(fmt)
+def file_stream(spark: SparkSession, source: str, schema: StructType | None, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the rows of files arriving in ``source``.
+
+    ``fmt='text'`` reads raw text files: each row is a line with the file and split it came
+    from; ``as_lines`` turns a micro-batch of it into (source_file, byte_offset, line).
+    """
+    reader = spark.readStream.format(fmt)
+    if fmt != "text":
+        reader = reader.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(source)
+    stream = reader.load(source)
+    return text_with_splits(stream) if fmt == "text" else stream
+
+
+def as_lines(fmt: str, apply: BatchFn) -> BatchFn:
+    """Wrap a micro-batch function over lines so it also takes micro-batches of raw text."""
+    if fmt != "text":
+        return apply
+    return lambda batch, batch_id: apply(lines_with_offsets(batch), batch_id)
 
 
 def run_stream(stream: DataFrame, apply: BatchFn, checkpoint: str, wait: bool = True, trigger: dict | None = None) -> StreamingQuery:
@@ -101,20 +116,30 @@ def stream_paybill(spark: SparkSession, source: str, table: str, schema: StructT
 # ---------------------------------------------------------------- text lines
 
 
-def stream_daily(spark: SparkSession, source: str, table: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Continuous basic payment CSV load: files of lines arriving in ``source`` into ``table``."""
+def stream_daily(
+    spark: SparkSession, source: str, table: str, schema: StructType | None, files_per_batch: int = 1, fmt: str = "parquet"
+) -> DataFrame:
+    """Continuous basic payment CSV load: files of lines arriving in ``source`` into ``table``.
+
+    ``fmt='text'`` reads the raw CSV files; otherwise files of (source_file, byte_offset, line).
+    """
     def counts(batch: DataFrame) -> dict:
         c = daily.classified(batch)
         row = c.agg(F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("reason").isNotNull()).alias("lines_dropped")).first()
         return row.asDict()
 
-    apply = apply_cells(table, daily.daily_cells, counts)
-    run_stream(file_stream(spark, source, schema, files_per_batch=files_per_batch), apply, f"{table}/_stream")
+    apply = as_lines(fmt, apply_cells(table, daily.daily_cells, counts))
+    run_stream(file_stream(spark, source, schema, fmt, files_per_batch), apply, f"{table}/_stream")
     return resolved_table(spark, table).select(*daily.CELL_COLUMNS)
 
 
-def stream_categories(spark: SparkSession, source: str, table: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Continuous category TSV import: files of lines arriving in ``source`` into ``table``."""
+def stream_categories(
+    spark: SparkSession, source: str, table: str, schema: StructType | None, files_per_batch: int = 1, fmt: str = "parquet"
+) -> DataFrame:
+    """Continuous category TSV import: files of lines arriving in ``source`` into ``table``.
+
+    ``fmt='text'`` reads the raw TSV files; otherwise files of (source_file, byte_offset, line).
+    """
     def counts(batch: DataFrame) -> dict:
         split = category.split_categories(batch)
         row = split.agg(
@@ -122,13 +147,19 @@ def stream_categories(spark: SparkSession, source: str, table: str, schema: Stru
         ).first()
         return row.asDict()
 
-    apply = apply_cells(table, lambda b: category.category_cells(category.split_categories(b)), counts)
-    run_stream(file_stream(spark, source, schema, files_per_batch=files_per_batch), apply, f"{table}/_stream")
+    apply = as_lines(fmt, apply_cells(table, lambda b: category.category_cells(category.split_categories(b)), counts))
+    run_stream(file_stream(spark, source, schema, fmt, files_per_batch), apply, f"{table}/_stream")
     return resolved_table(spark, table).select(*category.CELL_COLUMNS)
 
 
 def stream_ledger(
-    spark: SparkSession, source: str, table: str, schema: StructType, mapping: DataFrame, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    table: str,
+    schema: StructType | None,
+    mapping: DataFrame,
+    files_per_batch: int = 1,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Continuous ledger CSV load: lines of newly arriving files get the next line numbers.
 
@@ -153,7 +184,7 @@ def stream_ledger(
         ).first()
         write_load(cells, table, _load_id(batch_id), counts=row.asDict())
 
-    run_stream(file_stream(spark, source, schema, files_per_batch=files_per_batch), apply, f"{table}/_stream")
+    run_stream(file_stream(spark, source, schema, fmt, files_per_batch), as_lines(fmt, apply), f"{table}/_stream")
     return read_cells(spark, table).select(F.hex("row_key").alias("row_key_hex"), "family", "qualifier", "value")
 
 

@@ -78,3 +78,26 @@ def test_ledger_stream_numbers_continue_across_restarts(spark, small_dir):
     assert keys.count() == accepted
     ids = sorted(int(r["row_key_hex"][16:], 16) for r in keys.collect())
     assert ids == list(range(1, accepted + 1))
+
+
+def _write_text_files(table, root, only=None):
+    by_file: dict[str, list] = {}
+    for r in table.collect():
+        if only is None or only(r["source_file"]):
+            by_file.setdefault(r["source_file"], []).append((r["byte_offset"], r["line"]))
+    for name, rows in by_file.items():
+        target = root / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(b"".join(line.encode("utf-8") + b"\n" for _, line in sorted(rows)))
+
+
+def test_daily_stream_over_raw_text_files(spark, small_dir, tmp_path):
+    lines = read_table(spark, small_dir, "daily_lines")
+    arrivals = tmp_path / "arrivals"
+    # Later months arrive first; the older files come after a restart.
+    _write_text_files(lines, arrivals, only=lambda f: f >= "paybill/year=2026")
+    table = run_folder(spark, "test_daily_text_stream")
+    streaming.stream_daily(spark, str(arrivals / "paybill" / "*" / "*"), table, None, files_per_batch=3, fmt="text")
+    _write_text_files(lines, arrivals, only=lambda f: f < "paybill/year=2026")
+    final = streaming.stream_daily(spark, str(arrivals / "paybill" / "*" / "*"), table, None, files_per_batch=3, fmt="text")
+    assert_same_rows(final, duck(small_dir), daily.DAILY_CELLS_SQL)
