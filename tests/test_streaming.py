@@ -101,3 +101,14 @@ def test_daily_stream_over_raw_text_files(spark, small_dir, tmp_path):
     _write_text_files(lines, arrivals, only=lambda f: f < "paybill/year=2026")
     final = streaming.stream_daily(spark, str(arrivals / "paybill" / "*" / "*"), table, None, files_per_batch=3, fmt="text")
     assert_same_rows(final, duck(small_dir), daily.DAILY_CELLS_SQL)
+
+
+def test_category_stream_over_raw_text_files(spark, small_dir, tmp_path):
+    from tessera.plans import category
+
+    lines = read_table(spark, small_dir, "category_lines")
+    arrivals = tmp_path / "arrivals"
+    _write_text_files(lines, arrivals)
+    table = run_folder(spark, "test_category_text_stream")
+    final = streaming.stream_categories(spark, str(arrivals / "category" / "*" / "*"), table, None, files_per_batch=2, fmt="text")
+    assert_same_rows(final, duck(small_dir), category.CATEGORY_CELLS_SQL)
