@@ -95,22 +95,34 @@ DEFAULT_CHUNK_IDS = 1 << 20
 
 
 def rank_within(
-    df: DataFrame, group: str, order: str, name: str = "rank", chunk: int = DEFAULT_CHUNK_IDS
+    df: DataFrame,
+    group: str,
+    order: str | Sequence[str],
+    name: str = "rank",
+    chunk: int = DEFAULT_CHUNK_IDS,
+    total: str | None = None,
 ) -> DataFrame:
-    """Add ``name``: the 1-based rank of each row inside its ``group`` by the numeric ``order``.
-
-    (group, order) must be unique. A window partitioned by the group alone would put a hot
-    group in one task; here each group is cut into chunks of ``chunk`` consecutive ``order``
-    values, chunk counts are summed per group (one row per chunk), and rows are numbered inside
-    their chunk, so no task holds more than one chunk of one group.
+    """Add ``name``: the 1-based rank of each row inside its ``group`` in ``order``.
+
+    ``order`` is one column or several; the last must be numeric. (group, order) must be unique.
+    A window partitioned by the group alone would put a hot group in one task. Here each group
+    is cut into chunks: the leading order columns plus ``chunk`` consecutive values of the last
+    one. Chunk counts are summed per group (one row per chunk), and rows are numbered inside
+    their chunk, so no task holds more than one chunk of one group. With ``total``, each row
+    also gets its group's row count.
     """
-    chunked = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)).cast("bigint"))
-    counts = chunked.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(group, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    in_chunk = Window.partitionBy(group, "_chunk").orderBy(order)
+    cols = [order] if isinstance(order, str) else list(order)
+    lead, last = cols[:-1], cols[-1]
+    chunked = df.withColumn("_chunk", F.floor(F.col(last) / F.lit(chunk)).cast("bigint"))
+    keys = [group, *lead, "_chunk"]
+    counts = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy(*lead, "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    if total:
+        starts = starts.join(counts.groupBy(group).agg(F.sum("_n").cast("bigint").alias(total)), group)
+    in_chunk = Window.partitionBy(*keys).orderBy(last)
     return (
-        chunked.join(starts, [group, "_chunk"])
+        chunked.join(starts, keys)
         .withColumn(name, (F.col("_start") + F.row_number().over(in_chunk)).cast("bigint"))
         .drop("_chunk", "_start")
     )

@@ -314,19 +314,14 @@ def paybill_key_history(spark: SparkSession, folder: str) -> DataFrame:
 
     ``version_no`` is the 1-based position of the record in (year, month, account_detail_id)
     order within its key and ``versions`` the key's record count; the winner is the last.
-    Versions are numbered by one global rank in (key, year, month, id) order minus the key's
-    first rank, so a hot key is never gathered in one task.
+    Versions are numbered by ``rank_within`` in bounded (year, month, id-range) chunks of each
+    key, so a hot key is never gathered in one task.
     """
     recs = accepted_records(read_paybill(spark, folder)).select(
         F.col("row_key").alias("natural_key"), *VERSION
     ).distinct()
-    ranked = exact_rank(recs, ["natural_key", *VERSION], name="_rank")
-    spans = ranked.groupBy("natural_key").agg(
-        F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("versions")
-    )
-    numbered = ranked.join(spans, "natural_key").withColumn(
-        "version_no", (F.col("_rank") - F.col("_first") + F.lit(1)).cast("int")
-    )
+    ranked = rank_within(recs, "natural_key", list(VERSION), name="_rank", total="versions")
+    numbered = ranked.withColumn("version_no", F.col("_rank").cast("int"))
     return numbered.select(
         "natural_key", "account_detail_id", "year", "month", "version_no", "versions",
         (F.col("version_no") == F.col("versions")).alias("is_winner"),

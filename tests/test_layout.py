@@ -121,3 +121,15 @@ def test_rank_within_groups_with_small_chunks(spark):
         for i, o in enumerate(sorted(o for gg, o in rows if gg == g)):
             expected[(g, o)] = i + 1
     assert got == expected
+
+
+def test_rank_within_composite_order_and_totals(spark):
+    rng = random.Random(4)
+    rows = list({("hot", rng.choice([2025, 2026]), rng.randrange(1, 13), rng.randrange(10**6)) for _ in range(800)})
+    rows += [("cold", 2025, 1, 5), ("cold", 2024, 12, 9)]
+    df = spark.createDataFrame(rows, "g string, y int, m int, id bigint")
+    got = {(r["g"], r["id"]): (r["rank"], r["n"]) for r in rank_within(df, "g", ["y", "m", "id"], chunk=1000, total="n").collect()}
+    for g in ("hot", "cold"):
+        ordered = sorted((y, m, i) for gg, y, m, i in rows if gg == g)
+        for pos, (_, _, i) in enumerate(ordered):
+            assert got[(g, i)] == (pos + 1, len(ordered))
