@@ -38,3 +38,10 @@ def test_every_index_entry_points_at_a_row_with_that_value(spark, small_dir):
         cells.selectExpr("row_key AS source", "qualifier", "value AS v"), ["source", "qualifier", "v"], "left_anti"
     )
     assert index.count() > 0 and matched.count() == 0
+
+
+def test_cells_scan_back_to_the_records(spark, small_dir):
+    direct = {r["row_key"]: (dict(r["b"]), dict(r["d"])) for r in paybill.paybill_row_view(spark, small_dir).collect()}
+    cells = paybill.load_paybill_wide(spark, small_dir)
+    scanned = {r["row_key"]: (dict(r["b"]), dict(r["d"])) for r in paybill.paybill_row_view_from_cells(cells).collect()}
+    assert scanned == direct and len(direct) > 0
