@@ -25,7 +25,7 @@ def jobs() -> dict[str, Callable]:
             "approx_region_counts", "approx_daily_key_count",
         ),
         ledger: (
-            "load_ledger_csv", "load_ledger_month", "ledger_load_counts", "ledger_rejected_lines",
+            "load_ledger_csv", "load_ledger_month", "ledger_load_counts", "ledger_rejected_lines", "ledger_member_counts",
             "index_ledger_members", "hashed_bulk_load",
         ),
         daily: ("load_daily_text", "daily_rejected_lines", "daily_load_counts"),

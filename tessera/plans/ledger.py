@@ -109,6 +109,29 @@ def ledger_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ledger_member_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month folder and member, ledger lines read, accepted and rejected by the 13-field rule.
+
+    The month is read from the file's ``year=YYYY/month=MM`` folder and the member from the
+    line's third field ("" when the line is shorter), so members whose exports break the rule
+    stand out. One partial-then-final aggregate: a member with a large share of the lines costs
+    one row per task before the shuffle.
+    """
+    lines = split_ledger(read_ledger(spark, folder))
+    ok = F.col("n_fields") == LEDGER_FIELDS
+    keyed = lines.select(
+        F.regexp_extract("source_file", r"year=(\d{4})", 1).cast("int").alias("year"),
+        F.regexp_extract("source_file", r"month=(\d{2})", 1).cast("int").alias("month"),
+        field("fields", 2).alias("member_id"),
+        ok.alias("_ok"),
+    )
+    return keyed.groupBy("year", "month", "member_id").agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(F.col("_ok")).alias("lines_accepted"),
+        F.count_if(~F.col("_ok")).alias("lines_rejected"),
+    )
+
+
 def ledger_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the 13-field rule rejects, unchanged, with their field count, in a quarantine folder."""
     rejected = split_ledger(read_ledger(spark, folder)).filter(F.col("n_fields") != LEDGER_FIELDS).select(
@@ -168,3 +191,4 @@ LEDGER_RANGE_CELLS_SQL = compose("ledger_keyed_lines", "ledger_bulk_cells", **_A
 LEDGER_MEMBER_INDEX_SQL = compose("ledger_keyed_lines", "ledger_member_index", **_ALL_LINES)
 LEDGER_FILE_COUNTS_SQL = compose("ledger_file_counts")
 LEDGER_REJECTED_SQL = compose("ledger_rejected")
+LEDGER_MEMBER_COUNTS_SQL = compose("ledger_member_counts")

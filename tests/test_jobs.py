@@ -39,6 +39,7 @@ JOBS = [
     (ledger.load_ledger_month, ledger.LEDGER_MONTH_CELLS_SQL),
     (ledger.ledger_load_counts, ledger.LEDGER_FILE_COUNTS_SQL),
     (ledger.ledger_rejected_lines, ledger.LEDGER_REJECTED_SQL),
+    (ledger.ledger_member_counts, ledger.LEDGER_MEMBER_COUNTS_SQL),
     (ledger.index_ledger_members, ledger.LEDGER_MEMBER_INDEX_SQL),
     (ledger.hashed_bulk_load, ledger.LEDGER_RANGE_CELLS_SQL),
     (daily.load_daily_text, daily.DAILY_CELLS_SQL),
