@@ -17,7 +17,7 @@ def jobs() -> dict[str, Callable]:
         paybill: (
             "load_paybill_wide", "paybill_as_of_month", "get_keys_touched_by_month", "load_daily_records",
             "resume_paybill_load", "compact_paybill_loads", "paybill_flat_view", "paybill_row_view",
-            "preview_paybill", "paybill_load_counts", "overwritten_paybill_records", "paybill_key_history", "key_paybill_hashed",
+            "preview_paybill", "paybill_load_counts", "overwritten_paybill_records", "paybill_key_history", "index_paybill_members", "key_paybill_hashed",
             "key_paybill_hash_prefix", "key_paybill_hash_ordinal", "key_paybill_salted", "key_paybill_digest",
             "salt_bucket_counts", "split_keys_paybill", "hex_region_ranges", "assign_paybill_regions",
             "region_row_counts", "split_oversized_regions", "bulk_load_paybill", "region_layout_audit", "salted_bulk_load",
@@ -28,7 +28,7 @@ def jobs() -> dict[str, Callable]:
             "load_ledger_csv", "load_ledger_month", "ledger_load_counts", "ledger_rejected_lines", "ledger_member_counts",
             "index_ledger_members", "hashed_bulk_load",
         ),
-        daily: ("load_daily_text", "daily_rejected_lines", "daily_load_counts"),
+        daily: ("load_daily_text", "daily_rejected_lines", "daily_load_counts", "daily_key_overwrites"),
         category: ("import_category_tsv", "category_load_counts", "category_rejected_lines"),
         contacts: (
             "latest_contact_cells", "upsert_contact_puts", "reindex_after_upsert", "scan_contact_rows",

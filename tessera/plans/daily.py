@@ -105,6 +105,24 @@ def load_daily_text(spark: SparkSession, folder: str) -> DataFrame:
     return read_daily_table(spark, table)
 
 
+def daily_key_overwrites(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted daily lines lost to a later line of the same (source, day, member) key.
+
+    One row per losing line with its key and the position of the winning line. The winners
+    (one row per key) are joined back on the key; adaptive execution splits a hot key's side.
+    """
+    records = daily_records(classified(read_daily(spark, folder))).select("row_key", *VERSION)
+    winners = records.groupBy("row_key").agg(F.max(F.struct(*VERSION)).alias("_w")).select(
+        "row_key",
+        F.col("_w.source_file").alias("winner_file"),
+        F.col("_w.byte_offset").alias("winner_offset"),
+    )
+    lost = records.join(winners, "row_key").filter(
+        (F.col("source_file") != F.col("winner_file")) | (F.col("byte_offset") != F.col("winner_offset"))
+    )
+    return lost.select("source_file", "byte_offset", "row_key", "winner_file", "winner_offset")
+
+
 def daily_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per daily file: lines read, accepted and dropped, and lines dropped for each rule."""
     c = classified(read_daily(spark, folder))
@@ -130,3 +148,4 @@ def daily_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 DAILY_CELLS_SQL = compose("daily_classified", "daily_cells")
 DAILY_REJECTED_SQL = compose("daily_classified", "daily_rejected")
 DAILY_FILE_COUNTS_SQL = compose("daily_classified", "daily_file_counts")
+DAILY_OVERWRITES_SQL = compose("daily_classified", "daily_overwrites")

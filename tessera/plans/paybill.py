@@ -33,6 +33,7 @@ from tessera.operators.layout import (
 from tessera.operators.ranking import exact_rank, rank_within
 from tessera.operators.views import preview
 from tessera.sinks.keyed_table import compact, committed_loads, range_partitioned, read_latest, write_load
+from tessera.plans.indexes import build_indexes
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
@@ -328,6 +329,14 @@ def paybill_key_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def index_paybill_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the wide payment table, then index it by its ``b:member_id`` cell, keeping every
+    row key per member (index table ``paybill-member_id``)."""
+    table = run_folder(spark, "paybill_for_index")
+    load_wide(read_paybill(spark, folder), table, "full")
+    return build_indexes(spark, table, "paybill", "b", ["member_id"], run_folder(spark, "paybill_index"), unique=False)
+
+
 # ---------------------------------------------------------------- row keys
 
 
@@ -652,6 +661,7 @@ DAILY_RECORD_CELLS_SQL = compose("paybill_daily_cells")
 MONTH_COUNTS_SQL = compose("paybill_month_counts")
 OVERWRITTEN_SQL = compose("paybill_overwritten")
 KEY_HISTORY_SQL = compose("paybill_key_history")
+MEMBER_INDEX_SQL = compose("paybill_winners", "paybill_member_index", **_ALL)
 HASHED_KEYS_SQL = compose("paybill_hashed_keys")
 HASH_PREFIX_KEYS_SQL = compose("paybill_accepted_keys", "paybill_hash_prefix_keys")
 HASH_ORDINAL_KEYS_SQL = compose("paybill_accepted_keys", "paybill_hash_ordinal_keys")

@@ -22,6 +22,8 @@ JOBS = [
     (paybill.paybill_load_counts, paybill.MONTH_COUNTS_SQL),
     (paybill.overwritten_paybill_records, paybill.OVERWRITTEN_SQL),
     (paybill.paybill_key_history, paybill.KEY_HISTORY_SQL),
+    (paybill.index_paybill_members, paybill.MEMBER_INDEX_SQL),
+    (daily.daily_key_overwrites, daily.DAILY_OVERWRITES_SQL),
     (paybill.key_paybill_hashed, paybill.HASHED_KEYS_SQL),
     (paybill.key_paybill_hash_prefix, paybill.HASH_PREFIX_KEYS_SQL),
     (paybill.key_paybill_hash_ordinal, paybill.HASH_ORDINAL_KEYS_SQL),
