@@ -82,8 +82,13 @@ def apply_cells(table: str, make_cells: Callable[[DataFrame], DataFrame], counts
     """A micro-batch function writing ``make_cells(batch)`` as the batch's own load of ``table``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tally = counts(batch) if counts else None
-        write_load(make_cells(batch), table, _load_id(batch_id), counts=tally)
+        # Counted and written: persist the micro-batch so its files are read once.
+        batch.persist()
+        try:
+            tally = counts(batch) if counts else None
+            write_load(make_cells(batch), table, _load_id(batch_id), counts=tally)
+        finally:
+            batch.unpersist()
         if tally:
             log.info("micro-batch %s of %s: %s", batch_id, table, tally)
 
@@ -174,15 +179,19 @@ def stream_ledger(
         if _load_id(batch_id) in done:
             return
         before = sum(int(r.get("lines_accepted", 0)) for r in done.values())
-        split = ledger.split_ledger(batch)
-        accepted = split.filter(F.col("n_fields") == ledger.LEDGER_FIELDS).select("source_file", "byte_offset", "fields")
-        numbered = rank_by_offset(accepted, name="_local").withColumn("id", F.col("_local") + F.lit(before))
-        keyed = numbered.withColumn("row_key", hashed_id_key("id", F.lit(ledger.LOAD_TIME_MS)))
-        cells = ledger.ledger_cells(keyed, mapping_spec)
-        row = split.agg(
-            F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("n_fields") == ledger.LEDGER_FIELDS).alias("lines_accepted")
-        ).first()
-        write_load(cells, table, _load_id(batch_id), counts=row.asDict())
+        split = ledger.split_ledger(batch).persist()
+        try:
+            accepted = split.filter(F.col("n_fields") == ledger.LEDGER_FIELDS).select("source_file", "byte_offset", "fields")
+            numbered = rank_by_offset(accepted, name="_local").withColumn("id", F.col("_local") + F.lit(before))
+            keyed = numbered.withColumn("row_key", hashed_id_key("id", F.lit(ledger.LOAD_TIME_MS)))
+            cells = ledger.ledger_cells(keyed, mapping_spec)
+            row = split.agg(
+                F.count(F.lit(1)).alias("lines_read"),
+                F.count_if(F.col("n_fields") == ledger.LEDGER_FIELDS).alias("lines_accepted"),
+            ).first()
+            write_load(cells, table, _load_id(batch_id), counts=row.asDict())
+        finally:
+            split.unpersist()
 
     run_stream(file_stream(spark, source, schema, fmt, files_per_batch), as_lines(fmt, apply), f"{table}/_stream")
     return read_cells(spark, table).select(F.hex("row_key").alias("row_key_hex"), "family", "qualifier", "value")
