@@ -45,9 +45,11 @@ def read_lines(spark: SparkSession, path: str | Sequence[str], line_end_bytes: i
     the reader cannot see the bytes of the line that straddles the split start, so offsets
     there are shifted by a constant: order within and across splits is still exact, which is
     what loaders rely on. The running sum works per split, so no task holds more than one split.
+    Lines end at "\n"; a "\r" before it (CRLF files) is counted in the offsets and removed from
+    the text.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return lines_with_offsets(text_with_splits(spark.read.text(paths)), line_end_bytes)
+    return lines_with_offsets(text_with_splits(spark.read.option("lineSep", "\n").text(paths)), line_end_bytes)
 
 
 def text_with_splits(text: DataFrame) -> DataFrame:
@@ -71,5 +73,7 @@ def lines_with_offsets(lines: DataFrame, line_end_bytes: int = 1) -> DataFrame:
     return raw.select(
         "source_file",
         (F.col("_split") + F.coalesce(F.sum(size).over(before), F.lit(0))).cast("bigint").alias("byte_offset"),
-        "line",
+        # Lines are cut at "\n" only, so a CRLF line still holds its "\r" when its bytes are
+        # counted above; it is dropped from the text here.
+        F.regexp_replace(F.col("line"), "\r$", "").alias("line"),
     )

@@ -47,7 +47,9 @@ def file_stream(spark: SparkSession, source: str, schema: StructType | None, fmt
     from; ``as_lines`` turns a micro-batch of it into (source_file, byte_offset, line).
     """
     reader = spark.readStream.format(fmt)
-    if fmt != "text":
+    if fmt == "text":
+        reader = reader.option("lineSep", "\n")
+    else:
         reader = reader.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

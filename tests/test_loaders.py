@@ -239,3 +239,15 @@ def test_record_operators(spark):
     assert text == [("1", "5.00", ""), ("2", "", "x")]
     keys = spark.createDataFrame([(" ",), ("",), (None,), ("k",)], "k string")
     assert sorted(r["k"] for r in require_non_empty(keys, ["k"]).collect()) == [" ", "k"]
+
+
+def test_read_lines_crlf_offsets(spark, tmp_path):
+    lines = ["first,line", "", "转账,x", "last"]
+    path = tmp_path / "crlf.csv"
+    path.write_bytes(b"".join(line.encode("utf-8") + b"\r\n" for line in lines))
+    got = [(r["byte_offset"], r["line"]) for r in read_lines(spark, str(path)).orderBy("byte_offset").collect()]
+    expected, pos = [], 0
+    for line in lines:
+        expected.append((pos, line))
+        pos += len(line.encode("utf-8")) + 2
+    assert got == expected
