@@ -150,14 +150,17 @@ def split_key_ranks(n_keys: int, regions: int) -> list[int]:
     return [step * i for i in range(1, regions)]
 
 
-def split_keys(df: DataFrame, key: str, regions: int) -> DataFrame:
+def split_keys(df: DataFrame, key: str, regions: int, already_distinct: bool = False) -> DataFrame:
     """Exact equal-depth split keys over the distinct values of ``key``.
 
     Sorts the N distinct keys in binary order and returns ``(split_no, split_key)`` for the keys
     of rank ``(N // regions) * i``, i = 1 .. regions-1. Fails with ``TooFewKeysError`` when N is
     less than ``regions``. Ranks come from ``exact_rank``, never from a single-task window.
+    ``already_distinct`` skips the de-duplication shuffle for keys known to be unique.
     """
-    keys = df.select(F.col(key).alias("_k")).distinct()
+    keys = df.select(F.col(key).alias("_k"))
+    if not already_distinct:
+        keys = keys.distinct()
     ranked = exact_rank(keys, ["_k"], name="_rank")
     n = ranked.count()
     ranks = split_key_ranks(n, regions)

@@ -170,7 +170,7 @@ def hashed_bulk_load(spark: SparkSession, folder: str, regions: int = SPLIT_REGI
     # split keys are computed over that id range instead of ranking the lines a second time.
     n = split_ledger(lines).filter(F.col("n_fields") == LEDGER_FIELDS).count()
     ids = spark.range(1, n + 1).select(hashed_id_key("id", F.lit(LOAD_TIME_MS)).alias("row_key"))
-    splits = [bytes(s) for s in collect_splits(split_keys(ids, "row_key", regions))]
+    splits = [bytes(s) for s in collect_splits(split_keys(ids, "row_key", regions, already_distinct=True))]
     parted = range_partitioned(keyed, splits)
     cells = to_cells(parted, mapped_columns(mapping), keep=("region",)).sortWithinPartitions(
         "region", "row_key", "family", "qualifier"
