@@ -166,3 +166,10 @@ def test_build_indexes_over_a_keyed_table(spark):
     again = build_indexes(spark, table, "people", "attribute", ["phone"], target, unique=False, version=("batch", "seq"))
     tables = {r["index_table"] for r in again.collect()}
     assert tables == {"people-email", "people-phone"}
+
+
+def test_to_cells_keeps_odd_names_exact(spark):
+    df = spark.createDataFrame([("k", "v1", "v2", None)], "id string, `a b` string, b string, c bigint")
+    families = {"fa'm": {"q\\x": "a b", "it's": "b"}, "n": {"c": F.col("c")}}
+    got = sorted(tuple(r) for r in to_cells(df, families, key="id").collect())
+    assert got == [("k", "fa'm", "it's", "v2"), ("k", "fa'm", "q\\x", "v1"), ("k", "n", "c", None)]
