@@ -133,3 +133,12 @@ def test_rank_within_composite_order_and_totals(spark):
         ordered = sorted((y, m, i) for gg, y, m, i in rows if gg == g)
         for pos, (_, _, i) in enumerate(ordered):
             assert got[(g, i)] == (pos + 1, len(ordered))
+
+
+def test_range_lookup_by_sort_on_payment_keys(spark, mid_dir):
+    from conftest import assert_same_rows, duck
+    from tessera.plans import paybill
+
+    keys = paybill.natural_keys(paybill.read_paybill(spark, mid_dir))
+    by_sort = assign_region_ids(keys, paybill.region_table(spark, mid_dir), "natural_key", max_inline=0)
+    assert_same_rows(by_sort.select("natural_key", "region_id"), duck(mid_dir), paybill.KEY_REGIONS_SQL)
