@@ -132,3 +132,15 @@ def test_hashed_key_matches_python_on_random_ids(spark, pairs):
     df = spark.createDataFrame(pairs, "id bigint, t bigint")
     for r in df.select("id", "t", hashed_id_key("id", "t").alias("k")).collect():
         assert bytes(r["k"]) == py_hashed_key(r["id"], r["t"])
+
+
+def py_split_trimmed(line: str) -> list[str]:
+    return line.rstrip(",").split(",")
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet=",a 转\\t\\\\", max_size=25), min_size=1, max_size=200))
+def test_split_trimmed_matches_the_rule_on_random_lines(spark, lines):
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r["i"]: list(r["f"]) for r in df.select("i", split_trimmed("line").alias("f")).collect()}
+    assert got == {i: py_split_trimmed(line) for i, line in enumerate(lines)}
