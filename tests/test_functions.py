@@ -144,3 +144,11 @@ def test_split_trimmed_matches_the_rule_on_random_lines(spark, lines):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
     got = {r["i"]: list(r["f"]) for r in df.select("i", split_trimmed("line").alias("f")).collect()}
     assert got == {i: py_split_trimmed(line) for i, line in enumerate(lines)}
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet="\ta b", max_size=30), min_size=1, max_size=200))
+def test_split_bounded_matches_python_on_random_lines(spark, lines):
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r["i"]: list(r["f"]) for r in df.select("i", split_bounded("line", "\t", 7).alias("f")).collect()}
+    assert got == {i: line.split("\t", 6) for i, line in enumerate(lines)}
