@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.operators.cells import first_value, flat_rows, get_rows, latest, scan_rows, select_cells, to_cells
@@ -173,3 +175,26 @@ def test_to_cells_keeps_odd_names_exact(spark):
     families = {"fa'm": {"q\\x": "a b", "it's": "b"}, "n": {"c": F.col("c")}}
     got = sorted(tuple(r) for r in to_cells(df, families, key="id").collect())
     assert got == [("k", "fa'm", "it's", "v2"), ("k", "fa'm", "q\\x", "v1"), ("k", "n", "c", None)]
+
+
+_cells = st.tuples(
+    st.sampled_from(["r1", "r2", "r3"]),
+    st.sampled_from(["f", "g"]),
+    st.sampled_from(["q1", "q2"]),
+    st.text(alphabet="ab ", max_size=3),
+    st.integers(0, 3),
+    st.integers(0, 3),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_cells, min_size=1, max_size=120))
+def test_latest_matches_brute_force(spark, rows):
+    want: dict = {}
+    for k, f, q, v, b, s in rows:
+        best = want.get((k, f, q))
+        if best is None or (b, s, v) > (best[1], best[2], best[0]):
+            want[(k, f, q)] = (v, b, s)
+    got = {(r["row_key"], r["family"], r["qualifier"]): (r["value"], r["batch"], r["seq"])
+           for r in latest(spark.createDataFrame(rows, CELLS)).collect()}
+    assert got == want
