@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.operators.layout import (
@@ -142,3 +144,18 @@ def test_range_lookup_by_sort_on_payment_keys(spark, mid_dir):
     keys = paybill.natural_keys(paybill.read_paybill(spark, mid_dir))
     by_sort = assign_region_ids(keys, paybill.region_table(spark, mid_dir), "natural_key", max_inline=0)
     assert_same_rows(by_sort.select("natural_key", "region_id"), duck(mid_dir), paybill.KEY_REGIONS_SQL)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.sets(st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(-(10**12), 10**12)), min_size=1, max_size=300),
+    st.sampled_from([1, 7, 1000, 1 << 20]),
+)
+def test_rank_within_matches_sorting_on_random_ids(spark, rows, chunk):
+    df = spark.createDataFrame(sorted(rows), "g string, o bigint")
+    got = {(r["g"], r["o"]): r["rank"] for r in rank_within(df, "g", "o", chunk=chunk).collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        for i, o in enumerate(sorted(o for gg, o in rows if gg == g)):
+            want[(g, o)] = i + 1
+    assert got == want
