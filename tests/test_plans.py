@@ -89,3 +89,12 @@ def test_lookup_prunes_ranges_and_pushes_keys(spark):
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans and all("PartitionFilters: [" in s and "region" in s.split("PartitionFilters: [")[1].split("]")[0] for s in scans)
     assert all("row_key" in s.split("PushedFilters: [")[1].split("]")[0] for s in scans)
+
+
+def test_every_job_is_documented():
+    from tessera.plans import jobs
+
+    catalog = jobs()
+    assert len(catalog) >= 60
+    undocumented = [name for name, fn in catalog.items() if not (fn.__doc__ or "").strip()]
+    assert undocumented == []
