@@ -198,3 +198,19 @@ def test_latest_matches_brute_force(spark, rows):
     got = {(r["row_key"], r["family"], r["qualifier"]): (r["value"], r["batch"], r["seq"])
            for r in latest(spark.createDataFrame(rows, CELLS)).collect()}
     assert got == want
+
+
+def test_compaction_keeps_the_range_layout(spark):
+    from tessera.sinks.keyed_table import compact, read_latest
+
+    table = run_folder(spark, "test_compact_ranges")
+    rows = [(f"{c}{i}", "f", "q", f"v{i}", 1, i) for c in "bkx" for i in range(4)]
+    cells = spark.createDataFrame(rows, CELLS)
+    write_load(cells, table, "a", splits=["h", "p"])
+    write_load(cells.filter("row_key LIKE 'k%'").withColumn("batch", F.lit(2)), table, "b", splits=["h", "p"])
+    before = sorted(read_latest(spark, table, ("batch", "seq")).collect())
+    compact(spark, table, "c", version=("batch", "seq"), splits=["h", "p"])
+    assert sorted(read_latest(spark, table, ("batch", "seq")).collect()) == before
+    stored = spark.read.parquet(f"{table}/load=c")
+    regions = {r["row_key"][0]: r["region"] for r in stored.select("row_key", "region").distinct().collect()}
+    assert regions == {"b": 0, "k": 1, "x": 2}
