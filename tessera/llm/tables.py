@@ -1,0 +1,25 @@
+"""Reading, storing and splitting tables for the operators of this package."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tessera.storage import run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the session's shared folder and read back.
+
+    Cuts the lineage of a result that several later steps read, so that it is computed once and
+    a lost executor only costs a re-read.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def fold_of(id_column: str, folds: int) -> Column:
+    """The fold, 0 to ``folds`` - 1, of a row: crc32 of its id as text. A null id is in fold 0."""
+    return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
