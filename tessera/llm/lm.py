@@ -1,6 +1,6 @@
 """Log-probabilities of texts under a backoff automaton, and under plain word frequencies.
 
-The model predicts a text byte by byte from up to four bytes before. Its n-grams are counted over
+The model predicts a text byte by byte from up to six bytes before. Its n-grams are counted over
 all training texts and smoothed by absolute discounting. Every context that makes up at least one
 ``STATES``-th of the training text is a state; reading a byte leads to the longest context that
 is a state, and a byte that a state has not seen is found along failure arcs to ever shorter
@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import fold_of, stored
 from tessera.sources.readers import read_table
 
-CONTEXT = 4  # bytes
-STATES = 16_000  # of each context length, at most
+CONTEXT = 6  # bytes; with the byte they predict they must fit in a bigint
+STATES = 200_000  # of each context length, at most
 COMMON = 1 << 19  # common words, at most
 DISCOUNT = 0.75
 PIECE = 512  # bytes of a text that are walked one after another, while other pieces are walked beside them
@@ -66,7 +66,7 @@ def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
 
 
-def counted(docs: DataFrame, text_column: str) -> DataFrame:
+def counted(docs: DataFrame, text_column: str, buffered: int = BUFFERED) -> DataFrame:
     """``(kind, key, n)``: how often each word and each byte with its context occur in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +87,10 @@ def counted(docs: DataFrame, text_column: str) -> DataFrame:
                     held[kind][0].append(keys)
                     held[kind][1].append(np.ones(len(keys), np.int64))
                     waiting[kind] += len(keys)
-                    if waiting[kind] > BUFFERED:
+                    if waiting[kind] > buffered:
                         together = merged(*held[kind])
                         held[kind], waiting[kind] = ([together[0]], [together[1]]), len(together[0])
-                        if waiting[kind] > BUFFERED // 2:
+                        if waiting[kind] > buffered // 2:
                             yield release(kind)
         for kind in held:
             if waiting[kind]:
@@ -102,8 +102,12 @@ def counted(docs: DataFrame, text_column: str) -> DataFrame:
 
 @dataclass
 class Automaton:
-    """Next state and log10 probability by state and byte, with failure arcs resolved."""
+    """Next state and log10 probability by state and symbol, with failure arcs resolved.
 
+    ``symbols`` numbers the bytes of the training texts; all other bytes share the last number.
+    """
+
+    symbols: np.ndarray
     following: np.ndarray
     log10: np.ndarray
 
@@ -113,7 +117,7 @@ class Automaton:
         Long texts are walked in pieces side by side. A state depends on the last ``CONTEXT`` bytes
         only, so each piece starts that much earlier to find the state that the one before ends in.
         """
-        buffer = np.frombuffer(b"".join(START + t + END for t in texts) + bytes(PIECE), np.uint8)
+        buffer = self.symbols[np.frombuffer(b"".join(START + t + END for t in texts), np.uint8)]
         ends = np.cumsum([len(t) + CONTEXT + 1 for t in texts])
         starts = np.r_[0, ends[:-1]].astype(np.int64)
         pieces = -(-(ends - starts - CONTEXT) // PIECE)
@@ -123,7 +127,7 @@ class Automaton:
         length = np.minimum(ends[owner] - at - CONTEXT, PIECE)
         order = np.argsort(-length, kind="stable")
         owner, at, length = owner[order], at[order], length[order]
-        following, log10 = self.following.ravel() * 256, self.log10.ravel()
+        following, log10 = self.following.ravel(), self.log10.ravel()  # states are numbered by their first arc
         state, total = np.zeros(len(at), np.int32), np.zeros(len(at))
         for k in range(CONTEXT):
             state = following[state + buffer[at + k]]
@@ -141,28 +145,41 @@ def automaton(counts: DataFrame) -> Automaton:
     grams = counts.select("key", "n", sizes.alias("size")).withColumn(
         "gram", F.col("key").bitwiseAND(F.expr("shiftleft(1L, 8 * (size + 1)) - 1"))
     )
-    grams = grams.groupBy("size", "gram").agg(F.sum("n").alias("n"))
-    grams = grams.select("size", F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("byte"), "n")
+    grams = grams.groupBy("size", "gram").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("gram", 8))
+    grams = stored(grams, "lm-grams")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    contexts = grams.groupBy("size", "context").agg(
-        F.sum("n").alias("total"), F.collect_list("byte").alias("bytes"), F.collect_list("n").alias("counts")
-    )
-    kept = contexts.where((F.col("size") == 0) | (F.col("total") * STATES >= total)).orderBy("size", "context").toArrow().to_pylist()
-    number = {(r["size"], r["context"]): k for k, r in enumerate(kept)} or {(0, 0): 0}
-    chance = np.full((len(number), 256), 1 / 256, np.float32)
-    following = np.zeros((len(number), 256), np.int32)
-    for state, row in enumerate(kept):
-        size, context = row["size"], row["context"]
-        seen, n = np.array(row["bytes"]), np.array(row["counts"], np.float64)
-        # A shorter context is at least as frequent, so the state to fall back to exists.
-        shorter = number[size - 1, context & (1 << 8 * (size - 1)) - 1] if size else state
-        chance[state] = chance[shorter] * (DISCOUNT * len(seen) / row["total"])
-        chance[state, seen] += (n - DISCOUNT) / row["total"]
-        following[state] = following[shorter]
+    contexts = grams.groupBy("size", "context").agg(F.sum("n").alias("total"), F.count("n").alias("seen"))
+    contexts = contexts.where((F.col("size") == 0) | (F.col("total") * STATES >= total))
+    arcs = grams.join(contexts, ["size", "context"]).select("size", "context", "gram", "n", "total", "seen")
+    columns = {name: column.to_numpy() for name, column in zip(arcs.columns, arcs.toArrow().columns)}
+
+    used = np.unique(np.r_[columns["gram"][columns["size"] == 0], END[0]]).astype(np.int64)
+    symbols = np.full(256, len(used), np.int32)
+    symbols[used] = np.arange(len(used))
+    width = len(used) + 1
+    known = [np.unique(columns["context"][columns["size"] == k]) for k in range(CONTEXT + 1)]
+    first = np.cumsum([0, *map(len, known)])
+    chance = np.full((max(1, first[-1]), width), 1 / 256, np.float32)
+    following = np.zeros(chance.shape, np.int32)
+    for size in range(CONTEXT + 1 if len(known[0]) else 0):
+        own = np.sort(np.flatnonzero(columns["size"] == size))
+        context, gram, n, total, seen = (columns[c][own] for c in ("context", "gram", "n", "total", "seen"))
+        state = first[size] + np.searchsorted(known[size], context)
+        symbol = symbols[gram & 255]
+        weight = np.ones(len(known[size]), np.float32)
+        weight[state - first[size]] = DISCOUNT * seen / total
+        rows = slice(first[size], first[size + 1])
+        if size:
+            # A shorter context is at least as frequent, so the state to fall back to exists.
+            shorter = first[size - 1] + np.searchsorted(known[size - 1], known[size] & (1 << 8 * (size - 1)) - 1)
+            chance[rows], following[rows] = chance[shorter], following[shorter]
+        chance[rows] *= weight[:, None]
+        chance[state, symbol] += (n - DISCOUNT) / total
         if size < CONTEXT:
-            for byte in {*row["bytes"], END[0]}:  # ends also come before a text begins
-                following[state, byte] = number.get((size + 1, context << 8 | byte), following[state, byte])
-    return Automaton(following, np.log10(chance))
+            longer = known[size + 1]  # reached from the context without its last byte
+            before = np.searchsorted(known[size], longer >> 8)
+            following[first[size] + before, symbols[longer & 255]] = first[size + 1] + np.arange(len(longer))
+    return Automaton(symbols, following * width, np.log10(chance))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -43,10 +43,15 @@ def plain(training, asked):
         yield len(own), sum(tokens[w] > 0 for w in own), n, base, score
 
 
-@pytest.mark.parametrize("common, buffered", [(1, 10), (1 << 19, 1 << 22)])
-def test_scores(spark, monkeypatch, common, buffered):
+def test_counts_do_not_depend_on_buffers(spark):
+    texts = spark.createDataFrame([(1, t, "x") for t in TRAINING], SCHEMA)
+    small, large = (sorted(lm.counted(texts, "text", size).collect()) for size in (10, 1 << 22))
+    assert small == large
+
+
+@pytest.mark.parametrize("common", [1, 1 << 19])
+def test_scores(spark, monkeypatch, common):
     monkeypatch.setattr(lm, "COMMON", common)
-    monkeypatch.setattr(lm, "BUFFERED", buffered)
     frame = lambda texts: spark.createDataFrame([(k // 2 or None, t, "x") for k, t in enumerate(texts)], SCHEMA)
     got = lm.score_texts(frame(ASKED), frame(TRAINING)).collect()
     columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
