@@ -30,7 +30,7 @@ from tessera.sources.readers import read_table
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how byte-level BPE splits text
 CHUNK_BITS = 10  # a chunk has 2^10 bytes on average
 MIXED = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)  # a random number for each byte
-PLACES = "array<struct<start:int,end:int,ids:binary>>"
+BITMAP_BITS = 1 << 27  # 16 MB
 
 
 @cache
@@ -52,7 +52,7 @@ def encoding(tokenizer_json: str):
     return tiktoken.Encoding("bpe", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
-def shared_spans(data: bytes) -> list[tuple[int, int]]:
+def shared_spans(data: bytes, chunk_bits: int = CHUNK_BITS) -> list[tuple[int, int]]:
     """The chunks of a UTF-8 text, each from its first to its last context-free boundary."""
     b = np.frombuffer(data, np.uint8)
     if not len(b):
@@ -60,7 +60,7 @@ def shared_spans(data: bytes) -> list[tuple[int, int]]:
     rolling = MIXED[b]
     for width in (1, 2, 4, 8, 16):
         rolling[width:] += rolling[:-width] << np.uint32(width)
-    cuts = np.flatnonzero(rolling >> np.uint32(32 - CHUNK_BITS) == 0) + 1
+    cuts = np.flatnonzero(rolling >> np.uint32(32 - chunk_bits) == 0) + 1
     sure = np.flatnonzero((b[1:] == 32) & (b[:-1] > 32) & (b[:-1] < 127)) + 1
     sure = np.r_[0, sure, len(b)]
     starts = np.r_[0, sure[np.searchsorted(sure, cuts)]]
@@ -89,7 +89,9 @@ def tokenizer_text(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-def encode(docs: DataFrame, tokenizer: Broadcast, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: Broadcast, id_column: str = "doc_id", text_column: str = "text", chunk_bits: int = CHUNK_BITS
+) -> DataFrame:
     """``(id, ids)``: the token ids of every whole text of ``docs``, other columns aside.
 
     The ids are those of encoding each text as one piece. A null or empty text has none. Strings
@@ -108,7 +110,7 @@ def encode(docs: DataFrame, tokenizer: Broadcast, id_column: str = "doc_id", tex
             at, start, end, key = [], [], [], []
             for k, data in enumerate(batch.column(0)):
                 data = data.as_py()
-                for s, e in shared_spans(data):
+                for s, e in shared_spans(data, chunk_bits):
                     at.append(k), start.append(s), end.append(e), key.append(xxhash.xxh3_128_digest(data[s:e]))
             place = [batch.column(c).take(pa.array(at, pa.int32())) for c in (1, 2)]
             columns = [*place, pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(key, pa.binary())]
@@ -118,7 +120,11 @@ def encode(docs: DataFrame, tokenizer: Broadcast, id_column: str = "doc_id", tex
     found = stored(found, "chunks")
     place = F.struct("row", "content", "start", "end")
     shared = found.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    shared = stored(shared.select("key", "first"), "shared-chunks")
+    members = stored(found.join(shared.select("key"), "key"), "shared-places")
     wanted = shared.groupBy("first.row", "first.content").agg(F.collect_list(F.struct("first.start", "first.end", "key")).alias("spans"))
+    rows = marked(rows, members)
+    sharing = rows.where("shares").select("id", "text", "row", "content")
 
     def encode_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(tokenizer.value)
@@ -138,16 +144,29 @@ def encode(docs: DataFrame, tokenizer: Broadcast, id_column: str = "doc_id", tex
             values = np.concatenate(ids) if ids else np.empty(0, np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, values)], ["id", "ids"])
 
-    # Both joins deal the documents out alike, so Spark shuffles them once.
-    once = rows.join(wanted, ["row", "content"], "left").select("text", "spans").mapInArrow(encode_shared, "key binary, ids binary")
-    places = found.join(once, "key").groupBy("row", "content").agg(F.collect_set(F.struct("start", "end", "ids")).alias("known"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return (
-        rows.join(places, ["row", "content"], "left")
-        .select("id", "text", "known")
-        .mapInArrow(encode_rest, f"id {id_type}, ids array<int>")
-        .withColumnRenamed("id", id_column)
+    # Both joins deal out the same columns of the same documents, so Spark shuffles them once.
+    once = sharing.join(wanted, ["row", "content"], "left").select("text", "spans", "id")
+    once = once.mapInArrow(encode_shared, "key binary, ids binary")
+    places = members.join(once, "key").groupBy("row", "content").agg(F.collect_set(F.struct("start", "end", "ids")).alias("known"))
+    known = sharing.join(places, ["row", "content"], "left").select("id", "text", "known")
+    alone = rows.where("not shares").select("id", "text", F.lit(None).cast(places.schema["known"].dataType).alias("known"))
+    result = f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>"
+    return known.mapInArrow(encode_rest, result).union(alone.mapInArrow(encode_rest, result)).withColumnRenamed("id", id_column)
+
+
+def marked(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``rows`` with ``shares``: true if ``content`` is one of those of ``members``, and seldom otherwise.
+
+    The bitmap has one bit for each remainder of the content hash, in at most 4096 rows of 4 KB.
+    """
+    slot = F.pmod("content", F.lit(BITMAP_BITS))
+    bits = members.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
     )
+    asked = rows.withColumns({"bucket": F.bitmap_bucket_number(slot), "bit": F.bitmap_bit_position(slot)})
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    shares = F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False))
+    return asked.join(F.broadcast(bits), "bucket", "left").select(*rows.columns, shares.alias("shares"))
 
 
 def decode(tokens: DataFrame, tokenizer: Broadcast, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
