@@ -19,7 +19,8 @@ from tessera.sources.readers import read_table
 
 WINDOW_WORDS = 10
 BROADCAST_ROWS = 1_000_000  # windows of 12 bytes each; more are joined by a shuffle
-NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # between words of lower-cased text
+BETWEEN, IN_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]", r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"  # in text as written
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -74,6 +75,28 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     )
 
 
+def contaminated_rows(docs: DataFrame, items: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, Column]:
+    """The hits of contaminated rows, and the condition that joins them to ``docs``."""
+    hits = benchmark_hits(docs, items, id_column, text_column).where(F.size("hits") > 0).select("id", "content", "hits").distinct()
+    return hits, docs[id_column].eqNullSafe(hits["id"]) & (F.xxhash64(docs[text_column]) == hits["content"])
+
+
+def without_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` in which no benchmark window occurs, with all their columns."""
+    return docs.join(*contaminated_rows(docs, items, id_column, text_column), "left_anti")
+
+
+def without_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with the words inside benchmark windows, and what follows each of them, cut from the texts."""
+    hits, same = contaminated_rows(docs, items, id_column, text_column)
+    text = docs[text_column].cast("string")
+    pieces = F.regexp_extract_all(text, F.lit(f"{IN_WORD}+{BETWEEN}*"), F.lit(0))
+    kept = F.transform(F.array_except(F.sequence(F.lit(1), F.size(pieces)), hits["hits"]), lambda k: F.get(pieces, k - 1))
+    rest = F.concat(F.regexp_extract(text, f"^{BETWEEN}*", 0), F.array_join(kept, ""))
+    cut = F.when(hits["hits"].isNull(), text).otherwise(rest).alias(text_column)
+    return docs.join(hits, same, "left").select(*(cut if c == text_column else docs[c] for c in docs.columns))
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie inside benchmark windows, and of which items."""
     hits = benchmark_hits(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -39,3 +39,17 @@ def test_hits(spark, monkeypatch, broadcast_rows, items):
     got = decontaminate.benchmark_hits(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
     found = [(r["id"], r["n_words"], r["hits"], r["items"]) for r in got]
     assert sorted(found, key=repr) == sorted(((d, *plain(t, items)) for d, t in DOCS), key=repr)
+
+
+def test_removal(spark):
+    docs = spark.createDataFrame([(*d, 1, "n") for d in DOCS], "doc_id bigint, text string, hits int, id string")
+    items = spark.createDataFrame(ITEMS, "item_id bigint, text string")
+    clean = [(d, t) for d, t in DOCS if not plain(t, ITEMS)[1]]
+    kept = decontaminate.without_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=repr) == sorted(clean, key=repr)
+    cut = decontaminate.without_passages(docs, items)
+    assert cut.columns == docs.columns
+    texts = sorted(((r["doc_id"], r["text"]) for r in cut.collect()), key=repr)
+    rest = {1: "", 2: "x y ", 6: "so: ", 7: "", None: "", 8: "w " * 30000}
+    assert texts == sorted(((d, t if (d, t) in clean else rest[d]) for d, t in DOCS), key=repr)
