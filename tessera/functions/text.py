@@ -31,7 +31,7 @@ def split_trimmed(line: Column | str, sep: str = ",") -> Column:
     stay as "". A blank line (or one made only of separators) gives one empty field.
     """
     pattern = re.escape(sep)
-    trimmed = F.regexp_replace(_col(line), f"(?:{pattern})+$", "")
+    trimmed = F.regexp_replace(_col(line), rf"(?:{pattern})+\z", "")
     return F.split(trimmed, pattern)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_KEY = ("row_key", "family", "qualifier")
@@ -125,6 +125,22 @@ def latest_records(
     )
 
 
+WINNER_SLICES = 4096
+
+
+def with_winner(df: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add to each row ``name``: the greatest ``order`` struct among the rows of its ``key``.
+
+    Joining the winners back on the key alone would put all rows of a hot key in one task. The
+    rows of a key are cut into up to ``WINNER_SLICES`` slices instead, each joined on its own; only
+    one row per slice meets in a window to find the key's winner.
+    """
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*order), F.lit(WINNER_SLICES)))
+    best = sliced.groupBy(key, "_slice").agg(F.max(F.struct(*order)).alias("_best"))
+    winners = best.select(key, "_slice", F.max("_best").over(Window.partitionBy(key)).alias(name))
+    return sliced.join(winners, [key, "_slice"]).drop("_slice")
+
+
 def select_cells(cells: DataFrame, family: str, qualifiers: Sequence[str]) -> DataFrame:
     """Cells of one family whose qualifier is one of ``qualifiers`` (exact, case-sensitive)."""
     return cells.filter((F.col("family") == F.lit(family)) & F.col("qualifier").isin(list(qualifiers)))

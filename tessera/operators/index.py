@@ -62,7 +62,7 @@ def stale_entries(old_index: DataFrame, current_cells: DataFrame, family: str) -
         "index_table",
         F.col("row_key").alias("indexed_value"),
         F.col("value").alias("source_key"),
-        F.substring_index(F.col("index_table"), "-", -1).alias("_field"),
+        F.expr("substring(index_table, instr(index_table, '-') + 1)").alias("_field"),
     )
     current = current_cells.filter(F.col("family") == F.lit(family)).select(
         F.col("row_key").alias("source_key"), F.col("qualifier").alias("_field"), F.col("value").alias("_now")

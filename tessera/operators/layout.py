@@ -3,13 +3,11 @@
 A keyed table is laid out as contiguous, non-overlapping key ranges ("regions"). A range
 starts at its split key (inclusive) and ends before the next one; a key equal to a split
 starts the upper range. Split lists are small by construction (one entry per region), so
-they are brought to the driver behind a size check and compiled into a binary-search CASE
-expression: each row pays log2(regions) string comparisons inside generated code.
+the driver holds them, and each row finds its range by binary search in an array constant.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +18,8 @@ from tessera.functions.hashing import salt_number
 from tessera.operators.ranking import exact_rank
 from tessera.storage import shared_root
 
-# Largest split list compiled into one expression; past it the CASE tree gets too large.
-MAX_SPLITS = 16384
+# Range tables up to this size become a constant of the plan; larger ones are joined by a sort.
+INLINE_RANGES = 16384
 
 
 class TooFewKeysError(ValueError):
@@ -32,24 +30,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _search(key: Column, bounds: Sequence[str], labels: Sequence[int | None], lo: int, hi: int) -> Column:
-    # labels[i] is the label of keys in [bounds[i-1], bounds[i]); labels[0] is below bounds[0].
-    if lo == hi:
-        return F.lit(labels[lo])
-    mid = (lo + hi + 1) // 2
-    return F.when(key >= F.lit(bounds[mid - 1]), _search(key, bounds, labels, mid, hi)).otherwise(
-        _search(key, bounds, labels, lo, mid - 1)
+def bounds_up_to(key: Column | str, bounds: Sequence[str]) -> Column:
+    """How many of the sorted ``bounds`` are <= the key; 0 for a null key."""
+    if not bounds:
+        return F.lit(0)
+    array, n = F.lit(list(bounds)), len(bounds)
+    steps = F.lit([1 << k for k in reversed(range(n.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when((at + step <= n) & (F.get(array, at + step - 1) <= _col(key)), at + step).otherwise(at)
     )
 
 
 def region_of(key: Column | str, splits: Sequence[str]) -> Column:
     """Region number of a key: how many split keys are <= the key (0 with no splits)."""
     splits = list(splits)
-    if len(splits) > MAX_SPLITS:
-        raise ValueError(f"{len(splits)} split keys exceed the limit of {MAX_SPLITS}")
     if sorted(splits) != splits:
         raise ValueError("split keys must be sorted in binary order")
-    return _search(_col(key), splits, list(range(len(splits) + 1)), 0, len(splits)).cast("int")
+    return bounds_up_to(key, splits).cast("int")
 
 
 def region_id_of(key: Column | str, starts: Sequence[tuple[str, int]]) -> Column:
@@ -58,24 +55,18 @@ def region_id_of(key: Column | str, starts: Sequence[tuple[str, int]]) -> Column
     ``starts`` is the list of (start_key, region_id) of a region table (see ``load_regions``).
     """
     starts = sorted(starts)
-    if len(starts) > MAX_SPLITS:
-        raise ValueError(f"{len(starts)} regions exceed the limit of {MAX_SPLITS}")
-    bounds = [s for s, _ in starts]
-    labels: list[int | None] = [None] + [r for _, r in starts]
-    return _search(_col(key), bounds, labels, 0, len(bounds)).cast("int")
+    if not starts:
+        return F.lit(None).cast("int")
+    return F.get(F.lit([region for _, region in starts]), bounds_up_to(key, [start for start, _ in starts]) - 1).cast("int")
 
 
-def load_regions(regions: DataFrame, limit: int = MAX_SPLITS) -> list[tuple[str, int]] | None:
-    """(start_key, region_id) pairs of a region table, or None when it has more than ``limit``
-    rows. At most ``limit + 1`` rows are ever fetched, so the size check is also the bound."""
-    rows = regions.select("start_key", "region_id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted((r["start_key"], r["region_id"]) for r in rows)
+def load_regions(regions: DataFrame) -> list[tuple[str, int]]:
+    """(start_key, region_id) pairs of a region table, in key order: one per range of a table."""
+    return sorted((r["start_key"], r["region_id"]) for r in regions.select("start_key", "region_id").collect())
 
 
 def assign_region_ids(
-    df: DataFrame, regions: DataFrame, key: str, name: str = "region_id", max_inline: int = MAX_SPLITS
+    df: DataFrame, regions: DataFrame, key: str, name: str = "region_id", max_inline: int = INLINE_RANGES
 ) -> DataFrame:
     """Tag each row with the ``region_id`` of the range holding its key (greatest start <= key).
 
@@ -84,9 +75,8 @@ def assign_region_ids(
     driver: the distinct keys and the range starts are sorted together across the cluster
     (``region_ids_by_sort``) and the result is joined back on the key.
     """
-    starts = load_regions(regions, max_inline)
-    if starts is not None:
-        return df.withColumn(name, region_id_of(key, starts))
+    if regions.limit(max_inline + 1).count() <= max_inline:
+        return df.withColumn(name, region_id_of(key, load_regions(regions)))
     keys = df.select(F.col(key).alias("_key")).distinct()
     tagged = region_ids_by_sort(keys, regions, "_key", name)
     return df.join(tagged.withColumnRenamed("_key", key), key, "left")
@@ -196,8 +186,3 @@ def partition_by_salt(df: DataFrame, key: str, modulus: int, name: str = "partit
     """
     tagged = df.withColumn(name, salt_number(key, modulus))
     return tagged.repartitionById(modulus, F.col(name))
-
-
-def ceil_half_plus_one(m: int) -> int:
-    """1-based rank of the key that starts the upper half when a range of m keys is halved."""
-    return math.ceil(m / 2) + 1

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.cells import latest_records, to_cells
-from tessera.operators.layout import TooFewKeysError, collect_splits, split_keys
+from tessera.operators.layout import collect_splits, split_keys
 from tessera.operators.records import name_fields, with_bounded_fields
 from tessera.plans.lines import quarantine
 from tessera.sinks.keyed_table import range_partitioned, read_latest, write_load
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
-from tessera.storage import run_folder
+from tessera.storage import run_folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -63,15 +63,13 @@ def import_categories(lines: DataFrame, table: str, load_id: str, regions: int =
     split = split_categories(lines).observe(
         obs, F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("n_fields") == N_FIELDS).alias("lines_kept")
     )
-    winners = latest_records(category_records(split), "row_key", VERSION, CATEGORY_FIELDS)
-    try:
-        splits = collect_splits(split_keys(winners, "row_key", regions))
-    except TooFewKeysError:
-        splits = []
+    winners = stored(latest_records(category_records(split), "row_key", VERSION, CATEGORY_FIELDS), "category_records")
+    counts = obs.get
+    regions = min(regions, winners.count())  # no more ranges than keys
+    splits = collect_splits(split_keys(winners, "row_key", regions, already_distinct=True)) if regions else []
     parted = range_partitioned(winners, splits).withColumn("version", F.struct(*VERSION))
     cells = to_cells(parted, {FAMILY: {c: c for c in CATEGORY_FIELDS}}, keep=("version", "region"))
-    write_load(cells, table, load_id, resolved=True, prepartitioned=True)
-    counts = obs.get
+    write_load(cells, table, load_id, splits, counts=counts, resolved=True, prepartitioned=True)
     log.info("category import %s: %s", load_id, counts)
     return counts
 

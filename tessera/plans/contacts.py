@@ -21,16 +21,17 @@ from tessera.operators.cells import (
     select_cells,
 )
 from tessera.operators.index import INDEX_COLUMNS, index_cells, index_entries, stale_entries
-from tessera.sinks.keyed_table import compact, read_latest, write_load, write_partitioned
+from tessera.sinks.keyed_table import committed_loads, compact, read_latest, write_load, write_partitioned
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
-from tessera.storage import run_folder
+from tessera.storage import run_folder, stored
 
 TABLE = "people"
 FAMILY = "attribute"
 INDEXED_FIELDS = ("email", "phone")
 FLAT_FIELDS = ("email", "phone", "name", "city")
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value")
+PROBE_SLICES = 16
 VERSIONED_COLUMNS = CELL_COLUMNS + CONTACT_VERSION
 
 
@@ -77,14 +78,23 @@ def latest_contact_cells(spark: SparkSession, folder: str, table: str | None = N
     return read_people(spark, table)
 
 
+def content_id(cells: DataFrame) -> str:
+    """A name made from the content of a batch of cells, whatever their order."""
+    row = cells.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*VERSIONED_COLUMNS).cast("decimal(38,0)"))).first()
+    return f"{row[0]}-{int(row[1] or 0) % (1 << 64):016x}"
+
+
 def upsert_contact_puts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Append the stored cells and the incoming puts to a table as two loads, then read it resolved.
+    """Append the incoming puts to the people table at ``table`` and read it resolved.
 
-    Writing a load again (a replay) rewrites its folder, so re-running changes nothing.
+    A new table starts with the stored cells. Each batch of puts is a load named by its content:
+    another batch is added, while applying the same one again changes nothing.
     """
     table = table or run_folder(spark, "people_upsert")
-    write_people(read_stored(spark, folder), table, "stored")
-    write_people(read_puts(spark, folder), table, "puts")
+    if "stored" not in committed_loads(spark, table):
+        write_people(read_stored(spark, folder), table, "stored")
+    puts = read_puts(spark, folder)
+    write_people(puts, table, f"puts-{content_id(puts)}")
     return read_people(spark, table)
 
 
@@ -112,7 +122,7 @@ def contact_rows_flat(spark: SparkSession, folder: str) -> DataFrame:
 def get_touched_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored cells of every key the incoming batch touches, before the batch is applied."""
     keys = read_puts(spark, folder).select("row_key")
-    return get_rows(resolved(read_stored(spark, folder)), keys).select(*CELL_COLUMNS)
+    return resolved(get_rows(read_stored(spark, folder), keys)).select(*CELL_COLUMNS)
 
 
 def first_cell_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,8 +158,9 @@ def shared_phone_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def find_contacts_by_email(spark: SparkSession, folder: str) -> DataFrame:
     """Stored people whose resolved email equals an email of the incoming batch, with their name.
 
-    The probe is joined to the resolved email cells (the email index, read from the value side),
-    then to the resolved name cells of the matches.
+    The people are found through the stored non-unique email index, then only their names are
+    resolved. The entries of one email are spread over ``PROBE_SLICES`` tasks, as very many people
+    may share it.
     """
     probes = (
         read_puts(spark, folder)
@@ -157,10 +168,13 @@ def find_contacts_by_email(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.col("value").alias("email"))
         .distinct()
     )
-    people = resolved(read_stored(spark, folder)).filter(F.col("family") == FAMILY)
-    emails = people.filter(F.col("qualifier") == "email").select("row_key", F.col("value").alias("email"))
-    names = people.filter(F.col("qualifier") == "name").select("row_key", F.col("value").alias("name"))
-    return probes.join(emails, "email").join(names, "row_key", "left").select("email", "row_key", "name")
+    index = build_contact_indexes_all(spark, folder).filter(F.col("index_table") == f"{TABLE}-email")
+    entries = index.select(F.col("row_key").alias("email"), F.col("value").alias("row_key"))
+    entries = entries.withColumn("_slice", F.pmod(F.xxhash64("row_key"), F.lit(PROBE_SLICES)).cast("int"))
+    sliced = probes.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(PROBE_SLICES - 1))))
+    found = stored(entries.join(sliced, ["email", "_slice"]).select("email", "row_key"), "people_found")
+    names = resolved(get_rows(select_cells(read_stored(spark, folder), FAMILY, ["name"]), found))
+    return found.join(names.select("row_key", F.col("value").alias("name")), "row_key", "left").select("email", "row_key", "name")
 
 
 def contact_put_effects(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,8 +200,8 @@ def contact_put_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def _write_indexes(spark: SparkSession, index: DataFrame, root: str | None = None) -> DataFrame:
     root = root or run_folder(spark, "people_indexes")
-    write_partitioned(index.select(*INDEX_COLUMNS), root, "index_table", order=("row_key", "value"))
-    return spark.read.parquet(root).select(*INDEX_COLUMNS)
+    names = [f"{TABLE}-{field}" for field in INDEXED_FIELDS]
+    return write_partitioned(index.select(*INDEX_COLUMNS), root, "index_table", ("row_key", "value"), names)
 
 
 def build_contact_indexes(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.cells import latest_records, to_cells
+from tessera.operators.cells import latest_records, to_cells, with_winner
 from tessera.operators.keys import day_key
 from tessera.operators.records import first_broken_rule, name_fields, with_fields
 from tessera.plans.lines import quarantine
@@ -88,7 +88,7 @@ def load_daily(lines: DataFrame, table: str, load_id: str) -> dict:
     )
     winners = range_partitioned(daily_winners(split))
     cells = to_cells(winners, {"b": {c: c for c in BASIC_FIELDS}}, keep=("version", "region"))
-    write_load(cells, table, load_id, resolved=True, prepartitioned=True)
+    write_load(cells, table, load_id, (), counts=lambda: obs.get, resolved=True, prepartitioned=True)
     counts = obs.get
     log.info("daily load %s: %s", load_id, counts)
     return counts
@@ -108,19 +108,12 @@ def load_daily_text(spark: SparkSession, folder: str) -> DataFrame:
 def daily_key_overwrites(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted daily lines lost to a later line of the same (source, day, member) key.
 
-    One row per losing line with its key and the position of the winning line. The winners
-    (one row per key) are joined back on the key; adaptive execution splits a hot key's side.
+    One row per losing line with its key and the position of the winning line.
     """
-    records = daily_records(classified(read_daily(spark, folder))).select("row_key", *VERSION)
-    winners = records.groupBy("row_key").agg(F.max(F.struct(*VERSION)).alias("_w")).select(
-        "row_key",
-        F.col("_w.source_file").alias("winner_file"),
-        F.col("_w.byte_offset").alias("winner_offset"),
-    )
-    lost = records.join(winners, "row_key").filter(
-        (F.col("source_file") != F.col("winner_file")) | (F.col("byte_offset") != F.col("winner_offset"))
-    )
-    return lost.select("source_file", "byte_offset", "row_key", "winner_file", "winner_offset")
+    records = with_winner(daily_records(classified(read_daily(spark, folder))).select("row_key", *VERSION), "row_key", VERSION, "_w")
+    records = records.withColumns({"winner_file": F.col("_w.source_file"), "winner_offset": F.col("_w.byte_offset")})
+    lost = (F.col("source_file") != F.col("winner_file")) | (F.col("byte_offset") != F.col("winner_offset"))
+    return records.filter(lost).select("source_file", "byte_offset", "row_key", "winner_file", "winner_offset")
 
 
 def daily_load_counts(spark: SparkSession, folder: str) -> DataFrame:

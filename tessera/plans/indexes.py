@@ -30,5 +30,5 @@ def build_indexes(
     Index tables are named ``<name>-<field>``. Returns the written indexes, read back.
     """
     index = index_cells(read_latest(spark, table, version), name, family, fields, unique=unique)
-    write_partitioned(index.select(*INDEX_COLUMNS), target, "index_table", order=("row_key", "value"))
-    return spark.read.parquet(target).select(*INDEX_COLUMNS)
+    names = [f"{name}-{field}" for field in fields]
+    return write_partitioned(index.select(*INDEX_COLUMNS), target, "index_table", ("row_key", "value"), names)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hashed_id_key
 from tessera.functions.text import field
-from tessera.operators.cells import to_cells
+from tessera.operators.cells import select_cells, to_cells
 from tessera.operators.layout import collect_splits, split_keys
 from tessera.operators.ranking import rank_by_offset
 from tessera.operators.records import with_fields
@@ -24,7 +24,7 @@ from tessera.plans.lines import load_mapping, mapped_columns, per_file_counts, q
 from tessera.sinks.keyed_table import range_partitioned, read_cells, write_load, write_partitioned
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
-from tessera.storage import run_folder
+from tessera.storage import run_folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def load_ledger(spark: SparkSession, lines: DataFrame, mapping_df: DataFrame, ta
         obs, F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("n_fields") == LEDGER_FIELDS).alias("lines_accepted")
     )
     cells = ledger_cells(range_partitioned(keyed_lines(observed)), mapping, keep=("region",))
-    write_load(cells, table, load_id, resolved=True, prepartitioned=True)
+    write_load(cells, table, load_id, (), counts=lambda: obs.get, resolved=True, prepartitioned=True)
     counts = obs.get
     log.info("ledger load %s: %s", load_id, counts)
     return counts
@@ -141,20 +141,13 @@ def ledger_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_ledger_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Non-unique member_id index of the loaded ledger table, written under its own name."""
-    mapping = load_mapping(read_mapping(spark, folder), TARGET_TABLE, LEDGER_FIELDS)
-    position = mapping.get("f", {}).get("member_id")
-    if position is None:
-        raise ValueError("the ledger mapping has no f:member_id column")
-    keyed = keyed_lines(read_ledger(spark, folder))
-    entries = keyed.select(
-        F.lit(f"{TARGET_TABLE}-member_id").alias("index_table"),
-        field("fields", position).alias("member_id"),
-        "row_key",
-    ).filter(F.col("member_id") != "")
-    root = run_folder(spark, "ledger_index")
-    write_partitioned(entries, root, "index_table", order=("member_id", "row_key"))
-    return spark.read.parquet(root).select("index_table", "member_id", F.hex("row_key").alias("row_key_hex"))
+    """Load the ledger table, then index its f:member_id cells, keeping every row key per member."""
+    table, name = run_folder(spark, "ledger_for_index"), f"{TARGET_TABLE}-member_id"
+    load_ledger(spark, read_ledger(spark, folder), read_mapping(spark, folder), table, "full")
+    members = select_cells(read_cells(spark, table), "f", ["member_id"]).filter(F.col("value") != "")
+    entries = members.select(F.lit(name).alias("index_table"), F.col("value").alias("member_id"), "row_key")
+    written = write_partitioned(entries, run_folder(spark, "ledger_index"), "index_table", ("member_id", "row_key"), [name])
+    return written.select("index_table", "member_id", F.hex("row_key").alias("row_key_hex"))
 
 
 def hashed_bulk_load(spark: SparkSession, folder: str, regions: int = SPLIT_REGIONS) -> DataFrame:
@@ -164,12 +157,10 @@ def hashed_bulk_load(spark: SparkSession, folder: str, regions: int = SPLIT_REGI
     each range is one folder and each file is sorted by (key, family, qualifier).
     """
     mapping = load_mapping(read_mapping(spark, folder), TARGET_TABLE, LEDGER_FIELDS)
-    lines = read_ledger(spark, folder)
-    keyed = keyed_lines(lines)
+    keyed = stored(keyed_lines(read_ledger(spark, folder)), "ledger_keyed")
     # The keys are exactly hashed(id, load time) for id = 1 .. N, one per accepted line, so the
     # split keys are computed over that id range instead of ranking the lines a second time.
-    n = split_ledger(lines).filter(F.col("n_fields") == LEDGER_FIELDS).count()
-    ids = spark.range(1, n + 1).select(hashed_id_key("id", F.lit(LOAD_TIME_MS)).alias("row_key"))
+    ids = spark.range(1, keyed.count() + 1).select(hashed_id_key("id", F.lit(LOAD_TIME_MS)).alias("row_key"))
     splits = [bytes(s) for s in collect_splits(split_keys(ids, "row_key", regions, already_distinct=True))]
     parted = range_partitioned(keyed, splits)
     cells = to_cells(parted, mapped_columns(mapping), keep=("region",)).sortWithinPartitions(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import be32, epoch_millis, hashed_id_key, md5_hex, salt_number, salt_prefix
 from tessera.functions.text import non_empty, render_sql, render_text
-from tessera.operators.cells import latest_records, scan_rows, to_cells
+from tessera.operators.cells import get_rows, latest_records, scan_rows, to_cells, with_winner
 from tessera.operators.keys import accepted, day_key, natural_key
 from tessera.operators.layout import (
     TooFewKeysError,
@@ -28,11 +28,21 @@ from tessera.operators.layout import (
     hex_splits,
     load_regions,
     region_of,
+    collect_splits,
     split_keys,
 )
 from tessera.operators.ranking import exact_rank, rank_within
 from tessera.operators.views import preview
-from tessera.sinks.keyed_table import compact, committed_loads, range_partitioned, read_latest, write_load
+from tessera.sinks.keyed_table import (
+    compact,
+    committed_loads,
+    lookup_rows,
+    range_partitioned,
+    read_cells,
+    read_latest,
+    write_load,
+    write_partitioned,
+)
 from tessera.plans.indexes import build_indexes
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
@@ -59,6 +69,11 @@ ALL_FIELDS = BASIC_FIELDS + DETAIL_FIELDS
 KEY_PARTS = ("source_id", "member_id")
 VERSION = ("year", "month", "account_detail_id")
 SALT_MODULUS = 45
+# Keys to look up: busy accounts of several sources, and two that differ from others in case or spaces.
+LOOKUP_KEYS = (
+    "settle_100000000001", "pay_gw_30000000001", "wallet_30000000001", "mall_30000000001", "bank_link_30000000001",
+    "pay_gw_ ", "SETTLE_100000000001",
+)
 SPLIT_REGIONS = 10
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value")
 
@@ -116,15 +131,17 @@ def load_observation(name: str) -> tuple[Observation, list[Column]]:
     return obs, metrics
 
 
-def load_wide(records: DataFrame, table: str, load_id: str, splits=()) -> dict:
+def load_wide(records: DataFrame, table: str, load_id: str, splits=(), mode: str = "append") -> dict:
     """Write the resolved wide cells of ``records`` as one load of the keyed table at ``table``.
 
-    Returns the load's counts (records read, accepted, rejected), observed during the write.
+    Returns the load's counts (records read, accepted, rejected), observed during the write and
+    stored in its commit record.
     """
     obs, metrics = load_observation(f"paybill_load_{load_id}")
     observed = records.observe(obs, *metrics)
     winners = range_partitioned(winning_records(observed), splits)
-    write_load(versioned_cells(winners, keep=("region",)), table, load_id, resolved=True, prepartitioned=True)
+    cells = versioned_cells(winners, keep=("region",))
+    write_load(cells, table, load_id, splits, counts=lambda: obs.get, resolved=True, prepartitioned=True, mode=mode)
     counts = obs.get
     log.info("payment load %s: %s", load_id, counts)
     return counts
@@ -177,10 +194,10 @@ def paybill_as_of_month(spark: SparkSession, folder: str, year: int = 2025, mont
 def get_keys_touched_by_month(spark: SparkSession, folder: str, year: int = 2026, month: int = 6) -> DataFrame:
     """Stored cells (loads before (year, month)) of every key the (year, month) files will write."""
     records = read_paybill(spark, folder)
-    stored = winning_records(records.filter(year_month_before(year, month)))
     incoming = accepted_records(records.filter((F.col("year") == year) & (F.col("month") == month)))
-    touched = stored.join(incoming.select("row_key").distinct(), "row_key", "left_semi")
-    return wide_cells(touched).select(*CELL_COLUMNS)
+    # Only records of the keys asked for are resolved.
+    stored = get_rows(accepted_records(records.filter(year_month_before(year, month))), incoming)
+    return wide_cells(latest_records(stored, "row_key", VERSION, ALL_FIELDS)).select(*CELL_COLUMNS)
 
 
 def load_daily_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +219,7 @@ def load_daily_records(spark: SparkSession, folder: str) -> DataFrame:
         keep=("version", "region"),
     )
     table = run_folder(spark, "paybill_daily")
-    write_load(cells, table, "full", resolved=True, prepartitioned=True)
+    write_load(cells, table, "full", (), counts=lambda: obs.get, resolved=True, prepartitioned=True)
     log.info("daily record load: %s", obs.get)
     return read_resolved(spark, table)
 
@@ -252,24 +269,17 @@ def compact_paybill_loads(spark: SparkSession, folder: str, table: str | None =
 # ---------------------------------------------------------------- read-back views
 
 
-def paybill_flat_view(spark: SparkSession, folder: str) -> DataFrame:
-    """One flat row per key: row_key and the 48 fields as text columns (no nulls)."""
-    return rendered(winning_records(read_paybill(spark, folder)))
-
-
 def paybill_row_view(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per key with family b and family d as maps from field name to text."""
-    text = rendered(winning_records(read_paybill(spark, folder)))
-
-    def as_map(fields) -> Column:
-        return F.map_from_arrays(F.array(*[F.lit(c) for c in fields]), F.array(*[F.col(c) for c in fields]))
-
-    return text.select("row_key", as_map(BASIC_FIELDS).alias("b"), as_map(DETAIL_FIELDS).alias("d"))
+    """One row per key of the loaded table, with family b and family d as maps from field to text."""
+    table = run_folder(spark, "paybill_wide")
+    load_wide(read_paybill(spark, folder), table, "full")
+    return scan_rows(read_resolved(spark, table), ["b", "d"])
 
 
-def paybill_row_view_from_cells(cells: DataFrame) -> DataFrame:
-    """The same view built from stored cells (a full scan of a keyed payment table)."""
-    return scan_rows(cells, ["b", "d"])
+def paybill_flat_view(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat row per key of the loaded table: row_key and the 48 fields as text (no nulls)."""
+    rows = paybill_row_view(spark, folder)
+    return rows.select("row_key", *(F.col(family)[c].alias(c) for family, fields in wide_families().items() for c in fields))
 
 
 def preview_paybill(spark: SparkSession, folder: str, rows: int = 10, view: str = "paybill_details") -> DataFrame:
@@ -293,19 +303,12 @@ def paybill_load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overwritten_paybill_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted records lost because a later record of the same natural key won.
-
-    The winners (one row per key) are joined back to the distinct accepted records on the key;
-    adaptive execution splits a hot key's side of the join into several tasks.
-    """
+    """Accepted records lost because a later record of the same natural key won."""
     records = accepted_records(read_paybill(spark, folder)).select("row_key", *VERSION).distinct()
-    winners = records.groupBy("row_key").agg(F.max(F.struct(*VERSION)).alias("_w")).select(
-        "row_key", F.col("_w.account_detail_id").alias("winner_id")
-    )
     return (
-        records.join(winners, "row_key")
+        with_winner(records, "row_key", VERSION, "_w")
+        .select("account_detail_id", "row_key", F.col("_w.account_detail_id").alias("winner_id"))
         .filter(F.col("account_detail_id") != F.col("winner_id"))
-        .select("account_detail_id", "row_key", "winner_id")
         .distinct()
     )
 
@@ -430,10 +433,8 @@ def hex_region_ranges(spark: SparkSession, folder: str, regions: int = 4) -> Dat
 
 
 def read_regions(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    starts = load_regions(read_table(spark, folder, "paybill_regions"))
-    if starts is None:
-        raise ValueError("the range table is too large to split ranges on the driver")
-    return starts
+    """Start key and id of every existing key range, in key order."""
+    return load_regions(region_table(spark, folder))
 
 
 def region_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,9 +457,10 @@ def region_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.coalesce("keys", F.lit(0)).cast("bigint").alias("keys"),
     )
-    total = record_keys(read_paybill(spark, folder)).count()
-    share = F.col("records") / F.lit(total) if total else F.lit(0.0)
-    return joined.withColumn("share", share.cast("double"))
+    # Every key lies in some range, so the ranges' records are all records.
+    total = joined.agg(F.sum("records").alias("_total"))
+    share = F.when(F.col("_total") > 0, F.col("records") / F.col("_total")).otherwise(0.0)
+    return joined.join(F.broadcast(total)).withColumn("share", share.cast("double")).drop("_total")
 
 
 def split_oversized_regions(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
@@ -511,19 +513,38 @@ def _range_stats(ranked: DataFrame, bounds: list[str]) -> dict[int, dict]:
 # ---------------------------------------------------------------- bulk layouts
 
 
-def write_paybill_ranges(spark: SparkSession, folder: str, path: str) -> str:
-    """Write the resolved wide cells as key-sorted files, one folder per existing key range."""
-    winners = assign_region_ids(winning_records(read_paybill(spark, folder)), region_table(spark, folder), "row_key")
-    parted = range_partitioned(winners, region="region_id")
-    cells = wide_cells(parted, keep=("region_id",)).sortWithinPartitions("region_id", "row_key", "family", "qualifier")
-    cells.write.mode("overwrite").partitionBy("region_id").parquet(path)
-    return path
+def load_paybill_ranges(spark: SparkSession, folder: str, table: str, load_id: str = "full", mode: str = "append") -> list[int]:
+    """Load the wide cells as key-sorted files, one folder per existing key range.
 
+    Returns the range ids in the order of the folders' region numbers.
+    """
+    starts = read_regions(spark, folder)
+    load_wide(read_paybill(spark, folder), table, load_id, splits=[start for start, _ in starts[1:]], mode=mode)
+    return [region for _, region in starts]
 
-def bulk_load_paybill(spark: SparkSession, folder: str) -> DataFrame:
+
+def bulk_load_paybill(spark: SparkSession, folder: str, table: str | None = None, mode: str = "append") -> DataFrame:
     """Resolved wide cells written as key-sorted files, one folder per existing key range."""
-    path = write_paybill_ranges(spark, folder, run_folder(spark, "paybill_bulk"))
-    return spark.read.parquet(path).select("region_id", *CELL_COLUMNS)
+    table = table or run_folder(spark, "paybill_bulk")
+    ids = load_paybill_ranges(spark, folder, table, mode=mode)
+    return read_cells(spark, table).select(F.get(F.lit(ids), F.col("region")).alias("region_id"), *CELL_COLUMNS)
+
+
+def lookup_paybill_keys(spark: SparkSession, folder: str, keys=LOOKUP_KEYS) -> DataFrame:
+    """The stored cells of a short list of natural keys, read from the key ranges that hold them."""
+    table = run_folder(spark, "paybill_lookup")
+    load_paybill_ranges(spark, folder, table)
+    return lookup_rows(spark, table, keys).select(*CELL_COLUMNS)
+
+
+def recreate_paybill(spark: SparkSession, records: DataFrame, table: str, regions: int = SPLIT_REGIONS) -> DataFrame:
+    """Replace all that the table at ``table`` holds by ``records``, laid out in ``regions`` ranges of its own keys.
+
+    Fails, before anything is written, if there are fewer distinct keys than ranges.
+    """
+    splits = collect_splits(split_keys(natural_keys(records), "natural_key", regions, already_distinct=True))
+    load_wide(records, table, "recreated", splits, mode="overwrite")
+    return read_cells(spark, table).select("region", *CELL_COLUMNS)
 
 
 def region_layout_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -533,9 +554,10 @@ def region_layout_audit(spark: SparkSession, folder: str) -> DataFrame:
     it. Ranges must not overlap (each last key sorts before the next first key) and their cell
     counts show which ranges to split next.
     """
-    path = write_paybill_ranges(spark, folder, run_folder(spark, "paybill_layout"))
-    written = spark.read.parquet(path)
-    return written.groupBy(F.col("region_id").cast("int").alias("region_id")).agg(
+    table = run_folder(spark, "paybill_layout")
+    ids = load_paybill_ranges(spark, folder, table)
+    written = spark.read.parquet(f"{table}/load=full/write={committed_loads(spark, table)['full']['write']}")
+    return written.groupBy(F.get(F.lit(ids), F.col("region")).alias("region_id")).agg(
         F.count_distinct(F.col("_metadata.file_path")).alias("files"),
         F.count(F.lit(1)).alias("cells"),
         F.min("row_key").alias("first_key"),
@@ -543,22 +565,23 @@ def region_layout_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def write_salted(spark: SparkSession, folder: str, path: str, modulus: int = SALT_MODULUS) -> str:
+    """Write the wide cells under salted keys, one folder per salt, files sorted by cell key.
+
+    Records are range-partitioned on (salt, key), so a folder can be written by many tasks.
+    """
+    winners = winning_records(read_paybill(spark, folder)).withColumn("salt", salt_prefix("row_key", modulus))
+    winners = winners.withColumn("row_key", F.concat(F.col("salt"), F.lit(":"), F.col("row_key")))
+    cells = wide_cells(range_partitioned(winners, region="salt"), keep=("salt",))
+    cells.sortWithinPartitions("salt", "row_key", "family", "qualifier").write.partitionBy("salt").parquet(path)
+    return path
+
+
 def salted_bulk_load(spark: SparkSession, folder: str, modulus: int = SALT_MODULUS) -> DataFrame:
-    """Resolved wide cells under salted keys; each salt bucket is written by its own task to its
-    own folder, files sorted by (row_key, family, qualifier)."""
-    winners = winning_records(read_paybill(spark, folder)).withColumn("_bucket", salt_number("row_key", modulus))
-    width = len(str(modulus - 1))
-    winners = winners.withColumn("salt", F.lpad(F.col("_bucket").cast("string"), width, "0")).withColumn(
-        "row_key", F.concat(F.col("salt"), F.lit(":"), F.col("row_key"))
-    )
-    routed = wide_cells(winners.repartitionById(modulus, F.col("_bucket")), keep=("salt", "_bucket")).sortWithinPartitions(
-        "row_key", "family", "qualifier"
-    )
-    path = run_folder(spark, "paybill_salted")
-    routed.drop("_bucket").write.mode("overwrite").partitionBy("salt").parquet(path)
-    return spark.read.parquet(path).select(F.col("salt").cast("string").alias("salt"), *CELL_COLUMNS).withColumn(
-        "salt", F.lpad("salt", width, "0")
-    )
+    """Resolved wide cells under salted keys, each salt bucket in a folder of its own."""
+    path = write_salted(spark, folder, run_folder(spark, "paybill_salted"), modulus)
+    schema = ", ".join(f"{c} string" for c in (*CELL_COLUMNS, "salt"))
+    return spark.read.schema(schema).parquet(path).select("salt", *CELL_COLUMNS)
 
 
 def partition_by_salt(spark: SparkSession, folder: str, modulus: int = SALT_MODULUS) -> DataFrame:
@@ -570,15 +593,10 @@ def partition_by_salt(spark: SparkSession, folder: str, modulus: int = SALT_MODU
     tasks and files, all inside its own folder, instead of landing in one task as a
     one-partition-per-salt shuffle (``tessera.operators.layout.partition_by_salt``) would.
     """
-    recs = record_keys(read_paybill(spark, folder)).withColumn("partition_id", salt_number("natural_key", modulus))
+    recs = record_keys(read_paybill(spark, folder)).withColumn("partition_id", salt_number("natural_key", modulus).cast("int"))
     path = run_folder(spark, "paybill_salt_partitions")
-    routed = recs.repartitionByRange("partition_id", "natural_key", "account_detail_id").sortWithinPartitions(
-        "partition_id", "natural_key", "account_detail_id"
-    )
-    routed.write.mode("overwrite").partitionBy("partition_id").parquet(path)
-    return spark.read.parquet(path).select(
-        "account_detail_id", "natural_key", F.col("partition_id").cast("int").alias("partition_id")
-    )
+    # Naming all salts gives a folder to those without records too.
+    return write_partitioned(recs, path, "partition_id", ("natural_key", "account_detail_id"), names=range(modulus))
 
 
 # ---------------------------------------------------------------- estimates
@@ -599,22 +617,15 @@ def approx_daily_key_count(spark: SparkSession, folder: str, rsd: float = 0.01)
     return recs.groupBy("year", "month").agg(F.approx_count_distinct(key, rsd).cast("double").alias("est_keys"))
 
 
-def approx_hot_keys(spark: SparkSession, folder: str, share: float = 0.01, sample: float | None = None) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Natural keys holding at least ``share`` of the records, with their record counts.
 
     Counting is a partial-then-final aggregate (one row per key per task before the shuffle),
-    cheap enough to be exact; a ``sample`` fraction trades exactness for a smaller scan.
+    cheap enough to be exact.
     """
-    recs = record_keys(read_paybill(spark, folder))
-    if sample is not None and sample < 1.0:
-        recs = recs.sample(fraction=sample, seed=17)
-    scale = 1.0 if sample is None or sample >= 1.0 else 1.0 / sample
-    per_key = recs.groupBy("natural_key").agg((F.count(F.lit(1)) * F.lit(scale)).alias("_n"))
-    total = per_key.agg(F.sum("_n")).first()[0] or 0
-    threshold = 0.75 * share * total if sample else share * total
-    return per_key.filter(F.col("_n") >= F.lit(threshold)).select(
-        "natural_key", F.round("_n").cast("bigint").alias("est_records")
-    )
+    per_key = record_keys(read_paybill(spark, folder)).groupBy("natural_key").agg(F.count(F.lit(1)).alias("est_records"))
+    total = per_key.agg(F.sum("est_records")).first()[0] or 0
+    return per_key.filter(F.col("est_records") >= F.lit(share * total))
 
 
 def approx_region_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -628,22 +639,19 @@ def approx_split_keys(
     """Equal-depth split keys from a sample of the distinct keys.
 
     A Bernoulli sample of about ``sample_keys`` keys is ranked exactly; its rank quantiles land
-    within about 1/sqrt(sample_keys) of the true ones. Small tables are not sampled.
+    within about 1/sqrt(sample_keys) of the true ones. A table with fewer keys is taken whole.
     """
     keys = natural_keys(read_paybill(spark, folder))
     n = keys.count()
     if n < regions:
         raise TooFewKeysError(f"{n} distinct keys cannot fill {regions} regions")
-    fraction = min(1.0, sample_keys / max(n, 1))
-    sampled = keys if fraction >= 1.0 else keys.sample(fraction=fraction, seed=23)
-    ranked = exact_rank(sampled, ["natural_key"], name="_rank")
+    ranked = exact_rank(keys.sample(fraction=min(1.0, sample_keys / n), seed=23), ["natural_key"], name="_rank")
     m = ranked.count()
     wanted = [(i, max(1, round(i * m / regions))) for i in range(1, regions)]
     targets = spark.createDataFrame(wanted, "split_no int, _rank long")
     return ranked.join(F.broadcast(targets), "_rank").select("split_no", F.col("natural_key").alias("split_key"))
 
 
-
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _ALL = {"records": "paybill_details"}

@@ -2,7 +2,7 @@
 quarantine folders."""
 
 from tessera.sinks.keyed_table import (
-    commit_load,
+    cells_of_keys,
     compact,
     committed_loads,
     live_loads,
@@ -10,7 +10,6 @@ from tessera.sinks.keyed_table import (
     range_partitioned,
     read_cells,
     read_latest,
-    read_folder,
     sorted_for_write,
     write_load,
     write_partitioned,
@@ -18,7 +17,7 @@ from tessera.sinks.keyed_table import (
 )
 
 __all__ = [
-    "commit_load",
+    "cells_of_keys",
     "compact",
     "live_loads",
     "lookup_rows",
@@ -26,7 +25,6 @@ __all__ = [
     "read_latest",
     "committed_loads",
     "read_cells",
-    "read_folder",
     "sorted_for_write",
     "write_load",
     "write_partitioned",

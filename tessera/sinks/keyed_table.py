@@ -2,31 +2,36 @@
 
 Layout of a table at ``path``::
 
-    path/load=<load id>/region=<n>/part-*.parquet   cells of one load, one folder per key range
-    path/_loads/load=<load id>/part-*.txt           commit record of that load (JSON, with its counts)
+    path/load=<load id>/write=<write id>/region=<n>/part-*.parquet   cells of one write of a load
+    path/_loads/write=<write id>/part-*.txt                          its commit record (JSON)
 
-* Every load writes its own folder with ``mode('overwrite')``, so replaying a load replaces it
-  and never doubles it; other loads are untouched. Folders starting with ``_`` are invisible to
-  readers of ``path``.
+* Every write has its own id and folder, and never touches the files of another. Writing a load
+  again replaces that load's earlier write, so replaying a load never doubles it. Folders
+  starting with ``_`` are invisible to readers of ``path``.
 * Inside a load, rows are sorted by (region, row_key, family, qualifier) before writing, so every
   file is key-sorted and the key ranges of different region folders never overlap. With split
-  keys the rows are also range-partitioned on (region, row_key), so each region folder gets few
+  keys the rows are also range-partitioned on these columns, so each region folder gets few
   files; a load without split keys is one region and keeps the partitioning it has.
-* Readers see committed loads only (a load stopped half way has no commit record) and apply
+* Readers see committed writes only (one stopped half way has no commit record) and apply
   last-write-wins (``tessera.operators.cells.latest``) over them, using the version columns the
   cells carry. A table that is a single load written already resolved is read without that
-  aggregate. A compaction writes such a load and marks the loads it replaces; their files stay
-  but readers skip them.
+  aggregate. A compaction or an overwrite names the writes it replaces, all of them older than
+  itself; their files stay but readers skip them.
+* The commit record also holds the schema of the cells, so that a load without any can be read,
+  the split keys it was laid out with, for key lookups, and the load's counts.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import time
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tessera.operators.cells import latest
 from tessera.operators.layout import assign_regions
@@ -35,13 +40,13 @@ CELL_ORDER = ("row_key", "family", "qualifier")
 
 
 def sorted_for_write(df: DataFrame, region: str, order: Sequence[str] = CELL_ORDER, partitions: int | None = None) -> DataFrame:
-    """Range-partition on (region, key) and sort each partition by (region, *order).
+    """Range-partition on (region, *order) and sort each partition by the same columns.
 
     Without ``partitions`` the shuffle uses the session's partition count and adaptive execution
-    may merge small ranges; a hot region is spread over several ranges because the key is part
-    of the range bound.
+    may merge small ranges. A hot region, or a value that very many index entries share, is
+    spread over several ranges because all of ``order`` is part of the range bound.
     """
-    by = [F.col(region), F.col(order[0])]
+    by = [F.col(region), *map(F.col, order)]
     parted = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
     return parted.sortWithinPartitions(region, *order)
 
@@ -67,97 +72,107 @@ def write_load(
     cells: DataFrame,
     path: str,
     load_id: str,
-    splits: Sequence[str] = (),
+    splits: Sequence[str] | None = None,
     region: str = "region",
-    counts: Mapping[str, int] | None = None,
+    counts: Mapping[str, int] | Callable[[], Mapping[str, int]] | None = None,
     partitions: int | None = None,
     resolved: bool = False,
     replaces: Sequence[str] = (),
     prepartitioned: bool = False,
     mode: str = "append",
 ) -> str:
-    """Write one load of cells under ``path/load=<load_id>`` and record it as committed.
+    """Write one load of cells below ``path/load=<load_id>`` and record it as committed.
 
-    Cells without a ``region`` column are tagged from ``splits`` (none: everything in region 0).
+    Cells without a ``region`` column are tagged from ``splits`` (none: everything in region 0);
+    cells with one have been tagged already, from the same ``splits`` if they are given.
     ``prepartitioned`` cells come from records already range-partitioned by
     ``range_partitioned``; they are only sorted within their partitions. ``resolved`` declares
     that the load holds at most one version of each cell, which lets a table made of that
-    single load be read without resolving. ``mode='overwrite'`` makes this load replace every
-    live load of the table (the table is recreated with this content). Returns the load folder.
+    single load be read without resolving. ``counts`` are stored in the commit record; a function
+    is called once the cells are written, when observed counts are known. ``mode='overwrite'``
+    makes this load replace every write that the table has now (``replaces`` names writes one by
+    one). Returns the folder of the write.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"unknown write mode {mode}")
+    spark = cells.sparkSession
     if mode == "overwrite":
-        replaces = sorted(set(replaces) | (set(live_loads(committed_loads(cells.sparkSession, path))) - {str(load_id)}))
+        replaces = sorted(set(replaces) | {r["write"] for r in live_loads(committed_loads(spark, path)).values()})
+    single_region = False
     if region in cells.columns:
-        df, single_region = cells, False
+        df = cells
     elif splits:
-        df, single_region = assign_regions(cells, splits, name=region), False
+        df = assign_regions(cells, splits, name=region)
     else:
-        df, single_region = cells.withColumn(region, F.lit(0)), True
+        df, single_region, splits = cells.withColumn(region, F.lit(0)), True, ()
     if prepartitioned or (single_region and partitions is None):
         # One region (or records already range-partitioned): keep the partitioning the cells
         # have and sort each file; a range shuffle would only make files of one folder disjoint.
         out = df.sortWithinPartitions(region, *CELL_ORDER)
     else:
         out = sorted_for_write(df, region, partitions=partitions)
-    folder = f"{path}/load={load_id}"
-    out.write.mode("overwrite").partitionBy(region).parquet(folder)
-    commit_load(df.sparkSession, path, load_id, counts, resolved=resolved, replaces=replaces)
-    return folder
-
-
-def commit_load(
-    spark: SparkSession,
-    path: str,
-    load_id: str,
-    counts: Mapping[str, int] | None = None,
-    resolved: bool = False,
-    replaces: Sequence[str] = (),
-) -> None:
-    """Record that ``load_id`` is fully written (rewriting the record is harmless).
-
-    ``replaces`` names loads whose cells this load fully contains (a compaction); readers skip
-    them from then on. Their files stay where they are.
-    """
+    write_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{path}/load={load_id}/write={write_id}"
+    out.write.partitionBy(region).parquet(folder)
+    textual = splits is not None and all(isinstance(s, str) for s in splits)
     record = {
         "load_id": str(load_id),
+        "write": write_id,
         "resolved": bool(resolved),
         "replaces": [str(r) for r in replaces],
-        **{k: int(v) for k, v in (counts or {}).items()},
+        "splits": sorted(splits) if textual else None,
+        "schema": df.drop(region).schema.json(),
+        **{k: int(v) for k, v in ((counts() if callable(counts) else counts) or {}).items()},
     }
-    spark.createDataFrame([(json.dumps(record),)], "record string").coalesce(1).write.mode("overwrite").text(
-        f"{path}/_loads/load={load_id}"
-    )
+    spark.createDataFrame([(json.dumps(record),)], "record string").coalesce(1).write.text(f"{path}/_loads/write={write_id}")
+    return folder
 
 
 def committed_loads(spark: SparkSession, path: str) -> dict[str, dict]:
-    """Commit records of the loads written to ``path``, by load id (empty for a new table)."""
+    """Commit record of the last write of each load of the table at ``path``, by load id.
+
+    ``live`` tells whether readers see it: a compaction or an overwrite may have replaced it. A new
+    table has no loads.
+    """
     try:
         rows = spark.read.text(f"{path}/_loads").collect()
     except AnalysisException:
         return {}
-    records = [json.loads(r["value"]) for r in rows]
-    return {r["load_id"]: r for r in records}
+    records = sorted((json.loads(r["value"]) for r in rows), key=lambda r: r["write"])
+    replaced = {write for r in records for write in r["replaces"]}
+    return {r["load_id"]: r | {"live": r["write"] not in replaced} for r in records}
 
 
 def live_loads(loads: Mapping[str, dict]) -> dict[str, dict]:
-    """Committed loads not replaced by a later compaction."""
-    replaced = {r for record in loads.values() for r in record.get("replaces", [])}
-    return {load_id: record for load_id, record in loads.items() if load_id not in replaced}
+    """Committed loads not replaced by a later compaction or overwrite."""
+    return {load_id: record for load_id, record in loads.items() if record["live"]}
 
 
 def read_cells(spark: SparkSession, path: str, loads: Mapping[str, dict] | None = None) -> DataFrame:
     """All stored cells of the live loads of a keyed table, every version, with ``region``.
 
-    A load folder without a commit record (a write that stopped half way) is not read, nor is a
-    load a compaction has replaced. ``loads`` are the table's live loads when already known.
+    A folder without a commit record (a write that stopped half way) is not read, nor is a load
+    that a compaction or overwrite has replaced. ``loads`` are the loads to read if not all.
     """
     loads = live_loads(committed_loads(spark, path)) if loads is None else loads
     if not loads:
         raise ValueError(f"no committed load in {path}")
-    folders = [f"{path}/load={load_id}" for load_id in sorted(loads)]
-    return spark.read.option("basePath", path).parquet(*folders)
+    fields: dict[str, StructField] = {}
+    for record in loads.values():
+        for field in StructType.fromJson(json.loads(record["schema"])):
+            # A column that loads wrote as int and as bigint is read as bigint.
+            if field.name not in fields or field.dataType == LongType():
+                fields[field.name] = field
+    schema = StructType([*fields.values(), StructField("region", IntegerType())])
+    folders = [f"{path}/load={load_id}/write={record['write']}" for load_id, record in sorted(loads.items())]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
+
+def resolved_cells(cells: DataFrame, loads: Mapping[str, dict], version: Sequence[str]) -> DataFrame:
+    """The newest version of every cell read from ``loads``; a single resolved load has no other."""
+    if len(loads) == 1 and next(iter(loads.values()))["resolved"]:
+        return cells.select(*CELL_ORDER, "value", *version)
+    return latest(cells, version=version)
 
 
 def read_latest(spark: SparkSession, path: str, version: Sequence[str] = ("version",)) -> DataFrame:
@@ -168,85 +183,91 @@ def read_latest(spark: SparkSession, path: str, version: Sequence[str] = ("versi
     cell key.
     """
     loads = live_loads(committed_loads(spark, path))
-    cells = read_cells(spark, path, loads)
-    if len(loads) == 1 and next(iter(loads.values())).get("resolved"):
-        return cells.select(*CELL_ORDER, "value", *version)
-    return latest(cells, version=version)
+    return resolved_cells(read_cells(spark, path, loads), loads, version)
 
 
-def lookup_rows(
-    spark: SparkSession,
-    path: str,
-    keys: Sequence[str],
-    splits: Sequence[str] = (),
-    version: Sequence[str] = ("version",),
-    region: str = "region",
-) -> DataFrame:
+def lookup_rows(spark: SparkSession, path: str, keys: Sequence[str], version: Sequence[str] = ("version",)) -> DataFrame:
     """Resolved cells of the given row keys, reading only the key ranges that can hold them.
 
-    ``splits`` are the split keys the table was written with. Each key's range is computed on
-    the driver (keys are a short list here), so the scan prunes every other range folder and
-    pushes the key filter to the Parquet reader before any versions are resolved.
+    Each load's commit record has the split keys it was laid out with. The ranges of the keys are
+    found on the driver (keys are a short list here), so the scan prunes every other range folder
+    and pushes the key filter to the Parquet reader before any versions are resolved. Loads
+    laid out alike are read together.
     """
     keys = sorted(set(keys))
     if not keys:
         raise ValueError("lookup_rows needs at least one key")
-    bounds = sorted(splits)
-    regions = sorted({sum(1 for b in bounds if b <= k) for k in keys})
     loads = live_loads(committed_loads(spark, path))
-    cells = read_cells(spark, path, loads).filter(F.col(region).isin(regions) & F.col("row_key").isin(keys))
-    if len(loads) == 1 and next(iter(loads.values())).get("resolved"):
-        return cells.select(*CELL_ORDER, "value", *version)
-    return latest(cells, version=version)
+    found = None
+    for splits, alike in loads_by_layout(loads):
+        cells = read_cells(spark, path, alike).filter(F.col("row_key").isin(keys))
+        if splits is not None:
+            cells = cells.filter(F.col("region").isin(sorted({sum(s <= k for s in splits) for k in keys})))
+        found = cells if found is None else found.unionByName(cells)
+    return resolved_cells(found, loads, version)
+
+
+def cells_of_keys(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
+    """All stored versions of the cells of the row keys in ``keys``, which may be many.
+
+    Of each load only the key ranges that some key falls in are read; their numbers are all that
+    the driver sees.
+    """
+    found = None
+    for splits, alike in loads_by_layout(live_loads(committed_loads(spark, path))):
+        cells = read_cells(spark, path, alike)
+        if splits:
+            regions = assign_regions(keys, splits).select("region").distinct().collect()
+            cells = cells.filter(F.col("region").isin([r["region"] for r in regions]))
+        cells = cells.join(keys.select("row_key"), "row_key", "left_semi")
+        found = cells if found is None else found.unionByName(cells)
+    return found
+
+
+def loads_by_layout(loads: Mapping[str, dict]) -> list[tuple[tuple[str, ...] | None, dict[str, dict]]]:
+    """The loads grouped by the split keys they were laid out with (None: not known)."""
+    if not loads:
+        raise ValueError("no committed load in the table")
+    layouts: dict[tuple[str, ...] | None, dict[str, dict]] = {}
+    for load_id, record in loads.items():
+        layouts.setdefault(None if record["splits"] is None else tuple(record["splits"]), {})[load_id] = record
+    return list(layouts.items())
 
 
 def compact(spark: SparkSession, path: str, load_id: str, version: Sequence[str] = ("version",), splits: Sequence[str] = ()) -> str:
     """Rewrite a keyed table in place as one resolved load that replaces all live loads.
 
     The newest version of every cell is written as load ``load_id``; its commit record names
-    the loads it replaces, so readers see only the compacted load (and read it without
+    the writes it replaces, so readers see only the compacted load (and read it without
     resolving). Loads committed after the compaction started are not replaced.
     """
-    replaced = sorted(live_loads(committed_loads(spark, path)))
-    if load_id in replaced:
-        raise ValueError(f"compaction load {load_id} already exists in {path}")
-    cells = latest(read_cells(spark, path), version=version).select(*CELL_ORDER, "value", *version)
+    loads = live_loads(committed_loads(spark, path))
+    cells = latest(read_cells(spark, path, loads), version=version).select(*CELL_ORDER, "value", *version)
+    replaced = sorted(r["write"] for r in loads.values())
     return write_load(cells, path, load_id, splits=splits, resolved=True, replaces=replaced)
 
 
 def write_partitioned(
-    df: DataFrame,
-    path: str,
-    by: str,
-    order: Sequence[str] = CELL_ORDER,
-    replace_partitions: bool = True,
-) -> str:
-    """Write ``df`` with one folder per value of ``by``, each file sorted by ``order``.
+    df: DataFrame, path: str, by: str, order: Sequence[str] = CELL_ORDER, names: Sequence[str] = ()
+) -> DataFrame:
+    """Write ``df`` with one folder per value of ``by``, each file sorted by ``order``; read it back.
 
-    With ``replace_partitions`` a rewrite replaces exactly the ``by`` values it contains (dynamic
-    partition overwrite), which is how a rebuilt index replaces its old version wholly while
-    other indexes stay.
+    A rewrite replaces the ``by`` values it contains and those in ``names``, even if no row is left
+    of them, and leaves all others. That is how a rebuilt index replaces its old version wholly
+    while other indexes stay.
     """
-    writer = sorted_for_write(df, by, order).write.partitionBy(by)
-    if replace_partitions:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.parquet(path)
-    return path
+    counted = Observation()
+    rows = df.observe(counted, F.count(F.lit(1)).alias("all"), *(F.count_if(F.col(by) == n).alias(f"n{k}") for k, n in enumerate(names)))
+    writer = sorted_for_write(rows, by, order).write.partitionBy(by).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    found = counted.get
+    for k, name in enumerate(names):
+        if not found[f"n{k}"]:
+            df.sparkSession.createDataFrame([], df.drop(by).schema).write.mode("overwrite").parquet(f"{path}/{by}={name}")
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> str:
     """Write rejected input rows, unchanged plus their reason, to a quarantine folder."""
     rejected.write.mode("overwrite").parquet(path)
     return path
-
-
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read back a folder written by these sinks."""
-    return spark.read.parquet(path)
-
-
-def file_of_row() -> F.Column:
-    """The file a row was read from (for checking a written layout)."""
-    return F.col("_metadata.file_path")

@@ -3,9 +3,10 @@
 Every loader reads a folder of arriving files as a file stream and applies each micro-batch to a
 keyed table with ``foreachBatch``:
 
-* A micro-batch becomes one load folder named by its batch id, written with ``overwrite``. When
-  a query restarts from its checkpoint, Structured Streaming replays an unfinished batch with the
-  same id and the same files, so the replay replaces its own folder: no loss, no doubles.
+* A micro-batch becomes one load named by its stream and batch id. When a query restarts from its
+  checkpoint, Structured Streaming replays an unfinished batch with the same id and the same
+  files, so the replay replaces its own load: no loss, no doubles. Streams of different names can
+  feed one table.
 * Cells carry the version the batch load uses (a record's (year, month, id), a line's
   (file, offset), a put's (batch, seq)), and readers resolve the newest version per cell. The
   final table is therefore the same whatever order the files arrive in and however they are cut
@@ -29,10 +30,11 @@ from pyspark.sql.types import StructType
 from tessera.functions.hashing import hashed_id_key
 from tessera.operators.cells import CONTACT_VERSION, latest
 from tessera.operators.index import index_entries
+from tessera.operators.layout import collect_splits, split_keys
 from tessera.operators.ranking import rank_by_offset
 from tessera.plans import category, daily, ledger, paybill
 from tessera.plans.lines import load_mapping
-from tessera.sinks.keyed_table import commit_load, committed_loads, read_cells, read_latest, write_load
+from tessera.sinks.keyed_table import cells_of_keys, committed_loads, read_cells, read_latest, write_load
 from tessera.sources.readers import lines_with_offsets, text_with_splits
 
 log = logging.getLogger(__name__)
@@ -76,11 +78,11 @@ def run_stream(stream: DataFrame, apply: BatchFn, checkpoint: str, wait: bool =
     return query
 
 
-def _load_id(batch_id: int) -> str:
-    return f"mb{batch_id:010d}"
+def _load_id(stream: str, batch_id: int) -> str:
+    return f"{stream}-mb{batch_id:010d}"
 
 
-def apply_cells(table: str, make_cells: Callable[[DataFrame], DataFrame], counts: Callable[[DataFrame], dict] | None = None) -> BatchFn:
+def apply_cells(table: str, stream: str, make_cells: Callable[[DataFrame], DataFrame], counts: Callable[[DataFrame], dict] | None = None) -> BatchFn:
     """A micro-batch function writing ``make_cells(batch)`` as the batch's own load of ``table``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -88,7 +90,7 @@ def apply_cells(table: str, make_cells: Callable[[DataFrame], DataFrame], counts
         batch.persist()
         try:
             tally = counts(batch) if counts else None
-            write_load(make_cells(batch), table, _load_id(batch_id), counts=tally)
+            write_load(make_cells(batch), table, _load_id(stream, batch_id), counts=tally)
         finally:
             batch.unpersist()
         if tally:
@@ -115,7 +117,7 @@ def stream_paybill(spark: SparkSession, source: str, table: str, schema: StructT
         ).first()
         return row.asDict()
 
-    apply = apply_cells(table, lambda b: paybill.versioned_cells(paybill.winning_records(b)), counts)
+    apply = apply_cells(table, "paybill", lambda b: paybill.versioned_cells(paybill.winning_records(b)), counts)
     run_stream(file_stream(spark, source, schema, files_per_batch=files_per_batch), apply, f"{table}/_stream")
     return resolved_table(spark, table).select(*paybill.CELL_COLUMNS)
 
@@ -135,7 +137,7 @@ def stream_daily(
         row = c.agg(F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("reason").isNotNull()).alias("lines_dropped")).first()
         return row.asDict()
 
-    apply = as_lines(fmt, apply_cells(table, daily.daily_cells, counts))
+    apply = as_lines(fmt, apply_cells(table, "daily", daily.daily_cells, counts))
     run_stream(file_stream(spark, source, schema, fmt, files_per_batch), apply, f"{table}/_stream")
     return resolved_table(spark, table).select(*daily.CELL_COLUMNS)
 
@@ -154,7 +156,7 @@ def stream_categories(
         ).first()
         return row.asDict()
 
-    apply = as_lines(fmt, apply_cells(table, lambda b: category.category_cells(category.split_categories(b)), counts))
+    apply = as_lines(fmt, apply_cells(table, "categories", lambda b: category.category_cells(category.split_categories(b)), counts))
     run_stream(file_stream(spark, source, schema, fmt, files_per_batch), apply, f"{table}/_stream")
     return resolved_table(spark, table).select(*category.CELL_COLUMNS)
 
@@ -178,7 +180,7 @@ def stream_ledger(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         done = committed_loads(spark, table)
-        if _load_id(batch_id) in done:
+        if _load_id("ledger", batch_id) in done:
             return
         before = sum(int(r.get("lines_accepted", 0)) for r in done.values())
         split = ledger.split_ledger(batch).persist()
@@ -191,7 +193,7 @@ def stream_ledger(
                 F.count(F.lit(1)).alias("lines_read"),
                 F.count_if(F.col("n_fields") == ledger.LEDGER_FIELDS).alias("lines_accepted"),
             ).first()
-            write_load(cells, table, _load_id(batch_id), counts=row.asDict())
+            write_load(cells, table, _load_id("ledger", batch_id), counts=row.asDict())
         finally:
             split.unpersist()
 
@@ -206,11 +208,19 @@ def _people_cells(df: DataFrame) -> DataFrame:
     return df.select("row_key", "family", "qualifier", "value", "batch", "seq")
 
 
+def write_in_ranges(stored: DataFrame, table: str, ranges: int = 16) -> None:
+    """Start a people table with ``stored``, laid out in key ranges so that reads by key can skip most."""
+    keys = stored.select("row_key").distinct()
+    ranges = min(ranges, keys.count())
+    splits = collect_splits(split_keys(keys, "row_key", ranges, already_distinct=True)) if ranges else []
+    write_load(_people_cells(stored), table, "stored", splits)
+
+
 def stream_contact_upserts(spark: SparkSession, stored: DataFrame, source: str, table: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Apply streamed people puts to a table that starts as ``stored``; returns the resolved table."""
     if "stored" not in committed_loads(spark, table):
-        write_load(_people_cells(stored), table, "stored")
-    apply = apply_cells(table, _people_cells)
+        write_in_ranges(stored, table)
+    apply = apply_cells(table, "upserts", _people_cells)
     run_stream(file_stream(spark, source, schema, files_per_batch=files_per_batch), apply, f"{table}/_stream")
     return latest(read_cells(spark, table), CONTACT_VERSION).select("row_key", "family", "qualifier", "value", *CONTACT_VERSION)
 
@@ -236,15 +246,17 @@ def stream_index_maintenance(
     snapshot holds one entry per indexed field, so that per-row step never gathers a large group.
     """
     if "stored" not in committed_loads(spark, table):
-        write_load(_people_cells(stored), table, "stored")
-        base = index_entries(latest(_people_cells(stored), CONTACT_VERSION), name, family, fields)
-        _write_snapshot(base, stored.select("row_key").distinct(), index, "stored", -1)
+        write_in_ranges(stored, table)
+    if "stored" not in committed_loads(spark, index):
+        base = latest(read_cells(spark, table), CONTACT_VERSION)
+        _write_snapshot(index_entries(base, name, family, fields), base.select("row_key").distinct(), index, "stored", -1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_load(_people_cells(batch), table, _load_id(batch_id))
+        load_id = _load_id("indexed", batch_id)
+        write_load(_people_cells(batch), table, load_id)
         touched = batch.select("row_key").distinct()
-        current = latest(read_cells(spark, table).join(touched, "row_key", "left_semi"), CONTACT_VERSION)
-        _write_snapshot(index_entries(current, name, family, fields), touched, index, _load_id(batch_id), batch_id)
+        current = latest(cells_of_keys(spark, table, touched), CONTACT_VERSION)
+        _write_snapshot(index_entries(current, name, family, fields), touched, index, load_id, batch_id)
 
     run_stream(file_stream(spark, source, schema, files_per_batch=files_per_batch), apply, f"{table}/_index_stream")
     return read_index_snapshots(spark, index)
@@ -260,13 +272,12 @@ def _write_snapshot(entries: DataFrame, touched: DataFrame, index: str, load_id:
         F.lit(None).cast("string").alias("qualifier"),
     )
     snapshot = rows.unionByName(markers).withColumn("snapshot", F.lit(version).cast("bigint"))
-    snapshot.write.mode("overwrite").parquet(f"{index}/load={load_id}")
-    commit_load(entries.sparkSession, index, load_id)
+    write_load(snapshot, index, load_id)
 
 
 def read_index_snapshots(spark: SparkSession, index: str) -> DataFrame:
     """Current index entries: per source row, the entries of its newest snapshot."""
-    snaps = spark.read.option("basePath", index).parquet(index)
+    snaps = read_cells(spark, index)
     newest = snaps.groupBy("source_key").agg(F.max("snapshot").alias("snapshot"))
     current = snaps.join(newest, ["source_key", "snapshot"]).filter(F.col("index_table").isNotNull())
     return current.select(

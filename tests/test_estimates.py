@@ -69,10 +69,18 @@ def test_approx_split_keys_rank_error(spark, mid_dir):
 
 
 def test_approx_region_counts(spark, mid_dir):
-    exact_rows = {r["region_id"]: r["records"] for r in paybill.region_row_counts(spark, mid_dir).collect()}
-    n = sum(exact_rows.values())
+    keys = [r["natural_key"].encode() for r in paybill.record_keys(paybill.read_paybill(spark, mid_dir)).collect()]
+    starts = [(start.encode(), region) for start, region in paybill.read_regions(spark, mid_dir)]
+    exact_rows = Counter(max(s for s in starts if s[0] <= key)[1] for key in keys)
     for r in paybill.approx_region_counts(spark, mid_dir).collect():
-        assert abs(r["est_records"] - exact_rows[r["region_id"]]) <= 0.02 * n
+        assert abs(r["est_records"] - exact_rows[r["region_id"]]) <= 0.02 * len(keys)
+
+
+def test_approx_split_keys_from_a_sample(spark, mid_dir):
+    keys = sorted(r["natural_key"].encode() for r in paybill.natural_keys(paybill.read_paybill(spark, mid_dir)).collect())
+    splits = paybill.approx_split_keys(spark, mid_dir, regions=4, sample_keys=len(keys) // 2).orderBy("split_no").collect()
+    for k, row in enumerate(splits, 1):
+        assert abs(keys.index(row["split_key"].encode()) / len(keys) - k / 4) < 0.1
 
 
 def brute_force_split(per_key, starts, fraction):

@@ -11,6 +11,7 @@ import pytest
 
 from conftest import assert_same_rows, data_root, duck
 from tessera.plans import category, contacts, daily, ledger, paybill
+from tessera.storage import run_folder
 
 JOBS = [
     (paybill.load_paybill_wide, paybill.WIDE_CELLS_SQL),
@@ -104,12 +105,13 @@ def _files(df):
 
 
 def test_bulk_layout_files_sorted_and_ranges_disjoint(spark, small_dir):
-    out = paybill.bulk_load_paybill(spark, small_dir)
+    table = run_folder(spark, "bulk")
+    paybill.bulk_load_paybill(spark, small_dir, table)
     spans = {}
-    for path in _files(out):
+    for path in _files(spark.read.parquet(f"{table}/load=full")):
         rows = [(r["row_key"], r["family"], r["qualifier"]) for r in spark.read.parquet(path).collect()]
         assert rows == sorted(rows, key=lambda t: tuple(x.encode("utf-8") for x in t))
-        region = int(path.split("region_id=")[1].split("/")[0])
+        region = int(path.split("region=")[1].split("/")[0])
         lo, hi = rows[0][0], rows[-1][0]
         old = spans.get(region, (lo, hi))
         spans[region] = (min(old[0], lo, key=str.encode), max(old[1], hi, key=str.encode))
@@ -118,6 +120,16 @@ def test_bulk_layout_files_sorted_and_ranges_disjoint(spark, small_dir):
         assert hi.encode("utf-8") < lo.encode("utf-8")
 
 
+def test_salted_files_are_sorted(spark, small_dir):
+    path = paybill.write_salted(spark, small_dir, run_folder(spark, "salted"))
+    files = _files(spark.read.parquet(path))
+    assert len(files) >= 40
+    for file in files:
+        rows = [(r["row_key"], r["family"], r["qualifier"]) for r in spark.read.parquet(file).collect()]
+        assert rows == sorted(rows, key=lambda t: tuple(x.encode() for x in t))
+        assert {r[0][:2] for r in rows} == {file.split("salt=")[1][:2]}
+
+
 def test_salt_folders_hold_one_salt(spark, small_dir):
     from tessera.functions import salt_number
 

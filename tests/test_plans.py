@@ -26,7 +26,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_winner_selection_aggregates_before_the_shuffle(spark, small_dir):
-    plan = plan_of(paybill.paybill_flat_view(spark, small_dir))
+    plan = plan_of(paybill.winning_records(paybill.read_paybill(spark, small_dir)))
     assert "partial_max" in plan
     exchange_at = plan.find("Exchange hashpartitioning(row_key")
     assert exchange_at >= 0 and plan.find("partial_max") > exchange_at
@@ -83,7 +83,7 @@ def test_lookup_prunes_ranges_and_pushes_keys(spark):
     table = run_folder(spark, "test_lookup")
     write_load(cells, table, "one", splits=["h", "p"])
     write_load(cells.filter("row_key = 'k1'").selectExpr("row_key", "family", "qualifier", "'new' AS value", "2 AS batch", "0 AS seq"), table, "two", splits=["h", "p"])
-    found = lookup_rows(spark, table, ["k1", "k3"], splits=["h", "p"], version=("batch", "seq"))
+    found = lookup_rows(spark, table, ["k1", "k3"], version=("batch", "seq"))
     assert sorted((r["row_key"], r["value"]) for r in found.collect()) == [("k1", "new"), ("k3", "vk3")]
     plan = plan_of(found)
     scans = [line for line in plan.splitlines() if "FileScan" in line]

@@ -41,7 +41,7 @@ def test_every_index_entry_points_at_a_row_with_that_value(spark, small_dir):
 
 
 def test_cells_scan_back_to_the_records(spark, small_dir):
-    direct = {r["row_key"]: (dict(r["b"]), dict(r["d"])) for r in paybill.paybill_row_view(spark, small_dir).collect()}
-    cells = paybill.load_paybill_wide(spark, small_dir)
-    scanned = {r["row_key"]: (dict(r["b"]), dict(r["d"])) for r in paybill.paybill_row_view_from_cells(cells).collect()}
+    records = paybill.rendered(paybill.winning_records(paybill.read_paybill(spark, small_dir)))
+    direct = {r["row_key"]: tuple({c: r[c] for c in fields} for fields in (paybill.BASIC_FIELDS, paybill.DETAIL_FIELDS)) for r in records.collect()}
+    scanned = {r["row_key"]: (dict(r["b"]), dict(r["d"])) for r in paybill.paybill_row_view(spark, small_dir).collect()}
     assert scanned == direct and len(direct) > 0
