@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tessera.llm.graph import connected_components
 from tessera.llm.tables import stored
@@ -33,7 +34,7 @@ BLOCK = 16  # coordinates
 CELL = 4096  # vectors that live in a cell, about
 MOST_CUTS = 12
 OWN_SLICE, OTHER_SLICE = 4096, 32768  # vectors of a crowded cell, and of those compared with them, in one task
-TILE = 1024  # vectors compared at once with as many
+TILE = 512  # vectors compared at once with as many
 
 
 @cache
@@ -43,9 +44,8 @@ def rotation(size: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def rotated(vectors: np.ndarray) -> np.ndarray:
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return unit @ rotation(vectors.shape[1])
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.sqrt(np.einsum("nd,nd->n", vectors, vectors, dtype=np.float64))[:, None]
 
 
 def cells(block: np.ndarray, cuts: int, radius2: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,28 +73,27 @@ def roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 
 def links_between(own: np.ndarray, other: np.ndarray, block: int, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of ``own`` and ``other`` at least that similar, as far as ``block`` is the first to show it."""
-    count = math.ceil(own.shape[1] / BLOCK)
+    turn = rotation(own.shape[1])
+    count = math.ceil(len(turn) / BLOCK)
     limit = (2 * (1 - similarity) + 1e-9) / count
-    parts = [slice(k * BLOCK, (k + 1) * BLOCK) for k in range(count)]
-    turned = rotated(own), rotated(other)
-    narrow = [t[:, parts[block]].astype(np.float32) for t in turned]
-    length = [(x**2).sum(1) for x in narrow]
-    units = [v / np.linalg.norm(v, axis=1, keepdims=True) for v in (own, other)]
+    narrow = [unit(v).astype(np.float32) @ turn[:, block * BLOCK : (block + 1) * BLOCK].astype(np.float32) for v in (own, other)]
+    half = [(x**2).sum(1, keepdims=True) / 2 for x in narrow]
+    # With these two further coordinates a dot product is half of the negative squared distance.
+    left = np.hstack([narrow[0], -half[0], np.ones_like(half[0])])
+    right = np.hstack([narrow[1], np.ones_like(half[1]), -half[1]]).T
     for i in range(0, len(own), TILE):
         for j in range(0, len(other), TILE):
-            # The dot product must exceed half of the squared lengths less the limit.
-            near = narrow[0][i : i + TILE] @ narrow[1][j : j + TILE].T
-            near -= (length[0][i : i + TILE, None] - np.float32(limit + 1e-5)) / 2
-            a, b = np.nonzero(near >= length[1][j : j + TILE] / 2)
+            near = left[i : i + TILE] @ right[:, j : j + TILE] >= np.float32(-(limit + 1e-5) / 2)
+            if not near.any():
+                continue
+            a, b = np.divmod(np.flatnonzero(near), near.shape[1])
             for at in range(0, len(a), 1 << 16):
                 x, y = a[at : at + (1 << 16)] + i, b[at : at + (1 << 16)] + j
-                apart = (turned[0][x] - turned[1][y]) ** 2
-                found = apart[:, parts[block]].sum(1) <= limit
-                for earlier in parts[:block]:
-                    found &= apart[:, earlier].sum(1) > limit
-                x, y = x[found], y[found]
-                alike = np.einsum("nd,nd->n", units[0][x], units[1][y]) >= similarity
-                yield x[alike], y[alike]
+                one, two = unit(own[x].astype(np.float64)), unit(other[y].astype(np.float64))
+                apart = ((one - two) @ turn) ** 2
+                shares = np.add.reduceat(apart, range(0, len(turn), BLOCK), axis=1) <= limit
+                found = shares[:, block] & ~shares[:, :block].any(1) & (np.einsum("nd,nd->n", one, two) >= similarity)
+                yield x[found], y[found]
 
 
 def near_duplicate_vectors(
@@ -109,10 +108,11 @@ def near_duplicate_vectors(
     Rows that repeat an id are rows of their own. An empty table gives an empty result.
     """
     # The number of a row is stored with it, so it stays the same however often a task is repeated.
-    rows = stored(
-        vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), F.monotonically_increasing_id().alias("row")),
-        "vectors",
-    )
+    rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"), F.monotonically_increasing_id().alias("row"))
+    if rows.schema["vector"].dataType.elementType != FloatType():
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
+    number_type = np.float32 if rows.schema["vector"].dataType.elementType == FloatType() else np.float64
+    rows = stored(rows, "vectors")
     usable = rows.where(
         (F.size("vector") > 0)
         & F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -125,17 +125,20 @@ def near_duplicate_vectors(
             sizes = batch.column(2).to_numpy()
             for size in np.unique(sizes):
                 own = batch.filter(pa.array(sizes == size))
-                turned = rotated(own.column(1).flatten().to_numpy().reshape(-1, size))
+                vector = own.column(1).flatten().to_numpy().reshape(-1, size)
+                packed = pa.array([v.tobytes() for v in vector], pa.binary())
+                turned = unit(vector) @ rotation(size)
                 count = math.ceil(size / BLOCK)
                 for k in range(count):
                     part = turned[:, k * BLOCK : (k + 1) * BLOCK]
                     row, cell, home = cells(part, min(cuts, part.shape[1]), (2 * (1 - similarity) + 1e-9) / count)
+                    kept = [c.take(pa.array(row)) for c in (own.column(0), packed, own.column(2))]
                     places = [pa.array(np.full(len(row), k, np.int32)), pa.array(cell.astype(np.int32)), pa.array(home)]
-                    yield pa.RecordBatch.from_arrays([*(own.column(c).take(pa.array(row)) for c in range(3)), *places], names)
+                    yield pa.RecordBatch.from_arrays([*kept, *places], names)
 
     names = ["row", "vector", "size", "block", "cell", "home"]
     cell = ["size", "block", "cell"]
-    reached = usable.mapInArrow(placed, "row bigint, vector array<double>, size int, block int, cell int, home boolean")
+    reached = usable.mapInArrow(placed, "row bigint, vector binary, size int, block int, cell int, home boolean")
     crowds = stored(reached.groupBy(cell).agg(F.count_if("home").alias("own"), F.count("home").alias("all")), "cell-sizes")
     slices = {"own": F.ceil(F.col("own") / OWN_SLICE).cast("int"), "all": F.ceil(F.col("all") / OTHER_SLICE).cast("int")}
     crowds = crowds.where("own > 0").withColumns(slices)
@@ -150,7 +153,7 @@ def near_duplicate_vectors(
         size, block = key[0].as_py(), key[1].as_py()
         home = table.column("home").to_numpy()
         number = table.column("row").to_numpy()
-        vector = table.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, size)
+        vector = np.frombuffer(b"".join(table.column("vector").to_pylist()), number_type).reshape(-1, size)
         (mine,), (others,) = np.nonzero(home), np.nonzero(~home)
         distinct, node = np.unique(number, return_inverse=True)
         counts, forest = np.zeros(len(distinct), np.int64), np.arange(len(distinct))
