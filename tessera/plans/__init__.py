@@ -23,6 +23,7 @@ def jobs() -> dict[str, Callable]:
             "region_row_counts", "split_oversized_regions", "bulk_load_paybill", "region_layout_audit", "salted_bulk_load",
             "partition_by_salt", "approx_split_keys", "approx_distinct_members", "approx_hot_keys",
             "approx_region_counts", "approx_daily_key_count",
+            "lookup_paybill_keys", "paybill_changed_cells", "paybill_month_close",
         ),
         ledger: (
             "load_ledger_csv", "load_ledger_month", "ledger_load_counts", "ledger_rejected_lines", "ledger_member_counts",
@@ -34,7 +35,7 @@ def jobs() -> dict[str, Callable]:
             "latest_contact_cells", "upsert_contact_puts", "reindex_after_upsert", "scan_contact_rows",
             "contact_rows_flat", "get_touched_contacts", "first_cell_value", "select_contact_cells",
             "contacts_as_of_batch", "shared_phone_numbers", "build_contact_indexes", "build_contact_indexes_all",
-            "stale_index_entries", "find_contacts_by_email", "contact_put_effects",
+            "stale_index_entries", "export_contacts_sorted", "find_contacts_by_email", "contact_put_effects",
         ),
     }
     return {name: getattr(module, name) for module, group in names.items() for name in group}

@@ -20,6 +20,7 @@ from tessera.operators.cells import (
     scan_rows,
     select_cells,
 )
+from tessera.operators.ranking import exact_rank
 from tessera.operators.index import INDEX_COLUMNS, index_cells, index_entries, stale_entries
 from tessera.sinks.keyed_table import committed_loads, compact, read_latest, write_load, write_partitioned
 from tessera.plans.sql import compose
@@ -141,6 +142,20 @@ def contacts_as_of_batch(spark: SparkSession, folder: str, batch: int = 3) -> Da
     return resolved(cells).select(*CELL_COLUMNS)
 
 
+def export_contacts_sorted(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every stored cell version, numbered in one total order: by cell key, then newest first.
+
+    The rows are written to ``path`` in that order: reading its files by name gives it back.
+    """
+    rows = read_stored(spark, folder).select(*VERSIONED_COLUMNS).distinct()
+    newest = rows.withColumns({"_batch": -F.col("batch"), "_seq": -F.col("seq")})
+    ranked = exact_rank(newest, ["row_key", "family", "qualifier", "_batch", "_seq"], name="position")
+    out = ranked.select("position", "row_key", "family", "qualifier", "batch", "seq", "value")
+    path = path or run_folder(spark, "people_export")
+    out.repartitionByRange("position").sortWithinPartitions("position").write.parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
+
+
 def shared_phone_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Phone numbers held by two or more people, with the count and least and greatest holder."""
     phones = select_cells(resolved(read_stored(spark, folder)), FAMILY, ["phone"]).filter(F.col("value") != "")
@@ -230,6 +245,7 @@ _STORED = {"cells": "contact_cells"}
 _MERGED = {"cells": "(SELECT * FROM contact_cells UNION ALL SELECT * FROM contact_puts)"}
 _UP_TO_BATCH_3 = {"cells": "(SELECT * FROM contact_cells WHERE batch <= 3)"}
 
+SORTED_VERSIONS_SQL = compose("people_sorted_versions", **_STORED)
 RESOLVED_CELLS_SQL = compose("people_resolved", "people_cells", **_STORED)
 MERGED_CELLS_SQL = compose("people_resolved", "people_cells", **_MERGED)
 ROWS_AS_MAPS_SQL = compose("people_resolved", "people_rows_map", **_STORED)

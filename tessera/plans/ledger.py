@@ -132,6 +132,24 @@ def ledger_member_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def monthly_statement(lines: DataFrame) -> DataFrame:
+    """Money in, money out and closing balance per member and month, from lines of ledger files.
+
+    ``lines`` needs a ``line`` column. Lines equal in all fields, such as a file sent twice, count
+    once. An amount that is no plain number, such as ``--``, is 0. The closing balance is that of
+    the latest record of the month.
+    """
+    fields = split_ledger(lines.select("line")).filter(F.col("n_fields") == LEDGER_FIELDS).select("fields").distinct()
+    at = lambda k: F.get(F.col("fields"), k)
+    amount = lambda k: F.when(at(k).rlike(r"^[0-9]{1,18}(\.[0-9]{1,2})?\z"), at(k)).otherwise("0").cast("decimal(20,2)")
+    return fields.groupBy(at(2).alias("member_id"), at(0).alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(amount(7)).cast("decimal(38,2)").alias("total_in"),
+        F.sum(amount(8)).cast("decimal(38,2)").alias("total_out"),
+        F.max(F.struct(at(4).alias("time"), at(6).alias("balance")))["balance"].alias("closing_balance"),
+    )
+
+
 def ledger_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the 13-field rule rejects, unchanged, with their field count, in a quarantine folder."""
     rejected = split_ledger(read_ledger(spark, folder)).filter(F.col("n_fields") != LEDGER_FIELDS).select(
@@ -176,6 +194,7 @@ def hashed_bulk_load(spark: SparkSession, folder: str, regions: int = SPLIT_REGI
 _ALL_LINES = {"lines": "ledger_lines"}
 _MONTH_LINES = {"lines": "(SELECT * FROM ledger_lines WHERE contains(source_file, '/year=2025/month=01/'))"}
 
+MONTHLY_STATEMENT_SQL = compose("ledger_monthly_statement")
 LEDGER_CELLS_SQL = compose("ledger_keyed_lines", "ledger_cells", **_ALL_LINES)
 LEDGER_MONTH_CELLS_SQL = compose("ledger_keyed_lines", "ledger_cells", **_MONTH_LINES)
 LEDGER_RANGE_CELLS_SQL = compose("ledger_keyed_lines", "ledger_bulk_cells", **_ALL_LINES)

@@ -200,6 +200,26 @@ def get_keys_touched_by_month(spark: SparkSession, folder: str, year: int = 2026
     return wide_cells(latest_records(stored, "row_key", VERSION, ALL_FIELDS)).select(*CELL_COLUMNS)
 
 
+def paybill_changed_cells(spark: SparkSession, folder: str, year: int = 2025, month: int = 12) -> DataFrame:
+    """Cells added or changed by the files after (year, month), with their value before.
+
+    Writing them over the table as it stood then gives the table of today. Only keys that later
+    files write are resolved, and old and new records meet once per key, not once per cell.
+    """
+    records = accepted_records(read_paybill(spark, folder))
+    early = year_month_at_most(year, month)
+    now = get_rows(records, records.filter(~early))
+    resolve = lambda rows: rendered(latest_records(rows, "row_key", VERSION, ALL_FIELDS))
+    old = resolve(now.filter(early)).select("row_key", F.struct(*ALL_FIELDS).alias("old"))
+    both = resolve(now).join(old, "row_key", "left")
+    cells = F.array(*(
+        F.struct(F.lit(family).alias("family"), F.lit(c).alias("qualifier"), F.col(f"old.{c}").alias("old_value"), F.col(c).alias("value"))
+        for family, fields in wide_families().items() for c in fields
+    ))
+    changed = both.select("row_key", F.explode(cells).alias("cell")).select("row_key", "cell.*")
+    return changed.filter(~F.col("value").eqNullSafe(F.col("old_value")))
+
+
 def load_daily_records(spark: SparkSession, folder: str) -> DataFrame:
     """The 12 basic fields of typed records into family b, keyed by source, day and member."""
     records = read_paybill(spark, folder)
@@ -302,6 +322,28 @@ def paybill_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def paybill_month_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Money in and out per source and month of creation, and what arrived in later months' files.
+
+    A record whose creation time names no month is counted under month "" and is never late.
+    """
+    kept = ("account_detail_id", "source_id", "detail_create_date", "balance_type", "detail_amount", "year", "month")
+    records = read_paybill(spark, folder).select(*kept).distinct()
+    start = F.substring(F.coalesce("detail_create_date", F.lit("")), 1, 7)
+    created = F.when(start.rlike(r"^[0-9]{4}[-/](0[1-9]|1[0-2])\z"), F.translate(start, "/", "-")).otherwise("")
+    late = (created != "") & (F.format_string("%04d-%02d", "year", "month") > created)
+    amount = lambda kind: F.when(F.upper("balance_type") == kind, F.coalesce("detail_amount", F.lit(0))).otherwise(0)
+    total = lambda value: F.sum(value.cast("decimal(18,2)")).cast("decimal(38,2)")
+    return records.groupBy(F.coalesce("source_id", F.lit("")).alias("source_id"), created.alias("created_month")).agg(
+        F.count(F.lit(1)).alias("records"),
+        total(amount("IN")).alias("amount_in"),
+        total(amount("OUT")).alias("amount_out"),
+        F.count_if(late).alias("late_records"),
+        total(F.when(late, amount("IN")).otherwise(0)).alias("late_in"),
+        total(F.when(late, amount("OUT")).otherwise(0)).alias("late_out"),
+    )
+
+
 def overwritten_paybill_records(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted records lost because a later record of the same natural key won."""
     records = accepted_records(read_paybill(spark, folder)).select("row_key", *VERSION).distinct()
@@ -664,6 +706,10 @@ TOUCHED_CELLS_SQL = compose("paybill_winners", "paybill_touched_cells", **_BEFOR
 FLAT_ROWS_SQL = compose("paybill_winners", "paybill_flat_rows", **_ALL)
 ROW_MAPS_SQL = compose("paybill_winners", "paybill_row_maps", **_ALL)
 REGION_CELLS_SQL = compose("paybill_winners", "paybill_region_cells", **_ALL)
+LOOKUP_CELLS_SQL = f"SELECT * FROM ({WIDE_CELLS_SQL}) WHERE row_key IN ({', '.join(map(repr, LOOKUP_KEYS))})"
+RECREATED_CELLS_SQL = compose("paybill_recreated_cells", wide_cells=WIDE_CELLS_SQL)
+CHANGED_CELLS_SQL = compose("paybill_changed_cells", now=WIDE_CELLS_SQL, before=WIDE_CELLS_AS_OF_2025_12_SQL)
+MONTH_CLOSE_SQL = compose("paybill_month_close")
 SALTED_CELLS_SQL = compose("paybill_winners", "paybill_salted_cells", **_ALL)
 DAILY_RECORD_CELLS_SQL = compose("paybill_daily_cells")
 MONTH_COUNTS_SQL = compose("paybill_month_counts")

@@ -25,6 +25,12 @@ JOBS = [
     (paybill.paybill_key_history, paybill.KEY_HISTORY_SQL),
     (paybill.index_paybill_members, paybill.MEMBER_INDEX_SQL),
     (daily.daily_key_overwrites, daily.DAILY_OVERWRITES_SQL),
+    (paybill.lookup_paybill_keys, paybill.LOOKUP_CELLS_SQL),
+    (paybill.paybill_changed_cells, paybill.CHANGED_CELLS_SQL),
+    (paybill.paybill_month_close, paybill.MONTH_CLOSE_SQL),
+    (lambda s, d: paybill.recreate_paybill(s, paybill.read_paybill(s, d), run_folder(s, "new")), paybill.RECREATED_CELLS_SQL),
+    (lambda s, d: ledger.monthly_statement(ledger.read_ledger(s, d)), ledger.MONTHLY_STATEMENT_SQL),
+    (contacts.export_contacts_sorted, contacts.SORTED_VERSIONS_SQL),
     (paybill.key_paybill_hashed, paybill.HASHED_KEYS_SQL),
     (paybill.key_paybill_hash_prefix, paybill.HASH_PREFIX_KEYS_SQL),
     (paybill.key_paybill_hash_ordinal, paybill.HASH_ORDINAL_KEYS_SQL),
