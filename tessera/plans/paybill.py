@@ -18,10 +18,19 @@ import math
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import be32, epoch_millis, hashed_id_key, md5_hex, salt_number, salt_prefix
+from tessera.functions.hashing import epoch_millis, md5_hex, salt_number, salt_prefix
 from tessera.functions.text import non_empty, render_sql, render_text
 from tessera.operators.cells import get_rows, latest_records, scan_rows, to_cells, with_winner
-from tessera.operators.keys import accepted, day_key, natural_key
+from tessera.operators.keys import (
+    accepted,
+    day_key,
+    key_by_digest,
+    key_by_hash_ordinal,
+    key_by_hash_prefix,
+    key_by_hashed_id,
+    key_by_salt,
+    natural_key,
+)
 from tessera.operators.layout import (
     TooFewKeysError,
     assign_region_ids,
@@ -392,7 +401,7 @@ def _hashed(records: DataFrame) -> DataFrame:
 def key_paybill_hashed(spark: SparkSession, folder: str) -> DataFrame:
     """16-byte spread key per record from its id and modify time, as 32 upper-case hex digits."""
     ids = _hashed(read_paybill(spark, folder)).distinct()
-    return ids.select("account_detail_id", F.hex(hashed_id_key("account_detail_id", "_t")).alias("row_key_hex"))
+    return key_by_hashed_id(ids, "account_detail_id", "_t").select("account_detail_id", F.hex("row_key").alias("row_key_hex"))
 
 
 def key_paybill_hash_prefix(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,8 +409,8 @@ def key_paybill_hash_prefix(spark: SparkSession, folder: str) -> DataFrame:
     recs = accepted_records(read_paybill(spark, folder)).select(
         "account_detail_id", epoch_millis("detail_modify_date").alias("_t"), "row_key"
     ).distinct()
-    key = F.concat(hashed_id_key("account_detail_id", "_t"), F.encode(F.col("row_key"), "UTF-8"))
-    return recs.select("account_detail_id", F.hex(key).alias("row_key_hex"))
+    keyed = key_by_hash_prefix(recs, "row_key", "account_detail_id", "_t")
+    return keyed.select("account_detail_id", F.hex("row_key").alias("row_key_hex"))
 
 
 def key_paybill_hash_ordinal(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,21 +425,20 @@ def key_paybill_hash_ordinal(spark: SparkSession, folder: str) -> DataFrame:
     with_ordinal = rank_within(recs, "row_key", "account_detail_id", name="_rank").withColumn(
         "ordinal", F.col("_rank").cast("int")
     )
-    key = F.concat(hashed_id_key("account_detail_id", "_t"), F.encode(F.col("row_key"), "UTF-8"), be32("ordinal"))
-    return with_ordinal.select("account_detail_id", "ordinal", F.hex(key).alias("row_key_hex"))
+    keyed = key_by_hash_ordinal(with_ordinal, "row_key", "ordinal", "account_detail_id", "_t")
+    return keyed.select("account_detail_id", "ordinal", F.hex("row_key").alias("row_key_hex"))
 
 
 def key_paybill_salted(spark: SparkSession, folder: str, modulus: int = SALT_MODULUS) -> DataFrame:
     """Per natural key: its salt bucket prefix and the salted key ``<salt>:<key>``."""
     keys = natural_keys(read_paybill(spark, folder))
-    salted = keys.withColumn("salt", salt_prefix("natural_key", modulus))
-    return salted.select("natural_key", "salt", F.concat(F.col("salt"), F.lit(":"), F.col("natural_key")).alias("row_key"))
+    return key_by_salt(keys, "natural_key", modulus).select("natural_key", "salt", "row_key")
 
 
 def key_paybill_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Per natural key: ``<md5 hex>|<key>``."""
     keys = natural_keys(read_paybill(spark, folder))
-    return keys.select("natural_key", F.concat(md5_hex("natural_key"), F.lit("|"), F.col("natural_key")).alias("row_key"))
+    return key_by_digest(keys, "natural_key").select("natural_key", "row_key")
 
 
 def salt_bucket_counts(spark: SparkSession, folder: str, modulus: int = SALT_MODULUS) -> DataFrame:
