@@ -19,6 +19,7 @@ from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,10 @@ from tessera.llm.tables import stored
 from tessera.sources.readers import read_table
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how byte-level BPE splits text
-CHUNK_BITS = 10  # a chunk has 2^10 bytes on average
+CHUNK_BITS = 11  # a chunk has 2^11 bytes on average
 MIXED = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)  # a random number for each byte
 BITMAP_BITS = 1 << 27  # 16 MB
+ROWS = 256  # texts whose tokens a task holds at once
 
 
 @cache
@@ -119,7 +121,7 @@ def encode(
     found = rows.select("text", "row", "content").mapInArrow(chunks, "row bigint, content bigint, start int, end int, key binary")
     found = stored(found, "chunks")
     place = F.struct("row", "content", "start", "end")
-    shared = found.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    shared = found.groupBy("key").agg(F.min(place).alias("first"), F.count("key").alias("n")).where("n > 1")
     shared = stored(shared.select("key", "first"), "shared-chunks")
     members = stored(found.join(shared.select("key"), "key"), "shared-places")
     wanted = shared.groupBy("first.row", "first.content").agg(F.collect_list(F.struct("first.start", "first.end", "key")).alias("spans"))
@@ -139,10 +141,11 @@ def encode(
     def encode_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(tokenizer.value)
         for batch in batches:
-            ids = [encode_text(encoder, d.as_py(), k.as_py()) for d, k in zip(batch.column(1), batch.column(2))]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            values = np.concatenate(ids) if ids else np.empty(0, np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, values)], ["id", "ids"])
+            for start in range(0, len(batch), ROWS):  # a few at a time: tokens take more room than text
+                few = batch.slice(start, ROWS)
+                ids = [encode_text(encoder, d.as_py(), k.as_py()) for d, k in zip(few.column(1), few.column(2))]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([few.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["id", "ids"])
 
     # Both joins deal out the same columns of the same documents, so Spark shuffles them once.
     once = sharing.join(wanted, ["row", "content"], "left").select("text", "spans", "id")
@@ -173,9 +176,10 @@ def decode(tokens: DataFrame, tokenizer: Broadcast, ids_column: str = "ids", tex
     """``tokens`` with the text that its ids stand for, special tokens included. Null ids: null."""
 
     @F.pandas_udf("string")
-    def text_of(ids):
+    def text_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = encoding(tokenizer.value)
-        return ids.map(lambda x: None if x is None else encoder.decode_bytes(x.tolist()).decode("utf-8", "replace"))
+        for ids in batches:
+            yield ids.map(lambda x: None if x is None else encoder.decode_bytes(x.tolist()).decode("utf-8", "replace"))
 
     return tokens.withColumn(text_column, text_of(ids_column))
 
