@@ -35,7 +35,8 @@ def jobs() -> dict[str, Callable]:
             "latest_contact_cells", "upsert_contact_puts", "reindex_after_upsert", "scan_contact_rows",
             "contact_rows_flat", "get_touched_contacts", "first_cell_value", "select_contact_cells",
             "contacts_as_of_batch", "shared_phone_numbers", "build_contact_indexes", "build_contact_indexes_all",
-            "stale_index_entries", "export_contacts_sorted", "find_contacts_by_email", "contact_put_effects",
+            "stale_index_entries", "export_contacts_sorted", "contact_identity_groups",
+            "find_contacts_by_email", "contact_put_effects",
         ),
     }
     return {name: getattr(module, name) for module, group in names.items() for name in group}

@@ -20,6 +20,7 @@ from tessera.operators.cells import (
     scan_rows,
     select_cells,
 )
+from tessera.operators.graph import connected_components
 from tessera.operators.ranking import exact_rank
 from tessera.operators.index import INDEX_COLUMNS, index_cells, index_entries, stale_entries
 from tessera.sinks.keyed_table import committed_loads, compact, read_latest, write_load, write_partitioned
@@ -170,6 +171,23 @@ def shared_phone_numbers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def contact_identity_groups(spark: SparkSession, folder: str, most_holders: int = 10) -> DataFrame:
+    """Groups of people linked, directly or through others, by a shared email or phone.
+
+    A value held by more than ``most_holders`` people, such as a hotline, links nobody. The holders
+    of a value are linked to the first of them, not to one another.
+    """
+    people = stored(resolved(read_stored(spark, folder)), "people_resolved")
+    values = select_cells(people, FAMILY, INDEXED_FIELDS).filter(F.col("value") != "").select("qualifier", "value", "row_key")
+    shared = values.groupBy("qualifier", "value").agg(F.count(F.lit(1)).alias("holders"), F.min("row_key").alias("first"))
+    links = values.join(shared.filter(F.col("holders").between(2, most_holders)), ["qualifier", "value"])
+    groups = connected_components(links, "row_key", "first").select(F.col("node").alias("row_key"), "component")
+    everyone = people.select("row_key").distinct().join(groups, "row_key", "left")
+    everyone = everyone.select("row_key", F.coalesce("component", "row_key").alias("group_id"))
+    sizes = everyone.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return everyone.join(sizes, "group_id").select("row_key", "group_id", "group_size")
+
+
 def find_contacts_by_email(spark: SparkSession, folder: str) -> DataFrame:
     """Stored people whose resolved email equals an email of the incoming batch, with their name.
 
@@ -245,6 +263,7 @@ _STORED = {"cells": "contact_cells"}
 _MERGED = {"cells": "(SELECT * FROM contact_cells UNION ALL SELECT * FROM contact_puts)"}
 _UP_TO_BATCH_3 = {"cells": "(SELECT * FROM contact_cells WHERE batch <= 3)"}
 
+IDENTITY_GROUPS_SQL = compose("people_resolved", "people_identity_groups", **_STORED)
 SORTED_VERSIONS_SQL = compose("people_sorted_versions", **_STORED)
 RESOLVED_CELLS_SQL = compose("people_resolved", "people_cells", **_STORED)
 MERGED_CELLS_SQL = compose("people_resolved", "people_cells", **_MERGED)

@@ -30,6 +30,7 @@ JOBS = [
     (paybill.paybill_month_close, paybill.MONTH_CLOSE_SQL),
     (lambda s, d: paybill.recreate_paybill(s, paybill.read_paybill(s, d), run_folder(s, "new")), paybill.RECREATED_CELLS_SQL),
     (lambda s, d: ledger.monthly_statement(ledger.read_ledger(s, d)), ledger.MONTHLY_STATEMENT_SQL),
+    (contacts.contact_identity_groups, contacts.IDENTITY_GROUPS_SQL),
     (contacts.export_contacts_sorted, contacts.SORTED_VERSIONS_SQL),
     (paybill.key_paybill_hashed, paybill.HASHED_KEYS_SQL),
     (paybill.key_paybill_hash_prefix, paybill.HASH_PREFIX_KEYS_SQL),
