@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import stored
 from tessera.sources.readers import read_table
+from tessera.storage import stored
 
 WINDOW_WORDS = 10
 BROADCAST_ROWS = 1_000_000  # windows of 12 bytes each; more are joined by a shuffle
@@ -91,7 +91,7 @@ def without_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_id
     hits, same = contaminated_rows(docs, items, id_column, text_column)
     text = docs[text_column].cast("string")
     pieces = F.regexp_extract_all(text, F.lit(f"{IN_WORD}+{BETWEEN}*"), F.lit(0))
-    kept = F.transform(F.array_except(F.sequence(F.lit(1), F.size(pieces)), hits["hits"]), lambda k: F.get(pieces, k - 1))
+    kept = F.filter(pieces, lambda piece, k: ~F.array_contains(hits["hits"], k + 1))
     rest = F.concat(F.regexp_extract(text, f"^{BETWEEN}*", 0), F.array_join(kept, ""))
     cut = F.when(hits["hits"].isNull(), text).otherwise(rest).alias(text_column)
     return docs.join(hits, same, "left").select(*(cut if c == text_column else docs[c] for c in docs.columns))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.features import ngram_buckets
-from tessera.llm.tables import fold_of
+from tessera.llm.folds import fold_of
 from tessera.sources.readers import read_table
 
 EXAMPLES = 1500  # of each language

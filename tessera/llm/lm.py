@@ -1,6 +1,6 @@
 """Log-probabilities of texts under a backoff automaton, and under plain word frequencies.
 
-The model predicts a text byte by byte from up to six bytes before. Its n-grams are counted over
+The model predicts a text byte by byte from up to five bytes before. Its n-grams are counted over
 all training texts and smoothed by absolute discounting. Every context that makes up at least one
 ``STATES``-th of the training text is a state; reading a byte leads to the longest context that
 is a state, and a byte that a state has not seen is found along failure arcs to ever shorter
@@ -19,21 +19,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import fold_of, stored
+from tessera.llm.folds import fold_of
 from tessera.sources.readers import read_table
+from tessera.storage import stored
 
-CONTEXT = 6  # bytes; with the byte they predict they must fit in a bigint
+CONTEXT = 5  # bytes; with the byte they predict they must fit in a bigint
 STATES = 200_000  # of each context length, at most
 COMMON = 1 << 19  # common words, at most
 DISCOUNT = 0.75
 PIECE = 512  # bytes of a text that are walked one after another, while other pieces are walked beside them
-BUFFERED = 4 << 20  # counts held by a task before they are merged
+BUFFERED = 1 << 21  # counts held by a task before they are merged
+ROWS = 1024  # texts that a task splits into words at once
 FOLDS, HELD_OUT = 7, 2
 END = b"\n"  # ends a text; white space cannot be part of a word
 START = END * CONTEXT
@@ -60,41 +63,53 @@ def windows(buffer: np.ndarray) -> np.ndarray:
     return found
 
 
-def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and their summed counts."""
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
+class Counter:
+    """Counts of 64-bit keys, merged whenever enough keys have come in."""
+
+    def __init__(self, buffered: int):
+        self.buffered, self.waiting, self.size = buffered, [], 0
+        self.keys, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def add(self, keys: np.ndarray) -> None:
+        self.waiting.append(keys)
+        self.size += len(keys)
+        if self.size > self.buffered:
+            self.merge()
+
+    def merge(self) -> None:
+        if self.size:
+            keys, counts = np.unique(np.concatenate(self.waiting), return_counts=True)
+            self.waiting, self.size = [], 0
+            self.keys, place = np.unique(np.concatenate([self.keys, keys]), return_inverse=True)
+            self.counts = np.bincount(place, np.concatenate([self.counts, counts]), len(self.keys)).astype(np.int64)
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        self.merge()
+        found = self.keys, self.counts
+        self.keys, self.counts = self.keys[:0], self.counts[:0]
+        return found
 
 
 def counted(docs: DataFrame, text_column: str, buffered: int = BUFFERED) -> DataFrame:
     """``(kind, key, n)``: how often each word and each byte with its context occur in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[list, list]] = {WORD: ([], []), BYTES: ([], [])}
-        waiting = dict.fromkeys(held, 0)
+        counters = {WORD: Counter(buffered), BYTES: Counter(buffered)}
 
         def release(kind: int) -> pa.RecordBatch:
-            keys, counts = merged(*held[kind])
-            held[kind], waiting[kind] = ([], []), 0
-            columns = [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)]
+            keys, counts = counters[kind].take()
+            columns = [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(counts)]
             return pa.RecordBatch.from_arrays(columns, ["kind", "key", "n"])
 
         for batch in batches:
             for text in batch.column(0):
                 words = words_of(text.as_py())
-                buffer = np.frombuffer(START + b" ".join(words) + END, np.uint8)
-                for kind, keys in ((WORD, word_keys(words)), (BYTES, windows(buffer))):
-                    held[kind][0].append(keys)
-                    held[kind][1].append(np.ones(len(keys), np.int64))
-                    waiting[kind] += len(keys)
-                    if waiting[kind] > buffered:
-                        together = merged(*held[kind])
-                        held[kind], waiting[kind] = ([together[0]], [together[1]]), len(together[0])
-                        if waiting[kind] > buffered // 2:
-                            yield release(kind)
-        for kind in held:
-            if waiting[kind]:
-                yield release(kind)
+                counters[WORD].add(word_keys(words).view(np.int64))
+                counters[BYTES].add(windows(np.frombuffer(START + b" ".join(words) + END, np.uint8)))
+                for kind, counter in counters.items():
+                    if len(counter.keys) > buffered // 2:
+                        yield release(kind)
+        yield from map(release, counters)
 
     texts = docs.select(F.col(text_column).cast("binary").alias("text"))
     return texts.mapInArrow(count, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
@@ -102,14 +117,46 @@ def counted(docs: DataFrame, text_column: str, buffered: int = BUFFERED) -> Data
 
 @dataclass
 class Automaton:
-    """Next state and log10 probability by state and symbol, with failure arcs resolved.
+    """A backoff automaton, held as its arcs: n-grams of all lengths with their counts.
 
-    ``symbols`` numbers the bytes of the training texts; all other bytes share the last number.
+    ``size`` is the length of an arc's context and ``gram`` the number made of context and byte; arcs
+    are in the order of both. The tables for a walk are built from them where they are needed.
     """
 
-    symbols: np.ndarray
-    following: np.ndarray
-    log10: np.ndarray
+    size: np.ndarray
+    gram: np.ndarray
+    n: np.ndarray
+
+    @cached_property
+    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbol of each byte, and by state and symbol the next state and the log10 probability.
+
+        Bytes that training texts lack share the last symbol. States are numbered by their first arc.
+        """
+        used = np.unique(np.r_[self.gram[self.size == 0], END[0]]).astype(np.int64)
+        symbols = np.full(256, len(used), np.int32)
+        symbols[used] = np.arange(len(used))
+        width = len(used) + 1
+        known = [np.unique(self.gram[self.size == k] >> 8) for k in range(CONTEXT + 1)]
+        first = np.cumsum([0, *map(len, known)])
+        chance = np.full((max(1, first[-1]), width), 1 / 256, np.float32)
+        following = np.zeros(chance.shape, np.int32)
+        for size in range(CONTEXT + 1 if len(known[0]) else 0):
+            gram, n = self.gram[self.size == size], self.n[self.size == size]
+            place = np.searchsorted(known[size], gram >> 8)
+            total, seen = np.bincount(place, n), np.bincount(place)
+            rows = slice(first[size], first[size + 1])
+            if size:
+                # A shorter context is at least as frequent, so the state to fall back to exists.
+                shorter = first[size - 1] + np.searchsorted(known[size - 1], known[size] & (1 << 8 * (size - 1)) - 1)
+                chance[rows], following[rows] = chance[shorter], following[shorter]
+            chance[rows] *= (DISCOUNT * seen / total).astype(np.float32)[:, None]
+            chance[first[size] + place, symbols[gram & 255]] += (n - DISCOUNT) / total[place]
+            if size < CONTEXT:
+                longer = known[size + 1]  # reached from the context without its last byte
+                before = np.searchsorted(known[size], longer >> 8)
+                following[first[size] + before, symbols[longer & 255]] = first[size + 1] + np.arange(len(longer))
+        return symbols, (following * width).ravel(), np.log10(chance).ravel()
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Log10 probability of each text with its end.
@@ -117,7 +164,8 @@ class Automaton:
         Long texts are walked in pieces side by side. A state depends on the last ``CONTEXT`` bytes
         only, so each piece starts that much earlier to find the state that the one before ends in.
         """
-        buffer = self.symbols[np.frombuffer(b"".join(START + t + END for t in texts), np.uint8)]
+        symbols, following, log10 = self.tables
+        buffer = symbols[np.frombuffer(b"".join(START + t + END for t in texts), np.uint8)]
         ends = np.cumsum([len(t) + CONTEXT + 1 for t in texts])
         starts = np.r_[0, ends[:-1]].astype(np.int64)
         pieces = -(-(ends - starts - CONTEXT) // PIECE)
@@ -127,7 +175,6 @@ class Automaton:
         length = np.minimum(ends[owner] - at - CONTEXT, PIECE)
         order = np.argsort(-length, kind="stable")
         owner, at, length = owner[order], at[order], length[order]
-        following, log10 = self.following.ravel(), self.log10.ravel()  # states are numbered by their first arc
         state, total = np.zeros(len(at), np.int32), np.zeros(len(at))
         for k in range(CONTEXT):
             state = following[state + buffer[at + k]]
@@ -148,38 +195,10 @@ def automaton(counts: DataFrame) -> Automaton:
     grams = grams.groupBy("size", "gram").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("gram", 8))
     grams = stored(grams, "lm-grams")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    contexts = grams.groupBy("size", "context").agg(F.sum("n").alias("total"), F.count("n").alias("seen"))
+    contexts = grams.groupBy("size", "context").agg(F.sum("n").alias("total"))
     contexts = contexts.where((F.col("size") == 0) | (F.col("total") * STATES >= total))
-    arcs = grams.join(contexts, ["size", "context"]).select("size", "context", "gram", "n", "total", "seen")
-    columns = {name: column.to_numpy() for name, column in zip(arcs.columns, arcs.toArrow().columns)}
-
-    used = np.unique(np.r_[columns["gram"][columns["size"] == 0], END[0]]).astype(np.int64)
-    symbols = np.full(256, len(used), np.int32)
-    symbols[used] = np.arange(len(used))
-    width = len(used) + 1
-    known = [np.unique(columns["context"][columns["size"] == k]) for k in range(CONTEXT + 1)]
-    first = np.cumsum([0, *map(len, known)])
-    chance = np.full((max(1, first[-1]), width), 1 / 256, np.float32)
-    following = np.zeros(chance.shape, np.int32)
-    for size in range(CONTEXT + 1 if len(known[0]) else 0):
-        own = np.sort(np.flatnonzero(columns["size"] == size))
-        context, gram, n, total, seen = (columns[c][own] for c in ("context", "gram", "n", "total", "seen"))
-        state = first[size] + np.searchsorted(known[size], context)
-        symbol = symbols[gram & 255]
-        weight = np.ones(len(known[size]), np.float32)
-        weight[state - first[size]] = DISCOUNT * seen / total
-        rows = slice(first[size], first[size + 1])
-        if size:
-            # A shorter context is at least as frequent, so the state to fall back to exists.
-            shorter = first[size - 1] + np.searchsorted(known[size - 1], known[size] & (1 << 8 * (size - 1)) - 1)
-            chance[rows], following[rows] = chance[shorter], following[shorter]
-        chance[rows] *= weight[:, None]
-        chance[state, symbol] += (n - DISCOUNT) / total
-        if size < CONTEXT:
-            longer = known[size + 1]  # reached from the context without its last byte
-            before = np.searchsorted(known[size], longer >> 8)
-            following[first[size] + before, symbols[longer & 255]] = first[size + 1] + np.arange(len(longer))
-    return Automaton(symbols, following * width, np.log10(chance))
+    arcs = grams.join(contexts, ["size", "context"]).select("size", "gram", "n").toArrow().sort_by([("size", "ascending"), ("gram", "ascending")])
+    return Automaton(*(arcs.column(c).to_numpy() for c in ("size", "gram", "n")))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -205,23 +224,24 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine, known, logs = model.value
         for batch in batches:
-            if not len(batch):
-                continue
-            split = [words_of(t.as_py()) for t in batch.column(1)]
-            total = machine.score([b" ".join(w) for w in split])
-            sizes, found, base, rare = [], [], [], []
-            for own in split:
-                keys = word_keys(own).view(np.int64)
-                place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-                hit = known[place] == keys if len(known) else np.zeros(len(keys), bool)
-                sizes.append(len(keys))
-                found.append(int(hit.sum()))
-                base.append(float(logs[place[hit]].sum()))
-                rare.append(keys[~hit])
-            ends = np.cumsum([0, *map(len, rare)], dtype=np.int32)
-            rare = pa.ListArray.from_arrays(ends, np.concatenate(rare))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(found, pa.int64()), pa.array(base, pa.float64()), pa.array(total), rare]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_common", "common_log", "score", "rare"])
+            for start in range(0, len(batch), ROWS):
+                few = batch.slice(start, ROWS)
+                texts, keys = [], []
+                for text in few.column(1):
+                    words = words_of(text.as_py())
+                    texts.append(b" ".join(words))
+                    keys.append(word_keys(words).view(np.int64))
+                owner = np.repeat(np.arange(len(keys)), list(map(len, keys)))
+                every = np.concatenate(keys)
+                place = np.minimum(np.searchsorted(known, every), max(len(known) - 1, 0))
+                hit = known[place] == every if len(known) else np.zeros(len(every), bool)
+                per_text = lambda of, weights=None: np.bincount(owner[of], weights, len(keys))
+                ends = np.r_[0, np.cumsum(per_text(~hit))].astype(np.int32)
+                columns = [
+                    few.column(0), pa.array(list(map(len, keys)), pa.int64()), pa.array(per_text(hit), pa.int64()),
+                    pa.array(per_text(hit, logs[place[hit]]), pa.float64()), pa.array(machine.score(texts)), pa.ListArray.from_arrays(ends, every[~hit]),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_common", "common_log", "score", "rare"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
