@@ -1,18 +1,17 @@
 """Log-probabilities of texts under a backoff automaton, and under plain word frequencies.
 
 The model predicts a text byte by byte from up to five bytes before. Its n-grams are counted over
-all training texts and smoothed by absolute discounting. Every context that makes up at least one
-``STATES``-th of the training text is a state; reading a byte leads to the longest context that
-is a state, and a byte that a state has not seen is found along failure arcs to ever shorter
-contexts, each at its weight. The arcs are resolved when the automaton is built, so a text is
-scored in one pass from left to right that carries a state and adds up log-probabilities.
+all training texts and smoothed by absolute discounting. Every context of the training texts is a
+state and every n-gram an arc, however rare. A byte that a state has not seen is found along failure
+arcs to ever shorter contexts, each at its weight. A state is the last bytes read, so the arc of
+each byte is known from the text, and failure arcs are resolved once for each distinct arc.
 
-No more than ``STATES`` contexts of one length can pass that threshold, so the automaton fits in
-memory whatever the size of the corpus.
+The arcs that texts take most go to the tasks. All others, also those that only failure arcs lead
+to, are resolved in a table and joined by a shuffle. What is sent does not change the scores.
 
 The word frequencies are exact for all words. The few that make up at least one ``COMMON``-th of
-all tokens go to the tasks; the others are joined by a shuffle, which cannot be skewed since no
-rare word has many rows.
+all tokens go to the tasks; the others are joined by the same shuffle, which cannot be skewed since
+no rare word has many rows.
 """
 
 from __future__ import annotations
@@ -31,10 +30,10 @@ from tessera.sources.readers import read_table
 from tessera.storage import stored
 
 CONTEXT = 5  # bytes; with the byte they predict they must fit in a bigint
-STATES = 200_000  # of each context length, at most
+NEAR = 2  # bytes of context whose arcs fit in memory for any corpus: there are at most 2^24
+COMMON_ARCS = 1 << 21  # arcs sent to the tasks, at most
 COMMON = 1 << 19  # common words, at most
 DISCOUNT = 0.75
-PIECE = 512  # bytes of a text that are walked one after another, while other pieces are walked beside them
 BUFFERED = 1 << 21  # counts held by a task before they are merged
 ROWS = 1024  # texts that a task splits into words at once
 FOLDS, HELD_OUT = 7, 2
@@ -115,90 +114,104 @@ def counted(docs: DataFrame, text_column: str, buffered: int = BUFFERED) -> Data
     return texts.mapInArrow(count, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Automaton:
-    """A backoff automaton, held as its arcs: n-grams of all lengths with their counts.
+def chances(gram: np.ndarray, n: np.ndarray, sizes: range, shorter: np.ndarray | float) -> np.ndarray:
+    """Probability of the last byte of each n-gram after the bytes before it.
 
-    ``size`` is the length of an arc's context and ``gram`` the number made of context and byte; arcs
-    are in the order of both. The tables for a walk are built from them where they are needed.
+    ``n`` counts the n-grams in the training texts, 0 for one that is only asked for. ``shorter`` is
+    the probability after contexts shorter than ``sizes``. All n-grams that share a context of the
+    least of ``sizes`` must be given together.
     """
+    chance = np.broadcast_to(np.float64(shorter), gram.shape)
+    for size in sizes:
+        arcs, arc = np.unique(gram & (1 << 8 * (size + 1)) - 1, return_inverse=True)
+        count = np.bincount(arc, n, len(arcs))
+        state = np.unique(arcs >> 8, return_inverse=True)[1]
+        total, seen = np.bincount(state, count)[state], np.bincount(state, count > 0)[state]
+        known = total > 0  # other states are left by their failure arc at no cost
+        total = np.where(known, total, 1)
+        weight = np.where(known, DISCOUNT * seen / total, 1)
+        chance = (np.maximum(count - DISCOUNT, 0) / total)[arc] + weight[arc] * chance
+    return chance
+
+
+def resolved(arcs: DataFrame) -> DataFrame:
+    """``(key, value)``: the log10 probability of each arc of ``(key, n, asked)`` that is asked for."""
+    near = arcs.groupBy(F.col("key").bitwiseAND((1 << 8 * (NEAR + 1)) - 1).alias("key")).agg(F.sum("n").alias("n")).toArrow().sort_by("key")
+    keys = near.column("key").to_numpy()
+    shared = arcs.sparkSession.sparkContext.broadcast((keys, chances(keys, near.column("n").to_numpy(), range(NEAR + 1), 1 / 256)))
+
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if len(b)]
+        if batches:
+            gram, n, asked = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+            keys, near = shared.value
+            shorter = near[np.searchsorted(keys, gram & (1 << 8 * (NEAR + 1)) - 1)]
+            value = np.log10(chances(gram, n, range(NEAR + 1, CONTEXT + 1), shorter)[asked]).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array(gram[asked]), pa.array(value)], ["key", "value"])
+
+    # Distinct arcs are dealt out, so a passage that is repeated often weighs no more than others.
+    together = F.shiftright("key", 8).bitwiseAND((1 << 8 * (NEAR + 1)) - 1)
+    return arcs.select("key", "n", "asked").repartition(together).mapInArrow(resolve, "key bigint, value float")
+
+
+def common_arcs(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent arcs of ``(key, n)``, at most ``COMMON_ARCS``, and their log10 probabilities."""
+    level = F.floor(F.log2("n") * 8)
+    least, room = None, COMMON_ARCS
+    for found, arcs in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        room -= arcs
+        if room < 0:
+            break
+        least = found
+    asked = F.lit(False) if least is None else level >= least
+    arcs = resolved(counts.select("key", "n", asked.alias("asked"))).toArrow()
+    return arcs.column("key").to_numpy(), arcs.column("value").to_numpy()
+
 
-    size: np.ndarray
-    gram: np.ndarray
-    n: np.ndarray
+@dataclass
+class Arcs:
+    """Arcs and their log10 probabilities, looked up by hash."""
+
+    keys: np.ndarray
+    values: np.ndarray
 
     @cached_property
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The symbol of each byte, and by state and symbol the next state and the log10 probability.
-
-        Bytes that training texts lack share the last symbol. States are numbered by their first arc.
-        """
-        used = np.unique(np.r_[self.gram[self.size == 0], END[0]]).astype(np.int64)
-        symbols = np.full(256, len(used), np.int32)
-        symbols[used] = np.arange(len(used))
-        width = len(used) + 1
-        known = [np.unique(self.gram[self.size == k] >> 8) for k in range(CONTEXT + 1)]
-        first = np.cumsum([0, *map(len, known)])
-        chance = np.full((max(1, first[-1]), width), 1 / 256, np.float32)
-        following = np.zeros(chance.shape, np.int32)
-        for size in range(CONTEXT + 1 if len(known[0]) else 0):
-            gram, n = self.gram[self.size == size], self.n[self.size == size]
-            place = np.searchsorted(known[size], gram >> 8)
-            total, seen = np.bincount(place, n), np.bincount(place)
-            rows = slice(first[size], first[size + 1])
-            if size:
-                # A shorter context is at least as frequent, so the state to fall back to exists.
-                shorter = first[size - 1] + np.searchsorted(known[size - 1], known[size] & (1 << 8 * (size - 1)) - 1)
-                chance[rows], following[rows] = chance[shorter], following[shorter]
-            chance[rows] *= (DISCOUNT * seen / total).astype(np.float32)[:, None]
-            chance[first[size] + place, symbols[gram & 255]] += (n - DISCOUNT) / total[place]
-            if size < CONTEXT:
-                longer = known[size + 1]  # reached from the context without its last byte
-                before = np.searchsorted(known[size], longer >> 8)
-                following[first[size] + before, symbols[longer & 255]] = first[size + 1] + np.arange(len(longer))
-        return symbols, (following * width).ravel(), np.log10(chance).ravel()
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each text with its end.
-
-        Long texts are walked in pieces side by side. A state depends on the last ``CONTEXT`` bytes
-        only, so each piece starts that much earlier to find the state that the one before ends in.
-        """
-        symbols, following, log10 = self.tables
-        buffer = symbols[np.frombuffer(b"".join(START + t + END for t in texts), np.uint8)]
-        ends = np.cumsum([len(t) + CONTEXT + 1 for t in texts])
-        starts = np.r_[0, ends[:-1]].astype(np.int64)
-        pieces = -(-(ends - starts - CONTEXT) // PIECE)
-        owner = np.repeat(np.arange(len(texts)), pieces)
-        first = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        at = starts[owner] + first * PIECE
-        length = np.minimum(ends[owner] - at - CONTEXT, PIECE)
-        order = np.argsort(-length, kind="stable")
-        owner, at, length = owner[order], at[order], length[order]
-        state, total = np.zeros(len(at), np.int32), np.zeros(len(at))
-        for k in range(CONTEXT):
-            state = following[state + buffer[at + k]]
-        open_ = np.searchsorted(-length, -np.arange(length.max(initial=0)), "left")  # pieces longer than k
-        for k, n in enumerate(open_):
-            arc = state[:n] + buffer[at[:n] + (k + CONTEXT)]
-            total[:n] += log10[arc]
-            state[:n] = following[arc]
-        return np.bincount(owner, total, len(texts))
-
-
-def automaton(counts: DataFrame) -> Automaton:
-    """The automaton of the n-gram counts ``(key, n)`` of a corpus; without any, all bytes are alike."""
-    sizes = F.explode(F.array(*map(F.lit, range(CONTEXT + 1))))
-    grams = counts.select("key", "n", sizes.alias("size")).withColumn(
-        "gram", F.col("key").bitwiseAND(F.expr("shiftleft(1L, 8 * (size + 1)) - 1"))
-    )
-    grams = grams.groupBy("size", "gram").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("gram", 8))
-    grams = stored(grams, "lm-grams")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    contexts = grams.groupBy("size", "context").agg(F.sum("n").alias("total"))
-    contexts = contexts.where((F.col("size") == 0) | (F.col("total") * STATES >= total))
-    arcs = grams.join(contexts, ["size", "context"]).select("size", "gram", "n").toArrow().sort_by([("size", "ascending"), ("gram", "ascending")])
-    return Automaton(*(arcs.column(c).to_numpy() for c in ("size", "gram", "n")))
+    def tables(self) -> list[tuple[np.uint64, np.ndarray, np.ndarray]]:
+        """Tables with one arc a slot; each takes those that found their slot in the one before taken."""
+        keys, values, tables = self.keys, self.values, []
+        while len(keys):
+            bits = np.uint64(64 - (2 * len(keys)).bit_length())
+            slot, own = np.unique(self.slots(keys, bits, len(tables)), return_index=True)
+            held = np.full(1 << 64 - int(bits), -1, np.int64)
+            value = np.zeros(len(held), np.float32)
+            held[slot], value[slot] = keys[own], values[own]
+            tables.append((bits, held, value))
+            keys, values = np.delete(keys, own), np.delete(values, own)
+        return tables
+
+    @staticmethod
+    def slots(keys: np.ndarray, bits: np.uint64, turn: int) -> np.ndarray:
+        mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * 0x5851F42D4C957F2D * turn & (1 << 64) - 1)
+        return (mixed >> bits).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of ``keys``, 0 for those not held, and the places of these."""
+        found, left = np.zeros(len(keys), np.float32), np.arange(len(keys))
+        for turn, (bits, held, value) in enumerate(self.tables):
+            asked = keys[left]
+            slot = self.slots(asked, bits, turn)
+            hit = held[slot] == asked
+            found[left[hit]] = value[slot[hit]]
+            left = left[~hit]
+        return found, left
+
+
+def arcs_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The arcs that texts take up to their ends, one a byte, and the number of the text of each."""
+    sizes = np.array([len(t) + 1 for t in texts], np.int64)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    every = windows(np.frombuffer(b"".join(START + t + END for t in texts), np.uint8))
+    return every[np.arange(len(owner)) + owner * CONTEXT], owner
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -215,14 +228,15 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     words = counts.where(F.col("kind") == WORD).select(F.col("key").alias("word"), F.col("n").alias("seen"))
     tokens, distinct = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("seen")).first()
     common = words.where(F.col("seen") * COMMON >= tokens).orderBy("word").toArrow()  # at most COMMON rows
+    grams = counts.where(F.col("kind") == BYTES).select("key", "n")
     model = spark.sparkContext.broadcast((
-        automaton(counts.where(F.col("kind") == BYTES).select("key", "n")),
+        Arcs(*common_arcs(grams)),
         common.column("word").to_numpy(),
         np.log10(common.column("seen").to_numpy() + 1.0),
     ))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine, known, logs = model.value
+        arcs, known, logs = model.value
         for batch in batches:
             for start in range(0, len(batch), ROWS):
                 few = batch.slice(start, ROWS)
@@ -235,24 +249,36 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
                 every = np.concatenate(keys)
                 place = np.minimum(np.searchsorted(known, every), max(len(known) - 1, 0))
                 hit = known[place] == every if len(known) else np.zeros(len(every), bool)
-                per_text = lambda of, weights=None: np.bincount(owner[of], weights, len(keys))
-                ends = np.r_[0, np.cumsum(per_text(~hit))].astype(np.int32)
+                taken, taker = arcs_of(texts)
+                chance, missed = arcs.find(taken)
+                per_text = lambda of, weights=None: np.bincount(of, weights, len(keys))
+                lists = lambda of, values: pa.ListArray.from_arrays(np.r_[0, np.cumsum(per_text(of))].astype(np.int32), values)
                 columns = [
-                    few.column(0), pa.array(list(map(len, keys)), pa.int64()), pa.array(per_text(hit), pa.int64()),
-                    pa.array(per_text(hit, logs[place[hit]]), pa.float64()), pa.array(machine.score(texts)), pa.ListArray.from_arrays(ends, every[~hit]),
+                    few.column(0), pa.array(list(map(len, keys)), pa.int64()), pa.array(per_text(owner[hit]), pa.int64()),
+                    pa.array(per_text(owner[hit], logs[place[hit]]), pa.float64()), pa.array(per_text(taker, chance), pa.float64()),
+                    lists(owner[~hit], every[~hit]), lists(taker[missed], taken[missed]),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_common", "common_log", "score", "rare"])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_common", "common_log", "common_score", "words", "arcs"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     scored = rows.mapInArrow(
-        score, f"id {id_type}, n_tokens bigint, n_common bigint, common_log double, score double, rare array<bigint>"
+        score,
+        f"id {id_type}, n_tokens bigint, n_common bigint, common_log double, common_score double, words array<bigint>, arcs array<bigint>",
     )
     # The number of a row is stored with it, so it stays the same however often a task is repeated.
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "lm-scores")
-    asked = scored.select("row", F.explode("rare").alias("word"))
-    rare = asked.join(words.where(F.col("seen") * COMMON < tokens), "word").groupBy("row").agg(
-        F.count("seen").alias("n_rare"), F.sum(F.log10(F.col("seen") + 1)).alias("rare_log")
+    asked = [scored.select("row", F.lit(kind).alias("kind"), F.explode(c).alias("key")) for kind, c in ((WORD, "words"), (BYTES, "arcs"))]
+    wanted = asked[1].select("key", F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("asked")).distinct()
+    values = [
+        words.where(F.col("seen") * COMMON < tokens).select(F.lit(WORD).alias("kind"), F.col("word").alias("key"), F.log10(F.col("seen") + 1).alias("value")),
+        resolved(grams.withColumn("asked", F.lit(False)).union(wanted)).select(F.lit(BYTES).alias("kind"), "key", F.col("value").cast("double")),
+    ]
+    is_word = F.col("kind") == WORD
+    rare = asked[0].union(asked[1]).join(values[0].union(values[1]), ["kind", "key"]).groupBy("row").agg(
+        F.count_if(is_word).alias("n_rare"),
+        F.sum(F.when(is_word, F.col("value"))).alias("rare_log"),
+        F.sum(F.when(~is_word, F.col("value"))).alias("rare_score"),
     )
     return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_column),
@@ -260,7 +286,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),
-        "score",
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
 
 

@@ -49,9 +49,10 @@ def test_counts_do_not_depend_on_buffers(spark):
     assert small == large
 
 
-@pytest.mark.parametrize("common", [1, 1 << 19])
-def test_scores(spark, monkeypatch, common):
+@pytest.mark.parametrize("common, arcs", [(1, 0), (1, 20), (1 << 19, 1 << 21)])
+def test_scores(spark, monkeypatch, common, arcs):
     monkeypatch.setattr(lm, "COMMON", common)
+    monkeypatch.setattr(lm, "COMMON_ARCS", arcs)
     frame = lambda texts: spark.createDataFrame([(k // 2 or None, t, "x") for k, t in enumerate(texts)], SCHEMA)
     got = lm.score_texts(frame(ASKED), frame(TRAINING)).collect()
     columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
@@ -60,6 +61,13 @@ def test_scores(spark, monkeypatch, common):
         assert found == pytest.approx(wanted, rel=1e-5)
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    training = ["the dog " * 60000, "a zebra quietly hums"]  # made up: one source outweighs the other
+    frame = lambda texts: spark.createDataFrame([(1, t, "x") for t in texts], SCHEMA)
+    got = lm.score_texts(frame(training[1:]), frame(training)).first()["score"]
+    assert got == pytest.approx(next(plain(training, training[1:]))[-1], rel=1e-5)
+
+
 def test_without_training(spark):
     none, some = (spark.createDataFrame(rows, SCHEMA) for rows in ([], [(1, "ab", "x")]))
     assert lm.score_texts(some, none).first()["score"] == pytest.approx(3 * math.log10(1 / 256), rel=1e-5)
