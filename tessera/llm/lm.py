@@ -1,6 +1,6 @@
 """Log-probabilities of texts under a backoff automaton, and under plain word frequencies.
 
-The model predicts a text byte by byte from up to five bytes before. Its n-grams are counted over
+The model predicts a text byte by byte from up to six bytes before. Its n-grams are counted over
 all training texts and smoothed by absolute discounting. Every context of the training texts is a
 state and every n-gram an arc, however rare. A byte that a state has not seen is found along failure
 arcs to ever shorter contexts, each at its weight. A state is the last bytes read, so the arc of
@@ -29,13 +29,13 @@ from tessera.llm.folds import fold_of
 from tessera.sources.readers import read_table
 from tessera.storage import stored
 
-CONTEXT = 5  # bytes; with the byte they predict they must fit in a bigint
+CONTEXT = 6  # bytes; with the byte they predict they must fit in a bigint
 NEAR = 2  # bytes of context whose arcs fit in memory for any corpus: there are at most 2^24
 COMMON_ARCS = 1 << 21  # arcs sent to the tasks, at most
 COMMON = 1 << 19  # common words, at most
 DISCOUNT = 0.75
 BUFFERED = 1 << 21  # counts held by a task before they are merged
-ROWS = 1024  # texts that a task splits into words at once
+ROWS = 128  # texts that a task scores at once; their arcs take many times the room of the text
 FOLDS, HELD_OUT = 7, 2
 END = b"\n"  # ends a text; white space cannot be part of a word
 START = END * CONTEXT

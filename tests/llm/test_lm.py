@@ -68,6 +68,12 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     assert got == pytest.approx(next(plain(training, training[1:]))[-1], rel=1e-5)
 
 
+def test_six_bytes_before_tell_what_follows(spark):
+    frame = lambda *texts: spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], SCHEMA)
+    scores = {r["doc_id"]: r["score"] for r in lm.score_texts(frame("1abcdey", "1abcdez"), frame("1abcdey", "2abcdez")).collect()}
+    assert scores[0] > scores[1] + 0.1
+
+
 def test_without_training(spark):
     none, some = (spark.createDataFrame(rows, SCHEMA) for rows in ([], [(1, "ab", "x")]))
     assert lm.score_texts(some, none).first()["score"] == pytest.approx(3 * math.log10(1 / 256), rel=1e-5)
