@@ -63,30 +63,23 @@ def plain_words(sentence: str) -> str:
 # A semicolon ends a sentence too, so a known sentence may be several pieces of text.
 KNOWN = {plain_words(piece): f"{name}{k or ''}" for name, text in SENTENCES.items() for k, piece in enumerate(re.split(SENTENCE_END, text))}
 PIECES = {name: len(re.split(SENTENCE_END, text)) for name, text in SENTENCES.items()}
-LONGEST = max(len(s.split()) for s in KNOWN)
+# A known sentence that fills whole lines, the longest that fits.
+WHOLE_LINES = r"(?<![^\n])(" + "|".join(k.replace(" ", r"[ \n]") for k in sorted(KNOWN, key=len, reverse=True)) + r")(?![^\n])"
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order.
 
-    A sentence may run over several lines, and may start on any line: text before it that lacks a
-    full stop, such as a heading, does not hide it. Every line has a word, so no more lines are
-    tried than the longest known sentence has words.
+    A sentence may run over several lines, and may start and end on any line: text before or after
+    it without a full stop between, such as a heading, does not hide it.
     """
     known = F.create_map(*(F.lit(x) for pair in KNOWN.items() for x in pair))
-    lines = lambda s: F.filter(
-        F.transform(F.split(F.lower(s), "\n"), lambda x: F.trim(F.regexp_replace(x, "[^a-z0-9]+", " "))), lambda x: x != ""
+    lines = lambda s: F.array_join(
+        F.filter(F.transform(F.split(F.lower(s), "\n"), lambda x: F.trim(F.regexp_replace(x, "[^a-z0-9]+", " "))), lambda x: x != ""), "\n"
     )
-
-    def found(own: Column) -> Column:
-        tails = F.transform(
-            F.filter(F.sequence(F.lit(0), F.least(F.size(own), F.lit(LONGEST))), lambda k: k > 0),
-            lambda k: F.try_element_at(known, F.array_join(F.slice(own, -k, k), " ")),
-        )
-        return F.get(F.filter(tails, lambda x: x.isNotNull()), F.lit(0))
-
     sentences = F.transform(F.split(F.coalesce(text.cast("string"), F.lit("")), SENTENCE_END), lines)
-    return F.filter(F.transform(sentences, found), lambda x: x.isNotNull())
+    found = F.flatten(F.transform(sentences, lambda s: F.regexp_extract_all(s, F.lit(WHOLE_LINES), F.lit(1))))
+    return F.transform(found, lambda s: F.try_element_at(known, F.translate(s, "\n", " ")))
 
 
 def licenses_of(ids: Column) -> Column:

@@ -21,6 +21,8 @@ def test_scan(spark):
         ("It was not released under the MIT License.", []),
         (S["mit-keep"], []),
         ("word\n" * 20000 + S["gpl3-name"], ["GPL-3.0-only"]),
+        ("Released under the MIT License\nContributions welcome.", ["MIT"]),
+        ("Licensed under CC BY 4.0\nReleased under\nthe MIT License\nThanks", ["CC-BY-4.0", "MIT"]),
         (None, []), ("", []),
     ]
     df = spark.createDataFrame([(k, text, "clash") for k, (text, _) in enumerate(cases)] * 2, "doc_id bigint, text string, licenses string")
