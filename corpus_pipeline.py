@@ -35,10 +35,15 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+    """One row, of a document with the smallest id, of each group of near-duplicates.
+
+    Rows are told apart by a stored number, so repeated and null ids do not keep further rows.
+    """
+    rows = stored(whole_rows(docs).withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows).select("doc_id", "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), F.col("doc_id").alias("row"))
+    first = rows.join(groups, "doc_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first.row").alias("doc_id")), "doc_id", "left_semi").select("doc.*")
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
