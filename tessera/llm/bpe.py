@@ -14,6 +14,7 @@ boundary to boundary, across further cuts where a chunk has no boundary of its o
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
@@ -25,19 +26,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bitmaps import with_mark
 from tessera.sources.readers import read_table
 from tessera.storage import stored
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how byte-level BPE splits text
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_WHITE = re.compile(f"(?<![{WHITE}])[{WHITE}]{{100000,}}")  # more than the split pattern can take back
 CHUNK_BITS = 11  # a chunk has 2^11 bytes on average
 MIXED = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)  # a random number for each byte
-BITMAP_BITS = 1 << 27  # 16 MB
 ROWS = 256  # texts whose tokens a task holds at once
 
 
 @cache
-def encoding(tokenizer_json: str):
-    """The encoder of a byte-level BPE tokenizer, from the text of its JSON file."""
+def encoding(tokenizer_json: str, words: str = WORDS):
+    """The encoder of a byte-level BPE tokenizer, from the text of its JSON file.
+
+    Pairs are merged within the pieces that the pattern ``words`` makes.
+    """
     import tiktoken
 
     spec = json.loads(tokenizer_json)
@@ -51,7 +57,7 @@ def encoding(tokenizer_json: str):
     merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
     if merged != sorted(merged):
         raise ValueError("the tokenizer's ids do not follow the order of its merges")
-    return tiktoken.Encoding("bpe", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("bpe", pat_str=words, mergeable_ranks=ranks, special_tokens=special)
 
 
 def shared_spans(data: bytes, chunk_bits: int = CHUNK_BITS) -> list[tuple[int, int]]:
@@ -70,10 +76,26 @@ def shared_spans(data: bytes, chunk_bits: int = CHUNK_BITS) -> list[tuple[int, i
     return [(int(s), int(e)) for s, e in zip(starts, ends) if s < e]
 
 
-def encode_text(encoder, data: bytes, known: list[dict] | None = None) -> np.ndarray:
+def token_ids(tokenizer_json: str, text: str) -> list[int]:
+    """Token ids of a text, with any amount of white space in a row.
+
+    White space is one piece, but for its last character if text follows: that may belong to the
+    word after it.
+    """
+    encoder, ids, at = encoding(tokenizer_json), [], 0
+    for run in LONG_WHITE.finditer(text):
+        ends = run.end() == len(text) or text.startswith(tuple(encoder.special_tokens_set), run.end())
+        end = run.end() if ends else run.end() - 1
+        ids += encoder.encode(text[at : run.start()], allowed_special="all")
+        ids += encoding(tokenizer_json, r"[\s\S]+").encode(text[run.start() : end], disallowed_special=())
+        at = end
+    return ids + encoder.encode(text[at:], allowed_special="all")
+
+
+def encode_text(tokenizer_json: str, data: bytes, known: list[dict] | None = None) -> np.ndarray:
     """Token ids of a UTF-8 text; ``known`` holds spans of it that are encoded already."""
     parts, at = [], 0
-    encode = lambda piece: np.array(encoder.encode(piece.decode(), allowed_special="all"), np.int32)
+    encode = lambda piece: np.array(token_ids(tokenizer_json, piece.decode()), np.int32)
     for span in sorted(known or (), key=lambda k: k["start"]):
         if span["start"] < at:  # the same span again, from a repeated row
             continue
@@ -125,25 +147,23 @@ def encode(
     shared = stored(shared.select("key", "first"), "shared-chunks")
     members = stored(found.join(shared.select("key"), "key"), "shared-places")
     wanted = shared.groupBy("first.row", "first.content").agg(F.collect_list(F.struct("first.start", "first.end", "key")).alias("spans"))
-    rows = marked(rows, members)
+    rows = with_mark(rows, members, "content", "shares")
     sharing = rows.where("shares").select("id", "text", "row", "content")
 
     def encode_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(tokenizer.value)
         for batch in batches:
             key, ids = [], []
             for data, spans in zip(batch.column(0), batch.column(1)):
                 for span in spans.as_py() or ():
                     key.append(span["key"])
-                    ids.append(encode_text(encoder, data.as_py()[span["start"] : span["end"]]).tobytes())
+                    ids.append(encode_text(tokenizer.value, data.as_py()[span["start"] : span["end"]]).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(key, pa.binary()), pa.array(ids, pa.binary())], ["key", "ids"])
 
     def encode_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(tokenizer.value)
         for batch in batches:
             for start in range(0, len(batch), ROWS):  # a few at a time: tokens take more room than text
                 few = batch.slice(start, ROWS)
-                ids = [encode_text(encoder, d.as_py(), k.as_py()) for d, k in zip(few.column(1), few.column(2))]
+                ids = [encode_text(tokenizer.value, d.as_py(), k.as_py()) for d, k in zip(few.column(1), few.column(2))]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([few.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["id", "ids"])
 
@@ -157,21 +177,6 @@ def encode(
     return known.mapInArrow(encode_rest, result).union(alone.mapInArrow(encode_rest, result)).withColumnRenamed("id", id_column)
 
 
-def marked(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """``rows`` with ``shares``: true if ``content`` is one of those of ``members``, and seldom otherwise.
-
-    The bitmap has one bit for each remainder of the content hash, in at most 4096 rows of 4 KB.
-    """
-    slot = F.pmod("content", F.lit(BITMAP_BITS))
-    bits = members.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
-    )
-    asked = rows.withColumns({"bucket": F.bitmap_bucket_number(slot), "bit": F.bitmap_bit_position(slot)})
-    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
-    shares = F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False))
-    return asked.join(F.broadcast(bits), "bucket", "left").select(*rows.columns, shares.alias("shares"))
-
-
 def decode(tokens: DataFrame, tokenizer: Broadcast, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
     """``tokens`` with the text that its ids stand for, special tokens included. Null ids: null."""
 

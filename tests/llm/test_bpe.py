@@ -31,6 +31,12 @@ def test_ids_and_text_are_those_of_whole_texts(spark):
     assert sorted(((r["doc_id"], r["ids"], r["text"]) for r in got), key=repr) == sorted(wanted, key=repr)
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b", "x" + " " * 300_000 + "y" + "\t " * 90_000 + "<|endoftext|>"], ids=["spaces", "line ends", "mixed"])
+def test_very_long_white_space(text):
+    with open(PATH, encoding="utf-8") as file:
+        assert bpe.token_ids(file.read(), text) == Tokenizer.from_file(PATH).encode(text, add_special_tokens=False).ids
+
+
 def test_shared_passage_is_cut_alike():
     passage = " ".join(random.Random(1).choices(["one", "three", "of", "seven"], k=5000)).encode()
     alone = {passage[s:e] for s, e in bpe.shared_spans(passage)}

@@ -41,7 +41,19 @@ def test_hits(spark, monkeypatch, broadcast_rows, items):
     assert sorted(found, key=repr) == sorted(((d, *plain(t, items)) for d, t in DOCS), key=repr)
 
 
-def test_removal(spark):
+def test_many_windows_are_joined_by_hash(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", 0)
+    docs = spark.createDataFrame(DOCS, "doc_id bigint, text string")
+    plan = decontaminate.window_hits(docs, spark.createDataFrame(ITEMS, "item_id bigint, text string"))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    join = next(line for line in text.splitlines() if "Join Inner" in line and "check" in line)
+    below = text.split(join)[1]
+    assert "found" not in below.splitlines()[1] and "all#" not in below.splitlines()[1]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_removal(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", broadcast_rows)
     docs = spark.createDataFrame([(*d, 1, "n") for d in DOCS], "doc_id bigint, text string, hits int, id string")
     items = spark.createDataFrame(ITEMS, "item_id bigint, text string")
     clean = [(d, t) for d, t in DOCS if not plain(t, ITEMS)[1]]
