@@ -32,6 +32,7 @@ from tessera.storage import stored
 
 BEST = 10
 QUERY_BLOCK = 500
+TREES_OF_A_TASK = 8
 TREE_DOCUMENTS, TIP_DOCUMENTS = 8192, 16
 TREE_CELLS = 1 << 22  # counts that the nodes of a tree may hold
 PIECE = 1 << 20  # bytes of a text that are cut into terms at once
@@ -59,20 +60,19 @@ def part_of_score(count: np.ndarray, factor: np.ndarray) -> np.ndarray:
 class Tree:
     """Documents in the order of their paths, and the nodes above them.
 
-    ``starts`` has each document's place in ``terms`` and ``counts``. A node covers documents ``low`` to
-    ``high`` and has its children at ``first`` to ``last``; a tip has none.
+    ``starts`` has each document's place in ``terms`` and ``parts``, what each term adds to a score. A node
+    covers documents ``low`` to ``high`` and has its children at ``first`` to ``last``; a tip has none. For
+    every node and term, ``most`` is more than the term adds in any document below, or equal.
     """
 
     starts: np.ndarray
     terms: np.ndarray
-    counts: np.ndarray
-    factor: np.ndarray
+    parts: np.ndarray
     low: list[int]
     high: list[int]
     first: list[int]
     last: list[int]
     most: np.ndarray
-    least_factor: np.ndarray
 
 
 def grow(vectors: list[tuple[np.ndarray, np.ndarray]], factor: np.ndarray, n_terms: int) -> tuple[Tree, np.ndarray]:
@@ -115,7 +115,10 @@ def grow(vectors: list[tuple[np.ndarray, np.ndarray]], factor: np.ndarray, n_ter
         else:
             most[k] = most[first[k] : last[k]].max(0)
             least[k] = least[first[k] : last[k]].min()
-    return Tree(starts, terms, counts, factor[order], low, high, first, last, most, least), order
+    parts = part_of_score(counts, np.repeat(factor[order], np.diff(starts)))
+    for row, factor_below in zip(most, least):
+        row[:] = part_of_score(row.astype(np.int64), factor_below)
+    return Tree(starts, terms, parts, low, high, first, last, most), order
 
 
 def search(tree: Tree, order: np.ndarray, terms: np.ndarray, weights: np.ndarray, beat: int, best: int) -> list[tuple[int, int]]:
@@ -123,7 +126,7 @@ def search(tree: Tree, order: np.ndarray, terms: np.ndarray, weights: np.ndarray
 
     ``order`` has the number of each document in the tree.
     """
-    bound = (part_of_score(tree.most[:, terms].astype(np.int64), tree.least_factor[:, None]) * weights).sum(1)
+    bound = tree.most[:, terms].astype(np.int64) @ weights
     weight_of = np.zeros(tree.most.shape[1], np.int64)
     weight_of[terms] = weights
     found: list[tuple[int, int]] = []
@@ -138,9 +141,8 @@ def search(tree: Tree, order: np.ndarray, terms: np.ndarray, weights: np.ndarray
             continue
         a, b = tree.low[node], tree.high[node]
         own = slice(tree.starts[a], tree.starts[b])
-        factor = np.repeat(tree.factor[a:b], np.diff(tree.starts[a : b + 1]))
-        scores = np.add.reduceat(weight_of[tree.terms[own]] * part_of_score(tree.counts[own], factor), tree.starts[a:b] - tree.starts[a])
-        good = np.flatnonzero(scores >= beat)
+        scores = np.add.reduceat(weight_of[tree.terms[own]] * tree.parts[own], tree.starts[a:b] - tree.starts[a])
+        good = (scores >= beat).nonzero()[0]
         if len(good):
             found = sorted(found + list(zip((-scores[good]).tolist(), order[good + a].tolist())))[:best]
             beat = -found[-1][0] if len(found) == best else beat
@@ -223,7 +225,10 @@ def search_block(docs: DataFrame, items: list[Counter], id_column: str, text_col
         if told:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*told), types)], ["query", "score", "id"])
 
-    found = vectors.where(F.size("terms") > 0).mapInArrow(search_trees, f"query int, score bigint, id {id_type}")
+    # The vectors are small, but searching them takes time, so they are dealt to more tasks than they would fill.
+    trees = math.ceil(n_docs / TREE_DOCUMENTS)
+    tasks = max(1, min(trees, spark.sparkContext.defaultParallelism), trees // TREES_OF_A_TASK)
+    found = vectors.where(F.size("terms") > 0).repartition(tasks).mapInArrow(search_trees, f"query int, score bigint, id {id_type}")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id")))
     return found.withColumn("rank", rank).where(F.col("rank") <= best)
 
