@@ -114,10 +114,13 @@ def tokenizer_text(spark: SparkSession, path: str) -> Broadcast:
 
 
 def encode(
-    docs: DataFrame, tokenizer: Broadcast, id_column: str = "doc_id", text_column: str = "text", chunk_bits: int = CHUNK_BITS
+    docs: DataFrame, tokenizer: Broadcast, id_column: str = "doc_id", text_column: str = "text", chunk_bits: int = CHUNK_BITS,
+    decoded: bool = False,
 ) -> DataFrame:
     """``(id, ids)``: the token ids of every whole text of ``docs``, other columns aside.
 
+    With ``decoded`` there is also ``text``, what ``decode`` makes of the ids, from the same Python workers.
+
     The ids are those of encoding each text as one piece. A null or empty text has none. Strings
     of special tokens inside a text become those tokens. Every row gives one row, also repeated
     rows and rows with a null id; an empty table gives an empty result.
@@ -159,13 +162,16 @@ def encode(
                     ids.append(encode_text(tokenizer.value, data.as_py()[span["start"] : span["end"]]).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(key, pa.binary()), pa.array(ids, pa.binary())], ["key", "ids"])
 
+    columns = ["id", "ids", "text"][: 2 + decoded]
+
     def encode_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), ROWS):  # a few at a time: tokens take more room than text
                 few = batch.slice(start, ROWS)
                 ids = [encode_text(tokenizer.value, d.as_py(), k.as_py()) for d, k in zip(few.column(1), few.column(2))]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([few.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["id", "ids"])
+                texts = [pa.array([text_of(tokenizer.value, i) for i in ids], pa.string())] if decoded else []
+                yield pa.RecordBatch.from_arrays([few.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids)), *texts], columns)
 
     # Both joins deal out the same columns of the same documents, so Spark shuffles them once.
     once = sharing.join(wanted, ["row", "content"], "left").select("text", "spans", "id")
@@ -173,20 +179,24 @@ def encode(
     places = members.join(once, "key").groupBy("row", "content").agg(F.collect_set(F.struct("start", "end", "ids")).alias("known"))
     known = sharing.join(places, ["row", "content"], "left").select("id", "text", "known")
     alone = rows.where("not shares").select("id", "text", F.lit(None).cast(places.schema["known"].dataType).alias("known"))
-    result = f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>"
+    result = f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>" + ", text string" * decoded
     return known.mapInArrow(encode_rest, result).union(alone.mapInArrow(encode_rest, result)).withColumnRenamed("id", id_column)
 
 
+def text_of(tokenizer_json: str, ids: np.ndarray) -> str:
+    """The text of token ids, special tokens included; bytes that make no character become U+FFFD."""
+    return encoding(tokenizer_json).decode_bytes(ids.tolist()).decode("utf-8", "replace")
+
+
 def decode(tokens: DataFrame, tokenizer: Broadcast, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
     """``tokens`` with the text that its ids stand for, special tokens included. Null ids: null."""
 
     @F.pandas_udf("string")
-    def text_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = encoding(tokenizer.value)
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for ids in batches:
-            yield ids.map(lambda x: None if x is None else encoder.decode_bytes(x.tolist()).decode("utf-8", "replace"))
+            yield ids.map(lambda x: None if x is None else text_of(tokenizer.value, x))
 
-    return tokens.withColumn(text_column, text_of(ids_column))
+    return tokens.withColumn(text_column, texts(ids_column))
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -197,7 +207,7 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None
     import os
 
     tokenizer = tokenizer_text(spark, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens = decode(encode(read_table(spark, folder, "documents"), tokenizer), tokenizer)
+    tokens = encode(read_table(spark, folder, "documents"), tokenizer, decoded=True)
     return tokens.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

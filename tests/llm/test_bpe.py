@@ -25,7 +25,9 @@ def test_ids_and_text_are_those_of_whole_texts(spark):
     texts = odd_texts()
     rows = [(k // 2, t, 1, "x") for k, t in enumerate(texts)] + [(None, "no id", 1, "x")]
     vocabulary = bpe.tokenizer_text(spark, PATH)
-    got = bpe.decode(bpe.encode(spark.createDataFrame(rows, SCHEMA), vocabulary, chunk_bits=6), vocabulary).collect()
+    tokens = bpe.encode(spark.createDataFrame(rows, SCHEMA), vocabulary, chunk_bits=6, decoded=True)
+    assert {r["text"] == r["again"] for r in bpe.decode(tokens, vocabulary, text_column="again").collect()} == {True}
+    got = tokens.collect()
     whole = Tokenizer.from_file(PATH)
     wanted = [(r[0], whole.encode(r[1] or "", add_special_tokens=False).ids, r[1] or "") for r in rows]
     assert sorted(((r["doc_id"], r["ids"], r["text"]) for r in got), key=repr) == sorted(wanted, key=repr)
