@@ -54,7 +54,7 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and the text decoded from them."""
     tokenizer = bpe.tokenizer_text(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    return bpe.encode(docs, tokenizer, decoded=True)
 
 
 STAGES = [
