@@ -22,7 +22,7 @@ def jobs() -> dict[str, Callable]:
             "salt_bucket_counts", "split_keys_paybill", "hex_region_ranges", "assign_paybill_regions",
             "region_row_counts", "split_oversized_regions", "bulk_load_paybill", "region_layout_audit", "salted_bulk_load",
             "partition_by_salt", "approx_split_keys", "approx_distinct_members", "approx_hot_keys",
-            "approx_region_counts", "approx_daily_key_count",
+            "approx_region_counts", "approx_daily_key_count", "compare_key_designs",
             "lookup_paybill_keys", "paybill_changed_cells", "paybill_month_close",
         ),
         ledger: (
@@ -30,7 +30,7 @@ def jobs() -> dict[str, Callable]:
             "index_ledger_members", "hashed_bulk_load",
         ),
         daily: ("load_daily_text", "daily_rejected_lines", "daily_load_counts", "daily_key_overwrites"),
-        category: ("import_category_tsv", "category_load_counts", "category_rejected_lines"),
+        category: ("import_category_tsv", "category_paths", "category_load_counts", "category_rejected_lines"),
         contacts: (
             "latest_contact_cells", "upsert_contact_puts", "reindex_after_upsert", "scan_contact_rows",
             "contact_rows_flat", "get_touched_contacts", "first_cell_value", "select_contact_cells",

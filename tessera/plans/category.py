@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.cells import latest_records, to_cells
+from tessera.operators.hierarchy import climb
 from tessera.operators.layout import collect_splits, split_keys
 from tessera.operators.records import name_fields, with_bounded_fields
 from tessera.plans.lines import quarantine
@@ -85,6 +86,19 @@ def import_category_tsv(spark: SparkSession, folder: str) -> DataFrame:
     return read_category_table(spark, table)
 
 
+def category_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each category stands in the tree: its top ancestor, depth and path of names.
+
+    ``status`` is ``rooted``, ``orphan`` if the top names a parent that does not exist, or ``cycle``, also
+    below one; a cycle has no top, depth or path.
+    """
+    winners = latest_records(category_records(split_categories(read_categories(spark, folder))), "row_key", VERSION, CATEGORY_FIELDS)
+    nodes = stored(winners.select("id", "name", F.when(F.col("pid") != "0", F.col("pid")).alias("pid")), "category_nodes")
+    ways = climb(nodes, "id", "pid", "name")
+    status = F.when(F.col("top").isNull(), "cycle").when(F.col("beyond").isNull(), "rooted").otherwise("orphan")
+    return ways.select(F.col("node").alias("id"), status.alias("status"), F.col("top").alias("top_id"), "depth", "path")
+
+
 def category_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per category file: lines read, kept and dropped by the seven-field rule, distinct kept ids."""
     split = split_categories(read_categories(spark, folder))
@@ -108,5 +122,6 @@ def category_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 CATEGORY_CELLS_SQL = compose("category_split", "category_cells")
+CATEGORY_PATHS_SQL = compose("category_paths")
 CATEGORY_FILE_COUNTS_SQL = compose("category_split", "category_file_counts")
 CATEGORY_REJECTED_SQL = compose("category_split", "category_rejected")

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hashed_id_key
 from tessera.functions.text import field
-from tessera.operators.cells import select_cells, to_cells
+from tessera.operators.cells import select_cells
 from tessera.operators.layout import collect_splits, split_keys
 from tessera.operators.ranking import rank_by_offset
 from tessera.operators.records import with_fields
-from tessera.plans.lines import load_mapping, mapped_columns, per_file_counts, quarantine
+from tessera.plans.lines import Mapping, load_mapping, mapped_cells, per_file_counts, quarantine
 from tessera.sinks.keyed_table import range_partitioned, read_cells, write_load, write_partitioned
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
@@ -62,9 +62,9 @@ def keyed_lines(lines: DataFrame, load_time_ms: int = LOAD_TIME_MS) -> DataFrame
     return numbered.withColumn("row_key", hashed_id_key("id", F.lit(load_time_ms)))
 
 
-def ledger_cells(keyed: DataFrame, mapping: dict[str, dict[str, int]], keep=()) -> DataFrame:
+def ledger_cells(keyed: DataFrame, mapping: Mapping, keep=()) -> DataFrame:
     """One cell per accepted line and mapping entry, carrying the line number as its version."""
-    return to_cells(keyed.withColumn("version", F.struct("id")), mapped_columns(mapping), keep=("version", *keep))
+    return mapped_cells(keyed.withColumn("version", F.struct("id")), mapping, keep=("version", *keep))
 
 
 def load_ledger(spark: SparkSession, lines: DataFrame, mapping_df: DataFrame, table: str, load_id: str) -> dict:
@@ -181,7 +181,7 @@ def hashed_bulk_load(spark: SparkSession, folder: str, regions: int = SPLIT_REGI
     ids = spark.range(1, keyed.count() + 1).select(hashed_id_key("id", F.lit(LOAD_TIME_MS)).alias("row_key"))
     splits = [bytes(s) for s in collect_splits(split_keys(ids, "row_key", regions, already_distinct=True))]
     parted = range_partitioned(keyed, splits)
-    cells = to_cells(parted, mapped_columns(mapping), keep=("region",)).sortWithinPartitions(
+    cells = mapped_cells(parted, mapping, keep=("region",)).sortWithinPartitions(
         "region", "row_key", "family", "qualifier"
     )
     path = run_folder(spark, "ledger_bulk")

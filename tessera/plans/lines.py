@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import field
+from tessera.operators.cells import to_cells
 from tessera.sinks.keyed_table import write_quarantine
 from tessera.storage import run_folder
 
 LINE_KEY = ("source_file", "byte_offset")
-# Largest column mapping compiled into a plan; a mapping is configuration, one row per cell.
-MAX_MAPPING_ROWS = 10_000
+# Column mappings up to this size are compiled into the plan, larger ones are joined.
+INLINE_MAPPING_ROWS = 1_000
 
 
 def quarantine(spark: SparkSession, rejected: DataFrame, name: str) -> DataFrame:
@@ -37,32 +38,45 @@ def per_file_counts(lines: DataFrame, kept: Column, names: Sequence[str] = ("lin
     )
 
 
-def load_mapping(mapping: DataFrame, target_table: str, max_fields: int | None = None) -> dict[str, dict[str, int]]:
-    """A column mapping as {family: {qualifier: field position}} for one target table.
+Mapping = dict[str, dict[str, int]] | DataFrame
 
-    The mapping is configuration (one row per stored column), checked for size and compiled into
-    the plan as literals. A position past ``max_fields`` is an error: that column could never
-    be filled.
+
+def load_mapping(mapping: DataFrame, target_table: str, max_fields: int | None = None) -> Mapping:
+    """The column mapping of one target table, checked: ``{family: {qualifier: field position}}``.
+
+    A mapping of more than ``INLINE_MAPPING_ROWS`` rows stays a table of ``family``, ``qualifier`` and
+    ``position``; ``mapped_cells`` takes either. A position past ``max_fields`` is an error: that column
+    could never be filled.
     """
-    rows = (
-        mapping.filter(F.col("target_table") == F.lit(target_table))
-        .select("family", "qualifier", "position")
-        .distinct()
-        .limit(MAX_MAPPING_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_MAPPING_ROWS:
-        raise ValueError(f"column mapping for {target_table} has more than {MAX_MAPPING_ROWS} rows")
-    out: dict[str, dict[str, int]] = {}
-    for r in sorted(rows, key=lambda r: (r["family"], r["position"], r["qualifier"])):
-        if max_fields is not None and r["position"] >= max_fields:
+    rows = mapping.filter(F.col("target_table") == F.lit(target_table)).select("family", "qualifier", "position").distinct()
+    few = rows.limit(INLINE_MAPPING_ROWS + 1).collect()
+    if not few:
+        raise ValueError(f"no column mapping for target table {target_table}")
+    many = len(few) > INLINE_MAPPING_ROWS
+    if max_fields is not None:
+        wrong = rows.filter(F.col("position") >= max_fields).limit(1).collect() if many else [r for r in few if r["position"] >= max_fields]
+        for r in wrong:
             raise ValueError(f"mapping {r['family']}:{r['qualifier']} reads field {r['position']} of {max_fields}")
+    if many:
+        return rows
+    out: dict[str, dict[str, int]] = {}
+    for r in sorted(few, key=lambda r: (r["family"], r["position"], r["qualifier"])):
         out.setdefault(r["family"], {})[r["qualifier"]] = int(r["position"])
-    if not out:
-        raise ValueError(f"no column mapping for target table {target_table}")
     return out
 
 
-def mapped_columns(mapping: dict[str, dict[str, int]], fields: str = "fields") -> dict[str, dict[str, Column]]:
-    """Cell columns of a positional mapping: each family numbers its fields from 0."""
-    return {fam: {q: field(fields, pos, default=None) for q, pos in cols.items()} for fam, cols in mapping.items()}
+def mapped_cells(keyed: DataFrame, mapping: Mapping, keep: Sequence[str] = (), fields: str = "fields") -> DataFrame:
+    """One cell for each keyed record and mapping entry; each family numbers its fields from 0.
+
+    A mapping that is a table is joined. Its rows are repeated for each of some groups of records, so
+    the cells are made in many tasks.
+    """
+    if isinstance(mapping, dict):
+        columns = {fam: {q: field(fields, pos, default=None) for q, pos in cols.items()} for fam, cols in mapping.items()}
+        return to_cells(keyed, columns, keep=keep)
+    groups = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    entries = mapping.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    records = keyed.withColumn("_group", F.pmod(F.xxhash64("row_key"), F.lit(groups)).cast("int"))
+    return records.join(entries, "_group").select(
+        "row_key", *keep, "family", "qualifier", F.get(F.col(fields), F.col("position")).alias("value")
+    )

@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import epoch_millis, md5_hex, salt_number, salt_prefix
+from tessera.functions.hashing import epoch_millis, hashed_id_key, md5_hex, salt_number, salt_prefix
 from tessera.functions.text import non_empty, render_sql, render_text
 from tessera.operators.cells import get_rows, latest_records, scan_rows, to_cells, with_winner
 from tessera.operators.keys import (
@@ -34,12 +34,16 @@ from tessera.operators.keys import (
 from tessera.operators.layout import (
     TooFewKeysError,
     assign_region_ids,
+    bounds_up_to,
     hex_splits,
     load_regions,
+    region_id_of,
     region_of,
     collect_splits,
+    split_key_ranks,
     split_keys,
 )
+from tessera.operators.selection import keys_at_ranks
 from tessera.operators.ranking import exact_rank, rank_within
 from tessera.operators.views import preview
 from tessera.sinks.keyed_table import (
@@ -55,7 +59,7 @@ from tessera.sinks.keyed_table import (
 from tessera.plans.indexes import build_indexes
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
-from tessera.storage import run_folder
+from tessera.storage import run_folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -507,8 +511,8 @@ def region_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.coalesce("keys", F.lit(0)).cast("bigint").alias("keys"),
     )
-    # Every key lies in some range, so the ranges' records are all records.
-    total = joined.agg(F.sum("records").alias("_total"))
+    # Keys below the first range are in none, but their records count in the total.
+    total = counts.agg(F.sum("records").alias("_total"))
     share = F.when(F.col("_total") > 0, F.col("records") / F.col("_total")).otherwise(0.0)
     return joined.join(F.broadcast(total)).withColumn("share", share.cast("double")).drop("_total")
 
@@ -560,9 +564,44 @@ def _range_stats(ranked: DataFrame, bounds: list[str]) -> dict[int, dict]:
     return {r["_r"]: r.asDict() for r in rows if r["_r"] >= 0}
 
 
+def compare_key_designs(spark: SparkSession, folder: str, regions: int = SPLIT_REGIONS) -> DataFrame:
+    """Keys and records in each of ``regions`` equal-depth ranges, for four ways to key the records.
+
+    Natural, digest and salted keys put all records of a member of a source into one row; hashed keys
+    give each record its own. The ranges hold equally many keys, so a design with uneven records would
+    have hot ranges. Fails if a design has fewer keys than ranges.
+    """
+    records = accepted_records(read_paybill(spark, folder)).select(
+        "account_detail_id", "row_key", epoch_millis("detail_modify_date").alias("_t")
+    ).distinct()
+    records = stored(records, "keyed_records")
+    natural = records.groupBy("row_key").agg(F.count(F.lit(1)).alias("records"))
+    own = {
+        "natural": F.col("row_key"),
+        "digest": F.concat(md5_hex("row_key"), F.lit("|"), F.col("row_key")),
+        "salted": F.concat(salt_prefix("row_key", SALT_MODULUS), F.lit(":"), F.col("row_key")),
+    }
+    designs = F.explode(F.array(*(F.struct(F.lit(name).alias("design"), key.cast("binary").alias("key")) for name, key in own.items())))
+    hashed = records.select(F.lit("hashed").alias("design"), hashed_id_key("account_detail_id", "_t").alias("key"), F.lit(1).cast("bigint").alias("records"))
+    keys = stored(natural.select(designs.alias("_d"), "records").select("_d.*", "records").unionByName(hashed), "key_designs")
+    sizes = {name: 0 for name in (*own, "hashed")} | {r["design"]: r["count"] for r in keys.groupBy("design").count().collect()}
+    splits = keys_at_ranks(keys, "design", "key", {name: split_key_ranks(n, regions) for name, n in sizes.items()})
+    region = F.coalesce(*(F.when(F.col("design") == name, bounds_up_to("key", [bytes(k) for k in found])) for name, found in splits.items()))
+    counts = keys.groupBy("design", region.cast("int").alias("region")).agg(F.count(F.lit(1)).alias("keys"), F.sum("records").alias("records"))
+    every = spark.createDataFrame([(name, k) for name in sizes for k in range(regions)], "design string, region int")
+    return every.join(counts, ["design", "region"], "left").na.fill(0, ["keys", "records"])
+
+
 # ---------------------------------------------------------------- bulk layouts
 
 
+def records_id(records: DataFrame) -> str:
+    """A name made from the records that a load holds, whatever their order and repeats."""
+    versions = records.select(*VERSION).distinct()
+    row = versions.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*VERSION).cast("decimal(38,0)"))).first()
+    return f"records-{row[0]}-{int(row[1] or 0) % (1 << 64):016x}"
+
+
 def load_paybill_ranges(spark: SparkSession, folder: str, table: str, load_id: str = "full", mode: str = "append") -> list[int]:
     """Load the wide cells as key-sorted files, one folder per existing key range.
 
@@ -574,10 +613,16 @@ def load_paybill_ranges(spark: SparkSession, folder: str, table: str, load_id: s
 
 
 def bulk_load_paybill(spark: SparkSession, folder: str, table: str | None = None, mode: str = "append") -> DataFrame:
-    """Resolved wide cells written as key-sorted files, one folder per existing key range."""
+    """Resolved wide cells written as key-sorted files, one folder per existing key range.
+
+    Other records are added to a ``table`` that has some, and the newest of each key counts; the same
+    records again change nothing. ``mode='overwrite'`` replaces all that the table holds.
+    """
+    load_id = "full" if table is None else records_id(read_paybill(spark, folder))
     table = table or run_folder(spark, "paybill_bulk")
-    ids = load_paybill_ranges(spark, folder, table, mode=mode)
-    return read_cells(spark, table).select(F.get(F.lit(ids), F.col("region")).alias("region_id"), *CELL_COLUMNS)
+    load_paybill_ranges(spark, folder, table, load_id, mode)
+    cells = read_resolved(spark, table)
+    return cells.select(region_id_of("row_key", read_regions(spark, folder)).alias("region_id"), *CELL_COLUMNS)
 
 
 def lookup_paybill_keys(spark: SparkSession, folder: str, keys=LOOKUP_KEYS) -> DataFrame:
@@ -723,6 +768,7 @@ DAILY_RECORD_CELLS_SQL = compose("paybill_daily_cells")
 MONTH_COUNTS_SQL = compose("paybill_month_counts")
 OVERWRITTEN_SQL = compose("paybill_overwritten")
 KEY_HISTORY_SQL = compose("paybill_key_history")
+KEY_DESIGNS_SQL = compose("paybill_accepted_keys", "paybill_key_designs")
 MEMBER_INDEX_SQL = compose("paybill_winners", "paybill_member_index", **_ALL)
 HASHED_KEYS_SQL = compose("paybill_hashed_keys")
 HASH_PREFIX_KEYS_SQL = compose("paybill_accepted_keys", "paybill_hash_prefix_keys")

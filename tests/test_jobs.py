@@ -11,6 +11,7 @@ import pytest
 
 from conftest import assert_same_rows, data_root, duck
 from tessera.plans import category, contacts, daily, ledger, paybill
+from tessera.sinks.keyed_table import read_cells
 from tessera.storage import run_folder
 
 JOBS = [
@@ -57,6 +58,8 @@ JOBS = [
     (daily.daily_load_counts, daily.DAILY_FILE_COUNTS_SQL),
     (paybill.compact_paybill_loads, paybill.WIDE_CELLS_SQL),
     (category.import_category_tsv, category.CATEGORY_CELLS_SQL),
+    (category.category_paths, category.CATEGORY_PATHS_SQL),
+    (paybill.compare_key_designs, paybill.KEY_DESIGNS_SQL),
     (category.category_load_counts, category.CATEGORY_FILE_COUNTS_SQL),
     (category.category_rejected_lines, category.CATEGORY_REJECTED_SQL),
     (contacts.latest_contact_cells, contacts.RESOLVED_CELLS_SQL),
@@ -115,7 +118,7 @@ def test_bulk_layout_files_sorted_and_ranges_disjoint(spark, small_dir):
     table = run_folder(spark, "bulk")
     paybill.bulk_load_paybill(spark, small_dir, table)
     spans = {}
-    for path in _files(spark.read.parquet(f"{table}/load=full")):
+    for path in _files(read_cells(spark, table)):
         rows = [(r["row_key"], r["family"], r["qualifier"]) for r in spark.read.parquet(path).collect()]
         assert rows == sorted(rows, key=lambda t: tuple(x.encode("utf-8") for x in t))
         region = int(path.split("region=")[1].split("/")[0])
