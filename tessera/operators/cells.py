@@ -146,14 +146,22 @@ def select_cells(cells: DataFrame, family: str, qualifiers: Sequence[str]) -> Da
     return cells.filter((F.col("family") == F.lit(family)) & F.col("qualifier").isin(list(qualifiers)))
 
 
-def get_rows(cells: DataFrame, keys: DataFrame | Sequence[str]) -> DataFrame:
+LOOKUP_SLICES = 32
+
+
+def get_rows(cells: DataFrame, keys: DataFrame | Sequence[str], spread: Sequence[str] = ("family", "qualifier")) -> DataFrame:
     """Cells of the given row keys: a list of keys or a DataFrame with a ``row_key`` column.
 
     A list becomes an ``IN`` filter that reaches the Parquet scan; a DataFrame of keys is a left
-    semi join, so each stored cell appears at most once however often its key is asked for.
+    semi join, so each stored cell appears at most once however often its key is asked for. The rows
+    of a key are cut into slices by the columns ``spread``, each joined on its own, so that a key
+    with very many rows does not end up in one task.
     """
     if isinstance(keys, DataFrame):
-        return cells.join(keys.select("row_key").distinct(), "row_key", "left_semi")
+        slices = F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SLICES - 1)))
+        asked = keys.select("row_key").distinct().withColumn("_slice", slices)
+        sliced = cells.withColumn("_slice", F.pmod(F.xxhash64(*spread), F.lit(LOOKUP_SLICES)).cast("int"))
+        return sliced.join(asked, ["row_key", "_slice"], "left_semi").drop("_slice")
     return cells.filter(F.col("row_key").isin(list(keys)))
 
 

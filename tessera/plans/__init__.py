@@ -22,12 +22,12 @@ def jobs() -> dict[str, Callable]:
             "salt_bucket_counts", "split_keys_paybill", "hex_region_ranges", "assign_paybill_regions",
             "region_row_counts", "split_oversized_regions", "bulk_load_paybill", "region_layout_audit", "salted_bulk_load",
             "partition_by_salt", "approx_split_keys", "approx_distinct_members", "approx_hot_keys",
-            "approx_region_counts", "approx_daily_key_count", "compare_key_designs",
+            "approx_region_counts", "approx_daily_key_count", "compare_key_designs", "distinct_members_by_period",
             "lookup_paybill_keys", "paybill_changed_cells", "paybill_month_close",
         ),
         ledger: (
             "load_ledger_csv", "load_ledger_month", "ledger_load_counts", "ledger_rejected_lines", "ledger_member_counts",
-            "index_ledger_members", "hashed_bulk_load",
+            "index_ledger_members", "find_ledger_rows_by_member", "hashed_bulk_load",
         ),
         daily: ("load_daily_text", "daily_rejected_lines", "daily_load_counts", "daily_key_overwrites"),
         category: ("import_category_tsv", "category_paths", "category_load_counts", "category_rejected_lines"),
@@ -35,7 +35,7 @@ def jobs() -> dict[str, Callable]:
             "latest_contact_cells", "upsert_contact_puts", "reindex_after_upsert", "scan_contact_rows",
             "contact_rows_flat", "get_touched_contacts", "first_cell_value", "select_contact_cells",
             "contacts_as_of_batch", "shared_phone_numbers", "build_contact_indexes", "build_contact_indexes_all",
-            "stale_index_entries", "export_contacts_sorted", "contact_identity_groups",
+            "stale_index_entries", "export_contacts_sorted", "contact_identity_groups", "contact_history",
             "find_contacts_by_email", "contact_put_effects",
         ),
     }

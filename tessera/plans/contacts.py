@@ -21,6 +21,7 @@ from tessera.operators.cells import (
     select_cells,
 )
 from tessera.operators.graph import connected_components
+from tessera.operators.history import row_history
 from tessera.operators.ranking import exact_rank
 from tessera.operators.index import INDEX_COLUMNS, index_cells, index_entries, stale_entries
 from tessera.sinks.keyed_table import committed_loads, compact, read_latest, write_load, write_partitioned
@@ -31,6 +32,7 @@ from tessera.storage import run_folder, stored
 TABLE = "people"
 FAMILY = "attribute"
 INDEXED_FIELDS = ("email", "phone")
+HISTORY_FIELDS = ("email", "phone", "name", "city", "note", "nickname")
 FLAT_FIELDS = ("email", "phone", "name", "city")
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value")
 PROBE_SLICES = 16
@@ -210,6 +212,12 @@ def find_contacts_by_email(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(names.select("row_key", F.col("value").alias("name")), "row_key", "left").select("email", "row_key", "name")
 
 
+def contact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every person's six values over time, from the stored cells and the incoming puts alike."""
+    cells = read_stored(spark, folder).select(*VERSIONED_COLUMNS).unionByName(read_puts(spark, folder).select(*VERSIONED_COLUMNS))
+    return row_history(cells, FAMILY, HISTORY_FIELDS)
+
+
 def contact_put_effects(spark: SparkSession, folder: str) -> DataFrame:
     """What each distinct incoming put does to the stored table: added, ignored, replaced or same."""
     puts = read_puts(spark, folder).select(*VERSIONED_COLUMNS).distinct()
@@ -264,6 +272,7 @@ _MERGED = {"cells": "(SELECT * FROM contact_cells UNION ALL SELECT * FROM contac
 _UP_TO_BATCH_3 = {"cells": "(SELECT * FROM contact_cells WHERE batch <= 3)"}
 
 IDENTITY_GROUPS_SQL = compose("people_resolved", "people_identity_groups", **_STORED)
+HISTORY_SQL = compose("people_history")
 SORTED_VERSIONS_SQL = compose("people_sorted_versions", **_STORED)
 RESOLVED_CELLS_SQL = compose("people_resolved", "people_cells", **_STORED)
 MERGED_CELLS_SQL = compose("people_resolved", "people_cells", **_MERGED)

@@ -10,6 +10,7 @@ says which field feeds which (family, qualifier).
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tessera.operators.layout import collect_splits, split_keys
 from tessera.operators.ranking import rank_by_offset
 from tessera.operators.records import with_fields
 from tessera.plans.lines import Mapping, load_mapping, mapped_cells, per_file_counts, quarantine
-from tessera.sinks.keyed_table import range_partitioned, read_cells, write_load, write_partitioned
+from tessera.sinks.keyed_table import lookup_rows, range_partitioned, read_cells, write_load, write_partitioned
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder, stored
@@ -33,6 +34,9 @@ LEDGER_FIELDS = 13
 # Load time stamped into every hashed key of a ledger load (2026-01-01 00:00:00 UTC, in ms).
 LOAD_TIME_MS = 1767225600000
 SPLIT_REGIONS = 10
+# Members to look up: ordinary ones, one with very many rows, and one that differs by a space.
+MEMBERS = ("30000000001", "30000001002", "100000000001", "30000000001 ")
+LOOKUP_KEYS = 1000
 CELL_COLUMNS = ("row_key_hex", "family", "qualifier", "value")
 
 
@@ -67,7 +71,7 @@ def ledger_cells(keyed: DataFrame, mapping: Mapping, keep=()) -> DataFrame:
     return mapped_cells(keyed.withColumn("version", F.struct("id")), mapping, keep=("version", *keep))
 
 
-def load_ledger(spark: SparkSession, lines: DataFrame, mapping_df: DataFrame, table: str, load_id: str) -> dict:
+def load_ledger(spark: SparkSession, lines: DataFrame, mapping_df: DataFrame, table: str, load_id: str, key_filters: bool = False) -> dict:
     """Load ledger lines into the keyed cell table at ``table``; returns lines read and accepted."""
     mapping = load_mapping(mapping_df, TARGET_TABLE, LEDGER_FIELDS)
     obs = Observation(f"ledger_load_{load_id}")
@@ -75,7 +79,7 @@ def load_ledger(spark: SparkSession, lines: DataFrame, mapping_df: DataFrame, ta
         obs, F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("n_fields") == LEDGER_FIELDS).alias("lines_accepted")
     )
     cells = ledger_cells(range_partitioned(keyed_lines(observed)), mapping, keep=("region",))
-    write_load(cells, table, load_id, (), counts=lambda: obs.get, resolved=True, prepartitioned=True)
+    write_load(cells, table, load_id, (), counts=lambda: obs.get, resolved=True, prepartitioned=True, key_filters=key_filters)
     counts = obs.get
     log.info("ledger load %s: %s", load_id, counts)
     return counts
@@ -160,12 +164,43 @@ def ledger_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_ledger_members(spark: SparkSession, folder: str) -> DataFrame:
     """Load the ledger table, then index its f:member_id cells, keeping every row key per member."""
-    table, name = run_folder(spark, "ledger_for_index"), f"{TARGET_TABLE}-member_id"
+    table = run_folder(spark, "ledger_for_index")
     load_ledger(spark, read_ledger(spark, folder), read_mapping(spark, folder), table, "full")
+    return member_index(spark, table).select("index_table", "member_id", F.hex("row_key").alias("row_key_hex"))
+
+
+def member_index(spark: SparkSession, table: str) -> DataFrame:
+    """Write the member index of the ledger table at ``table``: every row key per member, sorted by both."""
+    name = f"{TARGET_TABLE}-member_id"
     members = select_cells(read_cells(spark, table), "f", ["member_id"]).filter(F.col("value") != "")
     entries = members.select(F.lit(name).alias("index_table"), F.col("value").alias("member_id"), "row_key")
-    written = write_partitioned(entries, run_folder(spark, "ledger_index"), "index_table", ("member_id", "row_key"), [name])
-    return written.select("index_table", "member_id", F.hex("row_key").alias("row_key_hex"))
+    return write_partitioned(entries, run_folder(spark, "ledger_index"), "index_table", ("member_id", "row_key"), [name])
+
+
+def rows_of_members(spark: SparkSession, table: str, index: DataFrame, members: Sequence[str]) -> DataFrame:
+    """The cells of all ledger rows of ``members``, found through the member index of ``table``.
+
+    The row keys of members with few rows go to the scan, which skips every file whose Bloom filter has none
+    of them. Rows of a member with more than ``LOOKUP_KEYS`` lie in nearly all files, so they are joined.
+    """
+    entries = index.filter(F.col("member_id").isin(list(members))).select("member_id", "row_key")
+    sizes = {r["member_id"]: r["count"] for r in entries.groupBy("member_id").count().collect()}
+    rare = [m for m, n in sizes.items() if n <= LOOKUP_KEYS]
+    keys = [bytes(r["row_key"]) for r in entries.filter(F.col("member_id").isin(rare)).select("row_key").collect()]
+    columns = ["member_id", "row_key", "family", "qualifier", "value"]
+    is_rare = F.col("member_id").isin(rare)
+    found = read_cells(spark, table).join(entries.filter(~is_rare), "row_key").select(*columns)
+    if keys:
+        found = found.union(lookup_rows(spark, table, keys).join(entries.filter(is_rare), "row_key").select(*columns))
+    return found
+
+
+def find_ledger_rows_by_member(spark: SparkSession, folder: str, members: Sequence[str] = MEMBERS) -> DataFrame:
+    """Every stored ledger row of a few members, from a table whose hashed keys are spread over all files."""
+    table = run_folder(spark, "ledger_lookup")
+    load_ledger(spark, read_ledger(spark, folder), read_mapping(spark, folder), table, "full", key_filters=True)
+    found = rows_of_members(spark, table, member_index(spark, table), members)
+    return found.select("member_id", F.hex("row_key").alias("row_key_hex"), "family", "qualifier", "value")
 
 
 def hashed_bulk_load(spark: SparkSession, folder: str, regions: int = SPLIT_REGIONS) -> DataFrame:
@@ -198,6 +233,7 @@ MONTHLY_STATEMENT_SQL = compose("ledger_monthly_statement")
 LEDGER_CELLS_SQL = compose("ledger_keyed_lines", "ledger_cells", **_ALL_LINES)
 LEDGER_MONTH_CELLS_SQL = compose("ledger_keyed_lines", "ledger_cells", **_MONTH_LINES)
 LEDGER_RANGE_CELLS_SQL = compose("ledger_keyed_lines", "ledger_bulk_cells", **_ALL_LINES)
+MEMBER_ROWS_SQL = compose("ledger_keyed_lines", "ledger_member_rows", members=", ".join(map(repr, MEMBERS)), **_ALL_LINES)
 LEDGER_MEMBER_INDEX_SQL = compose("ledger_keyed_lines", "ledger_member_index", **_ALL_LINES)
 LEDGER_FILE_COUNTS_SQL = compose("ledger_file_counts")
 LEDGER_REJECTED_SQL = compose("ledger_rejected")

@@ -82,6 +82,7 @@ ALL_FIELDS = BASIC_FIELDS + DETAIL_FIELDS
 KEY_PARTS = ("source_id", "member_id")
 VERSION = ("year", "month", "account_detail_id")
 SALT_MODULUS = 45
+SKETCH_BITS = 14  # the standard error of a sketch is about 0.8 %
 # Keys to look up: busy accounts of several sources, and two that differ from others in case or spaces.
 LOOKUP_KEYS = (
     "settle_100000000001", "pay_gw_30000000001", "wallet_30000000001", "mall_30000000001", "bank_link_30000000001",
@@ -209,8 +210,8 @@ def get_keys_touched_by_month(spark: SparkSession, folder: str, year: int = 2026
     records = read_paybill(spark, folder)
     incoming = accepted_records(records.filter((F.col("year") == year) & (F.col("month") == month)))
     # Only records of the keys asked for are resolved.
-    stored = get_rows(accepted_records(records.filter(year_month_before(year, month))), incoming)
-    return wide_cells(latest_records(stored, "row_key", VERSION, ALL_FIELDS)).select(*CELL_COLUMNS)
+    earlier = get_rows(accepted_records(records.filter(year_month_before(year, month))), incoming, VERSION)
+    return wide_cells(latest_records(earlier, "row_key", VERSION, ALL_FIELDS)).select(*CELL_COLUMNS)
 
 
 def paybill_changed_cells(spark: SparkSession, folder: str, year: int = 2025, month: int = 12) -> DataFrame:
@@ -221,7 +222,7 @@ def paybill_changed_cells(spark: SparkSession, folder: str, year: int = 2025, mo
     """
     records = accepted_records(read_paybill(spark, folder))
     early = year_month_at_most(year, month)
-    now = get_rows(records, records.filter(~early))
+    now = get_rows(records, records.filter(~early), VERSION)
     resolve = lambda rows: rendered(latest_records(rows, "row_key", VERSION, ALL_FIELDS))
     old = resolve(now.filter(early)).select("row_key", F.struct(*ALL_FIELDS).alias("old"))
     both = resolve(now).join(old, "row_key", "left")
@@ -703,6 +704,34 @@ def approx_distinct_members(spark: SparkSession, folder: str, rsd: float = 0.01)
     return recs.groupBy("source_id").agg(F.approx_count_distinct("member_id", rsd).cast("double").alias("members"))
 
 
+def summarize_members(records: DataFrame, path: str) -> None:
+    """Store a sketch of each month's distinct members below ``path``; a month written again is replaced.
+
+    A sketch has at most 16 KB, however many members it has seen, and sketches add up.
+    """
+    member = F.when(is_accepted(), F.col("member_id"))
+    months = records.groupBy((F.col("year") * 100 + F.col("month")).cast("int").alias("period"))
+    sketches = months.agg(F.hll_sketch_agg(member, F.lit(SKETCH_BITS)).alias("members"))
+    sketches.write.partitionBy("period").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def members_by_period(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated distinct members of every range of months, from the sketches below ``path`` alone."""
+    sketches = spark.read.schema("members binary, period int").parquet(path)
+    starts, ends = sketches.select(F.col("period").alias("from_month")), sketches.select(F.col("period").alias("to_month"))
+    periods = starts.join(ends, F.col("from_month") <= F.col("to_month"))
+    inside = periods.join(sketches, F.col("period").between(F.col("from_month"), F.col("to_month")))
+    merged = inside.groupBy("from_month", "to_month").agg(F.hll_union_agg("members").alias("members"))
+    return merged.select("from_month", "to_month", F.hll_sketch_estimate("members").cast("double").alias("members"))
+
+
+def distinct_members_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct paying members of every range of months, from one stored summary per month."""
+    path = run_folder(spark, "member_sketches")
+    summarize_members(read_paybill(spark, folder), path)
+    return members_by_period(spark, path)
+
+
 def approx_daily_key_count(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct (source, day, member) keys per monthly file group, before loading."""
     recs = read_paybill(spark, folder).filter(

@@ -27,9 +27,11 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -80,6 +82,7 @@ def write_load(
     replaces: Sequence[str] = (),
     prepartitioned: bool = False,
     mode: str = "append",
+    key_filters: bool = False,
 ) -> str:
     """Write one load of cells below ``path/load=<load_id>`` and record it as committed.
 
@@ -91,7 +94,8 @@ def write_load(
     single load be read without resolving. ``counts`` are stored in the commit record; a function
     is called once the cells are written, when observed counts are known. ``mode='overwrite'``
     makes this load replace every write that the table has now (``replaces`` names writes one by
-    one). Returns the folder of the write.
+    one). ``key_filters`` stores a Bloom filter of the row keys in every file, for lookups in tables whose
+    keys are spread over all files. Returns the folder of the write.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"unknown write mode {mode}")
@@ -113,7 +117,7 @@ def write_load(
         out = sorted_for_write(df, region, partitions=partitions)
     write_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{path}/load={load_id}/write={write_id}"
-    out.write.partitionBy(region).parquet(folder)
+    out.write.option("parquet.bloom.filter.enabled#row_key", key_filters).partitionBy(region).parquet(folder)
     textual = splits is not None and all(isinstance(s, str) for s in splits)
     record = {
         "load_id": str(load_id),
@@ -186,6 +190,14 @@ def read_latest(spark: SparkSession, path: str, version: Sequence[str] = ("versi
     return resolved_cells(read_cells(spark, path, loads), loads, version)
 
 
+def has_key(keys: Sequence[str | bytes]) -> Column:
+    """Whether ``row_key`` is one of ``keys``, as a filter that Parquet can check against its Bloom filters.
+
+    Spark hands over long lists only as a range, which matches every file of a table with spread keys.
+    """
+    return reduce(Column.__or__, (F.col("row_key").isin(list(few)) for few in batched(keys, 10)))
+
+
 def lookup_rows(spark: SparkSession, path: str, keys: Sequence[str], version: Sequence[str] = ("version",)) -> DataFrame:
     """Resolved cells of the given row keys, reading only the key ranges that can hold them.
 
@@ -200,7 +212,7 @@ def lookup_rows(spark: SparkSession, path: str, keys: Sequence[str], version: Se
     loads = live_loads(committed_loads(spark, path))
     found = None
     for splits, alike in loads_by_layout(loads):
-        cells = read_cells(spark, path, alike).filter(F.col("row_key").isin(keys))
+        cells = read_cells(spark, path, alike).filter(has_key(keys))
         if splits is not None:
             cells = cells.filter(F.col("region").isin(sorted({sum(s <= k for s in splits) for k in keys})))
         found = cells if found is None else found.unionByName(cells)

@@ -60,6 +60,8 @@ JOBS = [
     (category.import_category_tsv, category.CATEGORY_CELLS_SQL),
     (category.category_paths, category.CATEGORY_PATHS_SQL),
     (paybill.compare_key_designs, paybill.KEY_DESIGNS_SQL),
+    (contacts.contact_history, contacts.HISTORY_SQL),
+    (ledger.find_ledger_rows_by_member, ledger.MEMBER_ROWS_SQL),
     (category.category_load_counts, category.CATEGORY_FILE_COUNTS_SQL),
     (category.category_rejected_lines, category.CATEGORY_REJECTED_SQL),
     (contacts.latest_contact_cells, contacts.RESOLVED_CELLS_SQL),
