@@ -22,7 +22,7 @@ def jobs() -> dict[str, Callable]:
             "salt_bucket_counts", "split_keys_paybill", "hex_region_ranges", "assign_paybill_regions",
             "region_row_counts", "split_oversized_regions", "bulk_load_paybill", "region_layout_audit", "salted_bulk_load",
             "partition_by_salt", "approx_split_keys", "approx_distinct_members", "approx_hot_keys",
-            "approx_region_counts", "approx_daily_key_count", "compare_key_designs", "distinct_members_by_period",
+            "approx_region_counts", "approx_daily_key_count", "compare_key_designs", "repair_paybill_copy", "distinct_members_by_period",
             "lookup_paybill_keys", "paybill_changed_cells", "paybill_month_close",
         ),
         ledger: (
@@ -35,7 +35,7 @@ def jobs() -> dict[str, Callable]:
             "latest_contact_cells", "upsert_contact_puts", "reindex_after_upsert", "scan_contact_rows",
             "contact_rows_flat", "get_touched_contacts", "first_cell_value", "select_contact_cells",
             "contacts_as_of_batch", "shared_phone_numbers", "build_contact_indexes", "build_contact_indexes_all",
-            "stale_index_entries", "export_contacts_sorted", "contact_identity_groups", "contact_history",
+            "stale_index_entries", "export_contacts_sorted", "contact_identity_groups", "contact_history", "search_contacts",
             "find_contacts_by_email", "contact_put_effects",
         ),
     }

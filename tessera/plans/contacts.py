@@ -8,6 +8,8 @@ resolved cells and stored without versions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from tessera.operators.graph import connected_components
 from tessera.operators.history import row_history
 from tessera.operators.ranking import exact_rank
 from tessera.operators.index import INDEX_COLUMNS, index_cells, index_entries, stale_entries
+from tessera.operators.text_search import search, write_search_index
 from tessera.sinks.keyed_table import committed_loads, compact, read_latest, write_load, write_partitioned
 from tessera.plans.sql import compose
 from tessera.sources.readers import read_table
@@ -33,6 +36,7 @@ TABLE = "people"
 FAMILY = "attribute"
 INDEXED_FIELDS = ("email", "phone")
 HISTORY_FIELDS = ("email", "phone", "name", "city", "note", "nickname")
+SEARCH_TERMS = ("ana.1", "FAMILY", "@post.example", "555-0", "van dijk", "müller", "明轩", "王")
 FLAT_FIELDS = ("email", "phone", "name", "city")
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value")
 PROBE_SLICES = 16
@@ -212,6 +216,14 @@ def find_contacts_by_email(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(names.select("row_key", F.col("value").alias("name")), "row_key", "left").select("email", "row_key", "name")
 
 
+def search_contacts(spark: SparkSession, folder: str, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
+    """The people's cells that contain one of ``terms`` anywhere, found through a stored index of pieces."""
+    people = stored(resolved(read_stored(spark, folder)).filter(F.col("family") == FAMILY), "people_resolved")
+    index = run_folder(spark, "people_search")
+    write_search_index(people, index)
+    return search(spark, index, people, terms)
+
+
 def contact_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every person's six values over time, from the stored cells and the incoming puts alike."""
     cells = read_stored(spark, folder).select(*VERSIONED_COLUMNS).unionByName(read_puts(spark, folder).select(*VERSIONED_COLUMNS))
@@ -273,6 +285,7 @@ _UP_TO_BATCH_3 = {"cells": "(SELECT * FROM contact_cells WHERE batch <= 3)"}
 
 IDENTITY_GROUPS_SQL = compose("people_resolved", "people_identity_groups", **_STORED)
 HISTORY_SQL = compose("people_history")
+SEARCH_SQL = compose("people_resolved", "people_search", terms=", ".join(f"('{t}')" for t in SEARCH_TERMS), **_STORED)
 SORTED_VERSIONS_SQL = compose("people_sorted_versions", **_STORED)
 RESOLVED_CELLS_SQL = compose("people_resolved", "people_cells", **_STORED)
 MERGED_CELLS_SQL = compose("people_resolved", "people_cells", **_MERGED)

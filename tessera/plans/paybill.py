@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import epoch_millis, hashed_id_key, md5_hex, salt_number, salt_prefix
 from tessera.functions.text import non_empty, render_sql, render_text
 from tessera.operators.cells import get_rows, latest_records, scan_rows, to_cells, with_winner
+from tessera.operators.compare import compare_tables
 from tessera.operators.keys import (
     accepted,
     day_key,
@@ -82,6 +84,7 @@ ALL_FIELDS = BASIC_FIELDS + DETAIL_FIELDS
 KEY_PARTS = ("source_id", "member_id")
 VERSION = ("year", "month", "account_detail_id")
 SALT_MODULUS = 45
+COPY_REGIONS = 64
 SKETCH_BITS = 14  # the standard error of a sketch is about 0.8 %
 # Keys to look up: busy accounts of several sources, and two that differ from others in case or spaces.
 LOOKUP_KEYS = (
@@ -633,6 +636,34 @@ def lookup_paybill_keys(spark: SparkSession, folder: str, keys=LOOKUP_KEYS) -> D
     return lookup_rows(spark, table, keys).select(*CELL_COLUMNS)
 
 
+def write_copy(records: DataFrame, path: str, splits: Sequence[str]) -> DataFrame:
+    """The resolved wide cells of ``records``, stored with one folder for each key range."""
+    winners = range_partitioned(winning_records(records), splits)
+    return write_partitioned(wide_cells(winners, keep=("region",)), path, "region", ("row_key", "family", "qualifier"))
+
+
+def repair_paybill_copy(spark: SparkSession, folder: str, regions: int = COPY_REGIONS) -> DataFrame:
+    """The cells in which a copy of the payment table differs from the original, which the copy then equals.
+
+    The original lacks the records of source fx of 2026, and the copy those of source loan. Digests of key
+    ranges tell where the tables differ; there the copy's ranges are replaced by the original's.
+    """
+    records = read_paybill(spark, folder)
+    without = lambda source: records.filter(~F.coalesce((F.col("source_id") == source) & (F.col("year") == 2026), F.lit(False)))
+    keys = stored(natural_keys(records), "copy_keys")
+    regions = min(regions, keys.count())
+    splits = collect_splits(split_keys(keys, "natural_key", regions, already_distinct=True)) if regions else []
+    original = write_copy(without("fx"), run_folder(spark, "paybill_original"), splits)
+    path = run_folder(spark, "paybill_copy")
+    found, apart = compare_tables(original, write_copy(without("loan"), path, splits))
+    if apart:
+        repaired = write_partitioned(original.filter(F.col("region").isin(apart)), path, "region", ("row_key", "family", "qualifier"), apart)
+        left, _ = compare_tables(original, repaired)
+        if not left.isEmpty():
+            raise RuntimeError(f"the copy at {path} still differs from the original")
+    return found
+
+
 def recreate_paybill(spark: SparkSession, records: DataFrame, table: str, regions: int = SPLIT_REGIONS) -> DataFrame:
     """Replace all that the table at ``table`` holds by ``records``, laid out in ``regions`` ranges of its own keys.
 
@@ -791,6 +822,12 @@ REGION_CELLS_SQL = compose("paybill_winners", "paybill_region_cells", **_ALL)
 LOOKUP_CELLS_SQL = f"SELECT * FROM ({WIDE_CELLS_SQL}) WHERE row_key IN ({', '.join(map(repr, LOOKUP_KEYS))})"
 RECREATED_CELLS_SQL = compose("paybill_recreated_cells", wide_cells=WIDE_CELLS_SQL)
 CHANGED_CELLS_SQL = compose("paybill_changed_cells", now=WIDE_CELLS_SQL, before=WIDE_CELLS_AS_OF_2025_12_SQL)
+_WITHOUT = "(SELECT * FROM paybill_details WHERE NOT coalesce(source_id = '{}' AND year = 2026, false))"
+COPY_DIFFERENCES_SQL = compose(
+    "paybill_copy_differences",
+    original=compose("paybill_winners", "paybill_wide_cells", records=_WITHOUT.format("fx")),
+    copy=compose("paybill_winners", "paybill_wide_cells", records=_WITHOUT.format("loan")),
+)
 MONTH_CLOSE_SQL = compose("paybill_month_close")
 SALTED_CELLS_SQL = compose("paybill_winners", "paybill_salted_cells", **_ALL)
 DAILY_RECORD_CELLS_SQL = compose("paybill_daily_cells")

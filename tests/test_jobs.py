@@ -62,6 +62,8 @@ JOBS = [
     (paybill.compare_key_designs, paybill.KEY_DESIGNS_SQL),
     (contacts.contact_history, contacts.HISTORY_SQL),
     (ledger.find_ledger_rows_by_member, ledger.MEMBER_ROWS_SQL),
+    (contacts.search_contacts, contacts.SEARCH_SQL),
+    (paybill.repair_paybill_copy, paybill.COPY_DIFFERENCES_SQL),
     (category.category_load_counts, category.CATEGORY_FILE_COUNTS_SQL),
     (category.category_rejected_lines, category.CATEGORY_REJECTED_SQL),
     (contacts.latest_contact_cells, contacts.RESOLVED_CELLS_SQL),
