@@ -95,10 +95,10 @@ def judge_urls(urls: DataFrame, links: DataFrame, rules: DataFrame, url_column:
     or one without ``://``, has an empty host and path and is allowed, like every url that
     neither a rule nor an alias decides. Columns of ``urls`` with the names of results are replaced.
     """
-    results = ("host", "path", "rule", "verdict")
-    urls = urls.drop(*(c for c in results if c != url_column))
+    others = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
+    urls = urls.select(F.struct(*others).alias("page"), F.col(url_column).alias("url"))
     links = stored(links.select("from_url", "to_url").where("from_url is not null and to_url is not null"), "url-links")
-    all_urls = urls.select(F.col(url_column).alias("url")).union(links.select("to_url")).union(links.select("from_url"))
+    all_urls = urls.select("url").union(links.select("to_url")).union(links.select("from_url"))
     ruled = stored(matching_rules(all_urls, rules), "ruled-urls")
     groups = connected_components(
         links.select(address_of(F.col("from_url")).alias("a"), address_of(F.col("to_url")).alias("b")), "a", "b"
@@ -106,14 +106,13 @@ def judge_urls(urls: DataFrame, links: DataFrame, rules: DataFrame, url_column:
     # An address outside every link is a group of its own: its urls differ in query or last slash.
     decided = ruled.select(address_of(F.col("url")).alias("address"), "decision").distinct().join(groups, "address", "left")
     decided = decided.groupBy(F.coalesce("component", "address").alias("component")).agg(F.min("decision").alias("shared"))
-    url = F.col(url_column)
-    judged = urls.join(ruled.withColumnRenamed("url", "_url"), url == F.col("_url"), "left").drop("_url")
+    url = F.col("url")
+    judged = urls.join(ruled, "url", "left").select("page", "url", "rule", "decision")
     open_ = judged.where("decision is null").withColumn("address", address_of(url)).join(groups, "address", "left")
     open_ = open_.withColumn("component", F.coalesce("component", "address")).join(decided, "component", "left")
-    judged = judged.where("decision is not null").unionByName(
-        open_.withColumn("decision", F.coalesce("shared", F.lit("allow"))).drop("address", "component", "shared")
-    )
-    return judged.withColumns({"host": host_of(url), "path": path_of(url)}).withColumnRenamed("decision", "verdict")
+    open_ = open_.select("page", "url", "rule", F.coalesce("shared", F.lit("allow")).alias("decision"))
+    judged = judged.where("decision is not null").union(open_)
+    return judged.select("page.*", host_of(url).alias("host"), path_of(url).alias("path"), "rule", F.col("decision").alias("verdict"))
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]] = RULES) -> DataFrame:

@@ -27,8 +27,10 @@ def test_verdicts(spark):
         ("http://start.com/1", "http://middle.com/2/"), ("http://middle.com/2", "http://bad.net/"),
         ("http://both.com/3", "http://other.net/x"), ("http://both.com/3", "http://example.org/fr/ok"), (None, "http://x.net/"),
     ]
-    df = spark.createDataFrame([(*p, "clash") for p in PAGES], "page_id bigint, url string, host string")
+    others = ("decision", "component", "address", "_url", "shared", "page")
+    df = spark.createDataFrame([(*p, *["clash"] * 7) for p in PAGES], f"page_id bigint, url string, host string, {', '.join(f'{c} string' for c in others)}")
     got = urls.judge_urls(df, spark.createDataFrame(links, "from_url string, to_url string"), urls.rule_table(spark)).collect()
+    assert {r[c] for r in got for c in others} == {"clash"}
     carried = {"http://start.com/1": "block", "http://middle.com/2": "block", "http://x.example.com/de": "block", "https://net": "block"}
     wanted = []
     for page, url in PAGES:
