@@ -79,3 +79,9 @@ def non_empty(c: Column | str) -> Column:
     """True when the value is neither null nor the empty string (a space counts as a value)."""
     col = _col(c)
     return col.isNotNull() & (col != F.lit(""))
+
+
+def plain_amount(c: Column | str) -> Column:
+    """The amount that a text states as 1 to 18 digits with at most two decimals; 0 for other text."""
+    col = _col(c)
+    return F.when(col.rlike(r"^[0-9]{1,18}(\.[0-9]{1,2})?\z"), col).otherwise("0").cast("decimal(20,2)")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hashed_id_key
-from tessera.functions.text import field
+from tessera.functions.text import field, plain_amount
 from tessera.operators.cells import select_cells
 from tessera.operators.layout import collect_splits, split_keys
 from tessera.operators.ranking import rank_by_offset
@@ -145,11 +145,10 @@ def monthly_statement(lines: DataFrame) -> DataFrame:
     """
     fields = split_ledger(lines.select("line")).filter(F.col("n_fields") == LEDGER_FIELDS).select("fields").distinct()
     at = lambda k: F.get(F.col("fields"), k)
-    amount = lambda k: F.when(at(k).rlike(r"^[0-9]{1,18}(\.[0-9]{1,2})?\z"), at(k)).otherwise("0").cast("decimal(20,2)")
     return fields.groupBy(at(2).alias("member_id"), at(0).alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(amount(7)).cast("decimal(38,2)").alias("total_in"),
-        F.sum(amount(8)).cast("decimal(38,2)").alias("total_out"),
+        F.sum(plain_amount(at(7))).cast("decimal(38,2)").alias("total_in"),
+        F.sum(plain_amount(at(8))).cast("decimal(38,2)").alias("total_out"),
         F.max(F.struct(at(4).alias("time"), at(6).alias("balance")))["balance"].alias("closing_balance"),
     )
 

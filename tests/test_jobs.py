@@ -10,7 +10,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root, duck
-from tessera.plans import category, contacts, daily, ledger, paybill
+from tessera.plans import category, contacts, daily, ledger, paybill, settlement
 from tessera.sinks.keyed_table import read_cells
 from tessera.storage import run_folder
 
@@ -64,6 +64,9 @@ JOBS = [
     (ledger.find_ledger_rows_by_member, ledger.MEMBER_ROWS_SQL),
     (contacts.search_contacts, contacts.SEARCH_SQL),
     (paybill.repair_paybill_copy, paybill.COPY_DIFFERENCES_SQL),
+    (settlement.reconcile_ledger_payments, settlement.RECONCILED_SQL),
+    (settlement.net_linked_payments, settlement.NETTED_SQL),
+    (settlement.find_payments_by_member_or_day, settlement.FOUND_SQL),
     (category.category_load_counts, category.CATEGORY_FILE_COUNTS_SQL),
     (category.category_rejected_lines, category.CATEGORY_REJECTED_SQL),
     (contacts.latest_contact_cells, contacts.RESOLVED_CELLS_SQL),
