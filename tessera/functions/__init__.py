@@ -15,6 +15,7 @@ from tessera.functions.text import (
     TIMESTAMP_TEXT_FORMAT,
     field,
     non_empty,
+    plain_amount,
     render_sql,
     render_text,
     split_bounded,
@@ -31,6 +32,7 @@ __all__ = [
     "java_string_hash",
     "md5_hex",
     "non_empty",
+    "plain_amount",
     "render_sql",
     "render_text",
     "salt_number",

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 def jobs() -> dict[str, Callable]:
     """Every batch job of the plans modules, by name."""
-    from tessera.plans import category, contacts, daily, ledger, paybill
+    from tessera.plans import category, contacts, daily, ledger, paybill, settlement
 
     names = {
         paybill: (
@@ -29,6 +29,7 @@ def jobs() -> dict[str, Callable]:
             "load_ledger_csv", "load_ledger_month", "ledger_load_counts", "ledger_rejected_lines", "ledger_member_counts",
             "index_ledger_members", "find_ledger_rows_by_member", "hashed_bulk_load",
         ),
+        settlement: ("reconcile_ledger_payments", "net_linked_payments", "find_payments_by_member_or_day"),
         daily: ("load_daily_text", "daily_rejected_lines", "daily_load_counts", "daily_key_overwrites"),
         category: ("import_category_tsv", "category_paths", "category_load_counts", "category_rejected_lines"),
         contacts: (

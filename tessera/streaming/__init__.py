@@ -11,8 +11,10 @@ from tessera.streaming.loaders import (
     stream_ledger,
     stream_paybill,
 )
+from tessera.streaming.totals import daily_totals
 
 __all__ = [
+    "daily_totals",
     "file_stream",
     "read_index_snapshots",
     "run_stream",

@@ -9,6 +9,7 @@ from tessera import streaming
 from tessera.plans import contacts, daily, paybill
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
+from tessera.streaming.totals import DAILY_TOTALS_SQL, daily_totals
 
 
 def _arrive(df, folder, n):
@@ -112,3 +113,51 @@ def test_category_stream_over_raw_text_files(spark, small_dir, tmp_path):
     table = run_folder(spark, "test_category_text_stream")
     final = streaming.stream_categories(spark, str(arrivals / "category" / "*" / "*"), table, None, files_per_batch=2, fmt="text")
     assert_same_rows(final, duck(small_dir), category.CATEGORY_CELLS_SQL)
+
+
+def _sent(spark, source, month, *lines):
+    """One made-up file of payment lines ``(member, time, kind, amount)`` in the folder of ``month``."""
+    path = f"paybill/year={month[:4]}/month={month[5:]}/f"
+    rows = [(path, k, f"id,{member},{time},{kind},{amount},t,u,shop,a,b,c") for k, (member, time, kind, amount) in enumerate(lines)]
+    spark.createDataFrame(rows, "source_file string, byte_offset bigint, line string").coalesce(1).write.mode("append").parquet(source)
+
+
+def test_lines_sent_again_count_once(spark):
+    source, table, quarantine = (run_folder(spark, f"test_totals_{k}") for k in ("in", "out", "bad"))
+    schema = "source_file string, byte_offset bigint, line string"
+    run = lambda: {
+        r["day"]: (r["lines"], float(r["amount_in"]), float(r["amount_out"]))
+        for r in daily_totals(streaming.file_stream(spark, source, schema, files_per_batch=1), table, quarantine).collect()
+    }
+    first, ahead = ("m", "2025-01-05 10:00", "IN", "1.50"), ("m", "2031-01-01 10:00", "out", "2")
+    _sent(spark, source, "2025-01", first, first, ahead, ("", "2025-01-05", "IN", "9"), ("m", "2025-13-05", "IN", "9"))
+    _sent(spark, source, "2025-02", first, ("m", "2025-01-05 11:00", "OUT", "x"))
+    assert run() == {"2025-01-05": (2, 1.5, 0), "2031-01-01": (1, 0, 2)}
+    # After a restart: again within its time, then too late; a line dated far ahead is never forgotten.
+    _sent(spark, source, "2025-04", first, ahead, ("n", "2025-01-05 10:00", "in", "4"))
+    _sent(spark, source, "2025-05", first, ("m", "2025-02-01 10:00", "IN", "8"))
+    _sent(spark, source, "2025-12", ahead, ("m", "2025-12-01 10:00", "IN", "3"))
+    wanted = {"2025-01-05": (3, 5.5, 0), "2031-01-01": (1, 0, 2), "2025-02-01": (1, 8, 0), "2025-12-01": (1, 3, 0)}
+    assert run() == wanted
+    assert run() == wanted  # nothing new
+    reasons = [r["reason"] for r in spark.read.parquet(quarantine).collect()]
+    assert sorted(reasons) == ["empty_member", "late", "no_day"]
+
+
+def test_closed_lines_are_forgotten(spark):
+    source, table, quarantine = (run_folder(spark, f"test_state_{k}") for k in ("in", "out", "bad"))
+    for month in ("2025-01", "2025-02", "2025-09", "2025-10"):
+        _sent(spark, source, month, ("m", f"{month}-05 10:00", "IN", "1"), ("n", f"{month}-05 10:00", "IN", "1"))
+    stream = streaming.file_stream(spark, source, "source_file string, byte_offset bigint, line string", files_per_batch=1)
+    assert daily_totals(stream, table, quarantine).count() == 4
+    kept = spark.read.format("statestore").load(f"{table}/_stream")
+    assert kept.count() == 4  # the lines of September and October
+
+
+def test_daily_totals_equal_batch(spark, small_dir):
+    lines = read_table(spark, small_dir, "daily_lines")
+    source, table = run_folder(spark, "test_totals_arrivals"), run_folder(spark, "test_totals_table")
+    for (file,) in sorted(lines.select("source_file").distinct().collect()):
+        lines.where(F.col("source_file") == file).coalesce(1).write.mode("append").parquet(source)
+    stream = streaming.file_stream(spark, source, lines.schema, files_per_batch=5)
+    assert_same_rows(daily_totals(stream, table, run_folder(spark, "test_totals_bad")), duck(small_dir), DAILY_TOTALS_SQL)
