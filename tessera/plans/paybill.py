@@ -48,6 +48,7 @@ from tessera.operators.layout import (
 from tessera.operators.selection import keys_at_ranks
 from tessera.operators.ranking import exact_rank, rank_within
 from tessera.operators.views import preview
+from tessera.sinks.buckets import write_buckets
 from tessera.sinks.keyed_table import (
     compact,
     committed_loads,
@@ -307,10 +308,12 @@ def compact_paybill_loads(spark: SparkSession, folder: str, table: str | None =
 
 
 def paybill_row_view(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per key of the loaded table, with family b and family d as maps from field to text."""
-    table = run_folder(spark, "paybill_wide")
-    load_wide(read_paybill(spark, folder), table, "full")
-    return scan_rows(read_resolved(spark, table), ["b", "d"])
+    """One row per key of the loaded table, with family b and family d as maps from field to text.
+
+    The table is stored in buckets of keys, so its rows are rebuilt without a shuffle.
+    """
+    cells = wide_cells(winning_records(read_paybill(spark, folder)))
+    return scan_rows(write_buckets(cells, run_folder(spark, "paybill_rows")), ["b", "d"])
 
 
 def paybill_flat_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Writers: keyed cell tables in load and key-range folders, partitioned index tables and
-quarantine folders."""
+"""Writers: keyed cell tables in load and key-range folders, partitioned index tables, tables in
+buckets of their key, and quarantine folders."""
 
+from tessera.sinks.buckets import write_buckets
 from tessera.sinks.keyed_table import (
     cells_of_keys,
     compact,
@@ -26,6 +27,7 @@ __all__ = [
     "committed_loads",
     "read_cells",
     "sorted_for_write",
+    "write_buckets",
     "write_load",
     "write_partitioned",
     "write_quarantine",

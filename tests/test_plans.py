@@ -32,6 +32,12 @@ def test_winner_selection_aggregates_before_the_shuffle(spark, small_dir):
     assert exchange_at >= 0 and plan.find("partial_max") > exchange_at
 
 
+def test_rows_are_rebuilt_without_a_shuffle(spark, small_dir):
+    view = paybill.paybill_flat_view(spark, small_dir)
+    assert "Exchange" not in plan_of(view)
+    assert len(view.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_no_python_evaluation_in_jobs(spark, small_dir):
     for df in (
         paybill.paybill_flat_view(spark, small_dir),
