@@ -5,25 +5,25 @@ softmax, and both are trained by stochastic gradient descent. The confidence is
 examples that the model has not seen, and the confidence below which a prediction is rejected is
 taken from the same examples.
 
-The model is fitted to about ``EXAMPLES`` texts of each language and is a few megabytes, whatever
-the number of documents.
+The model is fitted to about ``EXAMPLES`` texts of each language, and of a very long one to
+``SUBWORDS`` of its distinct subwords. It is a few megabytes, whatever the number of documents.
+Predictions read whole texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.features import ngram_buckets
+from tessera.llm.features import examples_of, ngram_buckets, spread
 from tessera.llm.folds import fold_of
 from tessera.sources.readers import read_table
 
 EXAMPLES = 1500  # of each language
+SUBWORDS = 1 << 13  # distinct ones that an example may have
 SIZES, BITS, WIDTH = (2, 3, 4), 16, 12
 UNDETERMINED = "und"
 LOST = 0.001  # share of right predictions that rejection may cost
@@ -91,8 +91,9 @@ def learn_languages(
 ) -> LanguageModel | None:
     """Fit a model to documents with a known language; None if there are none.
 
-    Texts are picked by a hash of their ids, at a rate that gives about ``EXAMPLES`` of each
-    language. The driver holds one number per language.
+    Texts are picked by a hash of id and text, at a rate that gives about ``EXAMPLES`` of each
+    language; a row that is repeated counts as one example. The driver holds the examples and one
+    number per language.
     """
     known = docs.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
     rates = {r[0]: min(1.0, EXAMPLES / r[1]) for r in known.groupBy(language_column).count().collect()}
@@ -102,21 +103,18 @@ def learn_languages(
     scale = 1 << 30
     most = F.create_map(*(F.lit(x) for name in languages for x in (name, int(rates[name] * scale))))
     number = F.create_map(*(F.lit(x) for k, name in enumerate(languages) for x in (name, k)))
-    picked = known.where(F.pmod(F.xxhash64(id_column), F.lit(scale)) <= most[F.col(language_column)])
+    texts = known.select(F.xxhash64(id_column, text_column).alias("example"), F.col(text_column).alias("text"), F.col(language_column).alias("language"))
+    picked = texts.where(F.pmod("example", F.lit(scale)) <= most[F.col("language")]).withColumn("label", number[F.col("language")])
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = [np.unique(ngram_buckets(t.as_py().lower(), SIZES, BITS), return_counts=True) for t in batch.column(0)]
-            columns = [[x.astype(np.int32).tobytes() for x in column] for column in zip(*counted)] or [[], []]
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.binary()) for c in columns), batch.column(1)], ["buckets", "counts", "label"])
+    def subwords(text: bytes) -> np.ndarray:
+        counted = np.unique(ngram_buckets(text.lower(), SIZES, BITS), return_counts=True)
+        return np.concatenate([spread(x, SUBWORDS) for x in counted])
 
-    texts = picked.select(F.col(text_column).cast("binary").alias("text"), number[F.col(language_column)].alias("label"))
-    rows = texts.mapInArrow(features, "buckets binary, counts binary, label int").toArrow()
+    found, labels = examples_of(picked, subwords)
     examples = []
-    for buckets, counts in zip(rows.column("buckets"), rows.column("counts")):
-        counts = np.frombuffer(counts.as_py(), np.int32).astype(np.float32)
-        examples.append((np.frombuffer(buckets.as_py(), np.int32), counts / counts.sum()))
-    return fit(examples, np.array(rows.column("label").to_pylist(), np.int32), languages)
+    for buckets, counts in (x.reshape(2, -1) for x in found):
+        examples.append((buckets, (counts / counts.sum()).astype(np.float32)))
+    return fit(examples, labels, languages)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel | None, text_column: str = "text") -> DataFrame:
@@ -137,11 +135,12 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, text_column:
     text = F.col(text_column).cast("string")
     found = predict(F.when(text.rlike(r"\p{L}"), text.cast("binary")))
     least = model.accept_from if model else 0.0
+    own = max(docs.columns, key=len) + "_"  # no column has this name
     return (
-        docs.withColumn("_found", found)
-        .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")})
+        docs.withColumn(own, found)
+        .withColumns({"lang_pred": F.col(f"`{own}`.lang"), "score": F.col(f"`{own}`.score")})
         .withColumn("accepted", (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
-        .drop("_found")
+        .drop(own)
     )
 
 

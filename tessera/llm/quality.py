@@ -6,25 +6,25 @@ these vectors, at unit length, by dual coordinate descent, and its margins are t
 probabilities on examples that it has not seen, weighted by how common each class is. A word
 that repeats the one before it is read as a mark, so that runs of any word have n-grams in common.
 
-The model is fitted to at most ``EXAMPLES`` labelled texts of each class. It is a few megabytes,
-whatever the number of documents, and goes to the tasks that score them.
+The model is fitted to at most ``EXAMPLES`` labelled texts of each class, and of a very long one to
+``NGRAMS`` of its distinct n-grams. It is a few megabytes, whatever the number of documents, and goes
+to the tasks that score them. Scores take in whole texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.features import ngram_buckets
+from tessera.llm.features import examples_of, ngram_buckets, spread
 from tessera.llm.folds import fold_of
 from tessera.sources.readers import read_table
 
 EXAMPLES = 3000  # of each class
+NGRAMS = 1 << 14  # distinct ones that an example may have
 SIZES, BITS = (3, 5), 18
 GOOD_FROM = 0.7
 FOLDS, HELD_OUT = 4, 2
@@ -120,28 +120,29 @@ def learn_quality(
 ) -> QualityModel:
     """Fit a model to the labelled documents: label 1 is good, 0 bad, any other or null unused.
 
-    At most ``EXAMPLES`` labels of each class are used, picked by a hash of their ids.
+    At most ``EXAMPLES`` labels of each class are used, picked by a hash of their ids. An id labelled
+    both ways is bad. Of rows that share an id, one is an example; a null id has no label.
     """
-    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).where("label in (0, 1)")
+    rated = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).where("label in (0, 1) and id is not null")
+    known = rated.groupBy("id").agg(F.min("label").alias("label"))
     n_good, n = known.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("label")).first()
     picked = [known.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(EXAMPLES) for k in (0, 1)]
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stamps = np.zeros(1 << BITS, np.int32)
-        for batch in batches:
-            found = [buckets_of(t.as_py() or b"", stamps).tobytes() for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], ["buckets", "label"])
+    def ngrams(text: bytes) -> np.ndarray:
+        return spread(buckets_of(text, np.zeros(1 << BITS, np.int32)), NGRAMS)
 
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # Two limited picks: the broadcast side has at most 2 * EXAMPLES rows.
-    examples = texts.join(F.broadcast(picked[0].union(picked[1])), "id").select("text", F.col("label").cast("int"))
-    rows = examples.mapInArrow(features, "buckets binary, label int").toArrow()
-    buckets = [np.frombuffer(b.as_py(), np.int32) for b in rows.column("buckets")]
-    return fit(buckets, np.array(rows.column("label").to_pylist(), np.int32) == 1, (n_good + 1) / (n + 2))
+    rows = texts.join(F.broadcast(picked[0].union(picked[1])), "id").withColumn("example", F.xxhash64("id"))
+    buckets, good = examples_of(rows, ngrams)
+    return fit(buckets, good == 1, (n_good + 1) / (n + 2))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", score_column: str = "score") -> DataFrame:
-    """``docs`` with the probability that each whole text is good. Null and empty texts get one too."""
+    """``docs`` with the probability that each whole text is good. Null and empty texts get one too.
+
+    Every row is kept, also repeated ones. A column named ``score_column`` is replaced, others stay.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -43,3 +43,26 @@ def test_odd_rows(spark):
     assert {r["lang_pred"] for r in nobody} == {"und"}
     empty = quality.score_quality(docs.where("false"), quality.learn_quality(docs.where("false"), docs.where("false")))
     assert empty.count() == 0
+
+
+def test_examples_are_bounded(spark, monkeypatch):
+    # Made-up rows: one id and text very often, many null ids, and texts with very many n-grams.
+    rng = random.Random(4)
+    long = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(20000))
+    rows = [(1, "kalo mi tu", "aa", 1)] * 3000 + [(None, f"schung {k}", "bb", 0) for k in range(3000)] + [(5, long, "aa", 0), (1, long, "aa", 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, quality int").repartition(4)
+    seen = {}
+    for module in (language, quality):
+        monkeypatch.setattr(module, "EXAMPLES", 50)
+        monkeypatch.setattr(module, "fit", lambda examples, labels, *rest: seen.setdefault(len(seen), examples))
+    language.learn_languages(docs)
+    quality.learn_quality(docs.drop("quality"), docs.select("doc_id", "quality"))
+    assert 20 <= len(seen[0]) <= 100 and max(len(buckets) for buckets, _ in seen[0]) <= language.SUBWORDS
+    assert len(seen[1]) == 2 and max(map(len, seen[1])) <= quality.NGRAMS
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "kalo", "x", "y", "z")], "doc_id int, text string, _found string, lang_ string, `a.b` string")
+    found = language.predict_language(docs, None)
+    assert found.columns == [*docs.columns, "lang_pred", "score", "accepted"]
+    assert found.first()["_found"] == "x"
