@@ -24,13 +24,19 @@ def pieces_of(text: Column, least: int = 1) -> Column:
     return F.array_distinct(F.concat(*(of_length(n) for n in range(least, PIECE + 1))))
 
 
+def index_entries(cells: DataFrame) -> DataFrame:
+    """``(piece, row_key, qualifier)``: each distinct piece of each cell's value."""
+    texts = cells.select(folded(F.col("value")).alias("text"), *CELL)  # folded once, not again for each piece
+    return texts.select(F.explode(pieces_of(F.col("text"))).alias("piece"), *CELL)
+
+
 def write_search_index(cells: DataFrame, path: str) -> None:
     """Store which cells of ``(row_key, qualifier, value)`` hold each piece of up to three characters.
 
     Entries are sorted by piece, so a search reads only the files that can hold its own; those of a frequent
     piece are spread over several files.
     """
-    entries = cells.select(F.explode(pieces_of(folded(F.col("value")))).alias("piece"), *CELL)
+    entries = index_entries(cells)
     entries.repartitionByRange("piece", *CELL).sortWithinPartitions("piece", *CELL).write.parquet(path)
 
 
