@@ -38,9 +38,10 @@ def to_cells(
     ``families`` maps a family to its qualifiers and the column (name or expression) that feeds
     each. Columns in ``keep`` (such as version columns) are carried onto every cell. One narrow
     ``stack`` generator: no shuffle, and the cell count is the record count times the number of
-    qualifiers. Values are cast to text.
+    qualifiers. Values are cast to text. The cells of a record come in the order of family and
+    qualifier, so records sorted by key give sorted cells.
     """
-    entries = [(fam, q, c) for fam, cols in families.items() for q, c in cols.items()]
+    entries = sorted(((fam, q, c) for fam, cols in families.items() for q, c in cols.items()), key=lambda e: e[:2])
     if not entries:
         raise ValueError("to_cells needs at least one qualifier")
     values = [

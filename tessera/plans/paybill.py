@@ -56,6 +56,7 @@ from tessera.sinks.keyed_table import (
     range_partitioned,
     read_cells,
     read_latest,
+    records_in_order,
     write_load,
     write_partitioned,
 )
@@ -250,14 +251,14 @@ def load_daily_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     observed = text.observe(obs, F.count(F.lit(1)).alias("records_read"), F.count_if(~ok).alias("records_dropped"))
     keyed = observed.filter(ok).withColumn("row_key", day_key("source_id", "detail_create_date", "member_id"))
-    winners = range_partitioned(latest_records(keyed, "row_key", ("year", "month", "_id"), BASIC_FIELDS))
+    winners = records_in_order(latest_records(keyed, "row_key", ("year", "month", "_id"), BASIC_FIELDS))
     cells = to_cells(
         winners.withColumn("version", F.struct("year", "month", "_id")),
         {"b": {c: c for c in BASIC_FIELDS}},
         keep=("version", "region"),
     )
     table = run_folder(spark, "paybill_daily")
-    write_load(cells, table, "full", (), counts=lambda: obs.get, resolved=True, prepartitioned=True)
+    write_load(cells, table, "full", (), counts=lambda: obs.get, resolved=True, in_order=True)
     log.info("daily record load: %s", obs.get)
     return read_resolved(spark, table)
 

@@ -26,7 +26,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from functools import reduce
 from itertools import batched
 
@@ -39,6 +40,8 @@ from tessera.operators.cells import latest
 from tessera.operators.layout import assign_regions
 
 CELL_ORDER = ("row_key", "family", "qualifier")
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+MOST_OPEN = 256  # files of a task; a table of more regions has its cells sorted
 
 
 def sorted_for_write(df: DataFrame, region: str, order: Sequence[str] = CELL_ORDER, partitions: int | None = None) -> DataFrame:
@@ -70,6 +73,26 @@ def range_partitioned(records: DataFrame, splits: Sequence[str] = (), region: st
     return assign_regions(records, splits, key=key, name=region).repartitionByRange(F.col(region), F.col(key))
 
 
+def records_in_order(records: DataFrame, splits: Sequence[str] = (), region: str = "region", key: str = "row_key") -> DataFrame:
+    """``range_partitioned`` records, sorted within their partitions.
+
+    Their cells are then sorted too. A task sorts one row per record instead of one per cell, which
+    for records with many columns takes a small part of the memory.
+    """
+    return range_partitioned(records, splits, region, key).sortWithinPartitions(region, key)
+
+
+@contextmanager
+def open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let a task keep the files of ``most`` regions open, so that Spark does not sort its rows by region."""
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+
+
 def write_load(
     cells: DataFrame,
     path: str,
@@ -83,13 +106,15 @@ def write_load(
     prepartitioned: bool = False,
     mode: str = "append",
     key_filters: bool = False,
+    in_order: bool = False,
 ) -> str:
     """Write one load of cells below ``path/load=<load_id>`` and record it as committed.
 
     Cells without a ``region`` column are tagged from ``splits`` (none: everything in region 0);
     cells with one have been tagged already, from the same ``splits`` if they are given.
     ``prepartitioned`` cells come from records already range-partitioned by
-    ``range_partitioned``; they are only sorted within their partitions. ``resolved`` declares
+    ``range_partitioned``; they are only sorted within their partitions, or not at all if they are
+    ``in_order``: unpivoted from records that ``records_in_order`` has sorted. ``resolved`` declares
     that the load holds at most one version of each cell, which lets a table made of that
     single load be read without resolving. ``counts`` are stored in the commit record; a function
     is called once the cells are written, when observed counts are known. ``mode='overwrite'``
@@ -109,7 +134,10 @@ def write_load(
         df = assign_regions(cells, splits, name=region)
     else:
         df, single_region, splits = cells.withColumn(region, F.lit(0)), True, ()
-    if prepartitioned or (single_region and partitions is None):
+    prepartitioned, in_order = prepartitioned or in_order, in_order and len(splits or ()) < MOST_OPEN
+    if in_order:
+        out = df
+    elif prepartitioned or (single_region and partitions is None):
         # One region (or records already range-partitioned): keep the partitioning the cells
         # have and sort each file; a range shuffle would only make files of one folder disjoint.
         out = df.sortWithinPartitions(region, *CELL_ORDER)
@@ -117,7 +145,8 @@ def write_load(
         out = sorted_for_write(df, region, partitions=partitions)
     write_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{path}/load={load_id}/write={write_id}"
-    out.write.option("parquet.bloom.filter.enabled#row_key", key_filters).partitionBy(region).parquet(folder)
+    with open_files(spark, MOST_OPEN) if in_order else nullcontext():
+        out.write.option("parquet.bloom.filter.enabled#row_key", key_filters).partitionBy(region).parquet(folder)
     textual = splits is not None and all(isinstance(s, str) for s in splits)
     record = {
         "load_id": str(load_id),
