@@ -158,9 +158,9 @@ def load_wide(records: DataFrame, table: str, load_id: str, splits=(), mode: str
     """
     obs, metrics = load_observation(f"paybill_load_{load_id}")
     observed = records.observe(obs, *metrics)
-    winners = range_partitioned(winning_records(observed), splits)
+    winners = records_in_order(winning_records(observed), splits)
     cells = versioned_cells(winners, keep=("region",))
-    write_load(cells, table, load_id, splits, counts=lambda: obs.get, resolved=True, prepartitioned=True, mode=mode)
+    write_load(cells, table, load_id, splits, counts=lambda: obs.get, resolved=True, in_order=True, mode=mode)
     counts = obs.get
     log.info("payment load %s: %s", load_id, counts)
     return counts
