@@ -205,6 +205,10 @@ def resolved_cells(cells: DataFrame, loads: Mapping[str, dict], version: Sequenc
     """The newest version of every cell read from ``loads``; a single resolved load has no other."""
     if len(loads) == 1 and next(iter(loads.values()))["resolved"]:
         return cells.select(*CELL_ORDER, "value", *version)
+    if all(record["resolved"] for record in loads.values()):
+        # A cell has one version in each load: nothing to merge before the shuffle, and without that a
+        # task sorts a share of the shuffled cells instead of all cells of a large file.
+        cells = cells.repartition(*CELL_ORDER)
     return latest(cells, version=version)
 
 

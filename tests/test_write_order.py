@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.cells import to_cells
-from tessera.sinks.keyed_table import CELL_ORDER, records_in_order, write_load
+from tessera.sinks.keyed_table import CELL_ORDER, read_latest, records_in_order, write_load
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def cells_of(spark, keys, splits=(), version=1):
@@ -25,3 +29,11 @@ def test_sorted_records_give_sorted_files(spark, tmp_path, splits):
     for rows in files.values():
         assert rows == sorted(rows)
         assert all(region == sum(s <= key for s in splits) for region, key, *_ in rows)
+
+
+def test_resolved_loads_are_sorted_after_the_shuffle_only(spark, tmp_path):
+    for version in (1, 2):
+        write_load(cells_of(spark, "ab", version=version), str(tmp_path), str(version), (), resolved=True, in_order=True)
+    latest = read_latest(spark, str(tmp_path))
+    assert "Aggregate" not in plan(latest).rpartition("Exchange")[2]
+    assert {r["version"] for r in latest.collect()} == {2} and latest.count() == 6
