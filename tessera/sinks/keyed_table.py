@@ -287,7 +287,7 @@ def compact(spark: SparkSession, path: str, load_id: str, version: Sequence[str]
     resolving). Loads committed after the compaction started are not replaced.
     """
     loads = live_loads(committed_loads(spark, path))
-    cells = latest(read_cells(spark, path, loads), version=version).select(*CELL_ORDER, "value", *version)
+    cells = resolved_cells(read_cells(spark, path, loads), loads, version).select(*CELL_ORDER, "value", *version)
     replaced = sorted(r["write"] for r in loads.values())
     return write_load(cells, path, load_id, splits=splits, resolved=True, replaces=replaced)
 
