@@ -156,8 +156,11 @@ def get_rows(cells: DataFrame, keys: DataFrame | Sequence[str], spread: Sequence
     A list becomes an ``IN`` filter that reaches the Parquet scan; a DataFrame of keys is a left
     semi join, so each stored cell appears at most once however often its key is asked for. The rows
     of a key are cut into slices by the columns ``spread``, each joined on its own, so that a key
-    with very many rows does not end up in one task.
+    with very many rows does not end up in one task. Without such columns each key is joined as a whole,
+    which suits tables with a row per key.
     """
+    if isinstance(keys, DataFrame) and not spread:
+        return cells.join(keys.select("row_key").distinct(), "row_key", "left_semi")
     if isinstance(keys, DataFrame):
         slices = F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SLICES - 1)))
         asked = keys.select("row_key").distinct().withColumn("_slice", slices)

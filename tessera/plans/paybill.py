@@ -214,9 +214,9 @@ def get_keys_touched_by_month(spark: SparkSession, folder: str, year: int = 2026
     """Stored cells (loads before (year, month)) of every key the (year, month) files will write."""
     records = read_paybill(spark, folder)
     incoming = accepted_records(records.filter((F.col("year") == year) & (F.col("month") == month)))
-    # Only records of the keys asked for are resolved.
-    earlier = get_rows(accepted_records(records.filter(year_month_before(year, month))), incoming, VERSION)
-    return wide_cells(latest_records(earlier, "row_key", VERSION, ALL_FIELDS)).select(*CELL_COLUMNS)
+    # Of all records of a key only the winner is shuffled and looked up.
+    earlier = winning_records(records.filter(year_month_before(year, month)))
+    return wide_cells(get_rows(earlier, incoming, spread=())).select(*CELL_COLUMNS)
 
 
 def paybill_changed_cells(spark: SparkSession, folder: str, year: int = 2025, month: int = 12) -> DataFrame:
