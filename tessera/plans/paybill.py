@@ -222,15 +222,14 @@ def get_keys_touched_by_month(spark: SparkSession, folder: str, year: int = 2026
 def paybill_changed_cells(spark: SparkSession, folder: str, year: int = 2025, month: int = 12) -> DataFrame:
     """Cells added or changed by the files after (year, month), with their value before.
 
-    Writing them over the table as it stood then gives the table of today. Only keys that later
-    files write are resolved, and old and new records meet once per key, not once per cell.
+    Writing them over the table as it stood then gives the table of today. Old and new records meet
+    once per key, not once per cell, and only for keys that later files write.
     """
-    records = accepted_records(read_paybill(spark, folder))
+    records = read_paybill(spark, folder)
     early = year_month_at_most(year, month)
-    now = get_rows(records, records.filter(~early), VERSION)
-    resolve = lambda rows: rendered(latest_records(rows, "row_key", VERSION, ALL_FIELDS))
-    old = resolve(now.filter(early)).select("row_key", F.struct(*ALL_FIELDS).alias("old"))
-    both = resolve(now).join(old, "row_key", "left")
+    now = get_rows(winning_records(records), accepted_records(records.filter(~early)), spread=())
+    old = rendered(winning_records(records.filter(early))).select("row_key", F.struct(*ALL_FIELDS).alias("old"))
+    both = rendered(now).join(old, "row_key", "left")
     cells = F.array(*(
         F.struct(F.lit(family).alias("family"), F.lit(c).alias("qualifier"), F.col(f"old.{c}").alias("old_value"), F.col(c).alias("value"))
         for family, fields in wide_families().items() for c in fields
