@@ -34,7 +34,7 @@ from tessera.operators.layout import collect_splits, split_keys
 from tessera.operators.ranking import rank_by_offset
 from tessera.plans import category, daily, ledger, paybill
 from tessera.plans.lines import load_mapping
-from tessera.sinks.keyed_table import cells_of_keys, committed_loads, read_cells, read_latest, write_load
+from tessera.sinks.keyed_table import cells_of_keys, committed_loads, read_cells, read_latest, records_in_order, write_load
 from tessera.sources.readers import lines_with_offsets, text_with_splits
 
 log = logging.getLogger(__name__)
@@ -82,15 +82,18 @@ def _load_id(stream: str, batch_id: int) -> str:
     return f"{stream}-mb{batch_id:010d}"
 
 
-def apply_cells(table: str, stream: str, make_cells: Callable[[DataFrame], DataFrame], counts: Callable[[DataFrame], dict] | None = None) -> BatchFn:
-    """A micro-batch function writing ``make_cells(batch)`` as the batch's own load of ``table``."""
+def apply_cells(table: str, stream: str, make_cells: Callable[[DataFrame], DataFrame], counts: Callable[[DataFrame], dict] | None = None, **options) -> BatchFn:
+    """A micro-batch function writing ``make_cells(batch)`` as the batch's own load of ``table``.
+
+    ``options`` go to ``write_load``.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Counted and written: persist the micro-batch so its files are read once.
         batch.persist()
         try:
             tally = counts(batch) if counts else None
-            write_load(make_cells(batch), table, _load_id(stream, batch_id), counts=tally)
+            write_load(make_cells(batch), table, _load_id(stream, batch_id), counts=tally, **options)
         finally:
             batch.unpersist()
         if tally:
@@ -117,7 +120,8 @@ def stream_paybill(spark: SparkSession, source: str, table: str, schema: StructT
         ).first()
         return row.asDict()
 
-    apply = apply_cells(table, "paybill", lambda b: paybill.versioned_cells(paybill.winning_records(b)), counts)
+    cells = lambda batch: paybill.versioned_cells(records_in_order(paybill.winning_records(batch)), keep=("region",))
+    apply = apply_cells(table, "paybill", cells, counts, splits=(), resolved=True, in_order=True)
     run_stream(file_stream(spark, source, schema, files_per_batch=files_per_batch), apply, f"{table}/_stream")
     return resolved_table(spark, table).select(*paybill.CELL_COLUMNS)
 
