@@ -26,6 +26,7 @@ MIN_FIELDS = 11
 MONTHS_OPEN = 3  # a line counts in files of its own month and of so many later ones
 DISORDER = "31 days"  # files may come this much out of order
 ONE_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"  # a query with two watermarks needs "false"
+PARTITIONS = "spark.sql.shuffle.partitions"
 TOTALS = "source_id string, day string, lines bigint, amount_in decimal(38,2), amount_out decimal(38,2)"
 
 
@@ -74,12 +75,16 @@ def new_lines(checked: DataFrame) -> DataFrame:
     return accepted.withWatermark("reached", DISORDER).withWatermark("closes", "0 seconds").dropDuplicates(["digest", "closes"])
 
 
-def daily_totals(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
+def daily_totals(lines: DataFrame, table: str, quarantine: str, state_partitions: int = 32) -> DataFrame:
     """Take in what the stream ``lines`` has now; returns the totals per source and day so far.
 
     ``lines`` has ``source_file``, whose path names a month as ``year=YYYY/month=MM``, and ``line``.
     Files must come in the order of their months, give or take ``DISORDER``. Progress is kept below
     ``table``. Quarantined lines keep their columns and get a ``reason``.
+
+    The remembered lines are spread over as many partitions as the session shuffles to, but at most
+    ``state_partitions``: each task reports on all of them to the driver, so twice as many send four
+    times as much. A stream keeps the number that it first started with.
     """
     spark = lines.sparkSession
     checked = checked_lines(lines)
@@ -93,12 +98,14 @@ def daily_totals(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
         key = {"row_key": F.concat_ws("_", "source_id", "day"), "family": F.lit("totals"), "qualifier": F.lit("day")}
         write_load(sums.withColumns(key), table, f"totals-mb{batch_id:010d}")
 
-    before = spark.conf.get(ONE_STATE)
+    before = {name: spark.conf.get(name) for name in (ONE_STATE, PARTITIONS)}
     spark.conf.set(ONE_STATE, "false")  # a query keeps the settings that it was started with
+    spark.conf.set(PARTITIONS, str(min(int(before[PARTITIONS]), state_partitions)))
     try:
         query = run_stream(new_lines(checked), add, f"{table}/_stream", wait=False)
     finally:
-        spark.conf.set(ONE_STATE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     query.awaitTermination()
     rejected = checked.where("reason IS NOT NULL").select(*lines.columns, "reason")
     writer = rejected.writeStream.format("parquet").option("path", quarantine).option("checkpointLocation", f"{table}/_rejected")

@@ -154,6 +154,21 @@ def test_closed_lines_are_forgotten(spark):
     assert kept.count() == 4  # the lines of September and October
 
 
+def test_remembered_lines_keep_to_few_partitions(spark):
+    source, table, quarantine = (run_folder(spark, f"test_parts_{k}") for k in ("in", "out", "bad"))
+    _sent(spark, source, "2025-01", ("m", "2025-01-05 10:00", "IN", "1"), ("n", "2025-01-05 10:00", "IN", "1"))
+    stream = streaming.file_stream(spark, source, "source_file string, byte_offset bigint, line string")
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "50")
+    try:
+        assert [r["lines"] for r in daily_totals(stream, table, quarantine).collect()] == [2]
+        assert spark.conf.get(name) == "50"
+    finally:
+        spark.conf.set(name, before)
+    assert [r["numPartitions"] for r in spark.read.format("state-metadata").load(f"{table}/_stream").collect()] == [32]
+
+
 def test_daily_totals_equal_batch(spark, small_dir):
     lines = read_table(spark, small_dir, "daily_lines")
     source, table = run_folder(spark, "test_totals_arrivals"), run_folder(spark, "test_totals_table")
