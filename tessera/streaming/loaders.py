stream_paybill_load: count a batch's records while it is written

Symptom: Each batch of arriving payment files was first copied to memory, only to count its records, and then loaded from that copy.
Evidence: The plan had 6 scans of in-memory tables and 8 exchanges. With 663,000 records, filling the copy of one batch took 8 task seconds before any cell was written.
Fix: The load's counts are now observed during the write, as the batch load does it, and no copy is kept. Other streams count as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1844 -> 1588 s, shuffle 8.18 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 2.86 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 8542 -> 7019 s, shuffle 49.48 -> 49.48 GB, spill 12.99 -> 0.00 GB, read 51.73 -> 17.37 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 520 -> 621 MB; with hot keys, at 1 GB of input CPU 1728 -> 1590 s, shuffle 7.56 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 2.78 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -22,7 +22,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -82,12 +82,27 @@ def _load_id(stream: str, batch_id: int) -> str:
     return f"{stream}-mb{batch_id:010d}"
 
 
-def apply_cells(table: str, stream: str, make_cells: Callable[[DataFrame], DataFrame], counts: Callable[[DataFrame], dict] | None = None, **options) -> BatchFn:
+def apply_cells(
+    table: str,
+    stream: str,
+    make_cells: Callable[[DataFrame], DataFrame],
+    counts: Callable[[DataFrame], dict] | None = None,
+    observation: Callable[[str], tuple[Observation, list[Column]]] | None = None,
+    **options,
+) -> BatchFn:
     """A micro-batch function writing ``make_cells(batch)`` as the batch's own load of ``table``.
 
-    ``options`` go to ``write_load``.
+    ``observation`` makes the load's counts from its id; they are taken while the batch is written, in
+    the same pass. ``counts`` counts the batch on its own, which keeps the batch in memory or on disk
+    meanwhile. ``options`` go to ``write_load``.
     """
 
+    def apply_observed(batch: DataFrame, batch_id: int) -> None:
+        load_id = _load_id(stream, batch_id)
+        seen, metrics = observation(load_id)
+        write_load(make_cells(batch.observe(seen, *metrics)), table, load_id, counts=lambda: seen.get, **options)
+        log.info("micro-batch %s of %s: %s", batch_id, table, seen.get)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Counted and written: persist the micro-batch so its files are read once.
         batch.persist()
@@ -99,7 +114,7 @@ def apply_cells(table: str, stream: str, make_cells: Callable[[DataFrame], DataF
         if tally:
             log.info("micro-batch %s of %s: %s", batch_id, table, tally)
 
-    return apply
+    return apply_observed if observation else apply
 
 
 def resolved_table(spark: SparkSession, table: str, version: tuple[str, ...] = ("version",)) -> DataFrame:
@@ -112,16 +127,8 @@ def resolved_table(spark: SparkSession, table: str, version: tuple[str, ...] = (
 
 def stream_paybill(spark: SparkSession, source: str, table: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Continuous wide payment load: record files arriving in ``source`` into ``table``."""
-    def counts(batch: DataFrame) -> dict:
-        row = batch.agg(
-            F.count(F.lit(1)).alias("records_read"),
-            F.count_if(paybill.is_accepted()).alias("records_accepted"),
-            F.count_if(~paybill.is_accepted()).alias("records_rejected"),
-        ).first()
-        return row.asDict()
-
     cells = lambda batch: paybill.versioned_cells(records_in_order(paybill.winning_records(batch)), keep=("region",))
-    apply = apply_cells(table, "paybill", cells, counts, splits=(), resolved=True, in_order=True)
+    apply = apply_cells(table, "paybill", cells, observation=paybill.load_observation, splits=(), resolved=True, in_order=True)
     run_stream(file_stream(spark, source, schema, files_per_batch=files_per_batch), apply, f"{table}/_stream")
     return resolved_table(spark, table).select(*paybill.CELL_COLUMNS)
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck
 from tessera import streaming
 from tessera.plans import contacts, daily, paybill
+from tessera.sinks.keyed_table import committed_loads, write_load
 from tessera.sources.readers import read_table
 from tessera.storage import run_folder
+from tessera.streaming import loaders
 from tessera.streaming.totals import DAILY_TOTALS_SQL, daily_totals
 
 
@@ -31,6 +33,25 @@ def test_paybill_stream_restart_equals_batch(spark, small_dir):
     assert again.count() == final.count()
 
 
+def test_paybill_stream_counts_records_while_it_writes_them(spark, small_dir, monkeypatch):
+    records = read_table(spark, small_dir, "paybill_details").limit(40)
+    source, table = run_folder(spark, "test_counted_arrivals"), run_folder(spark, "test_counted_stream")
+    _arrive(records.withColumn("source_id", F.lit("")), source, 1)
+    _arrive(records.withColumn("source_id", F.lit("a")).withColumn("member_id", F.lit("b")), source, 1)
+    plans = []
+
+    def write(cells, *args, **options):
+        plans.append(cells._jdf.queryExecution().withCachedData().toString())
+        return write_load(cells, *args, **options)
+
+    monkeypatch.setattr(loaders, "write_load", write)
+    assert streaming.stream_paybill(spark, source, table, records.schema).count() == 48
+    # Each batch is read where its files are, not from a copy kept for the counts.
+    assert len(plans) == 2 and not any("InMemoryRelation" in plan for plan in plans)
+    counts = [tuple(r[f"records_{kind}"] for kind in ("read", "accepted", "rejected")) for r in committed_loads(spark, table).values()]
+    assert sorted(counts) == [(40, 0, 40), (40, 40, 0)]
+
+
 def test_daily_stream_equals_batch(spark, small_dir):
     lines = read_table(spark, small_dir, "daily_lines")
     source, table = run_folder(spark, "test_daily_arrivals"), run_folder(spark, "test_daily_stream")
