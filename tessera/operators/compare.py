repair_paybill_copy: write copies from sorted records and summarize the original once

Symptom: Records were dealt into key ranges, and then their 48 cells each were shuffled and sorted again to be written. The original was summarized for each of the two comparisons, though it had not changed.
Evidence: With 663,000 records, writing the two tables shuffled 10.6 million cells that were already in their ranges; the second summary read 5.3 million cells again.
Fix: Records are sorted in their ranges and their cells written in that order, as in the bulk load. Both comparisons use one summary of the original; the copy is still read in full after its repair.
Effect: at 1 GB of input CPU 1598 -> 1286 s, shuffle 6.37 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.09 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 5902 -> 4762 s, shuffle 39.24 -> 22.04 GB, spill 0.00 -> 0.00 GB, read 20.71 -> 18.91 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1484 -> 1238 s, shuffle 5.76 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.97 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -54,8 +54,12 @@ def cell_differences(original: DataFrame, copy: DataFrame, parts: DataFrame) ->
     return both.where("not (original_value <=> copy_value)")
 
 
-def compare_tables(original: DataFrame, copy: DataFrame) -> tuple[DataFrame, list[int]]:
-    """The stored cell differences of two copies, and the regions that have some."""
-    parts = stored(differing_parts(stored(digests(original), "digests"), stored(digests(copy), "digests")), "differing-parts")
+def compare_tables(original: DataFrame, copy: DataFrame, summary: DataFrame | None = None) -> tuple[DataFrame, list[int]]:
+    """The stored cell differences of two copies, and the regions that have some.
+
+    ``summary`` are the stored ``digests`` of the original, for an original that is compared several times.
+    """
+    summary = stored(digests(original), "digests") if summary is None else summary
+    parts = stored(differing_parts(summary, stored(digests(copy), "digests")), "differing-parts")
     found = stored(cell_differences(original, copy, parts), "cell-differences")
     return found, sorted(r["region"] for r in parts.select("region").distinct().collect())

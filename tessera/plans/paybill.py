@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import epoch_millis, hashed_id_key, md5_hex, salt_number, salt_prefix
 from tessera.functions.text import non_empty, render_sql, render_text
 from tessera.operators.cells import get_rows, latest_records, scan_rows, to_cells, with_winner
-from tessera.operators.compare import compare_tables
+from tessera.operators.compare import compare_tables, digests
 from tessera.operators.keys import (
     accepted,
     day_key,
@@ -641,8 +641,8 @@ def lookup_paybill_keys(spark: SparkSession, folder: str, keys=LOOKUP_KEYS) -> D
 
 def write_copy(records: DataFrame, path: str, splits: Sequence[str]) -> DataFrame:
     """The resolved wide cells of ``records``, stored with one folder for each key range."""
-    winners = range_partitioned(winning_records(records), splits)
-    return write_partitioned(wide_cells(winners, keep=("region",)), path, "region", ("row_key", "family", "qualifier"))
+    winners = records_in_order(winning_records(records), splits)
+    return write_partitioned(wide_cells(winners, keep=("region",)), path, "region", in_order=True)
 
 
 def repair_paybill_copy(spark: SparkSession, folder: str, regions: int = COPY_REGIONS) -> DataFrame:
@@ -658,10 +658,11 @@ def repair_paybill_copy(spark: SparkSession, folder: str, regions: int = COPY_RE
     splits = collect_splits(split_keys(keys, "natural_key", regions, already_distinct=True)) if regions else []
     original = write_copy(without("fx"), run_folder(spark, "paybill_original"), splits)
     path = run_folder(spark, "paybill_copy")
-    found, apart = compare_tables(original, write_copy(without("loan"), path, splits))
+    copy, summary = write_copy(without("loan"), path, splits), stored(digests(original), "digests")
+    found, apart = compare_tables(original, copy, summary)
     if apart:
         repaired = write_partitioned(original.filter(F.col("region").isin(apart)), path, "region", ("row_key", "family", "qualifier"), apart)
-        left, _ = compare_tables(original, repaired)
+        left, _ = compare_tables(original, repaired, summary)
         if not left.isEmpty():
             raise RuntimeError(f"the copy at {path} still differs from the original")
     return found

@@ -293,18 +293,20 @@ def compact(spark: SparkSession, path: str, load_id: str, version: Sequence[str]
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: str, order: Sequence[str] = CELL_ORDER, names: Sequence[str] = ()
+    df: DataFrame, path: str, by: str, order: Sequence[str] = CELL_ORDER, names: Sequence[str] = (), in_order: bool = False
 ) -> DataFrame:
     """Write ``df`` with one folder per value of ``by``, each file sorted by ``order``; read it back.
 
     A rewrite replaces the ``by`` values it contains and those in ``names``, even if no row is left
     of them, and leaves all others. That is how a rebuilt index replaces its old version wholly
-    while other indexes stay.
+    while other indexes stay. Rows that are ``in_order``, such as the cells of ``records_in_order``, are
+    written as they are; a task keeps the files of its few ranges open.
     """
     counted = Observation()
     rows = df.observe(counted, F.count(F.lit(1)).alias("all"), *(F.count_if(F.col(by) == n).alias(f"n{k}") for k, n in enumerate(names)))
-    writer = sorted_for_write(rows, by, order).write.partitionBy(by).mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    rows = rows if in_order else sorted_for_write(rows, by, order)
+    with open_files(df.sparkSession, MOST_OPEN) if in_order else nullcontext():
+        rows.write.partitionBy(by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     found = counted.get
     for k, name in enumerate(names):
         if not found[f"n{k}"]:

@@ -8,8 +8,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck
+from tessera.operators import compare
 from tessera.plans import category, contacts, daily, ledger, paybill, settlement
 from tessera.sinks.keyed_table import read_cells
 from tessera.storage import run_folder
@@ -117,6 +119,27 @@ def test_resume_after_stop(spark, small_dir):
     assert sorted(final.collect()) == sorted(again.collect())
 
 
+def test_copy_repair_summarizes_the_original_once(spark, small_dir, monkeypatch):
+    summarized = []
+
+    def digests(cells):
+        summarized.append(cells.inputFiles()[0].partition("/region=")[0])
+        return summarize(cells)
+
+    summarize = compare.digests
+    for module in (compare, paybill):
+        monkeypatch.setattr(module, "digests", digests)
+    assert paybill.repair_paybill_copy(spark, small_dir).count()
+    # The copy has a summary before its repair and one after it.
+    assert sorted(summarized.count(path) for path in set(summarized)) == [1, 2]
+
+
+def test_copy_repair_of_records_without_keys(spark, small_dir, tmp_path):
+    records = paybill.read_paybill(spark, small_dir)
+    records.withColumn("member_id", F.lit(None).cast("string")).write.parquet(str(tmp_path / "paybill_details.parquet"))
+    assert paybill.repair_paybill_copy(spark, str(tmp_path)).count() == 0
+
+
 def _files(df):
     return [r[0] for r in df.select("_metadata.file_path").distinct().collect()]
 

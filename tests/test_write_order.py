@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.cells import to_cells
+from tessera.sinks import keyed_table
 from tessera.sinks.keyed_table import CELL_ORDER, read_latest, records_in_order, write_load
 
 
@@ -37,3 +38,20 @@ def test_resolved_loads_are_sorted_after_the_shuffle_only(spark, tmp_path):
     latest = read_latest(spark, str(tmp_path))
     assert "Aggregate" not in plan(latest).rpartition("Exchange")[2]
     assert {r["version"] for r in latest.collect()} == {2} and latest.count() == 6
+
+
+@pytest.mark.parametrize("splits", [(), ("c", "e")])
+def test_cells_of_sorted_records_are_partitioned_without_another_shuffle(spark, tmp_path, monkeypatch, splits):
+    def shuffled(*_, **__):
+        raise AssertionError("cells were shuffled")
+
+    cells = cells_of(spark, "fbdace", splits)
+    monkeypatch.setattr(keyed_table, "sorted_for_write", shuffled)
+    stored = keyed_table.write_partitioned(cells, str(tmp_path / "t"), "region", in_order=True)
+    files = {}
+    for row in stored.withColumn("file", F.input_file_name()).collect():
+        files.setdefault(row["file"], []).append((row["region"], *(row[c] for c in CELL_ORDER)))
+    assert sum(map(len, files.values())) == 18
+    for rows in files.values():
+        assert rows == sorted(rows) and len({region for region, *_ in rows}) == 1
+        assert all(region == sum(s <= key for s in splits) for region, key, *_ in rows)
